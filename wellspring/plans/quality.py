@@ -62,3 +62,21 @@ def check_rectangle_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def geofence_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return geo.rectangle_overlaps(loc_plans.fences_with_id(spark, root), id_col="fence_id")
+
+
+# Reference SQL (DuckDB) for the range checks, over the raw sample tables.
+
+CHECK_RANGES_SQL = """
+WITH r AS (
+  SELECT 'activity_samples' AS table_name, 'HEART_RATE' AS "column", count(*) AS "rows", count(HEART_RATE) AS non_null,
+         CAST(min(HEART_RATE) AS DOUBLE) AS lo, CAST(max(HEART_RATE) AS DOUBLE) AS hi, 0 AS a, false AS ai, 255 AS b, true AS bi FROM activity_samples
+  UNION ALL SELECT 'battery_samples', 'LEVEL', count(*), count(LEVEL), min(LEVEL), max(LEVEL), 0, true, 100, true FROM battery_samples
+  UNION ALL SELECT 'spo2_samples', 'SPO2', count(*), count(SPO2), min(SPO2), max(SPO2), 70, true, 100, true FROM spo2_samples
+  UNION ALL SELECT 'temperature_samples', 'TEMPERATURE', count(*), count(TEMPERATURE), min(TEMPERATURE), max(TEMPERATURE), 15, true, 42, true FROM temperature_samples
+  UNION ALL SELECT 'stress_samples', 'STRESS', count(*), count(STRESS), min(STRESS), max(STRESS), 1, true, 100, true FROM stress_samples
+  UNION ALL SELECT 'hrv_samples', 'VALUE', count(*), count(VALUE), min(VALUE), max(VALUE), 0, false, 300, true FROM hrv_samples
+  UNION ALL SELECT 'respiration_samples', 'RATE', count(*), count(RATE), min(RATE), max(RATE), 4, true, 60, true FROM respiration_samples)
+SELECT table_name, "column", "rows", non_null, lo AS min_value, hi AS max_value,
+       coalesce(non_null > 0 AND (CASE WHEN ai THEN lo >= a ELSE lo > a END) AND (CASE WHEN bi THEN hi <= b ELSE hi < b END), false) AS passed
+FROM r
+"""

@@ -73,3 +73,23 @@ def source_change_watch(spark: SparkSession, root: str, previous: int = PREVIOUS
         F.lit("location").alias("set_kind"), F.lit("").alias("owner"), "partition", "run_key"
     )
     return user_sets.unionByName(months)
+
+
+# Reference SQL (DuckDB) for the listing jobs, over the raw listing table.
+
+FILE_MANIFEST_SQL = """
+SELECT "key", etag, size, last_modified FROM object_listings
+WHERE listing_no = 4 AND starts_with("key", 'loc/') AND ends_with("key", '.rec')
+"""
+
+CHANGED_PARTITIONS_SQL = """
+WITH p AS (SELECT "key", etag FROM object_listings WHERE listing_no = 3),
+     c AS (SELECT "key", etag FROM object_listings WHERE listing_no = 4),
+     d AS (SELECT coalesce(p."key", c."key") AS "key", c.etag, p.etag IS DISTINCT FROM c.etag AS changed
+           FROM p FULL OUTER JOIN c ON p."key" = c."key"),
+     m AS (SELECT regexp_extract("key", '^loc/(?:.*/)?(\\d{4}-\\d{2})[^/]*\\.rec$', 1) AS month, * FROM d)
+SELECT month || '-01' AS "partition",
+       month || '-01::' || md5('[' || coalesce(string_agg(CASE WHEN etag IS NOT NULL THEN
+           '[' || to_json("key") || ', ' || to_json(etag) || ']' END, ', ' ORDER BY "key", etag), '') || ']') AS run_key
+FROM m WHERE month <> '' GROUP BY month HAVING bool_or(changed)
+"""

@@ -116,3 +116,203 @@ def sleep_score_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def sleep_consistency(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_consistency(daily_sleep_duration(spark, root), sleep_score_stats(spark, root))
+
+
+# Reference SQL (DuckDB) stating what several wearable jobs return, written
+# the naive way so it checks the Spark plans independently. Tables are read
+# as views named like the raw tables; instants are naive UTC timestamps.
+
+BRONZE_ACTIVITY_SQL = """
+SELECT make_timestamp(TIMESTAMP * 1000000) AS "TIMESTAMP", DEVICE_ID, USER_ID, RAW_INTENSITY, STEPS, RAW_KIND,
+       HEART_RATE, UNKNOWN1, SLEEP, DEEP_SLEEP, REM_SLEEP
+FROM activity_samples
+"""
+
+EXPORT_ARRIVALS_SQL = """
+SELECT table_name, DEVICE_ID, count(*) AS "rows", min(TIMESTAMP) AS min_raw_ts, max(TIMESTAMP) AS max_raw_ts FROM (
+  SELECT 'activity_samples' AS table_name, DEVICE_ID, TIMESTAMP FROM activity_samples
+  UNION ALL SELECT 'temperature_samples', DEVICE_ID, TIMESTAMP FROM temperature_samples
+  UNION ALL SELECT 'respiration_samples', DEVICE_ID, TIMESTAMP FROM respiration_samples
+  UNION ALL SELECT 'hrv_samples', DEVICE_ID, TIMESTAMP FROM hrv_samples
+  UNION ALL SELECT 'stress_samples', DEVICE_ID, TIMESTAMP FROM stress_samples
+  UNION ALL SELECT 'spo2_samples', DEVICE_ID, TIMESTAMP FROM spo2_samples
+  UNION ALL SELECT 'battery_samples', DEVICE_ID, TIMESTAMP FROM battery_samples
+  UNION ALL SELECT 'sleep_session_blobs', DEVICE_ID, TIMESTAMP FROM sleep_session_blobs
+) GROUP BY table_name, DEVICE_ID
+"""
+
+STEPS_PER_DAY_SQL = """
+WITH d AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE) AS date, STEPS FROM activity_samples)
+SELECT USER_ID, date, CAST(coalesce(sum(STEPS), 0) AS BIGINT) AS STEPS, CAST(isodow(date) AS INTEGER) AS weekday,
+       isodow(date) >= 6 AS is_weekend
+FROM d GROUP BY USER_ID, date
+"""
+
+HEART_RATE_DISTRIBUTION_SQL = """
+SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE) AS date,
+       CAST(floor(HEART_RATE / 5.0) * 5 AS BIGINT) AS heart_rate, count(*) AS sample_count
+FROM activity_samples WHERE HEART_RATE IS NOT NULL AND HEART_RATE <> 255
+GROUP BY 1, 2, 3
+"""
+
+HEART_RATE_QUANTILES_SQL = """
+WITH v AS (
+  SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE) AS date,
+         list(HEART_RATE ORDER BY HEART_RATE) AS l, count(*) AS n
+  FROM activity_samples WHERE HEART_RATE IS NOT NULL GROUP BY 1, 2)
+SELECT USER_ID, date, l[1] AS heart_rate_min, l[n] AS heart_rate_max,
+       CAST(l[CAST(floor((n - 1) * 0.5 + 0.5) AS BIGINT) + 1] AS DOUBLE) AS heart_rate_median,
+       CAST(l[CAST(floor((n - 1) * 0.1 + 0.5) AS BIGINT) + 1] AS DOUBLE) AS heart_rate_p10,
+       CAST(l[CAST(floor((n - 1) * 0.9 + 0.5) AS BIGINT) + 1] AS DOUBLE) AS heart_rate_p90
+FROM v
+"""
+
+RESAMPLE_MEAN_SQL = """
+WITH u AS (
+  SELECT 'temperature' AS metric, USER_ID, DEVICE_ID, TIMESTAMP, CAST(TEMPERATURE AS DOUBLE) AS v FROM temperature_samples
+  UNION ALL SELECT 'hrv', USER_ID, DEVICE_ID, TIMESTAMP, VALUE FROM hrv_samples
+  UNION ALL SELECT 'stress', USER_ID, DEVICE_ID, TIMESTAMP, STRESS FROM stress_samples
+  UNION ALL SELECT 'spo2', USER_ID, DEVICE_ID, TIMESTAMP, SPO2 FROM spo2_samples
+  UNION ALL SELECT 'respiratory_rate', USER_ID, DEVICE_ID, TIMESTAMP, RATE FROM respiration_samples)
+SELECT metric, USER_ID, DEVICE_ID, make_timestamp((TIMESTAMP // 60000) * 60000000) AS bucket,
+       avg(v) AS mean, count(*) AS samples
+FROM u GROUP BY 1, 2, 3, 4
+"""
+
+STEPS_VS_STRESS_SQL = """
+WITH s AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE) AS date,
+                  CAST(coalesce(sum(STEPS), 0) AS BIGINT) AS total_steps FROM activity_samples GROUP BY 1, 2),
+     t AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000) AS DATE) AS date, avg(STRESS) AS avg_stress,
+                  CAST(quantile_cont(STRESS, 0.5) AS DOUBLE) AS median_stress FROM stress_samples GROUP BY 1, 2)
+SELECT s.USER_ID, s.date, total_steps, avg_stress, median_stress, CAST(isodow(s.date) AS INTEGER) AS weekday,
+       isodow(s.date) >= 6 AS is_weekend
+FROM s JOIN t ON s.USER_ID = t.USER_ID AND s.date = t.date
+"""
+
+DAILY_HEALTH_SNAPSHOT_SQL = """
+WITH a AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE) AS date FROM activity_samples),
+  h AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000) AS DATE) AS date, avg(VALUE) AS avg_hrv FROM hrv_samples GROUP BY 1, 2),
+  o AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000) AS DATE) AS date, avg(SPO2) AS avg_spo2 FROM spo2_samples GROUP BY 1, 2),
+  s AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000) AS DATE) AS date, avg(STRESS) AS avg_stress FROM stress_samples GROUP BY 1, 2),
+  t AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000) AS DATE) AS date, avg(TEMPERATURE) AS avg_temperature_c FROM temperature_samples GROUP BY 1, 2),
+  k AS (SELECT USER_ID, date FROM a UNION SELECT USER_ID, date FROM h UNION SELECT USER_ID, date FROM o
+        UNION SELECT USER_ID, date FROM s UNION SELECT USER_ID, date FROM t),
+  v AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE) AS date,
+               list(HEART_RATE ORDER BY HEART_RATE) AS l, count(*) AS n
+        FROM activity_samples WHERE HEART_RATE IS NOT NULL GROUP BY 1, 2)
+SELECT k.USER_ID, k.date, avg_hrv, avg_spo2, avg_stress, avg_temperature_c,
+       l[1] AS heart_rate_min, l[n] AS heart_rate_max,
+       CAST(l[CAST(floor((n - 1) * 0.5 + 0.5) AS BIGINT) + 1] AS DOUBLE) AS heart_rate_median,
+       CAST(l[CAST(floor((n - 1) * 0.1 + 0.5) AS BIGINT) + 1] AS DOUBLE) AS heart_rate_p10,
+       CAST(l[CAST(floor((n - 1) * 0.9 + 0.5) AS BIGINT) + 1] AS DOUBLE) AS heart_rate_p90
+FROM k LEFT JOIN h USING (USER_ID, date) LEFT JOIN o USING (USER_ID, date) LEFT JOIN s USING (USER_ID, date)
+     LEFT JOIN t USING (USER_ID, date) LEFT JOIN v USING (USER_ID, date)
+"""
+
+PER_MINUTE_HEALTH_METRICS_SQL = """
+WITH
+  t AS (SELECT make_timestamp((TIMESTAMP // 60000) * 60000000) AS m, DEVICE_ID, USER_ID, avg(TEMPERATURE) AS x FROM temperature_samples GROUP BY 1, 2, 3),
+  h AS (SELECT make_timestamp((TIMESTAMP // 60000) * 60000000) AS m, DEVICE_ID, USER_ID, avg(VALUE) AS x FROM hrv_samples GROUP BY 1, 2, 3),
+  s AS (SELECT make_timestamp((TIMESTAMP // 60000) * 60000000) AS m, DEVICE_ID, USER_ID, avg(STRESS) AS x FROM stress_samples GROUP BY 1, 2, 3),
+  o AS (SELECT make_timestamp((TIMESTAMP // 60000) * 60000000) AS m, DEVICE_ID, USER_ID, avg(SPO2) AS x FROM spo2_samples GROUP BY 1, 2, 3),
+  r AS (SELECT make_timestamp((TIMESTAMP // 60000) * 60000000) AS m, DEVICE_ID, USER_ID, avg(RATE) AS x FROM respiration_samples GROUP BY 1, 2, 3),
+  b AS (SELECT make_timestamp((TIMESTAMP // 60) * 60000000) AS m, DEVICE_ID, avg(LEVEL) AS x FROM battery_samples GROUP BY 1, 2),
+  a AS (SELECT make_timestamp((TIMESTAMP // 60) * 60000000) AS m, * FROM activity_samples)
+SELECT a.m AS "MINUTE", a.DEVICE_ID, a.USER_ID, RAW_INTENSITY, STEPS, RAW_KIND,
+       CASE WHEN HEART_RATE = 255 THEN NULL ELSE HEART_RATE END AS HEART_RATE, SLEEP, DEEP_SLEEP, REM_SLEEP,
+       t.x AS TEMPERATURE, h.x AS HRV, s.x AS STRESS, o.x AS SPO2, r.x AS RESPIRATORY_RATE, b.x AS BATTERY_LEVEL
+FROM a
+LEFT JOIN t ON t.m = a.m AND t.DEVICE_ID = a.DEVICE_ID AND t.USER_ID = a.USER_ID
+LEFT JOIN h ON h.m = a.m AND h.DEVICE_ID = a.DEVICE_ID AND h.USER_ID = a.USER_ID
+LEFT JOIN s ON s.m = a.m AND s.DEVICE_ID = a.DEVICE_ID AND s.USER_ID = a.USER_ID
+LEFT JOIN o ON o.m = a.m AND o.DEVICE_ID = a.DEVICE_ID AND o.USER_ID = a.USER_ID
+LEFT JOIN r ON r.m = a.m AND r.DEVICE_ID = a.DEVICE_ID AND r.USER_ID = a.USER_ID
+LEFT JOIN b ON b.m = a.m AND b.DEVICE_ID = a.DEVICE_ID
+"""
+
+_SLEEP_PERIODS_CTE = """
+WITH ordered AS (
+  SELECT USER_ID, DEVICE_ID, TIMESTAMP, RAW_KIND,
+         lag(RAW_KIND) OVER (PARTITION BY USER_ID, DEVICE_ID ORDER BY TIMESTAMP, RAW_KIND NULLS FIRST) AS prev
+  FROM activity_samples),
+changes AS (
+  SELECT USER_ID, DEVICE_ID, TIMESTAMP, RAW_KIND,
+         lead(TIMESTAMP) OVER (PARTITION BY USER_ID, DEVICE_ID ORDER BY TIMESTAMP, RAW_KIND NULLS FIRST) AS nxt
+  FROM ordered WHERE RAW_KIND <> prev),
+periods AS (
+  SELECT USER_ID, DEVICE_ID, make_timestamp(TIMESTAMP * 1000000) AS "start", make_timestamp(nxt * 1000000) AS "end",
+         make_timestamp((TIMESTAMP + 25200) * 1000000) AS local_start
+  FROM changes WHERE RAW_KIND = 120 AND nxt IS NOT NULL)
+"""
+
+SLEEP_PERIODS_SQL = _SLEEP_PERIODS_CTE + """
+SELECT USER_ID, DEVICE_ID, CAST(local_start AS DATE) AS date,
+       CAST(CASE WHEN local_start - date_trunc('day', local_start) > INTERVAL 18 HOUR
+            THEN CAST(local_start AS DATE) + 1 ELSE CAST(local_start AS DATE) END AS DATE) AS reporting_date,
+       "start", "end"
+FROM periods
+"""
+
+DAILY_SLEEP_DURATION_SQL = _SLEEP_PERIODS_CTE + """,
+p AS (SELECT USER_ID, CAST(CASE WHEN local_start - date_trunc('day', local_start) > INTERVAL 18 HOUR
+            THEN CAST(local_start AS DATE) + 1 ELSE CAST(local_start AS DATE) END AS DATE) AS reporting_date,
+             "start", "end" FROM periods)
+SELECT USER_ID, reporting_date, min("start") AS sleep_start, max("end") AS wake_time,
+       CAST(sum((epoch_us("end") - epoch_us("start")) // 60000000) AS BIGINT) AS total_sleep_minutes
+FROM p GROUP BY USER_ID, reporting_date
+"""
+
+DAILY_SLEEP_SCHEDULE_SQL = _SLEEP_PERIODS_CTE + """,
+p AS (SELECT USER_ID, DEVICE_ID, local_start, "end" + INTERVAL 7 HOUR AS local_end,
+             CAST(CASE WHEN local_start - date_trunc('day', local_start) > INTERVAL 18 HOUR
+                  THEN CAST(local_start AS DATE) + 1 ELSE CAST(local_start AS DATE) END AS DATE) AS rd FROM periods)
+SELECT USER_ID, DEVICE_ID, strftime(rd, '%Y-%m-%d') AS reporting_date,
+       TIMESTAMP '1900-01-01' + (local_start - date_trunc('day', local_start))
+         - CASE WHEN local_start - date_trunc('day', local_start) > INTERVAL 15 HOUR THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS "start",
+       TIMESTAMP '1900-01-01' + (local_end - date_trunc('day', local_end))
+         - CASE WHEN local_end - date_trunc('day', local_end) > INTERVAL 15 HOUR THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS "end",
+       isodow(rd) >= 6 AS is_weekend
+FROM p
+"""
+
+_BLOB_BYTES = """
+WITH b AS (
+  SELECT USER_ID, DEVICE_ID, TIMESTAMP, DATA, hex(DATA) AS hx, octet_length(DATA) AS len,
+         row_number() OVER (PARTITION BY DEVICE_ID ORDER BY TIMESTAMP, DATA) - 1 AS idx
+  FROM sleep_session_blobs),
+f AS (
+  SELECT *,
+    CASE WHEN len >= 8 THEN CAST(('0x' || substr(hx, 15, 2) || substr(hx, 13, 2) || substr(hx, 11, 2) || substr(hx, 9, 2)) AS BIGINT) END AS midnight,
+    CASE WHEN len >= 12 THEN CAST(('0x' || substr(hx, 23, 2) || substr(hx, 21, 2)) AS BIGINT) END AS s_min,
+    CASE WHEN len >= 14 THEN CAST(('0x' || substr(hx, 27, 2) || substr(hx, 25, 2)) AS BIGINT) END AS e_min,
+    CASE WHEN len >= 23 THEN CAST(('0x' || substr(hx, 45, 2)) AS BIGINT) END AS score,
+    CASE WHEN len >= 85 THEN CAST(('0x' || substr(hx, 169, 2)) AS BIGINT) END AS stage_count
+  FROM b)
+"""
+
+SLEEP_SESSIONS_SQL = _BLOB_BYTES + """
+SELECT USER_ID, DEVICE_ID, idx AS "index", make_timestamp(TIMESTAMP * 1000) AS rec, s_min AS "start", e_min AS "end",
+       stage_count, score, make_timestamp((midnight - 86400 + 60 * s_min) * 1000000) AS sstart,
+       make_timestamp((midnight - 86400 + 60 * e_min) * 1000000) AS send, e_min - s_min AS length_minutes
+FROM f WHERE s_min <> 0 AND stage_count <> 0 AND midnight IS NOT NULL AND e_min IS NOT NULL AND score IS NOT NULL
+"""
+
+SLEEP_STAGE_TOTALS_SQL = _BLOB_BYTES + """,
+n AS (SELECT *, CAST(greatest(0, least(coalesce(stage_count, 0), floor((len - 86) / 5))) AS INTEGER) AS k FROM f)
+SELECT USER_ID, DEVICE_ID, make_timestamp(TIMESTAMP * 1000) AS rec, k AS stage_rows,
+       CAST(coalesce(list_sum([
+         CAST(('0x' || substr(hx, 2 * (88 + 5 * i) + 3, 2) || substr(hx, 2 * (88 + 5 * i) + 1, 2)) AS BIGINT)
+         - CAST(('0x' || substr(hx, 2 * (86 + 5 * i) + 3, 2) || substr(hx, 2 * (86 + 5 * i) + 1, 2)) AS BIGINT)
+         FOR i IN range(k)]), 0) AS BIGINT) AS total_minutes
+FROM n
+"""
+
+SLEEP_SCORE_STATS_SQL = _BLOB_BYTES + """,
+s AS (SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000) AS DATE) AS date, score FROM f
+      WHERE s_min <> 0 AND stage_count <> 0 AND midnight IS NOT NULL AND e_min IS NOT NULL AND score IS NOT NULL),
+d AS (SELECT USER_ID, date, round_even(avg(score), 1) AS mean_score, max(score) AS max_score, count(*) AS session_count
+      FROM s GROUP BY 1, 2)
+SELECT USER_ID, date, mean_score, max_score, session_count, isodow(date) >= 6 AS is_weekend,
+       CASE WHEN count(*) OVER w = 7 THEN round_even(avg(mean_score) OVER w, 1) END AS score_7d_ma
+FROM d WINDOW w AS (PARTITION BY USER_ID ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
