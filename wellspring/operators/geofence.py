@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.geo import EARTH_RADIUS_M, haversine_m
+from wellspring.session import shared_dir
 
 MAX_LEVEL = 20
 
@@ -124,10 +125,13 @@ def with_matching_fences(
     The fence cells are grouped into one array per cell, so each ping joins at
     most one row per grid level and no row identifier is needed to regroup.
     """
+    shared_dir(pings.sparkSession)
     cells = fence_cells(fences)
-    per_cell = cells.groupBy("level", "cx", "cy").agg(F.collect_list("fence").alias("_cands"))
+    # The cell table feeds one join per level: cut its lineage once (to the
+    # session's checkpoint folder) so the fences are parsed a single time.
+    per_cell = cells.groupBy("level", "cx", "cy").agg(F.collect_list("fence").alias("_cands")).checkpoint()
+    levels = [r[0] for r in per_cell.select("level").distinct().collect()]
     per_cell = bounded_broadcast(per_cell, max_broadcast_rows) if max_broadcast_rows else per_cell
-    levels = [r[0] for r in cells.select("level").distinct().collect()]
     lat, lon = F.col("lat"), F.col("lon")
     out_df = pings
     cand_cols = []
@@ -143,7 +147,7 @@ def with_matching_fences(
     if cand_cols:
         cands = F.concat(*cand_cols) if len(cand_cols) > 1 else cand_cols[0]
         matched = F.when(lat.isNotNull() & lon.isNotNull(), F.filter(cands, lambda f: _contains(f, lat, lon)))
-        fence_type = cells.schema["fence"].dataType
+        fence_type = per_cell.schema["_cands"].dataType.elementType
         out_df = out_df.withColumn(out, F.coalesce(matched, F.array().cast(f"array<{fence_type.simpleString()}>")))
         out_df = out_df.drop(*[f"_cands{k}" for k in levels])
     else:

@@ -173,22 +173,12 @@ def daily_heart_rate_quantiles_approx(
     return big.unionByName(exact)
 
 
-def per_minute_health_metrics(
-    activity: DataFrame,
-    metrics: dict[str, DataFrame],
-    battery: DataFrame,
-) -> DataFrame:
-    """Every activity row with the same minute's metric means of its device.
+_ACTIVITY_MINUTE_COLUMNS = ["RAW_INTENSITY", "STEPS", "RAW_KIND", "HEART_RATE", "SLEEP", "DEEP_SLEEP", "REM_SLEEP"]
 
-    ``metrics`` maps an output column of :data:`MINUTE_COLUMNS` to its bronze
-    table. Instead of one join per metric, the activity rows, the metric rows
-    and the battery rows are unioned and shuffled once on
-    ``(MINUTE, DEVICE_ID)``; window means per minute then attach each metric
-    (per user too) and the battery level (per device only), and the activity
-    rows are kept. Heart rate 255 becomes null; nothing is carried across
-    minutes.
-    """
-    act_cols = ["RAW_INTENSITY", "STEPS", "RAW_KIND", "HEART_RATE", "SLEEP", "DEEP_SLEEP", "REM_SLEEP"]
+
+def minute_rows(activity: DataFrame, metrics: dict[str, DataFrame], battery: DataFrame) -> DataFrame:
+    """Activity, metric and battery rows in one shape, keyed by ``MINUTE``
+    and ``DEVICE_ID``: the input of :func:`enrich_minute_rows`."""
     metric_cols = list(MINUTE_COLUMNS)
     null_d = F.lit(None).cast("double")
     null_l = F.lit(None).cast("long")
@@ -198,7 +188,7 @@ def per_minute_health_metrics(
             truncate_minute("TIMESTAMP").alias("MINUTE"),
             F.col("DEVICE_ID"),
             user.alias("USER_ID"),
-            *[(F.col(c) if is_activity else null_l).alias(c) for c in act_cols],
+            *[(F.col(c) if is_activity else null_l).alias(c) for c in _ACTIVITY_MINUTE_COLUMNS],
             *[values.get(c, null_d).alias(c) for c in metric_cols],
             values.get("_battery", null_d).alias("_battery"),
             F.lit(is_activity).alias("_activity"),
@@ -209,14 +199,17 @@ def per_minute_health_metrics(
         value_col = METRICS[MINUTE_COLUMNS[out_col]][1]
         parts.append(shaped(df, F.col("USER_ID"), False, {out_col: F.col(value_col).cast("double")}))
     parts.append(shaped(battery, null_l, False, {"_battery": F.col("LEVEL").cast("double")}))
-    rows = _union_all(parts)
+    return _union_all(parts)
+
 
+def enrich_minute_rows(rows: DataFrame) -> DataFrame:
+    """Activity rows of :func:`minute_rows` with their minute's means: the
+    metrics per device and user, the battery level per device."""
+    metric_cols = list(MINUTE_COLUMNS)
     per_device = Window.partitionBy("MINUTE", "DEVICE_ID")
     per_user = Window.partitionBy("MINUTE", "DEVICE_ID", "USER_ID")
     with_battery = rows.withColumn("BATTERY_LEVEL", F.avg("_battery").over(per_device))
-    enriched = with_battery.select(
-        "*", *[F.avg(c).over(per_user).alias(f"_{c}") for c in metric_cols]
-    )
+    enriched = with_battery.select("*", *[F.avg(c).over(per_user).alias(f"_{c}") for c in metric_cols])
     hr = F.col("HEART_RATE")
     return enriched.filter(F.col("_activity")).select(
         "MINUTE", "DEVICE_ID", "USER_ID", "RAW_INTENSITY", "STEPS", "RAW_KIND",
@@ -227,6 +220,24 @@ def per_minute_health_metrics(
     )
 
 
+def per_minute_health_metrics(
+    activity: DataFrame,
+    metrics: dict[str, DataFrame],
+    battery: DataFrame,
+) -> DataFrame:
+    """Every activity row with the same minute's metric means of its device.
+
+    ``metrics`` maps an output column of :data:`MINUTE_COLUMNS` to its bronze
+    table. Instead of one join per metric, the activity rows, the metric rows
+    and the battery rows are unioned and shuffled once on
+    ``(MINUTE, DEVICE_ID)``; window means per minute then attach each metric
+    (per user too) and the battery level (per device only), and the activity
+    rows are kept. Heart rate 255 becomes null; nothing is carried across
+    minutes.
+    """
+    return enrich_minute_rows(minute_rows(activity, metrics, battery))
+
+
 def daily_health_snapshot(
     activity: DataFrame,
     hrv: DataFrame,
