@@ -26,6 +26,10 @@ from wellspring.session import shared_dir
 
 MAX_LEVEL = 20
 
+# Levels in use are multiples of this step: fewer levels mean fewer joins per
+# ping, at the price of somewhat coarser cells (more candidates per cell).
+LEVEL_STEP = 2
+
 # Fence-cell rows that may be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -86,9 +90,8 @@ def fence_cells(fences: DataFrame) -> DataFrame:
     """One row per (level, lon cell, lat cell, fence) the fence may touch."""
     boxed = _bbox(fences)
     extent = F.greatest(F.col("_lon_hi") - F.col("_lon_lo"), F.col("_lat_hi") - F.col("_lat_lo"))
-    level = F.when(extent <= 0, F.lit(MAX_LEVEL)).otherwise(
-        F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.floor(F.log2(F.lit(360.0) / extent))))
-    ).cast("int")
+    finest = F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.floor(F.log2(F.lit(360.0) / extent))))
+    level = F.when(extent <= 0, F.lit(MAX_LEVEL)).otherwise(finest - F.pmod(finest, F.lit(LEVEL_STEP))).cast("int")
     with_level = boxed.withColumn("level", level)
     lv = F.col("level")
     xs = F.sequence(

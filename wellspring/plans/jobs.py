@@ -32,7 +32,7 @@ from wellspring.sources import medicine as med_src
 from wellspring.sources import places
 from wellspring.sources import store
 from wellspring.sources.listings import file_manifest
-from wellspring.sources.tables import read_table
+from wellspring.sources.tables import read_table, spread_if_coarse
 from wellspring.sources.wearable import bronze_table
 
 REPORT_SCHEMA = T.StructType([
@@ -296,7 +296,7 @@ def location_month_ingest(spark: SparkSession, root: str, month: str = "2026-02"
     """Parse one file month of every user and device into its partition."""
     out = _root(spark, store_root, "location")
     path = store.table_path(out, "location", "bronze", "location_records")
-    audit = ingest_months(spark, read_table(spark, root, "location_log_lines"), path, [month])
+    audit = ingest_months(spark, spread_if_coarse(read_table(spark, root, "location_log_lines")), path, [month])
     store.publish(spark, audit, store.table_path(out, "location", "bronze", f"ingest_audit_{month}"))
     return store.read_months(spark, path, loc.LOCATION_SCHEMA, [f"{month}-01"])
 
@@ -344,7 +344,7 @@ def location_full_backfill(spark: SparkSession, root: str, store_root: str | Non
     """Rebuild typed pings, annotated pings and visits from every log file."""
     out = _root(spark, store_root, "location")
     records_path, annotated_path, visits_path = _location_paths(out)
-    ingest_months(spark, read_table(spark, root, "location_log_lines"), records_path, None)
+    ingest_months(spark, spread_if_coarse(read_table(spark, root, "location_log_lines")), records_path, None)
     fences = places.points_of_interest(read_table(spark, root, "place_files"))
     annotate_months(spark, records_path, annotated_path, fences, None)
     return rebuild_visits(spark, annotated_path, visits_path)
@@ -355,7 +355,7 @@ def location_annotation_refresh(spark: SparkSession, root: str, store_root: str
     out = _root(spark, store_root, "location")
     records_path, annotated_path, _ = _location_paths(out)
     if store_root is None:
-        ingest_months(spark, read_table(spark, root, "location_log_lines"), records_path, None)
+        ingest_months(spark, spread_if_coarse(read_table(spark, root, "location_log_lines")), records_path, None)
     fences = places.points_of_interest(read_table(spark, root, "place_files"))
     annotate_months(spark, records_path, annotated_path, fences, None)
     return store.read_months(spark, annotated_path, ANNOTATED_SCHEMA)
@@ -377,7 +377,7 @@ def incremental_location_refresh(
     """
     out = _root(spark, store_root, "location")
     records_path, annotated_path, visits_path = _location_paths(out)
-    lines = read_table(spark, root, "location_log_lines")
+    lines = spread_if_coarse(read_table(spark, root, "location_log_lines"))
     fences = places.points_of_interest(read_table(spark, root, "place_files"))
     if store_root is None:
         ingest_months(spark, lines, records_path, None)

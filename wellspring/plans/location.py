@@ -9,11 +9,11 @@ from wellspring.operators import geofence as geo
 from wellspring.operators import visits as visit_ops
 from wellspring.sources import location as loc
 from wellspring.sources import places
-from wellspring.sources.tables import read_table
+from wellspring.sources.tables import read_table, spread_if_coarse
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "location_log_lines")
+    return spread_if_coarse(read_table(spark, root, "location_log_lines"))
 
 
 def fences(spark: SparkSession, root: str) -> DataFrame:
