@@ -3,11 +3,11 @@
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from wellspring.plans import quality, watch, wearable
+from wellspring.plans import jobs, quality, watch, wearable
 
 CASES = [
     (wearable.bronze_samples, wearable.BRONZE_ACTIVITY_SQL),
-    (wearable.wearable_export_ingest, wearable.EXPORT_ARRIVALS_SQL),
+    (jobs.wearable_export_ingest, wearable.EXPORT_ARRIVALS_SQL),
     (wearable.steps_per_day, wearable.STEPS_PER_DAY_SQL),
     (wearable.daily_heart_rate_distribution, wearable.HEART_RATE_DISTRIBUTION_SQL),
     (wearable.daily_heart_rate_quantiles, wearable.HEART_RATE_QUANTILES_SQL),

@@ -33,7 +33,7 @@ from wellspring.sources import places
 from wellspring.sources import store
 from wellspring.sources.listings import file_manifest
 from wellspring.sources.tables import read_table, spread_if_coarse
-from wellspring.sources.wearable import bronze_table
+from wellspring.sources.wearable import arrival_report, bronze_table
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
@@ -63,6 +63,19 @@ def table_snapshot_write(spark: SparkSession, root: str, store_root: str | None
     return store.read(spark, path)
 
 
+def wearable_export_ingest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Land every raw sample table unchanged as a Parquet copy under
+    ``<store>/wearable/raw/<table>`` and report, from the landed copies,
+    rows and raw time range per table and device."""
+    out = _root(spark, store_root, "landing")
+    reports = []
+    for t in SAMPLE_TABLES:
+        path = store.table_path(out, "wearable", "raw", t)
+        store.publish(spark, read_table(spark, root, t), path)
+        reports.append(arrival_report(store.read(spark, path), t))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def wearable_bronze_load(
     spark: SparkSession, root: str, floor: dt.datetime = q.TIMESTAMP_FLOOR, store_root: str | None = None
 ) -> DataFrame:
