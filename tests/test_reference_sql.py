@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from wellspring.plans import jobs, quality, watch, wearable
+from wellspring.plans import jobs, location, medicine, quality, watch, wearable
 
 CASES = [
     (wearable.bronze_samples, wearable.BRONZE_ACTIVITY_SQL),
@@ -23,6 +23,17 @@ CASES = [
     (wearable.sleep_score_stats, wearable.SLEEP_SCORE_STATS_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (watch.file_manifest, watch.FILE_MANIFEST_SQL),
+    (medicine.prescription_csv_ingest, medicine.PRESCRIPTIONS_SQL),
+    (medicine.medicine_log, medicine.MEDICINE_LOG_SQL),
+    (medicine.medication_state_by_date, medicine.MEDICATION_STATE_SQL),
+    (medicine.orphaned_skips, medicine.ORPHANED_SKIPS_SQL),
+    (medicine.check_future_skips, medicine.FUTURE_SKIPS_SQL),
+    (medicine.check_dosage_positive, medicine.DOSAGE_CHECK_SQL),
+    (medicine.heart_rate_by_medication, medicine.HEART_RATE_BY_MEDICATION_SQL),
+    (wearable.sleep_stages, wearable.SLEEP_STAGES_SQL),
+    (quality.check_timestamps, quality.CHECK_TIMESTAMPS_SQL),
+    (location.location_records, location.LOCATION_RECORDS_SQL),
+    (location.location_ingest_audit, location.LOCATION_INGEST_AUDIT_SQL),
     (watch.changed_partitions, watch.CHANGED_PARTITIONS_SQL),
 ]
 

@@ -50,3 +50,67 @@ def poi_visit_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def check_visit_order(spark: SparkSession, root: str) -> DataFrame:
     return visit_ops.visit_order_check(poi_visit_spans(spark, root))
+
+
+# Reference SQL (DuckDB) for the line rules, over the raw log lines.
+
+_CLASSIFIED_LINES_CTE = r"""
+WITH shaped AS (
+  SELECT path, line,
+         regexp_extract(path, '^.+/([^/]+)/([^/]+)/(\d{4}-(0[1-9]|1[0-2]))\.rec$', 1) AS "user",
+         regexp_extract(path, '^.+/([^/]+)/([^/]+)/(\d{4}-(0[1-9]|1[0-2]))\.rec$', 2) AS device,
+         regexp_extract(path, '^.+/([^/]+)/([^/]+)/(\d{4}-(0[1-9]|1[0-2]))\.rec$', 3) AS ym,
+         trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(28) || chr(29) || chr(30)
+                    || chr(31) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195)
+                    || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202)
+                    || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS s
+  FROM location_log_lines),
+split AS (
+  SELECT *, strpos(s, chr(9)) AS t1 FROM shaped),
+fields AS (
+  SELECT *, CASE WHEN t1 > 0 THEN t1 + strpos(substr(s, t1 + 1), chr(9)) END AS t2 FROM split),
+parts AS (
+  SELECT path, line, "user", device, ym,
+         CASE WHEN t1 > 0 AND t2 > t1 THEN substr(s, 1, t1 - 1) END AS raw_arrival,
+         CASE WHEN t1 > 0 AND t2 > t1 THEN substr(s, t2 + 1) END AS payload
+  FROM fields WHERE "user" <> '' AND device <> ''),
+valid AS (
+  SELECT path, line, "user", device, ym, raw_arrival,
+         CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN payload END AS payload
+  FROM parts),
+objects AS (
+  SELECT path, line, "user", device, ym, raw_arrival,
+         CASE WHEN json_type(payload) = 'OBJECT' AND ends_with(rtrim(payload), '}') THEN payload END AS payload
+  FROM valid),
+judged AS (
+  SELECT *, trim(raw_arrival, ' ' || chr(9) || chr(13) || chr(10) || chr(0)) AS a,
+         json_extract_string(payload, '$._type') = 'location' AS is_location
+  FROM objects),
+classified AS (
+  SELECT *, CASE WHEN NOT coalesce(is_location, false) THEN 'skipped'
+                 WHEN regexp_matches(a, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+                      AND TRY_CAST(a AS TIMESTAMPTZ) IS NOT NULL THEN 'kept'
+                 ELSE 'dropped' END AS status
+  FROM judged)
+"""
+
+LOCATION_RECORDS_SQL = _CLASSIFIED_LINES_CTE + r"""
+SELECT json_extract_string(payload, '$._id') AS id, "user", device, CAST(ym || '-01' AS DATE) AS year_month,
+       CAST(TRY_CAST(a AS TIMESTAMPTZ) AS TIMESTAMP) AS arrived_at,
+       make_timestamp(TRY_CAST(json_extract(payload, '$.tst') AS BIGINT) * 1000000) AS "timestamp",
+       make_timestamp(TRY_CAST(json_extract(payload, '$.created_at') AS BIGINT) * 1000000) AS created_at,
+       TRY_CAST(json_extract(payload, '$.lat') AS DOUBLE) AS lat, TRY_CAST(json_extract(payload, '$.lon') AS DOUBLE) AS lon,
+       TRY_CAST(json_extract(payload, '$.alt') AS BIGINT) AS alt, TRY_CAST(json_extract(payload, '$.acc') AS BIGINT) AS acc,
+       TRY_CAST(json_extract(payload, '$.vac') AS BIGINT) AS vac, TRY_CAST(json_extract(payload, '$.batt') AS BIGINT) AS batt,
+       TRY_CAST(json_extract(payload, '$.bs') AS BIGINT) AS bs, json_extract_string(payload, '$.conn') AS conn,
+       json_extract_string(payload, '$.SSID') AS ssid, json_extract_string(payload, '$.BSSID') AS bssid,
+       json_extract_string(payload, '$.tid') AS tid, json_extract_string(payload, '$.source') AS source,
+       TRY_CAST(json_extract(payload, '$.m') AS BIGINT) AS m
+FROM classified WHERE status = 'kept'
+"""
+
+LOCATION_INGEST_AUDIT_SQL = _CLASSIFIED_LINES_CTE + """
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE status = 'kept') AS kept,
+       count(*) FILTER (WHERE status = 'dropped') AS dropped
+FROM classified GROUP BY GROUPING SETS ((path), ())
+"""

@@ -80,3 +80,19 @@ SELECT table_name, "column", "rows", non_null, lo AS min_value, hi AS max_value,
        coalesce(non_null > 0 AND (CASE WHEN ai THEN lo >= a ELSE lo > a END) AND (CASE WHEN bi THEN hi <= b ELSE hi < b END), false) AS passed
 FROM r
 """
+
+CHECK_TIMESTAMPS_SQL = """
+WITH t AS (
+  SELECT 'activity_samples' AS table_name, count(*) AS "rows", count(*) - count(TIMESTAMP) AS null_count,
+         make_timestamp(min(TIMESTAMP) * 1000000) AS min_ts FROM activity_samples
+  UNION ALL SELECT 'temperature_samples', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000) FROM temperature_samples
+  UNION ALL SELECT 'respiration_samples', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000) FROM respiration_samples
+  UNION ALL SELECT 'hrv_samples', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000) FROM hrv_samples
+  UNION ALL SELECT 'stress_samples', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000) FROM stress_samples
+  UNION ALL SELECT 'spo2_samples', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000) FROM spo2_samples
+  UNION ALL SELECT 'battery_samples', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000000) FROM battery_samples
+  UNION ALL SELECT 'sleep_session_blobs', count(*), count(*) - count(TIMESTAMP), make_timestamp(min(TIMESTAMP) * 1000) FROM sleep_session_blobs)
+SELECT table_name, "rows", null_count, min_ts,
+       coalesce("rows" > 0 AND null_count = 0 AND min_ts >= TIMESTAMP '2026-01-01 00:00:00', false) AS passed
+FROM t
+"""

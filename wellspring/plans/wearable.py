@@ -316,3 +316,17 @@ SELECT USER_ID, date, mean_score, max_score, session_count, isodow(date) >= 6 AS
        CASE WHEN count(*) OVER w = 7 THEN round_even(avg(mean_score) OVER w, 1) END AS score_7d_ma
 FROM d WINDOW w AS (PARTITION BY USER_ID ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+SLEEP_STAGES_SQL = _BLOB_BYTES + """,
+n AS (SELECT *, CAST(greatest(0, least(coalesce(stage_count, 0), floor((len - 86) / 5))) AS INTEGER) AS k FROM f),
+s AS (SELECT USER_ID, DEVICE_ID, TIMESTAMP, hx, midnight, unnest(range(k)) AS i FROM n WHERE k > 0),
+v AS (SELECT *,
+        CAST(('0x' || substr(hx, 2 * (86 + 5 * i) + 3, 2) || substr(hx, 2 * (86 + 5 * i) + 1, 2)) AS BIGINT) AS s_min,
+        CAST(('0x' || substr(hx, 2 * (88 + 5 * i) + 3, 2) || substr(hx, 2 * (88 + 5 * i) + 1, 2)) AS BIGINT) AS e_min,
+        CAST(('0x' || substr(hx, 2 * (90 + 5 * i) + 1, 2)) AS BIGINT) AS kind
+      FROM s)
+SELECT USER_ID, DEVICE_ID, make_timestamp(TIMESTAMP * 1000) AS rec, CAST(i AS INTEGER) AS stage_no,
+       make_timestamp((midnight - 86400 + 60 * s_min) * 1000000) AS stage_start, e_min - s_min AS duration_minutes, kind,
+       CASE kind WHEN 4 THEN 'LIGHT' WHEN 5 THEN 'DEEP' WHEN 7 THEN 'AWAKE' WHEN 8 THEN 'REM' END AS kind_name
+FROM v
+"""
