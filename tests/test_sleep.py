@@ -162,3 +162,12 @@ def test_consistency_matches_sample_stdev(spark):
     assert rows[-1].wake_time_stddev_minutes == pytest.approx(expected)
     assert rows[-2].wake_time_stddev_minutes is None
     assert expected == pytest.approx(5.188745, rel=1e-6)
+
+
+def test_run_spanning_utc_days_ends_at_next_change(spark):
+    # Asleep for three days with no kind change in between: one period.
+    rows = [(epoch(2026, 2, 1, 22), 1), (epoch(2026, 2, 1, 23), 120)]
+    rows += [(epoch(2026, 2, d, h), 120) for d in (2, 3, 4) for h in (0, 12)]
+    rows += [(epoch(2026, 2, 5, 6), 1), (epoch(2026, 2, 9, 6), 120), (epoch(2026, 2, 9, 7), 1)]
+    out = sorted((r.start, r.end) for r in S.sleep_periods(activity(spark, rows)).collect())
+    assert out == [(dt.datetime(2026, 2, 1, 23), dt.datetime(2026, 2, 5, 6)), (dt.datetime(2026, 2, 9, 6), dt.datetime(2026, 2, 9, 7))]

@@ -70,3 +70,14 @@ def test_equals_state_machine(spark):
                 want.append((dev, place, cur[0], cur[1]))
     got = sorted((r.device, r.point_of_interest, r.start, r.end) for r in V.poi_visit_spans(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == sorted(want)
+
+
+def test_visit_spanning_days_without_boundaries(spark):
+    # Pings every 20 minutes for three days: whole days hold no start or end.
+    got = spans(spark, [(m, ["A"]) for m in range(0, 3 * 1440, 20)])
+    assert got == [("A", T0, T0 + dt.timedelta(minutes=3 * 1440 - 20), 3 * 1440 - 20)]
+
+
+def test_repeated_pings_change_nothing(spark):
+    rows = [(0, ["A"]), (10, ["A", "B"]), (40, ["A"]), (100, ["B"]), (110, [])]
+    assert spans(spark, rows) == spans(spark, rows + rows[1:3])

@@ -18,6 +18,7 @@ from wellspring.functions.time import (
     time_of_day_micros,
     whole_minutes_between,
 )
+from wellspring.operators.series import day_bucket, with_neighbours
 
 # RAW_KIND code of an asleep activity sample.
 ASLEEP_KIND = 120
@@ -45,23 +46,26 @@ def sleep_periods(
     the next change point ends it; a run with no later change point is left
     out. ``date`` is the local date of ``start`` and ``reporting_date`` moves
     starts strictly after ``evening_hour`` to the next night.
+
+    Exact repeats are removed first (they cannot be change points), combining
+    copies map-side. Both neighbour lookups run per device and UTC day
+    (``series.with_neighbours``), so a device with a long or dense history is
+    spread over many tasks.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy("TIMESTAMP", "RAW_KIND")
-    changes = (
-        activity.select(*keys, "TIMESTAMP", "RAW_KIND")
-        .withColumn("_prev", F.lag("RAW_KIND").over(w))
-        .filter(F.col("RAW_KIND") != F.col("_prev"))
-        .withColumn("end", F.lead("TIMESTAMP").over(w))
-    )
+    order = ["TIMESTAMP", "RAW_KIND"]
+    samples = activity.select(*keys, *order).distinct()
+    kinds = with_neighbours(samples, keys, order, day_bucket("TIMESTAMP"), prev=["RAW_KIND"])
+    changes = kinds.where(F.col("RAW_KIND") != F.col("prev_RAW_KIND")).select(*keys, *order)
+    periods = with_neighbours(changes, keys, order, day_bucket("TIMESTAMP"), next=["TIMESTAMP"])
     local_day = day_of("TIMESTAMP", tz)
     late = time_of_day_micros("TIMESTAMP", tz) > F.lit(evening_hour * 3_600_000_000)
-    return changes.filter((F.col("RAW_KIND") == asleep_kind) & F.col("end").isNotNull()).select(
+    return periods.where((F.col("RAW_KIND") == asleep_kind) & F.col("next_TIMESTAMP").isNotNull()).select(
         *keys,
         local_day.alias("date"),
         F.when(late, F.date_add(local_day, 1)).otherwise(local_day).alias("reporting_date"),
         F.col("TIMESTAMP").alias("start"),
-        "end",
+        F.col("next_TIMESTAMP").alias("end"),
     )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.time import whole_minutes_between
+from wellspring.operators.series import day_bucket, with_neighbours
 
 # Longest gap, in minutes, between two inside pings of one visit.
 GAP_MINUTES = 30
@@ -21,40 +22,53 @@ def poi_visit_spans(
 ) -> DataFrame:
     """Visits per device and place from annotated pings.
 
-    Each device's pings are numbered in time order; then each ping is
-    repeated once per place it lies in. For one place, a visit starts at a
-    ping whose number does not follow the previous inside ping directly (an
-    outside ping came between), at the first inside ping, or after a gap of
-    more than ``gap_minutes``. ``end`` is the last inside ping, so a single
-    ping is a zero-minute visit. Pings without a timestamp are left out.
+    In each device's pings in time order, a ping inside a place starts a visit
+    to it unless the previous ping was inside the same place and at most
+    ``gap_minutes`` earlier; it ends the visit unless the next ping continues
+    it by the same rule. ``end`` is the last inside ping, so a single ping is
+    a zero-minute visit. Pings without a timestamp are left out, and exact
+    repeats of (time, places) are collapsed first; they never start or end a
+    visit.
 
-    Both windows and the final grouping are clustered by the device keys, so
-    the plan shuffles the pings once.
+    Only the device's previous and next ping are needed to mark starts and
+    ends, and the start and end rows of one place alternate, so a visit's end
+    is the next boundary row of its place. Both lookups are
+    ``series.with_neighbours`` over UTC days, so neither a long device history
+    nor a busy place is sorted in one task.
     """
     keys = list(keys)
-    order = Window.partitionBy(*keys).orderBy("timestamp", places)
-    numbered = pings.filter(F.col("timestamp").isNotNull()).select(
-        *keys, "timestamp", places, F.row_number().over(order).alias("_seq")
+    gap = F.lit(gap_minutes * 60_000_000)
+    order = ["timestamp", places]
+    distinct_pings = pings.where(F.col("timestamp").isNotNull()).select(
+        *keys, "timestamp", F.array_sort(F.array_distinct(F.coalesce(places, F.array().cast("array<string>")))).alias(places)
+    ).distinct()
+    linked = with_neighbours(
+        distinct_pings, keys, order, day_bucket("timestamp"), prev=order, next=order
     )
-    inside = numbered.select(*keys, "timestamp", "_seq", F.explode(F.array_distinct(places)).alias("place"))
-    per_place = Window.partitionBy(*keys, "place").orderBy("_seq")
-    gap_us = gap_minutes * 60_000_000
-    starts = inside.select(
-        "*",
-        F.coalesce(
-            (F.lag("_seq").over(per_place) != F.col("_seq") - 1)
-            | (F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(per_place)) > F.lit(gap_us)),
-            F.lit(True),
-        ).alias("_starts"),
-    )
-    running = per_place.rowsBetween(Window.unboundedPreceding, 0)
-    visits = starts.withColumn("_visit", F.sum(F.col("_starts").cast("int")).over(running))
-    return visits.groupBy(*keys, "place", "_visit").agg(
-        F.min("timestamp").alias("start"), F.max("timestamp").alias("end")
+    micros = F.unix_micros("timestamp")
+
+    def continues(other_time: str, other_places: str, later: bool) -> Column:
+        step = F.unix_micros(other_time) - micros if later else micros - F.unix_micros(other_time)
+        return F.coalesce(F.array_contains(other_places, F.col("place")) & (step <= gap), F.lit(False))
+
+    per_place = linked.select(
+        *keys, "timestamp", places, F.explode(F.col(places)).alias("place"),
+        "prev_timestamp", f"prev_{places}", "next_timestamp", f"next_{places}",
     ).select(
-        *keys, F.col("place").alias(places), "start", "end",
-        whole_minutes_between("start", "end").alias("duration_minutes"),
+        *keys, "timestamp", places, "place",
+        (~continues("prev_timestamp", f"prev_{places}", later=False)).alias("_starts"),
+        (~continues("next_timestamp", f"next_{places}", later=True)).alias("_ends"),
+    )
+    boundaries = per_place.where(F.col("_starts") | F.col("_ends"))
+    paired = with_neighbours(
+        boundaries, [*keys, "place"], order, day_bucket("timestamp"), next=["timestamp"]
     )
+    return paired.where(F.col("_starts")).select(
+        *keys,
+        F.col("place").alias(places),
+        F.col("timestamp").alias("start"),
+        F.when(F.col("_ends"), F.col("timestamp")).otherwise(F.col("next_timestamp")).alias("end"),
+    ).select(*keys, places, "start", "end", whole_minutes_between("start", "end").alias("duration_minutes"))
 
 
 def visit_order_check(visits: DataFrame) -> DataFrame:

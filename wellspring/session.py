@@ -34,16 +34,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and stored tables.
 
-    Uses ``wellspring.store.root`` when set, else the cluster's checkpoint
-    directory. Only when neither is set (a local session, as in tests) does it
-    create a private folder and register it as the checkpoint directory.
+    Uses ``wellspring.store.root`` when set, else the folder the cluster names
+    in ``spark.checkpoint.dir`` (or one registered on the context). Only a
+    local-mode session with neither (as in tests) gets a private folder,
+    registered as its checkpoint directory; a cluster session without a
+    shared folder is an error, since executors cannot share a machine-local
+    one.
     """
     root = spark.conf.get(STORE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir()
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(ckpt)
         return ckpt.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (or wellspring.store.root) to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="wellspring-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
