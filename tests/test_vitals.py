@@ -87,3 +87,17 @@ def test_approx_quantiles_stay_within_rank_tolerance(spark):
         want_index = int((n - 1) * q + 0.5)
         ranks = [i for i, v in enumerate(big) if v == got]
         assert min(abs(i - want_index) for i in ranks) <= 0.01 * n
+
+
+def test_per_minute_users_sharing_a_device_and_repeated_rows(spark):
+    a = spark.createDataFrame(
+        [(T0, 10, 1, 5, 60)] * 3 + [(T0, 10, 2, 6, 61)],
+        "TIMESTAMP timestamp, DEVICE_ID long, USER_ID long, STEPS long, HEART_RATE long",
+    ).selectExpr("*", "0L AS RAW_INTENSITY", "1L AS RAW_KIND", "0L AS SLEEP", "0L AS DEEP_SLEEP", "0L AS REM_SLEEP")
+    hrv = spark.createDataFrame(
+        [(T0, 10, 1, 20), (T0, 10, 1, 20), (T0, 10, 1, 50), (T0, 10, 2, 90)],
+        "TIMESTAMP timestamp, DEVICE_ID long, USER_ID long, VALUE long",
+    )
+    battery = spark.createDataFrame([(T0, 10, 40, 0)], "TIMESTAMP timestamp, DEVICE_ID long, LEVEL long, BATTERY_INDEX long")
+    rows = V.per_minute_health_metrics(a, {"HRV": hrv}, battery).collect()
+    assert sorted((r.USER_ID, r.HRV, r.BATTERY_LEVEL) for r in rows) == [(1, 30.0, 40.0)] * 3 + [(2, 90.0, 40.0)]

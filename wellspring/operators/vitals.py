@@ -204,18 +204,32 @@ def minute_rows(activity: DataFrame, metrics: dict[str, DataFrame], battery: Dat
 
 def enrich_minute_rows(rows: DataFrame) -> DataFrame:
     """Activity rows of :func:`minute_rows` with their minute's means: the
-    metrics per device and user, the battery level per device."""
+    metrics per device and user, the battery level per device.
+
+    The metric and battery readings are averaged per minute, device and user
+    (combined map-side, so repeated readings cost nothing downstream), then
+    folded into one row per minute and device holding the battery mean and
+    a short array of per-user means. Each activity row finds its minute with
+    one left join on ``(MINUTE, DEVICE_ID)`` and picks its user's entry; a
+    minute with very many activity rows is a skewed join partition that
+    adaptive execution splits, which a window over the minute could not.
+    """
     metric_cols = list(MINUTE_COLUMNS)
-    per_device = Window.partitionBy("MINUTE", "DEVICE_ID")
-    per_user = Window.partitionBy("MINUTE", "DEVICE_ID", "USER_ID")
-    with_battery = rows.withColumn("BATTERY_LEVEL", F.avg("_battery").over(per_device))
-    enriched = with_battery.select("*", *[F.avg(c).over(per_user).alias(f"_{c}") for c in metric_cols])
+    per_user = rows.where(~F.col("_activity")).groupBy("MINUTE", "DEVICE_ID", "USER_ID").agg(
+        *[F.avg(c).alias(c) for c in metric_cols], F.avg("_battery").alias("_battery")
+    )
+    per_minute = per_user.groupBy("MINUTE", "DEVICE_ID").agg(
+        F.collect_list(F.when(F.col("USER_ID").isNotNull(), F.struct("USER_ID", *metric_cols))).alias("_users"),
+        F.max("_battery").alias("BATTERY_LEVEL"),
+    )
+    activity = rows.where(F.col("_activity"))
+    mine = F.get(F.filter(F.col("_users"), lambda u: u["USER_ID"] == F.col("USER_ID")), 0)
     hr = F.col("HEART_RATE")
-    return enriched.filter(F.col("_activity")).select(
+    return activity.join(per_minute, ["MINUTE", "DEVICE_ID"], "left").select(
         "MINUTE", "DEVICE_ID", "USER_ID", "RAW_INTENSITY", "STEPS", "RAW_KIND",
         F.when(hr != HR_SENTINEL, hr).alias("HEART_RATE"),
         "SLEEP", "DEEP_SLEEP", "REM_SLEEP",
-        *[F.col(f"_{c}").alias(c) for c in metric_cols],
+        *[mine[c].alias(c) for c in metric_cols],
         "BATTERY_LEVEL",
     )
 
@@ -228,12 +242,11 @@ def per_minute_health_metrics(
     """Every activity row with the same minute's metric means of its device.
 
     ``metrics`` maps an output column of :data:`MINUTE_COLUMNS` to its bronze
-    table. Instead of one join per metric, the activity rows, the metric rows
-    and the battery rows are unioned and shuffled once on
-    ``(MINUTE, DEVICE_ID)``; window means per minute then attach each metric
-    (per user too) and the battery level (per device only), and the activity
-    rows are kept. Heart rate 255 becomes null; nothing is carried across
-    minutes.
+    table. Instead of one join per metric, the activity, metric and battery
+    rows are taken in one shape; the readings are reduced to one row per
+    minute and device, which each activity row joins once (see
+    :func:`enrich_minute_rows`). Heart rate 255 becomes null; nothing is
+    carried across minutes.
     """
     return enrich_minute_rows(minute_rows(activity, metrics, battery))
 
