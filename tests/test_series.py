@@ -46,3 +46,15 @@ def test_single_row_and_ends_of_series(spark):
 def test_no_neighbours_requested_keeps_rows(spark):
     df = spark.createDataFrame([("a", T0, 1), ("a", T0 + dt.timedelta(days=1), None)], SCHEMA)
     assert sorted(map(tuple, with_neighbours(df, ["k"], ["ts"], day_bucket("ts")).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_row_index_counts_copies_across_days(spark):
+    from wellspring.operators.series import with_row_index
+
+    rows = random_series(random.Random(3))
+    rows = rows + rows[:40] + rows[:5]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = with_row_index(df, ["k"], ["ts", "v"], day_bucket("ts"))
+    want = df.select("*", (F.row_number().over(Window.partitionBy("k").orderBy("ts", "v")) - 1).alias("index"))
+    cols = ["k", "ts", "v", "index"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)

@@ -87,3 +87,42 @@ def with_neighbours(
         *[F.lag(c).over(within).alias(f"prev_{c}") for c in prev],
         *[F.lead(c).over(within).alias(f"next_{c}") for c in next],
     ).where(F.col(_GHOST) == 0).drop(_GHOST, BUCKET)
+
+
+def with_row_index(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    name: str = "index",
+) -> DataFrame:
+    """``df`` with ``name``: each row's 0-based position among the rows of the
+    same ``keys`` in ascending ``order`` (ties in any order; every copy of a
+    repeated row gets its own position).
+
+    Identical rows are first counted (a map-side combine), the distinct rows
+    are numbered per subject and bucket, and each bucket is offset by the row
+    count of the subject's earlier buckets (a running sum over one row per
+    bucket). Copies are restored by expanding each distinct row over its
+    range of positions, so no task sorts a subject's whole history or a large
+    block of copies.
+    """
+    keys, order = list(keys), list(order)
+    cols = df.columns
+    counted = df.withColumn(BUCKET, bucket).groupBy(*cols, BUCKET).agg(F.count(F.lit(1)).alias("_copies"))
+    before_in_bucket = F.sum("_copies").over(
+        Window.partitionBy(*keys, BUCKET).orderBy(*order, *[c for c in cols if c not in order and c not in keys])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    numbered = counted.withColumn("_before", F.coalesce(before_in_bucket, F.lit(0)))
+    offsets = counted.groupBy(*keys, BUCKET).agg(F.sum("_copies").alias("_n")).select(
+        *keys, BUCKET,
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    first = (F.col("_offset") + F.col("_before")).cast("long")
+    return numbered.join(offsets, [*keys, BUCKET]).select(
+        *cols, F.explode(F.sequence(first, first + F.col("_copies") - F.lit(1))).alias(name)
+    )

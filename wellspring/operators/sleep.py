@@ -18,7 +18,7 @@ from wellspring.functions.time import (
     time_of_day_micros,
     whole_minutes_between,
 )
-from wellspring.operators.series import day_bucket, with_neighbours
+from wellspring.operators.series import DAY_SECONDS, day_bucket, with_neighbours, with_row_index
 
 # RAW_KIND code of an asleep activity sample.
 ASLEEP_KIND = 120
@@ -136,19 +136,23 @@ def _stage_total(blob: Column, n: Column, kinds: Sequence[int] | None = None) ->
     return F.aggregate(_stage_indexes(n), F.lit(0).cast("long"), step)
 
 
+def _indexed_blobs(blobs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Blob rows with ``index``: their 0-based position per device in
+    ``TIMESTAMP`` (epoch ms) order, numbered per device and UTC day."""
+    day = F.floor(F.col("TIMESTAMP") / F.lit(DAY_SECONDS * 1000))
+    return with_row_index(blobs, list(keys), ["TIMESTAMP", "DATA"], day)
+
+
 def sleep_sessions(blobs: DataFrame, keys: Sequence[str] = ("DEVICE_ID",)) -> DataFrame:
     """Decode session headers; drop sessions with ``start = 0`` or no stages.
 
     ``index`` numbers each device's blobs from 0 in time order before the
-    filter, so it has gaps where garbage was dropped. Blobs too short to hold
-    a header are garbage too.
+    filter, so it has gaps where garbage was dropped; repeated blobs keep
+    their own numbers. Blobs too short to hold a header are garbage too.
     """
-    keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy("TIMESTAMP", "DATA")
     f = _session_fields(F.col("DATA"))
-    decoded = blobs.select(
-        "USER_ID", "DEVICE_ID",
-        (F.row_number().over(w) - 1).cast("long").alias("index"),
+    decoded = _indexed_blobs(blobs.select("USER_ID", "DEVICE_ID", "TIMESTAMP", "DATA"), keys).select(
+        "USER_ID", "DEVICE_ID", "index",
         F.timestamp_millis("TIMESTAMP").alias("rec"),
         *[v.alias(k) for k, v in f.items()],
     )
@@ -218,11 +222,8 @@ def sleep_session_stage_report(blobs: DataFrame, keys: Sequence[str] = ("DEVICE_
         _stage_total(blob, n, [8]).alias("rem_minutes"),
         _stage_total(blob, n, [7]).alias("awake_minutes"),
     )
-    w = Window.partitionBy(*keys).orderBy("TIMESTAMP", "DATA")
     f = _session_fields(blob)
-    decoded = with_totals.select(
-        "*", (F.row_number().over(w) - 1).cast("long").alias("index"), *[v.alias(k) for k, v in f.items()]
-    )
+    decoded = _indexed_blobs(with_totals, keys).select("*", *[v.alias(k) for k, v in f.items()])
     return decoded.filter(
         (F.col("start") != 0) & (F.col("stage_count") != 0) & F.col("midnight").isNotNull()
         & F.col("end").isNotNull() & F.col("score").isNotNull()
