@@ -47,9 +47,15 @@ def medicine_log(prescriptions: DataFrame, skips: DataFrame, as_of: dt.date | st
 
 def medication_state_by_date(log: DataFrame, separator: str = " + ") -> DataFrame:
     """Per user and day with something taken: the taken medicine names sorted
-    by code point and joined; overlapping prescriptions repeat a name."""
-    return log.filter(F.col("taken")).groupBy("user_id", "date").agg(
-        F.array_join(F.sort_array(F.collect_list("medicine")), separator).alias("medication_state")
+    by code point and joined; overlapping prescriptions repeat a name.
+
+    Names are counted per day first, so a day's group holds one entry per
+    distinct medicine however often a prescription line is repeated."""
+    counted = log.filter(F.col("taken")).groupBy("user_id", "date", "medicine").agg(F.count(F.lit(1)).alias("_n"))
+    names = F.sort_array(F.collect_list(F.struct("medicine", "_n")))
+    return counted.groupBy("user_id", "date").agg(
+        F.array_join(F.flatten(F.transform(names, lambda m: F.array_repeat(m["medicine"], m["_n"].cast("int")))), separator)
+        .alias("medication_state")
     )
 
 
@@ -89,8 +95,13 @@ def orphaned_skips(prescriptions: DataFrame, skips: DataFrame, keys: Sequence[st
     wanted = skips.filter(F.col("date").isNotNull()).select(*keys, "date").distinct().select(
         *keys, "date", F.lit(0).alias("_delta"), F.lit(1).alias("_order")
     )
+    # One event row per user, date and kind: repeated prescriptions add up
+    # before the sweep, so each user's window spans at most two rows per day.
+    events = opens.unionByName(closes).unionByName(wanted).groupBy(*keys, "date", "_order").agg(
+        F.sum("_delta").alias("_delta")
+    )
     w = Window.partitionBy(*keys).orderBy("date", "_order").rowsBetween(Window.unboundedPreceding, 0)
-    swept = opens.unionByName(closes).unionByName(wanted).withColumn("_open", F.sum("_delta").over(w))
+    swept = events.withColumn("_open", F.sum("_delta").over(w))
     return swept.filter((F.col("_order") == 1) & (F.col("_open") <= 0)).select(*keys, "date")
 
 
