@@ -31,9 +31,11 @@ CASES = [
     (medicine.check_dosage_positive, medicine.DOSAGE_CHECK_SQL),
     (medicine.heart_rate_by_medication, medicine.HEART_RATE_BY_MEDICATION_SQL),
     (wearable.sleep_stages, wearable.SLEEP_STAGES_SQL),
+    (wearable.sleep_session_overlaps, wearable.SLEEP_SESSION_OVERLAPS_SQL),
     (quality.check_timestamps, quality.CHECK_TIMESTAMPS_SQL),
     (location.location_records, location.LOCATION_RECORDS_SQL),
     (location.location_ingest_audit, location.LOCATION_INGEST_AUDIT_SQL),
+    (location.location_gap_report, location.LOCATION_GAP_REPORT_SQL),
     (watch.changed_partitions, watch.CHANGED_PARTITIONS_SQL),
 ]
 

@@ -171,3 +171,25 @@ def test_run_spanning_utc_days_ends_at_next_change(spark):
     rows += [(epoch(2026, 2, 5, 6), 1), (epoch(2026, 2, 9, 6), 120), (epoch(2026, 2, 9, 7), 1)]
     out = sorted((r.start, r.end) for r in S.sleep_periods(activity(spark, rows)).collect())
     assert out == [(dt.datetime(2026, 2, 1, 23), dt.datetime(2026, 2, 5, 6)), (dt.datetime(2026, 2, 9, 6), dt.datetime(2026, 2, 9, 7))]
+
+
+def _hour(hh):
+    return dt.datetime(2026, 3, 1, 20) + dt.timedelta(hours=hh)
+
+
+def test_session_overlaps_sweep(spark):
+    h = _hour
+    rows = [
+        (1, 7, h(0), h(8)),     # first: nothing earlier
+        (1, 7, h(2), h(3)),     # inside the first
+        (1, 7, h(8), h(9)),     # starts exactly when the first ends
+        (1, 7, h(30), h(31)),   # repeated twice, next night
+        (1, 7, h(30), h(31)),
+        (1, 8, h(1), h(2)),     # another device
+    ]
+    sessions = spark.createDataFrame(rows, "USER_ID long, DEVICE_ID long, sstart timestamp, send timestamp")
+    got = sorted(tuple(r) for r in S.sleep_session_overlaps(sessions).collect())
+    assert got == [
+        (1, 7, h(2), h(3), 1, h(8), 60),
+        (1, 7, h(30), h(31), 2, h(9), 0),
+    ]

@@ -81,3 +81,13 @@ def test_visit_spanning_days_without_boundaries(spark):
 def test_repeated_pings_change_nothing(spark):
     rows = [(0, ["A"]), (10, ["A", "B"]), (40, ["A"]), (100, ["B"]), (110, [])]
     assert spans(spark, rows) == spans(spark, rows + rows[1:3])
+
+
+def test_gap_report_counts_long_gaps_across_midnight(spark):
+    rows = [(0, ["A"]), (0, ["A"]), (5, []), (50, ["A"]), (60, []), (61, [])]
+    got = [tuple(r) for r in V.ping_gap_report(pings(spark, rows)).orderBy("date").collect()]
+    # T0 is 23:50: the first two times fall on one day, the rest on the next.
+    assert got == [
+        ("u", "d", T0.date(), 3, 5, T0, 0),
+        ("u", "d", (T0 + dt.timedelta(days=1)).date(), 3, 45, T0 + dt.timedelta(minutes=5), 1),
+    ]

@@ -126,3 +126,34 @@ def with_row_index(
     return numbered.join(offsets, [*keys, BUCKET]).select(
         *cols, F.explode(F.sequence(first, first + F.col("_copies") - F.lit(1))).alias(name)
     )
+
+
+def with_running_max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """``df`` with ``name``: the largest ``value`` among the earlier rows of
+    the same ``keys`` in ascending ``order`` (null for the first row).
+
+    Rows must be unique in ``keys + order``. The maximum is taken within each
+    subject and bucket, and combined with the maximum of the subject's
+    earlier buckets (a running maximum over one row per bucket).
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumn(BUCKET, bucket)
+    within = F.max(value).over(
+        Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier = rows.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bucket_max")).select(
+        *keys, BUCKET,
+        F.max("_bucket_max").over(
+            Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_earlier"),
+    )
+    return rows.withColumn("_within", within).join(earlier, [*keys, BUCKET]).select(
+        *df.columns, F.greatest("_within", "_earlier").alias(name)
+    )

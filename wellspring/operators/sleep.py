@@ -18,7 +18,13 @@ from wellspring.functions.time import (
     time_of_day_micros,
     whole_minutes_between,
 )
-from wellspring.operators.series import DAY_SECONDS, day_bucket, with_neighbours, with_row_index
+from wellspring.operators.series import (
+    DAY_SECONDS,
+    day_bucket,
+    with_neighbours,
+    with_row_index,
+    with_running_max_before,
+)
 
 # RAW_KIND code of an asleep activity sample.
 ASLEEP_KIND = 120
@@ -287,3 +293,29 @@ def sleep_consistency(
     return sleep.join(score, [*keys, "date"], "full").select(
         *keys, "date", "sleep_start_stddev_minutes", "wake_time_stddev_minutes", "score_stddev"
     )
+
+
+def sleep_session_overlaps(sessions: DataFrame, keys: Sequence[str] = ("DEVICE_ID",)) -> DataFrame:
+    """Decoded sessions of one device that repeat or overlap earlier ones.
+
+    Sessions are kept unmerged, so a night can be stored twice or cut into
+    overlapping pieces. Per distinct ``[sstart, send)`` interval (and user),
+    ``copies`` counts its rows and ``covered_until`` is the latest ``send``
+    among the device's intervals that start earlier (ties by end). A row is
+    reported when the interval is repeated or starts before ``covered_until``;
+    ``overlap_minutes`` is the whole minutes it shares with that cover.
+
+    This is a sweep (a running maximum in start order), not a pairwise
+    comparison, so its cost is linear in the sessions of a device.
+    """
+    keys = list(keys)
+    intervals = sessions.groupBy(*keys, "USER_ID", "sstart", "send").agg(F.count(F.lit(1)).alias("copies"))
+    swept = with_running_max_before(
+        intervals, keys, ["sstart", "send", "USER_ID"], day_bucket("sstart"), "send", "covered_until"
+    )
+    shared_end = F.least(F.col("send"), F.col("covered_until"))
+    overlaps = F.coalesce(F.col("covered_until") > F.col("sstart"), F.lit(False))
+    return swept.where((F.col("copies") > 1) | overlaps).select(
+        "USER_ID", *[k for k in keys if k != "USER_ID"], "sstart", "send", "copies", "covered_until",
+        F.when(overlaps, whole_minutes_between("sstart", shared_end)).otherwise(F.lit(0)).cast("long").alias("overlap_minutes"),
+    )

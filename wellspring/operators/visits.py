@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.functions.time import whole_minutes_between
+from wellspring.functions.time import day_of, whole_minutes_between
 from wellspring.operators.series import day_bucket, with_neighbours
 
 # Longest gap, in minutes, between two inside pings of one visit.
@@ -77,3 +77,38 @@ def visit_order_check(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"),
         F.count_if(F.col("start") > F.col("end")).alias("violations"),
     ).select("visits", "violations", (F.col("violations") == 0).alias("passed"))
+
+
+def ping_gap_report(
+    pings: DataFrame, gap_minutes: int = GAP_MINUTES, keys: Sequence[str] = ("user", "device")
+) -> DataFrame:
+    """Per device and UTC day of its pings: how many pings, and the gaps that
+    end on that day.
+
+    A gap runs from the device's previous distinct ping time (possibly on an
+    earlier day) to a ping of the day. ``longest_gap_minutes`` is the whole
+    minutes of the longest one and ``longest_gap_start`` its earlier end
+    (the earliest on a tie), both null on a device's first day of pings when
+    that day has a single time. ``long_gaps`` counts gaps over
+    ``gap_minutes``, the gaps that end a visit. Reading it beside the visits
+    tells a long stay (many pings, short gaps) from missing data (a long gap).
+    Pings without a timestamp are left out; repeated times count as pings but
+    not as gaps.
+    """
+    keys = list(keys)
+    times = pings.where(F.col("timestamp").isNotNull()).groupBy(*keys, "timestamp").agg(
+        F.count(F.lit(1)).alias("_pings")
+    )
+    linked = with_neighbours(times, keys, ["timestamp"], day_bucket("timestamp"), prev=["timestamp"])
+    gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    longest = F.max_by(F.col("prev_timestamp"), F.struct(gap_us, -F.unix_micros("prev_timestamp")))
+    return linked.groupBy(*keys, day_of("timestamp").alias("date")).agg(
+        F.sum("_pings").alias("pings"),
+        F.max(gap_us).alias("_longest_us"),
+        longest.alias("longest_gap_start"),
+        F.count_if(gap_us > F.lit(gap_minutes * 60_000_000)).alias("long_gaps"),
+    ).select(
+        *keys, "date", "pings",
+        F.floor(F.col("_longest_us") / F.lit(60_000_000)).alias("longest_gap_minutes"),
+        "longest_gap_start", "long_gaps",
+    )

@@ -52,6 +52,12 @@ def check_visit_order(spark: SparkSession, root: str) -> DataFrame:
     return visit_ops.visit_order_check(poi_visit_spans(spark, root))
 
 
+def location_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and day: pings, the longest gap between pings and the gaps
+    long enough to end a visit."""
+    return visit_ops.ping_gap_report(location_records(spark, root))
+
+
 # Reference SQL (DuckDB) for the line rules, over the raw log lines.
 
 _CLASSIFIED_LINES_CTE = r"""
@@ -114,3 +120,22 @@ SELECT path, count(*) AS lines, count(*) FILTER (WHERE status = 'kept') AS kept,
        count(*) FILTER (WHERE status = 'dropped') AS dropped
 FROM classified GROUP BY GROUPING SETS ((path), ())
 """
+
+LOCATION_GAP_REPORT_SQL = "WITH recs AS (" + LOCATION_RECORDS_SQL + r"""),
+times AS (
+  SELECT "user", device, "timestamp", count(*) AS n FROM recs WHERE "timestamp" IS NOT NULL GROUP BY ALL),
+linked AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY "user", device ORDER BY "timestamp") AS prev,
+         epoch_us("timestamp") - epoch_us(lag("timestamp") OVER (PARTITION BY "user", device ORDER BY "timestamp")) AS gap
+  FROM times),
+ranked AS (
+  SELECT *, CAST("timestamp" AS DATE) AS date,
+         row_number() OVER (PARTITION BY "user", device, CAST("timestamp" AS DATE)
+                            ORDER BY gap DESC NULLS LAST, prev ASC) AS rk
+  FROM linked)
+SELECT "user", device, date, sum(n) AS pings,
+       CAST(floor(max(gap) / 60000000) AS BIGINT) AS longest_gap_minutes,
+       max(CASE WHEN rk = 1 THEN prev END) AS longest_gap_start,
+       count(*) FILTER (WHERE gap > 30 * 60000000) AS long_gaps
+FROM ranked GROUP BY "user", device, date
+"""

@@ -98,6 +98,11 @@ def sleep_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_sessions(read_table(spark, root, "sleep_session_blobs"))
 
 
+def sleep_session_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded sessions that repeat or overlap an earlier session of their device."""
+    return sleep_ops.sleep_session_overlaps(sleep_sessions(spark, root))
+
+
 def sleep_stages(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_stages(read_table(spark, root, "sleep_session_blobs"))
 
@@ -330,3 +335,17 @@ SELECT USER_ID, DEVICE_ID, make_timestamp(TIMESTAMP * 1000) AS rec, CAST(i AS IN
        CASE kind WHEN 4 THEN 'LIGHT' WHEN 5 THEN 'DEEP' WHEN 7 THEN 'AWAKE' WHEN 8 THEN 'REM' END AS kind_name
 FROM v
 """
+
+SLEEP_SESSION_OVERLAPS_SQL = "WITH sessions AS (" + SLEEP_SESSIONS_SQL + """),
+intervals AS (
+  SELECT DEVICE_ID, USER_ID, sstart, send, count(*) AS copies FROM sessions GROUP BY ALL),
+swept AS (
+  SELECT *, max(send) OVER (PARTITION BY DEVICE_ID ORDER BY sstart, send, USER_ID
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
+  FROM intervals)
+SELECT USER_ID, DEVICE_ID, sstart, send, copies, covered_until,
+       CASE WHEN covered_until > sstart
+            THEN CAST(floor((epoch_us(least(send, covered_until)) - epoch_us(sstart)) / 60000000) AS BIGINT)
+            ELSE 0 END AS overlap_minutes
+FROM swept WHERE copies > 1 OR coalesce(covered_until > sstart, false)
+"""
