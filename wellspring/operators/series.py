@@ -1,19 +1,16 @@
-"""Previous and next rows of per-subject time series, without one task per subject.
-
-A plain ``lag``/``lead`` over ``Window.partitionBy(subject)`` sorts a
-subject's whole history in one task, so one busy device or user would
-serialise the job. Here the windows are partitioned by subject *and* a time
-bucket (a UTC day by default). The only rows whose neighbours lie outside
-their bucket are the first and the last of it; for those, a small summary
-(one row per subject and bucket) finds the last row of the previous
-non-empty bucket and the first row of the next one, and these rows are added
-to the bucket as "ghost" rows that sort before or after every real row. The
-ordinary window then sees across the bucket edge, and the ghosts are dropped.
+"""Previous and next rows, positions and running maxima of per-subject time
+series, without one task per subject.
+
+A plain window over ``Window.partitionBy(subject)`` sorts a subject's whole
+history in one task, so one busy device or user would serialise the job.
+Here the windows are partitioned by subject *and* a time bucket (a UTC day
+by default), and what crosses a bucket boundary is carried by a second,
+small window over at most a couple of rows per subject and bucket.
 
 The per-bucket group is bounded by the time resolution of the data once
 exact repeats are removed (at most one row per distinct order key), and the
-summary window over buckets is bounded by the length of a subject's history
-in buckets, not by its number of rows.
+windows across buckets are bounded by the length of a subject's history in
+buckets, not by its number of rows.
 """
 
 from __future__ import annotations
@@ -24,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-_GHOST = "_ghost"
 DAY_SECONDS = 86_400
 
 
@@ -51,42 +47,35 @@ def with_neighbours(
     bucket of the leading order column). Rows must be unique in
     ``keys + order``; remove exact repeats first, so that the neighbour of a
     row is well defined and no bucket holds unbounded copies.
+
+    The window runs per subject and bucket. Only a bucket's first row lacks
+    its previous row and only its last row lacks its next one; those edge
+    rows (at most two per subject and bucket) are ordered again per subject,
+    where each one's neighbour across the bucket boundary is the adjacent
+    edge row, and are put back beside the inner rows.
     """
     keys, order = list(keys), list(order)
-    carried = list(dict.fromkeys([*order, *prev, *next]))
-    rows = df.withColumn(BUCKET, bucket)
-    real = rows.withColumn(_GHOST, F.lit(0))
-    parts = [real]
-    if prev or next:
-        by_order = F.struct(*order)
-        values = F.struct(*carried)
-        summary = rows.groupBy(*keys, BUCKET).agg(
-            F.min_by(values, by_order).alias("_first"),
-            F.max_by(values, by_order).alias("_last"),
-        )
-        across = Window.partitionBy(*keys).orderBy(BUCKET)
-        edges = summary.select(
-            *keys, BUCKET,
-            F.lag("_last").over(across).alias("_before"),
-            F.lead("_first").over(across).alias("_after"),
-        )
-        if prev:
-            parts.append(edges.where(F.col("_before").isNotNull()).select(
-                *keys, BUCKET, F.lit(-1).alias(_GHOST), *[F.col(f"_before.{c}").alias(c) for c in carried]
-            ))
-        if next:
-            parts.append(edges.where(F.col("_after").isNotNull()).select(
-                *keys, BUCKET, F.lit(1).alias(_GHOST), *[F.col(f"_after.{c}").alias(c) for c in carried]
-            ))
-    combined = parts[0]
-    for ghost in parts[1:]:
-        combined = combined.unionByName(ghost, allowMissingColumns=True)
-    within = Window.partitionBy(*keys, BUCKET).orderBy(_GHOST, *order)
-    return combined.select(
-        "*",
+    if not prev and not next:
+        return df
+    cols = df.columns
+    within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    first, last = F.col("_first"), F.col("_last")
+    local = df.withColumn(BUCKET, bucket).select(
+        *cols, BUCKET,
         *[F.lag(c).over(within).alias(f"prev_{c}") for c in prev],
         *[F.lead(c).over(within).alias(f"next_{c}") for c in next],
-    ).where(F.col(_GHOST) == 0).drop(_GHOST, BUCKET)
+        F.lag(F.lit(True)).over(within).isNull().alias("_first"),
+        F.lead(F.lit(True)).over(within).isNull().alias("_last"),
+    )
+    out_cols = [*cols, *[f"prev_{c}" for c in prev], *[f"next_{c}" for c in next]]
+    inner = local.where(~first & ~last).select(*out_cols)
+    across = Window.partitionBy(*keys).orderBy(BUCKET, *order)
+    edges = local.where(first | last).select(
+        *cols,
+        *[F.when(first, F.lag(c).over(across)).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in prev],
+        *[F.when(last, F.lead(c).over(across)).otherwise(F.col(f"next_{c}")).alias(f"next_{c}") for c in next],
+    )
+    return inner.unionByName(edges)
 
 
 def with_row_index(
