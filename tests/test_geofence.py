@@ -64,6 +64,15 @@ def test_grid_join_equals_cross_join(spark):
                 want.append((lat, lon, f[0]))
     assert got == sorted(want)
     assert any(n == "pole" for _, _, n in got) and any(n == "dateline" for _, _, n in got)
+    # The same answer when the cell table is too large to broadcast.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = G.with_matching_fences(pdf, fdf, max_broadcast_rows=1)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.lat, r.lon, f.name) for r in shuffled.collect() for f in r["_fences"]) == got
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_overlaps_strict_and_once(spark):

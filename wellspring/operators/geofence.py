@@ -8,8 +8,9 @@ that level on the cell key; the exact predicate (great-circle distance for
 circles, inclusive bounds for rectangles) is then applied to the few
 candidates. Longitude cells wrap around the antimeridian.
 
-The fence side is broadcast only after its row count is checked against a
-bound; past it the same joins run as shuffle joins.
+The fence side is broadcast only after its cell rows and fence entries are
+counted and found within a bound; past it the same joins run as shuffle
+joins, where adaptive execution splits cells that hold very many pings.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ MAX_LEVEL = 20
 # ping, at the price of somewhat coarser cells (more candidates per cell).
 LEVEL_STEP = 2
 
-# Fence-cell rows that may be broadcast to every task.
+# Fence-cell rows (and fence entries in them) that may be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
 FENCE_STRUCT_FIELDS = (
@@ -38,17 +39,6 @@ FENCE_STRUCT_FIELDS = (
 )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _bbox(fences: DataFrame) -> DataFrame:
     """Bounding box in degrees of every fence that can match anything."""
     r = F.col("radius_m") / F.lit(EARTH_RADIUS_M)
@@ -133,8 +123,17 @@ def with_matching_fences(
     # The cell table feeds one join per level: cut its lineage once (to the
     # session's checkpoint folder) so the fences are parsed a single time.
     per_cell = cells.groupBy("level", "cx", "cy").agg(F.collect_list("fence").alias("_cands")).checkpoint()
-    levels = [r[0] for r in per_cell.select("level").distinct().collect()]
-    per_cell = bounded_broadcast(per_cell, max_broadcast_rows) if max_broadcast_rows else per_cell
+    # One small job gives the levels in use and the size of the cell table:
+    # it is broadcast only when both its rows and its fence entries are
+    # within the bound; otherwise the joins below shuffle.
+    stats = per_cell.groupBy("level").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.size("_cands")).alias("entries")
+    ).collect()
+    levels = [r["level"] for r in stats]
+    rows = sum(r["rows"] for r in stats)
+    entries = sum(r["entries"] for r in stats)
+    if max_broadcast_rows and rows <= max_broadcast_rows and entries <= max_broadcast_rows:
+        per_cell = F.broadcast(per_cell)
     lat, lon = F.col("lat"), F.col("lon")
     out_df = pings
     cand_cols = []
