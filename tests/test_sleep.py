@@ -193,3 +193,19 @@ def test_session_overlaps_sweep(spark):
         (1, 7, h(2), h(3), 1, h(8), 60),
         (1, 7, h(30), h(31), 2, h(9), 0),
     ]
+
+
+def test_session_rejects_give_every_reason(spark):
+    items = [
+        blob(MIDNIGHT, 30, 480, 80, [(30, 90, 4)]),                                # clean: no row
+        blob(MIDNIGHT, 0, 480, 80, [(30, 90, 4)]),                                 # zero start
+        blob(MIDNIGHT, 30, 480, 80, []),                                           # no stages
+        b"\x01\x02\x03",                                                           # short header
+        blob(MIDNIGHT, 30, 480, 80, [(30, 90, 4)], announced=3),                   # truncated, kept
+        blob(MIDNIGHT, 30, 480, 80, [(30, 90, 9)]),                                # unknown kind, kept
+    ]
+    got = sorted((r["index"], r.reason, r.kept) for r in S.sleep_session_rejects(blobs(spark, items)).collect())
+    assert got == [
+        (1, "zero_start", False), (2, "no_stages", False), (3, "short_header", False),
+        (4, "truncated_stages", True), (5, "unknown_stage_kind", True),
+    ]

@@ -319,3 +319,46 @@ def sleep_session_overlaps(sessions: DataFrame, keys: Sequence[str] = ("DEVICE_I
         "USER_ID", *[k for k in keys if k != "USER_ID"], "sstart", "send", "copies", "covered_until",
         F.when(overlaps, whole_minutes_between("sstart", shared_end)).otherwise(F.lit(0)).cast("long").alias("overlap_minutes"),
     )
+
+
+# Why a stored session blob is dropped or suspect, in the order reported.
+REJECT_REASONS = ("short_header", "zero_start", "no_stages", "truncated_stages", "unknown_stage_kind")
+
+
+def sleep_session_rejects(blobs: DataFrame, keys: Sequence[str] = ("DEVICE_ID",)) -> DataFrame:
+    """Blob rows the session decoder drops, and kept rows with damaged stages.
+
+    One row per blob and reason: ``short_header`` (too few bytes for the
+    header fields), ``zero_start``, ``no_stages`` (all three dropped by
+    :func:`sleep_sessions`), ``truncated_stages`` (more stages announced than
+    stored) and ``unknown_stage_kind`` (a stored stage whose kind is not a
+    known code); ``kept`` tells whether the session survives decoding.
+    ``index`` is the blob's position as in :func:`sleep_sessions`.
+    """
+    blob = F.col("DATA")
+    f = _session_fields(blob)
+    announced = f["stage_count"]
+    stored = _stored_stage_count(blob, announced)
+    unknown = F.exists(
+        _stage_indexes(stored), lambda i: ~_stage_field(blob, i, 4, 1).isin(list(STAGE_NAMES))
+    )
+    checks = {
+        "short_header": F.length(blob) < F.lit(STAGE_COUNT_OFFSET + 1),
+        "zero_start": f["start"] == 0,
+        "no_stages": announced == 0,
+        "truncated_stages": announced > stored,
+        "unknown_stage_kind": unknown,
+    }
+    flagged = F.filter(
+        F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in REJECT_REASONS]),
+        lambda r: r.isNotNull(),
+    )
+    dropped = F.coalesce(checks["short_header"] | checks["zero_start"] | checks["no_stages"], F.lit(True))
+    indexed = _indexed_blobs(blobs.select("USER_ID", "DEVICE_ID", "TIMESTAMP", "DATA"), keys)
+    return indexed.select(
+        "USER_ID", "DEVICE_ID", "index",
+        F.timestamp_millis("TIMESTAMP").alias("rec"),
+        F.length(blob).cast("long").alias("length_bytes"),
+        (~dropped).alias("kept"),
+        F.explode(flagged).alias("reason"),
+    )

@@ -103,6 +103,11 @@ def sleep_session_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_session_overlaps(sleep_sessions(spark, root))
 
 
+def sleep_session_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Session blobs the decoder drops or whose stages are damaged, with why."""
+    return sleep_ops.sleep_session_rejects(read_table(spark, root, "sleep_session_blobs"))
+
+
 def sleep_stages(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_stages(read_table(spark, root, "sleep_session_blobs"))
 
@@ -349,3 +354,21 @@ SELECT USER_ID, DEVICE_ID, sstart, send, copies, covered_until,
             ELSE 0 END AS overlap_minutes
 FROM swept WHERE copies > 1 OR coalesce(covered_until > sstart, false)
 """
+
+SLEEP_SESSION_REJECTS_SQL = _BLOB_BYTES + """,
+n AS (SELECT *, CAST(greatest(0, least(coalesce(stage_count, 0), floor((len - 86) / 5))) AS INTEGER) AS k FROM f),
+r AS (
+  SELECT *,
+    [CASE WHEN len < 85 THEN 'short_header' END,
+     CASE WHEN s_min = 0 THEN 'zero_start' END,
+     CASE WHEN stage_count = 0 THEN 'no_stages' END,
+     CASE WHEN stage_count > k THEN 'truncated_stages' END,
+     CASE WHEN coalesce(list_bool_or([
+       CAST(('0x' || substr(hx, 2 * (90 + 5 * i) + 1, 2)) AS BIGINT) NOT IN (4, 5, 7, 8) FOR i IN range(k)]), false)
+          THEN 'unknown_stage_kind' END] AS reasons
+  FROM n)
+SELECT USER_ID, DEVICE_ID, idx AS "index", make_timestamp(TIMESTAMP * 1000) AS rec, CAST(len AS BIGINT) AS length_bytes,
+       NOT (len < 85 OR coalesce(s_min = 0, false) OR coalesce(stage_count = 0, false)) AS kept,
+       unnest(list_filter(reasons, lambda x: x IS NOT NULL)) AS reason
+FROM r
+"""
