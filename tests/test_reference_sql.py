@@ -38,6 +38,27 @@ CASES = [
     (location.location_ingest_audit, location.LOCATION_INGEST_AUDIT_SQL),
     (location.location_gap_report, location.LOCATION_GAP_REPORT_SQL),
     (watch.changed_partitions, watch.CHANGED_PARTITIONS_SQL),
+    (location.fences, location.POINTS_OF_INTEREST_SQL),
+    (location.geofence_circle_join, location.GEOFENCE_CIRCLE_JOIN_SQL),
+    (location.geofence_rectangle_join, location.GEOFENCE_RECTANGLE_JOIN_SQL),
+    (location.location_records_with_poi, location.LOCATION_RECORDS_WITH_POI_SQL),
+    (location.poi_visit_spans, location.POI_VISIT_SPANS_SQL),
+    (location.check_visit_order, location.CHECK_VISIT_ORDER_SQL),
+    (quality.check_fence_names, quality.CHECK_FENCE_NAMES_SQL),
+    (quality.check_fence_kinds, quality.CHECK_FENCE_KINDS_SQL),
+    (quality.check_circle_radius, quality.CHECK_CIRCLE_RADIUS_SQL),
+    (quality.check_rectangle_bounds, quality.CHECK_RECTANGLE_BOUNDS_SQL),
+    (quality.geofence_overlaps, quality.GEOFENCE_OVERLAPS_SQL),
+]
+
+# Jobs that read only the small geofence files, compared at the largest scale too.
+FENCE_CASES = [
+    (location.fences, location.POINTS_OF_INTEREST_SQL),
+    (quality.check_fence_names, quality.CHECK_FENCE_NAMES_SQL),
+    (quality.check_fence_kinds, quality.CHECK_FENCE_KINDS_SQL),
+    (quality.check_circle_radius, quality.CHECK_CIRCLE_RADIUS_SQL),
+    (quality.check_rectangle_bounds, quality.CHECK_RECTANGLE_BOUNDS_SQL),
+    (quality.geofence_overlaps, quality.GEOFENCE_OVERLAPS_SQL),
 ]
 
 
@@ -51,3 +72,13 @@ def test_matches_reference_sql(spark, job, sql, scale):
     cols = [d[0] for d in rel.description]
     assert cols == df.columns
     assert_same_rows(df, rel.fetchall(), cols)
+
+
+@pytest.mark.parametrize("job,sql", FENCE_CASES, ids=[c[0].__name__ for c in FENCE_CASES])
+def test_fence_jobs_match_reference_sql_at_sf01(spark, job, sql):
+    folder = data_dir("sf0.1")
+    df = job(spark, folder)
+    rel = duck(folder).execute(sql)
+    cols = [d[0] for d in rel.description]
+    assert cols == df.columns
+    assert_same_rows(df, rel.fetchall(), cols)

@@ -139,3 +139,122 @@ SELECT "user", device, date, sum(n) AS pings,
        count(*) FILTER (WHERE gap > 30 * 60000000) AS long_gaps
 FROM ranked GROUP BY "user", device, date
 """
+
+# Reference SQL (DuckDB) for the geofence catalogue, the joins, annotated
+# pings and visits. Fence parsing follows the same feature rules as
+# ``sources.places``; joins are plain predicates over every ping and fence.
+
+FENCES_CTE = r"""
+fence_files AS (SELECT path, content FROM place_files WHERE json_valid(content)),
+fence_idx AS (
+  SELECT path, content,
+         unnest(range(CAST(coalesce(json_array_length(content, '$.features'), 0) AS BIGINT))) AS feature_no
+  FROM fence_files),
+fence_feats AS (
+  SELECT path, feature_no, json_extract(content, '$.features[' || feature_no || ']') AS f FROM fence_idx),
+fence_shaped AS (
+  SELECT path, feature_no,
+         json_extract_string(f, '$.properties.name') AS name,
+         json_extract_string(f, '$.properties.kind') AS kind,
+         json_extract_string(f, '$.properties.radius_m') AS radius_text,
+         json_extract_string(f, '$.geometry.type') AS gtype,
+         TRY_CAST(json_extract(f, '$.geometry.coordinates') AS DOUBLE[]) AS pt,
+         TRY_CAST(json_extract(f, '$.geometry.coordinates') AS DOUBLE[][][]) AS rings
+  FROM fence_feats),
+fence_rect AS (
+  SELECT *, rings[1] AS ring,
+         list_distinct(list_transform(rings[1][1:4], lambda p: round_even(p[1], 9))) AS lons,
+         list_distinct(list_transform(rings[1][1:4], lambda p: round_even(p[2], 9))) AS lats
+  FROM fence_shaped),
+fence_judged AS (
+  SELECT *,
+    coalesce(gtype = 'Point' AND len(pt) = 2 AND pt[1] IS NOT NULL AND pt[2] IS NOT NULL, false) AS is_circle,
+    coalesce(gtype = 'Polygon' AND len(rings) = 1 AND len(ring) = 5
+             AND list_bool_and(list_transform(ring, lambda p: coalesce(len(p) >= 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL, false)))
+             AND ring[1] = ring[5]
+             AND len(list_distinct(list_transform(ring[1:4], lambda p: CAST(p AS VARCHAR)))) = 4
+             AND len(lons) = 2 AND len(lats) = 2, false) AS is_rect
+  FROM fence_rect),
+fences AS (
+  SELECT name, kind,
+         CASE WHEN is_circle THEN 'circle' ELSE 'rectangle' END AS geometry_type,
+         CASE WHEN is_circle THEN pt[2] END AS lat,
+         CASE WHEN is_circle THEN pt[1] END AS lon,
+         CASE WHEN is_circle THEN TRY_CAST(radius_text AS DOUBLE) END AS radius_m,
+         CASE WHEN NOT is_circle THEN list_min(lons) END AS lon_min,
+         CASE WHEN NOT is_circle THEN list_max(lons) END AS lon_max,
+         CASE WHEN NOT is_circle THEN list_min(lats) END AS lat_min,
+         CASE WHEN NOT is_circle THEN list_max(lats) END AS lat_max
+  FROM fence_judged WHERE (is_circle OR is_rect) AND name IS NOT NULL AND name <> '')
+"""
+
+POINTS_OF_INTEREST_SQL = "WITH " + FENCES_CTE + """
+SELECT name, kind, geometry_type, lat, lon, radius_m, lon_min, lon_max, lat_min, lat_max FROM fences
+"""
+
+# Great-circle distance in metres from ping p to circle centre f.
+_HAVERSINE = """2 * 6371000.0 * asin(sqrt(pow(sin(radians(f.lat - p.lat) / 2), 2)
+    + cos(radians(p.lat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - p.lon) / 2), 2)))"""
+
+_IN_CIRCLE = f"""(f.geometry_type = 'circle' AND f.radius_m IS NOT NULL AND p.lat IS NOT NULL AND p.lon IS NOT NULL
+    AND {_HAVERSINE} <= f.radius_m)"""
+
+_IN_RECTANGLE = """(f.geometry_type = 'rectangle' AND f.lat_min <= p.lat AND p.lat <= f.lat_max
+    AND f.lon_min <= p.lon AND p.lon <= f.lon_max)"""
+
+_PINGS_AND_FENCES = "WITH pings AS (" + LOCATION_RECORDS_SQL + "),\n" + FENCES_CTE
+
+GEOFENCE_CIRCLE_JOIN_SQL = _PINGS_AND_FENCES + f"""
+SELECT p."user", p.device, p."timestamp", f.name, f.kind FROM pings p JOIN fences f ON {_IN_CIRCLE}
+"""
+
+GEOFENCE_RECTANGLE_JOIN_SQL = _PINGS_AND_FENCES + f"""
+SELECT p."user", p.device, p."timestamp", f.name, f.kind FROM pings p JOIN fences f ON {_IN_RECTANGLE}
+"""
+
+LOCATION_RECORDS_WITH_POI_SQL = _PINGS_AND_FENCES + f""",
+numbered AS (SELECT *, row_number() OVER () AS rid FROM pings),
+matches AS (
+  SELECT p.rid, f.name, f.kind FROM numbered p JOIN fences f ON {_IN_CIRCLE} OR {_IN_RECTANGLE}),
+per_ping AS (
+  SELECT rid,
+         list(name) FILTER (WHERE kind = 'point-of-interest') AS pois,
+         min(name) FILTER (WHERE kind = 'area') AS area,
+         min(name) FILTER (WHERE kind = 'region') AS region,
+         min(name) FILTER (WHERE kind = 'territory') AS territory
+  FROM matches GROUP BY rid)
+SELECT p.id, p."user", p.device, p.year_month, p.arrived_at, p."timestamp", p.created_at, p.lat, p.lon, p.alt, p.acc,
+       p.tid, p.source, p.m,
+       coalesce(list_sort(list_distinct(m.pois)), CAST([] AS VARCHAR[])) AS point_of_interest,
+       m.area, m.region, m.territory
+FROM numbered p LEFT JOIN per_ping m USING (rid)
+"""
+
+POI_VISIT_SPANS_SQL = "WITH annotated AS (" + LOCATION_RECORDS_WITH_POI_SQL + r"""),
+pings AS (
+  SELECT DISTINCT "user", device, "timestamp", list_sort(list_distinct(point_of_interest)) AS places
+  FROM annotated WHERE "timestamp" IS NOT NULL),
+linked AS (
+  SELECT *, lag("timestamp") OVER w AS prev_ts, lag(places) OVER w AS prev_places,
+         lead("timestamp") OVER w AS next_ts, lead(places) OVER w AS next_places
+  FROM pings WINDOW w AS (PARTITION BY "user", device ORDER BY "timestamp", places)),
+per_place AS (
+  SELECT *, unnest(places) AS place FROM linked),
+flagged AS (
+  SELECT *, NOT coalesce(list_contains(prev_places, place)
+                         AND epoch_us("timestamp") - epoch_us(prev_ts) <= 1800000000, false) AS starts
+  FROM per_place),
+runs AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY "user", device, place ORDER BY "timestamp", places
+                                              ROWS UNBOUNDED PRECEDING) AS visit
+  FROM flagged)
+SELECT "user", device, place AS point_of_interest, min("timestamp") AS start, max("timestamp") AS "end",
+       CAST((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 60000000 AS BIGINT) AS duration_minutes
+FROM runs GROUP BY "user", device, place, visit
+"""
+
+CHECK_VISIT_ORDER_SQL = "WITH visits AS (" + POI_VISIT_SPANS_SQL + """)
+SELECT count(*) AS visits, count(*) FILTER (WHERE start > "end") AS violations,
+       count(*) FILTER (WHERE start > "end") = 0 AS passed
+FROM visits
+"""

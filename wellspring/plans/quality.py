@@ -96,3 +96,34 @@ SELECT table_name, "rows", null_count, min_ts,
        coalesce("rows" > 0 AND null_count = 0 AND min_ts >= TIMESTAMP '2026-01-01 00:00:00', false) AS passed
 FROM t
 """
+
+
+# Reference SQL (DuckDB) for the geofence catalogue checks.
+
+CHECK_FENCE_NAMES_SQL = "WITH " + loc_plans.FENCES_CTE + """
+SELECT name, count(*) AS occurrences FROM fences GROUP BY name HAVING count(*) > 1
+"""
+
+CHECK_FENCE_KINDS_SQL = "WITH " + loc_plans.FENCES_CTE + """
+SELECT name, kind, geometry_type FROM fences
+WHERE kind IS NULL OR kind NOT IN ('point-of-interest', 'area', 'region', 'territory')
+"""
+
+CHECK_CIRCLE_RADIUS_SQL = "WITH " + loc_plans.FENCES_CTE + """
+SELECT name, radius_m FROM fences WHERE geometry_type = 'circle' AND (radius_m IS NULL OR radius_m <= 0)
+"""
+
+CHECK_RECTANGLE_BOUNDS_SQL = "WITH " + loc_plans.FENCES_CTE + """
+SELECT name, lon_min, lon_max, lat_min, lat_max FROM fences
+WHERE geometry_type = 'rectangle'
+  AND (lon_min IS NULL OR lon_max IS NULL OR lat_min IS NULL OR lat_max IS NULL
+       OR lon_min >= lon_max OR lat_min >= lat_max)
+"""
+
+GEOFENCE_OVERLAPS_SQL = "WITH " + loc_plans.FENCES_CTE + """,
+rects AS (SELECT *, row_number() OVER () AS rid FROM fences WHERE geometry_type = 'rectangle')
+SELECT a.kind, least(a.name, b.name) AS name_a, greatest(a.name, b.name) AS name_b
+FROM rects a JOIN rects b
+  ON a.rid < b.rid AND a.kind IS NOT DISTINCT FROM b.kind
+ AND a.lon_min < b.lon_max AND b.lon_min < a.lon_max AND a.lat_min < b.lat_max AND b.lat_min < a.lat_max
+"""
