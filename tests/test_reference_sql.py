@@ -21,6 +21,9 @@ CASES = [
     (wearable.sleep_sessions, wearable.SLEEP_SESSIONS_SQL),
     (wearable.sleep_stage_totals, wearable.SLEEP_STAGE_TOTALS_SQL),
     (wearable.sleep_score_stats, wearable.SLEEP_SCORE_STATS_SQL),
+    (wearable.sleep_consistency, wearable.SLEEP_CONSISTENCY_SQL),
+    (wearable.sleep_session_stage_report, wearable.SLEEP_SESSION_STAGE_REPORT_SQL),
+    (watch.changed_sources, watch.CHANGED_SOURCES_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (watch.file_manifest, watch.FILE_MANIFEST_SQL),
     (medicine.prescription_csv_ingest, medicine.PRESCRIPTIONS_SQL),

@@ -93,3 +93,21 @@ SELECT month || '-01' AS "partition",
            '[' || to_json("key") || ', ' || to_json(etag) || ']' END, ', ' ORDER BY "key", etag), '') || ']') AS run_key
 FROM m WHERE month <> '' GROUP BY month HAVING bool_or(changed)
 """
+
+CHANGED_SOURCES_SQL = r"""
+WITH p AS (SELECT "key", etag FROM object_listings WHERE listing_no = 3),
+     c AS (SELECT "key", etag FROM object_listings WHERE listing_no = 4),
+     d AS (SELECT coalesce(p."key", c."key") AS "key", c.etag, p.etag IS DISTINCT FROM c.etag AS changed
+           FROM p FULL OUTER JOIN c ON p."key" = c."key"),
+     k AS (SELECT *, regexp_matches("key", '^med/(u\d+)/(prescriptions|skips)\.csv$') AS is_med,
+                  regexp_matches("key", '^exports/(u\d+)/[^/]+$') AS is_export,
+                  split_part("key", '/', 2) AS owner
+           FROM d),
+     s AS (SELECT CASE WHEN is_med THEN 'medicine' WHEN is_export THEN 'export' END AS set_kind, owner,
+                  CASE WHEN is_med THEN 'med/' || owner || '/' ELSE "key" END AS member_key,
+                  CASE WHEN is_med THEN regexp_extract("key", '^med/(u\d+)/(prescriptions|skips)\.csv$', 2)
+                       ELSE 'export' END AS member, etag, changed
+           FROM k)
+SELECT set_kind, owner, member_key, bool_or(changed) AS changed, string_agg(etag, '-' ORDER BY member, etag) AS run_key
+FROM s WHERE set_kind IS NOT NULL GROUP BY set_kind, owner, member_key HAVING count(etag) > 0
+"""

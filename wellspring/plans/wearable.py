@@ -372,3 +372,46 @@ SELECT USER_ID, DEVICE_ID, idx AS "index", make_timestamp(TIMESTAMP * 1000) AS r
        unnest(list_filter(reasons, lambda x: x IS NOT NULL)) AS reason
 FROM r
 """
+
+# Local (UTC+7) clock time of an instant on one overnight axis, in minutes:
+# times of day after 15:00 belong to the evening before.
+_FOLDED_MINUTES = """(CASE WHEN ((epoch_us({ts}) + 25200000000) % 86400000000 + 86400000000) % 86400000000 > 54000000000
+      THEN ((epoch_us({ts}) + 25200000000) % 86400000000 + 86400000000) % 86400000000 - 86400000000
+      ELSE ((epoch_us({ts}) + 25200000000) % 86400000000 + 86400000000) % 86400000000 END) / 60000000.0"""
+
+SLEEP_CONSISTENCY_SQL = "WITH duration AS (" + DAILY_SLEEP_DURATION_SQL + "), stats AS (" + SLEEP_SCORE_STATS_SQL + f"""),
+folded AS (
+  SELECT USER_ID, reporting_date AS date, {_FOLDED_MINUTES.format(ts="sleep_start")} AS bed,
+         {_FOLDED_MINUTES.format(ts="wake_time")} AS wake
+  FROM duration),
+sleep AS (
+  SELECT USER_ID, date,
+         CASE WHEN count(*) OVER w = 14 THEN stddev_samp(bed) OVER w END AS sleep_start_stddev_minutes,
+         CASE WHEN count(*) OVER w = 14 THEN stddev_samp(wake) OVER w END AS wake_time_stddev_minutes
+  FROM folded WINDOW w AS (PARTITION BY USER_ID ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+score AS (
+  SELECT USER_ID, date, CASE WHEN count(*) OVER w = 14 THEN stddev_samp(mean_score) OVER w END AS score_stddev
+  FROM stats WINDOW w AS (PARTITION BY USER_ID ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT coalesce(sleep.USER_ID, score.USER_ID) AS USER_ID, coalesce(sleep.date, score.date) AS date,
+       sleep.sleep_start_stddev_minutes, sleep.wake_time_stddev_minutes, score.score_stddev
+FROM sleep FULL OUTER JOIN score ON sleep.USER_ID = score.USER_ID AND sleep.date = score.date
+"""
+
+
+def _stage_sum(kinds: str | None) -> str:
+    """DuckDB sum of stored stage minutes of a blob, optionally of some kinds."""
+    start = "CAST(('0x' || substr(hx, 2 * (86 + 5 * i) + 3, 2) || substr(hx, 2 * (86 + 5 * i) + 1, 2)) AS BIGINT)"
+    end = "CAST(('0x' || substr(hx, 2 * (88 + 5 * i) + 3, 2) || substr(hx, 2 * (88 + 5 * i) + 1, 2)) AS BIGINT)"
+    kind = "CAST(('0x' || substr(hx, 2 * (90 + 5 * i) + 1, 2)) AS BIGINT)"
+    term = f"{end} - {start}" if kinds is None else f"CASE WHEN {kind} IN ({kinds}) THEN {end} - {start} ELSE 0 END"
+    return f"CAST(coalesce(list_sum([{term} FOR i IN range(k)]), 0) AS BIGINT)"
+
+
+SLEEP_SESSION_STAGE_REPORT_SQL = _BLOB_BYTES + f""",
+n AS (SELECT *, CAST(greatest(0, least(coalesce(stage_count, 0), floor((len - 86) / 5))) AS INTEGER) AS k FROM f)
+SELECT USER_ID, DEVICE_ID, idx AS "index", make_timestamp((midnight - 86400 + 60 * s_min) * 1000000) AS sstart,
+       e_min - s_min AS length_minutes, score,
+       {_stage_sum(None)} AS stage_minutes, {_stage_sum("4")} AS light_minutes, {_stage_sum("5")} AS deep_minutes,
+       {_stage_sum("8")} AS rem_minutes, {_stage_sum("7")} AS awake_minutes
+FROM n WHERE s_min <> 0 AND stage_count <> 0 AND midnight IS NOT NULL AND e_min IS NOT NULL AND score IS NOT NULL
+"""
