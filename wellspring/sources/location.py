@@ -155,12 +155,20 @@ def location_records(lines: DataFrame) -> DataFrame:
 def ingest_audit(classified: DataFrame) -> DataFrame:
     """Per file with a user and device, plus a total row with a null path:
     all lines, kept lines and lines dropped for an unreadable arrival time."""
-    per_file = classified.filter((F.col("user") != "") & (F.col("device") != ""))
-    return per_file.rollup("path").agg(
+    per_file = classified.filter((F.col("user") != "") & (F.col("device") != "")).groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == "kept").alias("kept"),
         F.count_if(F.col("status") == "dropped").alias("dropped"),
     )
+    # The total adds up the per-file rows (one per file) instead of taking
+    # every line through a second grouping as a rollup would.
+    total = per_file.agg(
+        F.lit(None).cast("string").alias("path"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum("kept"), F.lit(0)).cast("long").alias("kept"),
+        F.coalesce(F.sum("dropped"), F.lit(0)).cast("long").alias("dropped"),
+    )
+    return per_file.unionByName(total)
 
 
 def dropped_arrivals(classified: DataFrame) -> DataFrame:
