@@ -149,15 +149,19 @@ def _indexed_blobs(blobs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_row_index(blobs, list(keys), ["TIMESTAMP", "DATA"], day)
 
 
-def sleep_sessions(blobs: DataFrame, keys: Sequence[str] = ("DEVICE_ID",)) -> DataFrame:
+def sleep_sessions(blobs: DataFrame, keys: Sequence[str] = ("DEVICE_ID",), with_index: bool = True) -> DataFrame:
     """Decode session headers; drop sessions with ``start = 0`` or no stages.
 
     ``index`` numbers each device's blobs from 0 in time order before the
     filter, so it has gaps where garbage was dropped; repeated blobs keep
     their own numbers. Blobs too short to hold a header are garbage too.
+    Consumers that do not need ``index`` pass ``with_index=False`` and skip
+    the numbering (``index`` is then null).
     """
     f = _session_fields(F.col("DATA"))
-    decoded = _indexed_blobs(blobs.select("USER_ID", "DEVICE_ID", "TIMESTAMP", "DATA"), keys).select(
+    rows = blobs.select("USER_ID", "DEVICE_ID", "TIMESTAMP", "DATA")
+    numbered = _indexed_blobs(rows, keys) if with_index else rows.withColumn("index", F.lit(None).cast("long"))
+    decoded = numbered.select(
         "USER_ID", "DEVICE_ID", "index",
         F.timestamp_millis("TIMESTAMP").alias("rec"),
         *[v.alias(k) for k, v in f.items()],

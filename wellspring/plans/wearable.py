@@ -100,7 +100,7 @@ def sleep_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def sleep_session_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Decoded sessions that repeat or overlap an earlier session of their device."""
-    return sleep_ops.sleep_session_overlaps(sleep_sessions(spark, root))
+    return sleep_ops.sleep_session_overlaps(_unnumbered_sessions(spark, root))
 
 
 def sleep_session_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -120,8 +120,12 @@ def sleep_session_stage_report(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_session_stage_report(read_table(spark, root, "sleep_session_blobs"))
 
 
+def _unnumbered_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sleep_ops.sleep_sessions(read_table(spark, root, "sleep_session_blobs"), with_index=False)
+
+
 def sleep_score_stats(spark: SparkSession, root: str) -> DataFrame:
-    return sleep_ops.sleep_score_stats(sleep_sessions(spark, root))
+    return sleep_ops.sleep_score_stats(_unnumbered_sessions(spark, root))
 
 
 def sleep_consistency(spark: SparkSession, root: str) -> DataFrame:
