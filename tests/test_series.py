@@ -58,3 +58,22 @@ def test_row_index_counts_copies_across_days(spark):
     want = df.select("*", (F.row_number().over(Window.partitionBy("k").orderBy("ts", "v")) - 1).alias("index"))
     cols = ["k", "ts", "v", "index"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_operators_on_empty_input(spark):
+    from wellspring.operators import sleep as S
+    from wellspring.operators import visits as V
+    from wellspring.operators.series import with_row_index
+
+    empty = spark.createDataFrame([], SCHEMA)
+    assert with_neighbours(empty, ["k"], ["ts"], day_bucket("ts"), prev=["v"], next=["v"]).count() == 0
+    assert with_row_index(empty, ["k"], ["ts"], day_bucket("ts")).count() == 0
+    activity = spark.createDataFrame([], "USER_ID long, DEVICE_ID long, TIMESTAMP timestamp, RAW_KIND long")
+    assert S.sleep_periods(activity).count() == 0
+    pings = spark.createDataFrame([], "user string, device string, timestamp timestamp, point_of_interest array<string>")
+    assert V.poi_visit_spans(pings).count() == 0
+    assert V.ping_gap_report(pings).count() == 0
+    blobs = spark.createDataFrame([], "TIMESTAMP long, DEVICE_ID long, USER_ID long, DATA binary")
+    assert S.sleep_sessions(blobs).count() == 0 and S.sleep_session_rejects(blobs).count() == 0
+    sessions = spark.createDataFrame([], "USER_ID long, DEVICE_ID long, sstart timestamp, send timestamp")
+    assert S.sleep_session_overlaps(sessions).count() == 0
