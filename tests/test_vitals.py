@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 
@@ -101,3 +102,27 @@ def test_per_minute_users_sharing_a_device_and_repeated_rows(spark):
     battery = spark.createDataFrame([(T0, 10, 40, 0)], "TIMESTAMP timestamp, DEVICE_ID long, LEVEL long, BATTERY_INDEX long")
     rows = V.per_minute_health_metrics(a, {"HRV": hrv}, battery).collect()
     assert sorted((r.USER_ID, r.HRV, r.BATTERY_LEVEL) for r in rows) == [(1, 30.0, 40.0)] * 3 + [(2, 90.0, 40.0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_rank_rule_on_tables(spark, scale):
+    from tests.conftest import data_dir, duck
+    from wellspring.plans import wearable as W
+
+    folder = data_dir(scale)
+    sorted_days = {
+        (u, d): values for u, d, values in duck(folder).execute(
+            "SELECT USER_ID, CAST(make_timestamp(TIMESTAMP * 1000000) AS DATE), list(HEART_RATE ORDER BY HEART_RATE) "
+            "FROM activity_samples WHERE HEART_RATE IS NOT NULL GROUP BY 1, 2"
+        ).fetchall()
+    }
+    got = W.daily_heart_rate_quantiles_approx(spark, folder).collect()
+    assert len(got) == len(sorted_days)
+    for r in got:
+        values = sorted_days[(r.USER_ID, r.date)]
+        n = len(values)
+        assert (r.heart_rate_min, r.heart_rate_max) == (values[0], values[-1])
+        for q, v in ((0.5, r.heart_rate_median), (0.1, r.heart_rate_p10), (0.9, r.heart_rate_p90)):
+            target = math.floor((n - 1) * q + 0.5)
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
