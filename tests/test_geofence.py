@@ -68,7 +68,7 @@ def test_grid_join_equals_cross_join(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = G.with_matching_fences(pdf, fdf, max_broadcast_rows=1)
+        shuffled = G.with_matching_fences(pdf, fdf, max_broadcast_bytes=0)
         assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
         assert sorted((r.lat, r.lon, f.name) for r in shuffled.collect() for f in r["_fences"]) == got
     finally:

@@ -8,9 +8,9 @@ that level on the cell key; the exact predicate (great-circle distance for
 circles, inclusive bounds for rectangles) is then applied to the few
 candidates. Longitude cells wrap around the antimeridian.
 
-The fence side is broadcast only after its cell rows and fence entries are
-counted and found within a bound; past it the same joins run as shuffle
-joins, where adaptive execution splits cells that hold very many pings.
+The fence side is broadcast only after its size in bytes is estimated and
+found within a bound; past it the same joins run as shuffle joins, where
+adaptive execution splits cells that hold very many pings.
 """
 
 from __future__ import annotations
@@ -31,8 +31,13 @@ MAX_LEVEL = 20
 # ping, at the price of somewhat coarser cells (more candidates per cell).
 LEVEL_STEP = 2
 
-# Fence-cell rows (and fence entries in them) that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Estimated size in bytes up to which the fence cell table is broadcast to
+# every task; larger catalogues are joined with shuffles.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# Estimated bytes of one fence entry besides its name and kind text: seven
+# doubles, the geometry type and row overhead.
+_FENCE_FIXED_BYTES = 7 * 8 + 16 + 32
 
 FENCE_STRUCT_FIELDS = (
     "name", "kind", "geometry_type", "lat", "lon", "radius_m", "lon_min", "lon_max", "lat_min", "lat_max",
@@ -110,7 +115,7 @@ def _contains(f: Column, lat: Column, lon: Column) -> Column:
 
 
 def with_matching_fences(
-    pings: DataFrame, fences: DataFrame, out: str = "_fences", max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    pings: DataFrame, fences: DataFrame, out: str = "_fences", max_broadcast_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
     """``pings`` with an array column ``out`` of the fences containing each
     ping (empty without coordinates). Every ping row is kept as it is.
@@ -123,16 +128,18 @@ def with_matching_fences(
     # The cell table feeds one join per level: cut its lineage once (to the
     # session's checkpoint folder) so the fences are parsed a single time.
     per_cell = cells.groupBy("level", "cx", "cy").agg(F.collect_list("fence").alias("_cands")).checkpoint()
-    # One small job gives the levels in use and the size of the cell table:
-    # it is broadcast only when both its rows and its fence entries are
-    # within the bound; otherwise the joins below shuffle.
-    stats = per_cell.groupBy("level").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.size("_cands")).alias("entries")
-    ).collect()
+    # One small job gives the levels in use and an estimate of the cell
+    # table's size in bytes (cell keys, fence text and fixed-width fields);
+    # it is broadcast only within the bound, otherwise the joins shuffle.
+    entry_bytes = F.aggregate(
+        "_cands", F.lit(0).cast("long"),
+        lambda acc, f: acc + F.coalesce(F.length(f["name"]), F.lit(0)) + F.coalesce(F.length(f["kind"]), F.lit(0))
+        + F.lit(_FENCE_FIXED_BYTES),
+    )
+    stats = per_cell.groupBy("level").agg(F.sum(entry_bytes + F.lit(32)).alias("bytes")).collect()
     levels = [r["level"] for r in stats]
-    rows = sum(r["rows"] for r in stats)
-    entries = sum(r["entries"] for r in stats)
-    if max_broadcast_rows and rows <= max_broadcast_rows and entries <= max_broadcast_rows:
+    size = sum(r["bytes"] for r in stats)
+    if size <= max_broadcast_bytes:
         per_cell = F.broadcast(per_cell)
     lat, lon = F.col("lat"), F.col("lon")
     out_df = pings
