@@ -85,3 +85,21 @@ def test_fence_jobs_match_reference_sql_at_sf01(spark, job, sql):
     cols = [d[0] for d in rel.description]
     assert cols == df.columns
     assert_same_rows(df, rel.fetchall(), cols)
+
+
+SHUFFLED_FENCE_CASES = [
+    (location.geofence_circle_join, location.GEOFENCE_CIRCLE_JOIN_SQL),
+    (location.location_records_with_poi, location.LOCATION_RECORDS_WITH_POI_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SHUFFLED_FENCE_CASES, ids=[c[0].__name__ for c in SHUFFLED_FENCE_CASES])
+def test_fence_joins_without_broadcast_match_reference_sql(spark, monkeypatch, job, sql):
+    from wellspring.operators import geofence
+
+    monkeypatch.setattr(geofence, "BROADCAST_MAX_BYTES", 0)
+    folder = data_dir("odd")
+    df = job(spark, folder)
+    rel = duck(folder).execute(sql)
+    cols = [d[0] for d in rel.description]
+    assert_same_rows(df, rel.fetchall(), cols)

@@ -115,7 +115,7 @@ def _contains(f: Column, lat: Column, lon: Column) -> Column:
 
 
 def with_matching_fences(
-    pings: DataFrame, fences: DataFrame, out: str = "_fences", max_broadcast_bytes: int = BROADCAST_MAX_BYTES
+    pings: DataFrame, fences: DataFrame, out: str = "_fences", max_broadcast_bytes: int | None = None
 ) -> DataFrame:
     """``pings`` with an array column ``out`` of the fences containing each
     ping (empty without coordinates). Every ping row is kept as it is.
@@ -139,8 +139,10 @@ def with_matching_fences(
     stats = per_cell.groupBy("level").agg(F.sum(entry_bytes + F.lit(32)).alias("bytes")).collect()
     levels = [r["level"] for r in stats]
     size = sum(r["bytes"] for r in stats)
-    if size <= max_broadcast_bytes:
-        per_cell = F.broadcast(per_cell)
+    bound = BROADCAST_MAX_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
+    if levels and size > bound:
+        return _matches_by_shuffle(pings, per_cell, sorted(levels), out)
+    per_cell = F.broadcast(per_cell)
     lat, lon = F.col("lat"), F.col("lon")
     out_df = pings
     cand_cols = []
@@ -168,6 +170,37 @@ def with_matching_fences(
     return out_df
 
 
+def _matches_by_shuffle(pings: DataFrame, per_cell: DataFrame, levels: Sequence[int], out: str) -> DataFrame:
+    """The match array for a fence catalogue too large to broadcast.
+
+    Matches depend only on a ping's coordinates, so the distinct coordinates
+    (narrow rows, combined map-side) probe every level in use through one
+    join on ``(level, cx, cy)``; the exact predicate runs on the candidates,
+    the matches of each coordinate are collected (at most the fences that
+    contain one point), and the pings join them once on ``(lat, lon)``. The
+    wide ping rows are shuffled a single time, and a coordinate shared by
+    very many pings is a skewed join partition that adaptive execution
+    splits.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    points = pings.select("lat", "lon").where(lat.isNotNull() & lon.isNotNull()).distinct()
+    probes = F.array(*[
+        F.struct(F.lit(k).alias("level"), _lon_cell(lon, F.lit(k)).alias("cx"), _lat_cell(lat, F.lit(k)).alias("cy"))
+        for k in levels
+    ])
+    cells = points.select("lat", "lon", F.explode(probes).alias("_p")).select(
+        "lat", "lon", F.col("_p.level").alias("level"), F.col("_p.cx").alias("cx"), F.col("_p.cy").alias("cy")
+    )
+    candidates = cells.join(per_cell, ["level", "cx", "cy"]).select("lat", "lon", F.explode("_cands").alias("_f"))
+    found = candidates.where(_contains(F.col("_f"), lat, lon)).groupBy("lat", "lon").agg(
+        F.collect_list("_f").alias(out)
+    )
+    fence_type = per_cell.schema["_cands"].dataType
+    return pings.join(found, ["lat", "lon"], "left").select(
+        *pings.columns, F.coalesce(F.col(out), F.array().cast(fence_type)).alias(out)
+    )
+
+
 def fence_pairs(pings: DataFrame, fences: DataFrame, shape: str) -> DataFrame:
     """One row per ping and containing fence of one shape: the ping's user,
     device and timestamp with the fence name and kind."""
