@@ -223,13 +223,15 @@ def enrich_minute_rows(rows: DataFrame) -> DataFrame:
         F.max("_battery").alias("BATTERY_LEVEL"),
     )
     activity = rows.where(F.col("_activity"))
+    # The user's entry is picked once per row, then its fields are read.
     mine = F.get(F.filter(F.col("_users"), lambda u: u["USER_ID"] == F.col("USER_ID")), 0)
+    joined = activity.join(per_minute, ["MINUTE", "DEVICE_ID"], "left").select("*", mine.alias("_mine"))
     hr = F.col("HEART_RATE")
-    return activity.join(per_minute, ["MINUTE", "DEVICE_ID"], "left").select(
+    return joined.select(
         "MINUTE", "DEVICE_ID", "USER_ID", "RAW_INTENSITY", "STEPS", "RAW_KIND",
         F.when(hr != HR_SENTINEL, hr).alias("HEART_RATE"),
         "SLEEP", "DEEP_SLEEP", "REM_SLEEP",
-        *[mine[c].alias(c) for c in metric_cols],
+        *[F.col(f"_mine.{c}").alias(c) for c in metric_cols],
         "BATTERY_LEVEL",
     )
 
