@@ -47,6 +47,7 @@ CASES = [
     (location.location_records_with_poi, location.LOCATION_RECORDS_WITH_POI_SQL),
     (location.poi_visit_spans, location.POI_VISIT_SPANS_SQL),
     (location.check_visit_order, location.CHECK_VISIT_ORDER_SQL),
+    (location.daily_place_time, location.DAILY_PLACE_TIME_SQL),
     (quality.check_fence_names, quality.CHECK_FENCE_NAMES_SQL),
     (quality.check_fence_kinds, quality.CHECK_FENCE_KINDS_SQL),
     (quality.check_circle_radius, quality.CHECK_CIRCLE_RADIUS_SQL),

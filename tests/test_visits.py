@@ -91,3 +91,14 @@ def test_gap_report_counts_long_gaps_across_midnight(spark):
         ("u", "d", T0.date(), 3, 5, T0, 0),
         ("u", "d", (T0 + dt.timedelta(days=1)).date(), 3, 45, T0 + dt.timedelta(minutes=5), 1),
     ]
+
+
+def test_place_time_splits_visits_at_midnight(spark):
+    visits = spark.createDataFrame(
+        [("u", "d", "A", T0, T0 + dt.timedelta(minutes=25), 25),          # 23:50 to 00:15 next day
+         ("u", "d", "A", T0 + dt.timedelta(minutes=60), T0 + dt.timedelta(minutes=60), 0)],
+        "user string, device string, point_of_interest string, start timestamp, end timestamp, duration_minutes long",
+    )
+    got = sorted(tuple(r) for r in V.daily_place_time(visits).collect())
+    nxt = (T0 + dt.timedelta(days=1)).date()
+    assert got == [("u", "d", T0.date(), "A", 1, 600), ("u", "d", nxt, "A", 2, 900)]

@@ -112,3 +112,30 @@ def ping_gap_report(
         F.floor(F.col("_longest_us") / F.lit(60_000_000)).alias("longest_gap_minutes"),
         "longest_gap_start", "long_gaps",
     )
+
+
+def daily_place_time(
+    visits: DataFrame, keys: Sequence[str] = ("user", "device"), places: str = "point_of_interest"
+) -> DataFrame:
+    """Per device, UTC day and place: the visits that touch the day and the
+    whole seconds spent inside it.
+
+    Each visit is split at UTC midnights (one row per day it spans, so the
+    expansion is bounded by the visit's length in days, not by any group);
+    a day's share is ``[max(start, day), min(end, next day))`` and is
+    truncated to whole seconds before summing. A single-ping visit counts on
+    its day with zero seconds.
+    """
+    keys = list(keys)
+    day_us = F.lit(86_400_000_000)
+    first_day = F.floor(F.unix_micros("start") / day_us).cast("int")
+    last_day = F.floor(F.unix_micros("end") / day_us).cast("int")
+    per_day = visits.where(F.col("start").isNotNull() & F.col("end").isNotNull()).select(
+        *keys, places, "start", "end", F.explode(F.sequence(first_day, last_day)).alias("_day")
+    )
+    day_start = F.col("_day").cast("long") * day_us
+    inside_us = F.least(F.unix_micros("end"), day_start + day_us) - F.greatest(F.unix_micros("start"), day_start)
+    return per_day.groupBy(*keys, F.date_from_unix_date("_day").alias("date"), places).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum(F.floor(inside_us / F.lit(1_000_000))).cast("long").alias("seconds_inside"),
+    )

@@ -52,6 +52,11 @@ def check_visit_order(spark: SparkSession, root: str) -> DataFrame:
     return visit_ops.visit_order_check(poi_visit_spans(spark, root))
 
 
+def daily_place_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, day and point of interest: visits and seconds spent inside."""
+    return visit_ops.daily_place_time(poi_visit_spans(spark, root))
+
+
 def location_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Per device and day: pings, the longest gap between pings and the gaps
     long enough to end a visit."""
@@ -258,3 +263,15 @@ SELECT count(*) AS visits, count(*) FILTER (WHERE start > "end") AS violations,
        count(*) FILTER (WHERE start > "end") = 0 AS passed
 FROM visits
 """
+
+DAILY_PLACE_TIME_SQL = "WITH visits AS (" + POI_VISIT_SPANS_SQL + """),
+days AS (
+  SELECT *, unnest(range(CAST(floor(epoch_us(start) / 86400000000) AS BIGINT),
+                         CAST(floor(epoch_us("end") / 86400000000) AS BIGINT) + 1)) AS d
+  FROM visits)
+SELECT "user", device, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS date, point_of_interest,
+       count(*) AS visits,
+       CAST(sum(floor((least(epoch_us("end"), (d + 1) * 86400000000) - greatest(epoch_us(start), d * 86400000000))
+                      / 1000000)) AS BIGINT) AS seconds_inside
+FROM days GROUP BY ALL
+"""
