@@ -209,3 +209,18 @@ def test_session_rejects_give_every_reason(spark):
         (1, "zero_start", False), (2, "no_stages", False), (3, "short_header", False),
         (4, "truncated_stages", True), (5, "unknown_stage_kind", True),
     ]
+
+
+def test_night_coverage_counts_overlaps_once(spark):
+    night = dt.date(2026, 3, 2)
+    periods = spark.createDataFrame(
+        [(1, 10, night, _hour(0), _hour(6)),     # 20:00 to 02:00 UTC, device 10
+         (1, 11, night, _hour(4), _hour(8))],    # overlaps on another device
+        "USER_ID long, DEVICE_ID long, reporting_date date, start timestamp, end timestamp",
+    )
+    sessions = spark.createDataFrame(
+        [(1, 10, _hour(5), _hour(10))] * 2,      # repeated session, same night (03:00 local)
+        "USER_ID long, DEVICE_ID long, sstart timestamp, send timestamp",
+    )
+    got = [tuple(r) for r in S.sleep_night_coverage(periods, sessions).collect()]
+    assert got == [(1, night, 480.0, 300.0, 180.0)]

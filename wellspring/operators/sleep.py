@@ -366,3 +366,63 @@ def sleep_session_rejects(blobs: DataFrame, keys: Sequence[str] = ("DEVICE_ID",)
         (~dropped).alias("kept"),
         F.explode(flagged).alias("reason"),
     )
+
+
+def _reporting_night(ts: str, tz: str, evening_hour: int) -> Column:
+    local_day = day_of(ts, tz)
+    late = time_of_day_micros(ts, tz) > F.lit(evening_hour * 3_600_000_000)
+    return F.when(late, F.date_add(local_day, 1)).otherwise(local_day)
+
+
+def sleep_night_coverage(
+    periods: DataFrame,
+    sessions: DataFrame,
+    keys: Sequence[str] = ("USER_ID",),
+    tz: str = LOCAL_TZ,
+    evening_hour: int = 18,
+) -> DataFrame:
+    """Per user and night: minutes covered by activity-based sleep periods, by
+    decoded sessions, and by both at once.
+
+    Each interval belongs to the night of its start (the periods' reporting
+    night; a session's night by the same evening rule). Overlapping or
+    repeated intervals of one source count once: start and end events are
+    summed per instant, a running count per source follows them through the
+    night, and every stretch between two events counts for the sources
+    whose count is positive. The window runs per user and night, over at
+    most two events per interval.
+    """
+    keys = list(keys)
+
+    def events(df: DataFrame, start: str, end: str, night: Column, source: str) -> DataFrame:
+        spans = df.where(F.col(end) > F.col(start)).select(*keys, night.alias("night"), start, end)
+        other = "_ds" if source == "_dp" else "_dp"
+        return spans.select(
+            *keys, "night",
+            F.explode(F.array(
+                F.struct(F.col(start).alias("t"), F.lit(1).alias("d")),
+                F.struct(F.col(end).alias("t"), F.lit(-1).alias("d")),
+            )).alias("_e"),
+        ).select(*keys, "night", F.col("_e.t").alias("t"), F.col("_e.d").alias(source), F.lit(0).alias(other))
+
+    p = events(periods, "start", "end", F.col("reporting_date"), "_dp")
+    s = events(sessions, "sstart", "send", _reporting_night("sstart", tz, evening_hour), "_ds")
+    per_instant = p.unionByName(s).groupBy(*keys, "night", "t").agg(F.sum("_dp").alias("_dp"), F.sum("_ds").alias("_ds"))
+    w = Window.partitionBy(*keys, "night").orderBy("t")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    swept = per_instant.select(
+        *keys, "night",
+        F.sum("_dp").over(running).alias("_p"),
+        F.sum("_ds").over(running).alias("_s"),
+        (F.unix_micros(F.lead("t").over(w)) - F.unix_micros("t")).alias("_us"),
+    )
+    micros_per_minute = F.lit(60_000_000.0)
+
+    def minutes(cond: Column) -> Column:
+        return (F.coalesce(F.sum(F.when(cond, F.col("_us"))), F.lit(0)) / micros_per_minute)
+
+    return swept.groupBy(*keys, "night").agg(
+        minutes(F.col("_p") > 0).alias("period_minutes"),
+        minutes(F.col("_s") > 0).alias("session_minutes"),
+        minutes((F.col("_p") > 0) & (F.col("_s") > 0)).alias("both_minutes"),
+    )

@@ -108,6 +108,11 @@ def sleep_session_rejects(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_session_rejects(read_table(spark, root, "sleep_session_blobs"))
 
 
+def sleep_night_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and night: minutes of sleep by activity periods, by decoded sessions and by both."""
+    return sleep_ops.sleep_night_coverage(sleep_periods(spark, root), _unnumbered_sessions(spark, root))
+
+
 def sleep_stages(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_stages(read_table(spark, root, "sleep_session_blobs"))
 
@@ -419,3 +424,29 @@ SELECT USER_ID, DEVICE_ID, idx AS "index", make_timestamp((midnight - 86400 + 60
        {_stage_sum("8")} AS rem_minutes, {_stage_sum("7")} AS awake_minutes
 FROM n WHERE s_min <> 0 AND stage_count <> 0 AND midnight IS NOT NULL AND e_min IS NOT NULL AND score IS NOT NULL
 """
+
+SLEEP_NIGHT_COVERAGE_SQL = "WITH periods AS (" + SLEEP_PERIODS_SQL + "), sessions AS (" + SLEEP_SESSIONS_SQL + """),
+spans AS (
+  SELECT USER_ID, reporting_date AS night, "start" AS s, "end" AS e, 'p' AS src FROM periods WHERE "end" > "start"
+  UNION ALL
+  SELECT USER_ID,
+         CAST(CASE WHEN (sstart + INTERVAL 7 HOUR) - date_trunc('day', sstart + INTERVAL 7 HOUR) > INTERVAL 18 HOUR
+              THEN CAST(sstart + INTERVAL 7 HOUR AS DATE) + 1 ELSE CAST(sstart + INTERVAL 7 HOUR AS DATE) END AS DATE),
+         sstart, send, 's' FROM sessions WHERE send > sstart),
+events AS (
+  SELECT USER_ID, night, s AS t, CASE WHEN src = 'p' THEN 1 ELSE 0 END AS dp, CASE WHEN src = 's' THEN 1 ELSE 0 END AS ds FROM spans
+  UNION ALL
+  SELECT USER_ID, night, e, CASE WHEN src = 'p' THEN -1 ELSE 0 END, CASE WHEN src = 's' THEN -1 ELSE 0 END FROM spans),
+per_instant AS (SELECT USER_ID, night, t, sum(dp) AS dp, sum(ds) AS ds FROM events GROUP BY ALL),
+swept AS (
+  SELECT USER_ID, night,
+         sum(dp) OVER (PARTITION BY USER_ID, night ORDER BY t ROWS UNBOUNDED PRECEDING) AS p,
+         sum(ds) OVER (PARTITION BY USER_ID, night ORDER BY t ROWS UNBOUNDED PRECEDING) AS s,
+         epoch_us(lead(t) OVER (PARTITION BY USER_ID, night ORDER BY t)) - epoch_us(t) AS us
+  FROM per_instant)
+SELECT USER_ID, night,
+       coalesce(sum(us) FILTER (WHERE p > 0), 0) / 60000000.0 AS period_minutes,
+       coalesce(sum(us) FILTER (WHERE s > 0), 0) / 60000000.0 AS session_minutes,
+       coalesce(sum(us) FILTER (WHERE p > 0 AND s > 0), 0) / 60000000.0 AS both_minutes
+FROM swept GROUP BY USER_ID, night
+"""
