@@ -107,3 +107,10 @@ def test_csv_by_header_name_and_blanks(spark):
     got = sorted(tuple(r) for r in src.prescriptions(lines).collect())
     assert got == [(7, D(2026, 1, 2), None, " Fenobrix ", 12.5), (7, D(2026, 1, 3), D(2026, 1, 1), "a, b", -1.0)]
     assert src.skips(lines).count() == 2
+
+
+def test_weekly_adherence_by_iso_week(spark):
+    # 2026-03-01 is a Sunday: its week starts on Monday 2026-02-23.
+    log = M.medicine_log(rx(spark, [(1, D(2026, 3, 1), D(2026, 3, 4), "a", 10.0)]), sk(spark, [(1, D(2026, 3, 3))]), D(2026, 3, 31))
+    got = sorted(tuple(r) for r in M.weekly_adherence(log).collect())
+    assert got == [(1, "a", D(2026, 2, 23), 1, 1, 10.0, 1.0), (1, "a", D(2026, 3, 2), 3, 2, 20.0, 2 / 3)]

@@ -33,6 +33,7 @@ CASES = [
     (medicine.check_future_skips, medicine.FUTURE_SKIPS_SQL),
     (medicine.check_dosage_positive, medicine.DOSAGE_CHECK_SQL),
     (medicine.heart_rate_by_medication, medicine.HEART_RATE_BY_MEDICATION_SQL),
+    (medicine.medication_adherence_weekly, medicine.MEDICATION_ADHERENCE_WEEKLY_SQL),
     (wearable.sleep_stages, wearable.SLEEP_STAGES_SQL),
     (wearable.sleep_session_overlaps, wearable.SLEEP_SESSION_OVERLAPS_SQL),
     (wearable.sleep_session_rejects, wearable.SLEEP_SESSION_REJECTS_SQL),

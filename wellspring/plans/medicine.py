@@ -37,6 +37,11 @@ def medication_state_by_date(spark: SparkSession, root: str, as_of: dt.date = DE
     return med.medication_state_by_date(medicine_log(spark, root, as_of))
 
 
+def medication_adherence_weekly(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per user, medicine and ISO week: days prescribed and taken, and their ratio."""
+    return med.weekly_adherence(medicine_log(spark, root, as_of))
+
+
 def heart_rate_by_medication(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     dist = vital_ops.daily_heart_rate_distribution(bronze(spark, root, "activity_samples"))
     return med.heart_rate_by_medication(dist, medication_state_by_date(spark, root, as_of))
@@ -129,3 +134,11 @@ SELECT USER_ID, heart_rate, medication_state, is_weekend, sample_count,
        sample_count / sum(sample_count) OVER (PARTITION BY USER_ID, medication_state, is_weekend) AS proportion
 FROM g
 """
+
+MEDICATION_ADHERENCE_WEEKLY_SQL = _LOG_CTE + """
+SELECT user_id, medicine, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+       count(*) AS days_prescribed, count(*) FILTER (WHERE taken) AS days_taken,
+       sum(CASE WHEN taken THEN dosage_mg ELSE 0.0 END) AS dose_taken_mg,
+       count(*) FILTER (WHERE taken) / count(*) AS adherence
+FROM log GROUP BY ALL
+"""
