@@ -38,6 +38,7 @@ CASES = [
     (wearable.sleep_session_overlaps, wearable.SLEEP_SESSION_OVERLAPS_SQL),
     (wearable.sleep_session_rejects, wearable.SLEEP_SESSION_REJECTS_SQL),
     (wearable.sleep_night_coverage, wearable.SLEEP_NIGHT_COVERAGE_SQL),
+    (wearable.nightly_resting_heart_rate, wearable.NIGHTLY_RESTING_HEART_RATE_SQL),
     (quality.check_timestamps, quality.CHECK_TIMESTAMPS_SQL),
     (location.location_records, location.LOCATION_RECORDS_SQL),
     (location.location_ingest_audit, location.LOCATION_INGEST_AUDIT_SQL),

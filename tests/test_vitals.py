@@ -126,3 +126,20 @@ def test_approx_quantiles_rank_rule_on_tables(spark, scale):
             target = math.floor((n - 1) * q + 0.5)
             ranks = [i for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+def test_resting_heart_rate_needs_full_windows_across_midnight(spark):
+    start = dt.datetime(2026, 3, 1, 23, 55)
+    readings = [(start + dt.timedelta(minutes=m), 60 + m) for m in range(12)]          # 23:55 to 00:06
+    readings += [(start + dt.timedelta(minutes=m), 40) for m in (13, 14)]             # after a missing minute
+    readings += [(start + dt.timedelta(minutes=30), 30)]                              # outside the period
+    a = spark.createDataFrame(
+        [(t, 10, 1, v) for t, v in readings], "TIMESTAMP timestamp, DEVICE_ID long, USER_ID long, HEART_RATE long"
+    )
+    periods = spark.createDataFrame(
+        [(1, 10, dt.date(2026, 3, 2), start, start + dt.timedelta(minutes=15))],
+        "USER_ID long, DEVICE_ID long, reporting_date date, start timestamp, end timestamp",
+    )
+    r = V.nightly_resting_heart_rate(a, periods).first()
+    assert (r.night, r.minutes_with_heart_rate) == (dt.date(2026, 3, 2), 14)
+    assert r.resting_heart_rate == pytest.approx(sum(range(60, 70)) / 10)

@@ -298,3 +298,48 @@ def steps_vs_stress(activity: DataFrame, stress: DataFrame, keys: Sequence[str]
         *keys, "date", "total_steps", "avg_stress", "median_stress",
         iso_weekday("date").alias("weekday"), is_weekend("date").alias("is_weekend"),
     )
+
+
+def nightly_resting_heart_rate(
+    activity: DataFrame, periods: DataFrame, window_minutes: int = 10, keys: Sequence[str] = ("USER_ID", "DEVICE_ID")
+) -> DataFrame:
+    """Per user and night: heart-rate minutes inside the night's sleep periods
+    and the lowest mean over ``window_minutes`` consecutive such minutes.
+
+    Heart rate (without null and sentinel readings) is averaged per device
+    and minute. A minute lies in a period of its device when
+    ``start <= minute < end``; periods are split into the UTC days they span
+    and joined on device and day, so the range predicate only meets the few
+    periods of that day. The trailing window covers the minutes
+    ``[t - (window_minutes - 1), t]`` of one device and night and counts only
+    when every one of them has a reading; ``resting_heart_rate`` is the
+    smallest such mean over the user's devices (null without a full window).
+    """
+    keys = list(keys)
+    user = keys[0]
+    hr = F.col("HEART_RATE")
+    minutes = activity.where(hr.isNotNull() & (hr != HR_SENTINEL)).groupBy(
+        *keys, truncate_minute("TIMESTAMP").alias("minute")
+    ).agg(F.avg("HEART_RATE").alias("_hr"))
+    day_us = F.lit(86_400_000_000)
+    spans = periods.where(F.col("end") > F.col("start")).select(
+        *keys, F.col("reporting_date").alias("night"), "start", "end",
+        F.explode(F.sequence(
+            F.floor(F.unix_micros("start") / day_us), F.floor((F.unix_micros("end") - F.lit(1)) / day_us)
+        )).alias("_day"),
+    )
+    in_sleep = minutes.withColumn("_day", F.floor(F.unix_micros("minute") / day_us)).join(
+        spans, [*keys, "_day"]
+    ).where((F.col("start") <= F.col("minute")) & (F.col("minute") < F.col("end")))
+    trailing = (
+        Window.partitionBy(*keys, "night").orderBy(F.unix_seconds("minute"))
+        .rangeBetween(-60 * (window_minutes - 1), 0)
+    )
+    rolled = in_sleep.select(
+        *keys, "night",
+        F.when(F.count("_hr").over(trailing) == window_minutes, F.avg("_hr").over(trailing)).alias("_mean"),
+    )
+    return rolled.groupBy(user, "night").agg(
+        F.count(F.lit(1)).alias("minutes_with_heart_rate"),
+        F.min("_mean").alias("resting_heart_rate"),
+    )

@@ -113,6 +113,11 @@ def sleep_night_coverage(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_night_coverage(sleep_periods(spark, root), _unnumbered_sessions(spark, root))
 
 
+def nightly_resting_heart_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and night: the lowest 10-minute mean heart rate while asleep."""
+    return vital_ops.nightly_resting_heart_rate(bronze(spark, root, "activity_samples"), sleep_periods(spark, root))
+
+
 def sleep_stages(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.sleep_stages(read_table(spark, root, "sleep_session_blobs"))
 
@@ -450,3 +455,22 @@ SELECT USER_ID, night,
        coalesce(sum(us) FILTER (WHERE p > 0 AND s > 0), 0) / 60000000.0 AS both_minutes
 FROM swept GROUP BY USER_ID, night
 """
+
+NIGHTLY_RESTING_HEART_RATE_SQL = "WITH periods AS (" + SLEEP_PERIODS_SQL + """),
+minutes AS (
+  SELECT USER_ID, DEVICE_ID, date_trunc('minute', make_timestamp(TIMESTAMP * 1000000)) AS minute,
+         avg(HEART_RATE) AS hr
+  FROM activity_samples WHERE HEART_RATE IS NOT NULL AND HEART_RATE <> 255 GROUP BY ALL),
+in_sleep AS (
+  SELECT m.USER_ID, m.DEVICE_ID, p.reporting_date AS night, m.minute, m.hr
+  FROM minutes m JOIN periods p
+    ON m.USER_ID = p.USER_ID AND m.DEVICE_ID = p.DEVICE_ID AND p."start" <= m.minute AND m.minute < p."end"),
+rolled AS (
+  SELECT USER_ID, night,
+         CASE WHEN count(hr) OVER w = 10 THEN avg(hr) OVER w END AS mean_hr
+  FROM in_sleep
+  WINDOW w AS (PARTITION BY USER_ID, DEVICE_ID, night ORDER BY minute
+               RANGE BETWEEN INTERVAL 9 MINUTE PRECEDING AND CURRENT ROW))
+SELECT USER_ID, night, count(*) AS minutes_with_heart_rate, min(mean_hr) AS resting_heart_rate
+FROM rolled GROUP BY USER_ID, night
+"""
