@@ -53,3 +53,17 @@ def test_export_tables_feed_the_bronze_jobs(spark, tmp_path):
     activity = bronze_table(X.read_export_table(spark, str(tmp_path / "*.db"), "activity_samples"), "activity_samples")
     assert S.sleep_periods(activity).count() == 0
     assert activity.where("HEART_RATE = 255").count() == 2
+
+
+def test_export_ingest_job_lands_tables_from_exports(spark, tmp_path):
+    from wellspring.plans import jobs
+
+    _export(tmp_path / "phone.db")
+    _export(tmp_path / "other.db", with_battery=False)
+    report = jobs.wearable_export_ingest(
+        spark, str(tmp_path / "unused"), store_root=str(tmp_path / "store"), exports=str(tmp_path / "*.db")
+    )
+    counts = {(r["table_name"], r["source_path"].rsplit("/", 1)[-1]): r["rows"] for r in report.collect()}
+    assert counts[("activity_samples", "phone.db")] == 3 and counts[("activity_samples", "other.db")] == 3
+    assert counts[("battery_samples", "phone.db")] == 1 and ("battery_samples", "other.db") not in counts
+    assert not any(t == "hrv_samples" for t, _ in counts)

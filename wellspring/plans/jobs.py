@@ -31,6 +31,7 @@ from wellspring.sources import location as loc
 from wellspring.sources import medicine as med_src
 from wellspring.sources import places
 from wellspring.sources import store
+from wellspring.sources.exports import read_export_table
 from wellspring.sources.listings import file_manifest
 from wellspring.sources.tables import read_table, spread_if_coarse
 from wellspring.sources.wearable import arrival_report, bronze_table
@@ -63,15 +64,22 @@ def table_snapshot_write(spark: SparkSession, root: str, store_root: str | None
     return store.read(spark, path)
 
 
-def wearable_export_ingest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def wearable_export_ingest(
+    spark: SparkSession, root: str, store_root: str | None = None, exports: str | None = None
+) -> DataFrame:
     """Land every raw sample table unchanged as a Parquet copy under
     ``<store>/wearable/raw/<table>`` and report, from the landed copies,
-    rows and raw time range per table and device."""
+    rows and raw time range per table and device.
+
+    The tables come from ``root``, or, with ``exports`` (a path or glob of
+    SQLite phone databases), straight out of the exports; those copies carry
+    ``source_path`` as well."""
     out = _root(spark, store_root, "landing")
     reports = []
     for t in SAMPLE_TABLES:
         path = store.table_path(out, "wearable", "raw", t)
-        store.publish(spark, read_table(spark, root, t), path)
+        raw = read_export_table(spark, exports, t) if exports else read_table(spark, root, t)
+        store.publish(spark, raw, path)
         reports.append(arrival_report(store.read(spark, path), t))
     return reduce(DataFrame.unionByName, reports)
 

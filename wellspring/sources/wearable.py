@@ -25,9 +25,13 @@ def bronze_table(raw: DataFrame, table: str) -> DataFrame:
 
 
 def arrival_report(raw: DataFrame, table: str) -> DataFrame:
-    """Per device: rows landed and their raw time range, no conversion."""
-    return raw.groupBy("DEVICE_ID").agg(
+    """Per device: rows landed and their raw time range, no conversion.
+
+    Tables read from phone exports carry ``source_path``; device ids are only
+    unique within one export, so those reports are per export and device."""
+    keys = ["source_path", "DEVICE_ID"] if "source_path" in raw.columns else ["DEVICE_ID"]
+    return raw.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("TIMESTAMP").alias("min_raw_ts"),
         F.max("TIMESTAMP").alias("max_raw_ts"),
-    ).select(F.lit(table).alias("table_name"), "DEVICE_ID", "rows", "min_raw_ts", "max_raw_ts")
+    ).select(F.lit(table).alias("table_name"), *keys, "rows", "min_raw_ts", "max_raw_ts")
