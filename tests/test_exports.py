@@ -67,3 +67,17 @@ def test_export_ingest_job_lands_tables_from_exports(spark, tmp_path):
     assert counts[("activity_samples", "phone.db")] == 3 and counts[("activity_samples", "other.db")] == 3
     assert counts[("battery_samples", "phone.db")] == 1 and ("battery_samples", "other.db") not in counts
     assert not any(t == "hrv_samples" for t, _ in counts)
+
+
+def test_export_schema_drift_per_export(spark, tmp_path):
+    _export(tmp_path / "phone-a.db")
+    _export(tmp_path / "phone-b.db", with_rate_column=False, with_battery=False)
+    drift = X.export_schema_drift(spark, str(tmp_path / "*.db"))
+    assert drift.columns == list(X.DRIFT_COLUMNS)
+    got = {(r.source_path.rsplit("/", 1)[-1], r.table_name, r.column, r.problem) for r in drift.collect()}
+    assert ("phone-a.db", "activity_samples", "EXTRA", "unexpected") in got
+    assert ("phone-b.db", "respiration_samples", "RATE", "missing") in got
+    assert ("phone-a.db", "respiration_samples", "RATE", "missing") not in got
+    assert ("phone-b.db", "battery_samples", "LEVEL", "missing") in got
+    assert ("phone-a.db", "battery_samples", "LEVEL", "missing") not in got
+    assert not any(p == "type" for _, t, _, p in got if t == "activity_samples")

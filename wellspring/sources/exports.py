@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wellspring.operators.quality import DRIFT_SCHEMA, schema_drift
 from wellspring.schemas import SAMPLE_COLUMNS, sample_schema
 
 # Table name inside an export database for each sample table.
@@ -89,3 +90,56 @@ def read_export_table(spark: SparkSession, exports: str, table: str) -> DataFram
 def read_exports(spark: SparkSession, exports: str) -> dict[str, DataFrame]:
     """Every sample table from the exports under ``exports``, by table name."""
     return {table: read_export_table(spark, exports, table) for table in EXPORT_TABLE_NAMES}
+
+
+def _affinity_type(declared: str | None) -> T.DataType:
+    """Spark type for a SQLite declared column type, by SQLite's affinity
+    rules (INT, then CHAR/CLOB/TEXT, then BLOB or none, then REAL/FLOA/DOUB)."""
+    d = (declared or "").upper()
+    if "INT" in d:
+        return T.LongType()
+    if "CHAR" in d or "CLOB" in d or "TEXT" in d:
+        return T.StringType()
+    if d == "" or "BLOB" in d:
+        return T.BinaryType()
+    return T.DoubleType()
+
+
+DRIFT_COLUMNS = ("source_path", "table_name", "column", "problem", "position", "expected_type", "actual_type")
+
+
+def export_schema_drift(spark: SparkSession, exports: str) -> DataFrame:
+    """Schema problems of every sample table in every export under
+    ``exports``: the rows of the schema drift check, per export.
+
+    Each task reads only the column lists of its exports and compares them
+    with the documented schemas; a table absent from an export reports
+    every documented column as missing.
+    """
+    out_schema = T.StructType([T.StructField("source_path", T.StringType())] + DRIFT_SCHEMA.fields)
+    arrow_schema = pa.schema([
+        pa.field("source_path", pa.string()), pa.field("table_name", pa.string()), pa.field("column", pa.string()),
+        pa.field("problem", pa.string()), pa.field("position", pa.int32()),
+        pa.field("expected_type", pa.string()), pa.field("actual_type", pa.string()),
+    ])
+
+    def drift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                con = sqlite3.connect(":memory:")
+                try:
+                    con.deserialize(content)
+                    for table, name in EXPORT_TABLE_NAMES.items():
+                        info = con.execute(f'PRAGMA table_info("{name}")').fetchall()
+                        actual = T.StructType([T.StructField(r[1], _affinity_type(r[2])) for r in info])
+                        rows.extend((path, *problem) for problem in schema_drift(table, actual))
+                finally:
+                    con.close()
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(col), type=f.type) for col, f in zip(zip(*rows), arrow_schema)], schema=arrow_schema
+                )
+
+    files = spark.read.format("binaryFile").load(exports).select("path", "content")
+    return files.mapInArrow(drift, out_schema)
