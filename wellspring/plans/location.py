@@ -17,38 +17,47 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fences(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted geofences (circles and rectangles) from the GeoJSON files."""
     return places.points_of_interest(read_table(spark, root, "place_files"))
 
 
 def fences_with_id(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted geofences with a ``fence_id`` (file and feature position) that tells copies apart."""
     return places.points_of_interest(read_table(spark, root, "place_files"), with_id=True)
 
 
 def location_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed pings, one per kept log line."""
     return loc.location_records(_lines(spark, root))
 
 
 def location_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, kept lines and dropped lines per log file, plus a total row."""
     return loc.ingest_audit(loc.classify_lines(_lines(spark, root)))
 
 
 def geofence_circle_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every ping paired with each circular geofence containing it."""
     return geo.fence_pairs(location_records(spark, root), fences(spark, root), "circle")
 
 
 def geofence_rectangle_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every ping paired with each rectangular geofence containing it, bounds included."""
     return geo.fence_pairs(location_records(spark, root), fences(spark, root), "rectangle")
 
 
 def location_records_with_poi(spark: SparkSession, root: str) -> DataFrame:
+    """Every ping with its points of interest and its area, region and territory."""
     return geo.annotate_pings(location_records(spark, root), fences(spark, root))
 
 
 def poi_visit_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per device and point of interest over all months of pings."""
     return visit_ops.poi_visit_spans(location_records_with_poi(spark, root))
 
 
 def check_visit_order(spark: SparkSession, root: str) -> DataFrame:
+    """One row: visits, visits ending before they start, and whether the check passes."""
     return visit_ops.visit_order_check(poi_visit_spans(spark, root))
 
 

@@ -21,19 +21,23 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prescription_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed prescriptions from every user's prescriptions file."""
     return src.prescriptions(_lines(spark, root))
 
 
 def skips(spark: SparkSession, root: str) -> DataFrame:
+    """Typed skipped days from every user's skips file."""
     return src.skips(_lines(spark, root))
 
 
 def medicine_log(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per prescribed medicine and day up to ``as_of``, with taken flag and dose."""
     lines = _lines(spark, root)
     return med.medicine_log(src.prescriptions(lines), src.skips(lines), as_of)
 
 
 def medication_state_by_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per user and day, the sorted names of the medicines taken, joined."""
     return med.medication_state_by_date(medicine_log(spark, root, as_of))
 
 
@@ -43,20 +47,24 @@ def medication_adherence_weekly(spark: SparkSession, root: str, as_of: dt.date =
 
 
 def heart_rate_by_medication(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Heart-rate histogram per user, medication state and weekend flag, with shares."""
     dist = vital_ops.daily_heart_rate_distribution(bronze(spark, root, "activity_samples"))
     return med.heart_rate_by_medication(dist, medication_state_by_date(spark, root, as_of))
 
 
 def orphaned_skips(spark: SparkSession, root: str) -> DataFrame:
+    """Skip dates that no prescription of the same user covers."""
     lines = _lines(spark, root)
     return med.orphaned_skips(src.prescriptions(lines), src.skips(lines))
 
 
 def check_future_skips(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Skip dates later than ``as_of``."""
     return med.future_skips(src.skips(_lines(spark, root)), as_of)
 
 
 def check_dosage_positive(spark: SparkSession, root: str) -> DataFrame:
+    """One row: prescriptions, smallest dosage and whether every dosage is positive."""
     return med.dosage_summary(src.prescriptions(_lines(spark, root)))
 
 

@@ -16,6 +16,7 @@ from wellspring.sources.tables import read_table
 
 
 def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, mistyped, unexpected and moved columns of every sample table."""
     rows = []
     for t in SAMPLE_TABLES:
         rows.extend(q.schema_drift(t, read_table(spark, root, t).schema))
@@ -23,44 +24,54 @@ def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_timestamps(spark: SparkSession, root: str, floor: dt.datetime = q.TIMESTAMP_FLOOR) -> DataFrame:
+    """Per sample table: timestamp nulls, earliest instant and whether it passes."""
     parts = [q.timestamp_check(wear.bronze(spark, root, t), t, floor) for t in SAMPLE_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric: observed extremes and whether they lie in the plausible range."""
     parts = [q.range_check(read_table(spark, root, t), t, c, lo, li, hi, hin) for t, c, lo, li, hi, hin in q.RANGE_RULES]
     return reduce(DataFrame.unionByName, parts)
 
 
 def check_sleep_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Every row rule the nightly sleep table breaks."""
     return q.sleep_duration_violations(wear.daily_sleep_duration(spark, root))
 
 
 def check_sleep_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every row rule the decoded sleep sessions break."""
     return q.sleep_session_violations(wear.sleep_sessions(spark, root))
 
 
 def check_sleep_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every row rule the daily sleep score table breaks."""
     return q.sleep_score_violations(wear.sleep_score_stats(spark, root))
 
 
 def check_fence_names(spark: SparkSession, root: str) -> DataFrame:
+    """Geofence names used by more than one accepted fence."""
     return q.duplicate_fence_names(loc_plans.fences(spark, root))
 
 
 def check_fence_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted geofences whose kind is null or not a known kind."""
     return q.invalid_fence_kinds(loc_plans.fences(spark, root))
 
 
 def check_circle_radius(spark: SparkSession, root: str) -> DataFrame:
+    """Circular geofences with a missing, zero or negative radius."""
     return q.invalid_circle_radius(loc_plans.fences(spark, root))
 
 
 def check_rectangle_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Rectangular geofences missing a bound or with a minimum not below its maximum."""
     return q.invalid_rectangle_bounds(loc_plans.fences(spark, root))
 
 
 def geofence_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of same-kind rectangles whose interiors overlap."""
     return geo.rectangle_overlaps(loc_plans.fences_with_id(spark, root), id_col="fence_id")
 
 

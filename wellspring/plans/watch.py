@@ -19,11 +19,13 @@ def _listing(spark: SparkSession, root: str, n: int) -> DataFrame:
 
 def file_manifest(spark: SparkSession, root: str, listing_no: int = CURRENT_LISTING,
                   prefix: str = "loc/", suffix: str = ".rec") -> DataFrame:
+    """Location log files of one listing with fingerprint, size and modification time."""
     return ls.file_manifest(read_table(spark, root, "object_listings"), listing_no, prefix, suffix)
 
 
 def changed_partitions(spark: SparkSession, root: str, previous: int = PREVIOUS_LISTING,
                        current: int = CURRENT_LISTING) -> DataFrame:
+    """Months with an added, changed or removed location file, with each month's version key."""
     return ch.changed_partitions(_listing(spark, root, previous), _listing(spark, root, current))
 
 

@@ -40,26 +40,32 @@ def _metric_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def resample_mean(spark: SparkSession, root: str, unit: str = "minute") -> DataFrame:
+    """Mean and count of each metric per user, device and minute (or UTC day with ``unit="day"``)."""
     return vital_ops.resample_mean(_metric_tables(spark, root), unit=unit)
 
 
 def steps_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Steps per user and UTC day with ISO weekday and weekend flag."""
     return vital_ops.steps_per_day(bronze(spark, root, "activity_samples"))
 
 
 def daily_heart_rate_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Heart-rate samples per user, UTC day and 5 bpm bin."""
     return vital_ops.daily_heart_rate_distribution(bronze(spark, root, "activity_samples"))
 
 
 def daily_heart_rate_quantiles(spark: SparkSession, root: str, drop_sentinel: bool = False) -> DataFrame:
+    """Daily heart-rate extremes and exact nearest-rank median, 10th and 90th percentile."""
     return vital_ops.daily_heart_rate_quantiles(bronze(spark, root, "activity_samples"), drop_sentinel=drop_sentinel)
 
 
 def daily_heart_rate_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Daily heart-rate extremes and sketch-based quantiles with bounded rank error."""
     return vital_ops.daily_heart_rate_quantiles_approx(bronze(spark, root, "activity_samples"))
 
 
 def per_minute_health_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Every activity sample with its minute's metric means and battery level."""
     metrics = {
         out: bronze(spark, root, vital_ops.METRICS[m][0]) for out, m in vital_ops.MINUTE_COLUMNS.items()
     }
@@ -69,6 +75,7 @@ def per_minute_health_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_health_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Daily metric means beside the heart-rate extremes and quantiles."""
     return vital_ops.daily_health_snapshot(
         bronze(spark, root, "activity_samples"),
         bronze(spark, root, "hrv_samples"),
@@ -79,22 +86,27 @@ def daily_health_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def steps_vs_stress(spark: SparkSession, root: str) -> DataFrame:
+    """Days with both steps and stress: total steps, mean and median stress."""
     return vital_ops.steps_vs_stress(bronze(spark, root, "activity_samples"), bronze(spark, root, "stress_samples"))
 
 
 def sleep_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of the asleep activity kind as periods, each assigned to a local night."""
     return sleep_ops.sleep_periods(bronze(spark, root, "activity_samples"))
 
 
 def daily_sleep_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and night: first bedtime, last wake time and minutes asleep."""
     return sleep_ops.daily_sleep_duration(sleep_periods(spark, root))
 
 
 def daily_sleep_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Bedtimes and wake times folded onto one overnight clock, with weekend flag."""
     return sleep_ops.daily_sleep_schedule(sleep_periods(spark, root))
 
 
 def sleep_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded session headers, garbage dropped, numbered per device."""
     return sleep_ops.sleep_sessions(read_table(spark, root, "sleep_session_blobs"))
 
 
@@ -119,14 +131,17 @@ def nightly_resting_heart_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sleep_stages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per sleep stage stored in a session blob."""
     return sleep_ops.sleep_stages(read_table(spark, root, "sleep_session_blobs"))
 
 
 def sleep_stage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per session blob: stored stages and their total minutes."""
     return sleep_ops.sleep_stage_totals(read_table(spark, root, "sleep_session_blobs"))
 
 
 def sleep_session_stage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per decoded session: header length against stage totals and minutes per kind."""
     return sleep_ops.sleep_session_stage_report(read_table(spark, root, "sleep_session_blobs"))
 
 
@@ -135,10 +150,12 @@ def _unnumbered_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sleep_score_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean, maximum and count of session scores with a 7-day moving average."""
     return sleep_ops.sleep_score_stats(_unnumbered_sessions(spark, root))
 
 
 def sleep_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """14-day rolling deviation of bedtime, wake time and daily mean score."""
     return sleep_ops.sleep_consistency(daily_sleep_duration(spark, root), sleep_score_stats(spark, root))
 
 
