@@ -25,6 +25,9 @@ CASES = [
     (wearable.sleep_session_stage_report, wearable.SLEEP_SESSION_STAGE_REPORT_SQL),
     (watch.changed_sources, watch.CHANGED_SOURCES_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
+    (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),
+    (quality.check_sleep_sessions, quality.CHECK_SLEEP_SESSIONS_SQL),
+    (quality.check_sleep_scores, quality.CHECK_SLEEP_SCORES_SQL),
     (watch.file_manifest, watch.FILE_MANIFEST_SQL),
     (medicine.prescription_csv_ingest, medicine.PRESCRIPTIONS_SQL),
     (medicine.medicine_log, medicine.MEDICINE_LOG_SQL),
@@ -107,3 +110,21 @@ def test_fence_joins_without_broadcast_match_reference_sql(spark, monkeypatch, j
     rel = duck(folder).execute(sql)
     cols = [d[0] for d in rel.description]
     assert_same_rows(df, rel.fetchall(), cols)
+
+
+# Row-rule checks whose violations only occur in the largest tables.
+SLEEP_RULE_CASES = [
+    (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),
+    (quality.check_sleep_sessions, quality.CHECK_SLEEP_SESSIONS_SQL),
+    (quality.check_sleep_scores, quality.CHECK_SLEEP_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SLEEP_RULE_CASES, ids=[c[0].__name__ for c in SLEEP_RULE_CASES])
+def test_sleep_rules_match_reference_sql_at_sf01(spark, job, sql):
+    folder = data_dir("sf0.1")
+    df = job(spark, folder)
+    rel = duck(folder).execute(sql)
+    cols = [d[0] for d in rel.description]
+    assert cols == df.columns
+    assert_same_rows(df, rel.fetchall(), cols)

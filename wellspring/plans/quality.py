@@ -138,3 +138,60 @@ FROM rects a JOIN rects b
   ON a.rid < b.rid AND a.kind IS NOT DISTINCT FROM b.kind
  AND a.lon_min < b.lon_max AND b.lon_min < a.lon_max AND a.lat_min < b.lat_max AND b.lat_min < a.lat_max
 """
+
+
+# Reference SQL (DuckDB) for the sleep row rules. Each rule is one SELECT of
+# the rows that break it; a null outcome breaks only a not-null rule.
+
+def _row_rules_sql(source: str, table: str, key: str, rules: list[tuple[str | None, str, str | None]],
+                   not_null: list[str]) -> str:
+    """UNION ALL of the violations of ``rules`` (column, check name, SQL
+    condition that must hold) and of ``not_null`` over the CTE ``rows``."""
+    parts = []
+    for column, check, condition in rules:
+        value = f'CAST("{column}" AS VARCHAR)' if column else "NULL"
+        col = f"'{column}'" if column else "CAST(NULL AS VARCHAR)"
+        parts.append(f"SELECT '{table}' AS table_name, {key} AS row_key, {col} AS \"column\", '{check}' AS \"check\", "
+                     f"{value} AS value FROM rows WHERE NOT ({condition})")
+    for column in not_null:
+        parts.append(f"SELECT '{table}', {key}, '{column}', 'not_nullable', CAST(\"{column}\" AS VARCHAR) "
+                     f"FROM rows WHERE \"{column}\" IS NULL")
+    return "WITH rows AS (" + source + ")\n" + "\nUNION ALL\n".join(parts)
+
+
+CHECK_SLEEP_DURATION_SQL = _row_rules_sql(
+    wear.DAILY_SLEEP_DURATION_SQL, "daily_sleep_duration",
+    "concat_ws('|', CAST(USER_ID AS VARCHAR), strftime(reporting_date, '%Y-%m-%d'))",
+    [("total_sleep_minutes", "greater_than_or_equal_to(0)", "total_sleep_minutes >= 0"),
+     ("total_sleep_minutes", "less_than_or_equal_to(1440)", "total_sleep_minutes <= 1440"),
+     (None, "sleep_start_before_wake_time", "sleep_start < wake_time")],
+    ["USER_ID", "reporting_date", "sleep_start", "wake_time", "total_sleep_minutes"],
+)
+
+CHECK_SLEEP_SESSIONS_SQL = _row_rules_sql(
+    wear.SLEEP_SESSIONS_SQL, "sleep_sessions",
+    "concat_ws('|', CAST(DEVICE_ID AS VARCHAR), CAST(\"index\" AS VARCHAR))",
+    [("start", "greater_than(0)", '"start" > 0'),
+     ("length_minutes", "greater_than_or_equal_to(0)", "length_minutes >= 0"),
+     ("length_minutes", "less_than_or_equal_to(1440)", "length_minutes <= 1440"),
+     ("score", "greater_than_or_equal_to(0)", "score >= 0"),
+     ("score", "less_than_or_equal_to(100)", "score <= 100"),
+     ("stage_count", "greater_than(0)", "stage_count > 0"),
+     (None, "sstart_before_send", "sstart < send")],
+    ["USER_ID", "DEVICE_ID", "index", "rec", "start", "end", "stage_count", "score", "sstart", "send",
+     "length_minutes"],
+)
+
+CHECK_SLEEP_SCORES_SQL = _row_rules_sql(
+    wear.SLEEP_SCORE_STATS_SQL, "sleep_score_stats",
+    "concat_ws('|', CAST(USER_ID AS VARCHAR), strftime(date, '%Y-%m-%d'))",
+    [("mean_score", "greater_than_or_equal_to(0)", "mean_score >= 0"),
+     ("mean_score", "less_than_or_equal_to(100)", "mean_score <= 100"),
+     ("max_score", "greater_than_or_equal_to(0)", "max_score >= 0"),
+     ("max_score", "less_than_or_equal_to(100)", "max_score <= 100"),
+     ("score_7d_ma", "greater_than_or_equal_to(0)", "score_7d_ma >= 0"),
+     ("score_7d_ma", "less_than_or_equal_to(100)", "score_7d_ma <= 100"),
+     ("session_count", "greater_than(0)", "session_count > 0"),
+     (None, "mean_score_le_max_score", "mean_score <= max_score")],
+    ["USER_ID", "date", "mean_score", "max_score", "session_count", "is_weekend"],
+)
