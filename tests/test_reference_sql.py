@@ -25,6 +25,7 @@ CASES = [
     (wearable.sleep_session_stage_report, wearable.SLEEP_SESSION_STAGE_REPORT_SQL),
     (watch.changed_sources, watch.CHANGED_SOURCES_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
+    (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),
     (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),
     (quality.check_sleep_sessions, quality.CHECK_SLEEP_SESSIONS_SQL),
     (quality.check_sleep_scores, quality.CHECK_SLEEP_SCORES_SQL),
@@ -128,3 +129,29 @@ def test_sleep_rules_match_reference_sql_at_sf01(spark, job, sql):
     cols = [d[0] for d in rel.description]
     assert cols == df.columns
     assert_same_rows(df, rel.fetchall(), cols)
+
+
+def test_schema_drift_matches_reference_sql_on_drifted_tables(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    source = data_dir("sf0.001")
+    for name in ("activity_samples", "temperature_samples", "respiration_samples", "hrv_samples", "stress_samples",
+                 "spo2_samples", "battery_samples", "sleep_session_blobs"):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        if name == "activity_samples":
+            # Drift made up for the test: a dropped, an added, a retyped and two swapped columns.
+            table = table.drop(["UNKNOWN1"]).append_column("EXTRA", pa.array(["x"] * table.num_rows))
+            table = table.set_column(table.schema.get_field_index("STEPS"), "STEPS",
+                                     table.column("STEPS").cast(pa.float64()))
+            order = table.column_names
+            i, j = order.index("DEVICE_ID"), order.index("USER_ID")
+            order[i], order[j] = order[j], order[i]
+            table = table.select(order)
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    df = quality.check_schema_drift(spark, str(tmp_path))
+    rel = duck(str(tmp_path)).execute(quality.CHECK_SCHEMA_DRIFT_SQL)
+    cols = [d[0] for d in rel.description]
+    want = rel.fetchall()
+    assert cols == df.columns and len(want) >= 5
+    assert_same_rows(df, want, cols)

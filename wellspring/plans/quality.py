@@ -11,7 +11,7 @@ from wellspring.operators import geofence as geo
 from wellspring.operators import quality as q
 from wellspring.plans import location as loc_plans
 from wellspring.plans import wearable as wear
-from wellspring.schemas import SAMPLE_TABLES
+from wellspring.schemas import SAMPLE_COLUMNS, SAMPLE_TABLES, type_name
 from wellspring.sources.tables import read_table
 
 
@@ -195,3 +195,36 @@ CHECK_SLEEP_SCORES_SQL = _row_rules_sql(
      (None, "mean_score_le_max_score", "mean_score <= max_score")],
     ["USER_ID", "date", "mean_score", "max_score", "session_count", "is_weekend"],
 )
+
+
+def _expected_columns_values() -> str:
+    rows = [
+        f"('{t}', '{c}', {i + 1}, '{type_name(dt)}')"
+        for t, cols in SAMPLE_COLUMNS.items() for i, (c, dt) in enumerate(cols)
+    ]
+    return ",\n  ".join(rows)
+
+
+# DuckDB column types as Spark type names.
+_DUCK_TYPE_NAMES = "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'BLOB' THEN 'binary' " \
+                   "WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END"
+
+CHECK_SCHEMA_DRIFT_SQL = f"""
+WITH expected(table_name, "column", position, expected_type) AS (VALUES
+  {_expected_columns_values()}),
+actual AS (
+  SELECT table_name, column_name AS "column", ordinal_position AS position, {_DUCK_TYPE_NAMES} AS actual_type
+  FROM information_schema.columns
+  WHERE table_name IN (SELECT DISTINCT table_name FROM expected)),
+paired AS (
+  SELECT coalesce(e.table_name, a.table_name) AS table_name, coalesce(e."column", a."column") AS "column",
+         e.position AS expected_position, a.position AS actual_position, e.expected_type, a.actual_type
+  FROM expected e FULL OUTER JOIN actual a ON e.table_name = a.table_name AND e."column" = a."column")
+SELECT table_name, "column",
+       CASE WHEN actual_type IS NULL THEN 'missing' WHEN expected_type IS NULL THEN 'unexpected'
+            WHEN actual_type <> expected_type THEN 'type' ELSE 'position' END AS problem,
+       CAST(coalesce(expected_position, actual_position) AS INTEGER) AS position, expected_type, actual_type
+FROM paired
+WHERE actual_type IS NULL OR expected_type IS NULL OR actual_type <> expected_type
+   OR actual_position <> expected_position
+"""
