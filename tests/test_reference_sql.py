@@ -24,6 +24,7 @@ CASES = [
     (wearable.sleep_consistency, wearable.SLEEP_CONSISTENCY_SQL),
     (wearable.sleep_session_stage_report, wearable.SLEEP_SESSION_STAGE_REPORT_SQL),
     (watch.changed_sources, watch.CHANGED_SOURCES_SQL),
+    (watch.source_change_watch, watch.SOURCE_CHANGE_WATCH_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),
     (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),

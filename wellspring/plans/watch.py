@@ -113,3 +113,18 @@ WITH p AS (SELECT "key", etag FROM object_listings WHERE listing_no = 3),
 SELECT set_kind, owner, member_key, bool_or(changed) AS changed, string_agg(etag, '-' ORDER BY member, etag) AS run_key
 FROM s WHERE set_kind IS NOT NULL GROUP BY set_kind, owner, member_key HAVING count(etag) > 0
 """
+
+SOURCE_CHANGE_WATCH_SQL = r"""
+WITH p AS (SELECT "key", etag FROM object_listings WHERE listing_no = 3),
+     c AS (SELECT "key", etag FROM object_listings WHERE listing_no = 4),
+     d AS (SELECT coalesce(p."key", c."key") AS "key", c.etag, p.etag IS DISTINCT FROM c.etag AS changed
+           FROM p FULL OUTER JOIN c ON p."key" = c."key"),
+     u AS (SELECT CASE WHEN regexp_matches("key", '^exports/u\d+/') THEN 'export'
+                       WHEN regexp_matches("key", '^med/u\d+/') THEN 'medicine' END AS set_kind,
+                  split_part("key", '/', 2) AS owner, "key", etag, changed
+           FROM d)
+SELECT set_kind, owner, '' AS "partition", coalesce(string_agg(etag, '-' ORDER BY "key"), '') AS run_key
+FROM u WHERE set_kind IS NOT NULL GROUP BY set_kind, owner HAVING bool_or(changed)
+UNION ALL
+SELECT 'location', '', "partition", run_key FROM (""" + CHANGED_PARTITIONS_SQL + """)
+"""
