@@ -25,6 +25,11 @@ CASES = [
     (wearable.sleep_session_stage_report, wearable.SLEEP_SESSION_STAGE_REPORT_SQL),
     (watch.changed_sources, watch.CHANGED_SOURCES_SQL),
     (watch.source_change_watch, watch.SOURCE_CHANGE_WATCH_SQL),
+    (jobs.location_full_backfill, location.POI_VISIT_SPANS_SQL),
+    (jobs.incremental_location_refresh, location.POI_VISIT_SPANS_SQL),
+    (jobs.location_annotation_refresh, location.LOCATION_RECORDS_WITH_POI_SQL),
+    (jobs.table_snapshot_write, wearable.BRONZE_ACTIVITY_SQL),
+    (jobs.fence_catalog_load, location.POINTS_OF_INTEREST_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),
     (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),
