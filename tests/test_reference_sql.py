@@ -30,6 +30,7 @@ CASES = [
     (jobs.location_annotation_refresh, location.LOCATION_RECORDS_WITH_POI_SQL),
     (jobs.table_snapshot_write, wearable.BRONZE_ACTIVITY_SQL),
     (jobs.fence_catalog_load, location.POINTS_OF_INTEREST_SQL),
+    (jobs.location_month_ingest, location.LOCATION_MONTH_INGEST_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),
     (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),

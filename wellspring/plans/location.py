@@ -284,3 +284,6 @@ SELECT "user", device, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS d
                       / 1000000)) AS BIGINT) AS seconds_inside
 FROM days GROUP BY ALL
 """
+
+# Typed pings of the file month 2026-02, the month ingest job's default.
+LOCATION_MONTH_INGEST_SQL = "SELECT * FROM (" + LOCATION_RECORDS_SQL + ") WHERE year_month = DATE '2026-02-01'"
