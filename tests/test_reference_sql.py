@@ -31,6 +31,7 @@ CASES = [
     (jobs.table_snapshot_write, wearable.BRONZE_ACTIVITY_SQL),
     (jobs.fence_catalog_load, location.POINTS_OF_INTEREST_SQL),
     (jobs.location_month_ingest, location.LOCATION_MONTH_INGEST_SQL),
+    (jobs.validated_publish, quality.VALIDATED_PUBLISH_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),
     (quality.check_sleep_duration, quality.CHECK_SLEEP_DURATION_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (quality.check_circle_radius, quality.CHECK_CIRCLE_RADIUS_SQL),
     (quality.check_rectangle_bounds, quality.CHECK_RECTANGLE_BOUNDS_SQL),
     (quality.geofence_overlaps, quality.GEOFENCE_OVERLAPS_SQL),
+    (jobs.validated_publish, quality.VALIDATED_PUBLISH_SQL),
 ]
 
 # Jobs that read only the small geofence files, compared at the largest scale too.

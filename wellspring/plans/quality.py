@@ -228,3 +228,16 @@ FROM paired
 WHERE actual_type IS NULL OR expected_type IS NULL OR actual_type <> expected_type
    OR actual_position <> expected_position
 """
+
+# The catalogue's publish report: each check's violations, and whether all pass.
+VALIDATED_PUBLISH_SQL = f"""
+WITH counts AS (
+  SELECT 'check_fence_names' AS check_name, (SELECT count(*) FROM ({CHECK_FENCE_NAMES_SQL})) AS violations
+  UNION ALL SELECT 'check_fence_kinds', (SELECT count(*) FROM ({CHECK_FENCE_KINDS_SQL}))
+  UNION ALL SELECT 'check_circle_radius', (SELECT count(*) FROM ({CHECK_CIRCLE_RADIUS_SQL}))
+  UNION ALL SELECT 'check_rectangle_bounds', (SELECT count(*) FROM ({CHECK_RECTANGLE_BOUNDS_SQL}))
+  UNION ALL SELECT 'geofence_overlaps', (SELECT count(*) FROM ({GEOFENCE_OVERLAPS_SQL})))
+SELECT check_name, violations = 0 AS passed, CAST(violations AS BIGINT) AS violations,
+       bool_and(violations = 0) OVER () AS published
+FROM counts
+"""
