@@ -23,6 +23,8 @@ from wellspring.operators import sleep as sleep_ops
 from wellspring.operators import visits as visit_ops
 from wellspring.operators import vitals as vital_ops
 from wellspring.operators.changes import LOCATION_MONTH, changed_partitions
+from wellspring.plans import quality as quality_sql
+from wellspring.plans import wearable as wearable_sql
 from wellspring.plans.medicine import DEFAULT_AS_OF
 from wellspring.plans.watch import CURRENT_LISTING, PREVIOUS_LISTING
 from wellspring.schemas import SAMPLE_TABLES
@@ -435,3 +437,18 @@ def replace_month(spark: SparkSession, month_lines: DataFrame, path: str, month:
 def build_location_store(spark: SparkSession, lines: DataFrame, path: str) -> None:
     """Parse every log line into the month-partitioned location table."""
     ingest_months(spark, lines, path, None)
+
+
+# Reference SQL (DuckDB) for the silver refresh report: each silver table's
+# row count and, for the two checked tables, whether their row rules pass.
+WEARABLE_SILVER_REFRESH_SQL = f"""
+SELECT 'per_minute_health_metrics' AS table_name,
+       (SELECT count(*) FROM ({wearable_sql.PER_MINUTE_HEALTH_METRICS_SQL})) AS row_count,
+       CAST(NULL AS BOOLEAN) AS check_passed
+UNION ALL SELECT 'sleep_periods', (SELECT count(*) FROM ({wearable_sql.SLEEP_PERIODS_SQL})), NULL
+UNION ALL SELECT 'daily_sleep_duration', (SELECT count(*) FROM ({wearable_sql.DAILY_SLEEP_DURATION_SQL})),
+                 (SELECT count(*) FROM ({quality_sql.CHECK_SLEEP_DURATION_SQL})) = 0
+UNION ALL SELECT 'daily_heart_rate_distribution', (SELECT count(*) FROM ({wearable_sql.HEART_RATE_DISTRIBUTION_SQL})), NULL
+UNION ALL SELECT 'sleep_sessions', (SELECT count(*) FROM ({wearable_sql.SLEEP_SESSIONS_SQL})),
+                 (SELECT count(*) FROM ({quality_sql.CHECK_SLEEP_SESSIONS_SQL})) = 0
+"""
