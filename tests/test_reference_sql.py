@@ -32,6 +32,7 @@ CASES = [
     (jobs.fence_catalog_load, location.POINTS_OF_INTEREST_SQL),
     (jobs.location_month_ingest, location.LOCATION_MONTH_INGEST_SQL),
     (jobs.wearable_silver_refresh, jobs.WEARABLE_SILVER_REFRESH_SQL),
+    (jobs.wearable_gold_refresh, jobs.WEARABLE_GOLD_REFRESH_SQL),
     (jobs.validated_publish, quality.VALIDATED_PUBLISH_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),

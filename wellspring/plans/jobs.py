@@ -23,6 +23,7 @@ from wellspring.operators import sleep as sleep_ops
 from wellspring.operators import visits as visit_ops
 from wellspring.operators import vitals as vital_ops
 from wellspring.operators.changes import LOCATION_MONTH, changed_partitions
+from wellspring.plans import medicine as medicine_sql
 from wellspring.plans import quality as quality_sql
 from wellspring.plans import wearable as wearable_sql
 from wellspring.plans.medicine import DEFAULT_AS_OF
@@ -452,3 +453,16 @@ UNION ALL SELECT 'daily_heart_rate_distribution', (SELECT count(*) FROM ({wearab
 UNION ALL SELECT 'sleep_sessions', (SELECT count(*) FROM ({wearable_sql.SLEEP_SESSIONS_SQL})),
                  (SELECT count(*) FROM ({quality_sql.CHECK_SLEEP_SESSIONS_SQL})) = 0
 """
+
+# Reference SQL (DuckDB) for the gold refresh report (as of 2026-03-31).
+WEARABLE_GOLD_REFRESH_SQL = f"""
+SELECT 'steps_per_day' AS table_name, (SELECT count(*) FROM ({wearable_sql.STEPS_PER_DAY_SQL})) AS row_count,
+       CAST(NULL AS BOOLEAN) AS check_passed
+UNION ALL SELECT 'daily_health_snapshot', (SELECT count(*) FROM ({wearable_sql.DAILY_HEALTH_SNAPSHOT_SQL})), NULL
+UNION ALL SELECT 'steps_vs_stress', (SELECT count(*) FROM ({wearable_sql.STEPS_VS_STRESS_SQL})), NULL
+UNION ALL SELECT 'heart_rate_by_medication', (SELECT count(*) FROM ({medicine_sql.HEART_RATE_BY_MEDICATION_SQL})), NULL
+UNION ALL SELECT 'daily_sleep_schedule', (SELECT count(*) FROM ({wearable_sql.DAILY_SLEEP_SCHEDULE_SQL})), NULL
+UNION ALL SELECT 'sleep_score_stats', (SELECT count(*) FROM ({wearable_sql.SLEEP_SCORE_STATS_SQL})),
+                 (SELECT count(*) FROM ({quality_sql.CHECK_SLEEP_SCORES_SQL})) = 0
+UNION ALL SELECT 'sleep_consistency', (SELECT count(*) FROM ({wearable_sql.SLEEP_CONSISTENCY_SQL})), NULL
+"""
