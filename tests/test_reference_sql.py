@@ -33,6 +33,7 @@ CASES = [
     (jobs.location_month_ingest, location.LOCATION_MONTH_INGEST_SQL),
     (jobs.wearable_silver_refresh, jobs.WEARABLE_SILVER_REFRESH_SQL),
     (jobs.wearable_gold_refresh, jobs.WEARABLE_GOLD_REFRESH_SQL),
+    (jobs.wearable_bronze_load, jobs.WEARABLE_BRONZE_LOAD_SQL),
     (jobs.validated_publish, quality.VALIDATED_PUBLISH_SQL),
     (quality.check_ranges, quality.CHECK_RANGES_SQL),
     (quality.check_schema_drift, quality.CHECK_SCHEMA_DRIFT_SQL),

@@ -466,3 +466,16 @@ UNION ALL SELECT 'sleep_score_stats', (SELECT count(*) FROM ({wearable_sql.SLEEP
                  (SELECT count(*) FROM ({quality_sql.CHECK_SLEEP_SCORES_SQL})) = 0
 UNION ALL SELECT 'sleep_consistency', (SELECT count(*) FROM ({wearable_sql.SLEEP_CONSISTENCY_SQL})), NULL
 """
+
+# Reference SQL (DuckDB) for the bronze load report: per table the schema and
+# timestamp verdicts, and per checked metric its range verdict.
+WEARABLE_BRONZE_LOAD_SQL = f"""
+WITH ts AS ({quality_sql.CHECK_TIMESTAMPS_SQL}),
+rg AS ({quality_sql.CHECK_RANGES_SQL}),
+drift AS ({quality_sql.CHECK_SCHEMA_DRIFT_SQL})
+SELECT table_name, 'schema' AS check_name, "rows",
+       NOT EXISTS (SELECT 1 FROM drift WHERE drift.table_name = ts.table_name) AS passed
+FROM ts
+UNION ALL SELECT table_name, 'timestamps', "rows", passed FROM ts
+UNION ALL SELECT table_name, 'range', "rows", passed FROM rg
+"""
