@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.llm.words import ALPHANUMERIC, Texts, blocks, lists, ranges, run_hashes, texts_of
+from wellspring.llm.words import ALPHANUMERIC, Lookup, blocks, lists, ranges, texts_of
 
 WINDOW = 10
 BLOCK_WORDS = 500_000
@@ -32,24 +32,6 @@ CANDIDATES = 1 << 18
 RUNS = "array<struct<start:int,stop:int>>"
 
 
-class Lookup:
-    """Finds 64-bit hashes in a fixed set: a small table of their low bits
-    rejects most values, a binary search settles the rest."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = np.unique(values)
-        self.mask = np.uint64((1 << max(16, int(len(self.values) * 16).bit_length())) - 1)
-        self.seen = np.zeros(int(self.mask) + 1, bool)
-        self.seen[self.values & self.mask] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where known values stand in ``hashes``, and which they are."""
-        at = np.flatnonzero(self.seen[hashes & self.mask])
-        which = np.minimum(np.searchsorted(self.values, hashes[at]), len(self.values) - 1)
-        known = self.values[which] == hashes[at]
-        return at[known], which[known]
-
-
 @dataclass
 class Windows:
     """Distinct windows of a block of items. Window ``w`` has the word hashes

@@ -8,8 +8,8 @@ their sets overlap. Documents that agree on all rows of a band share a
 bucket.
 
 Buckets never turn into all pairs of their members. Documents with equal sets
-count as one from the start. Then each member is compared with the smallest
-document of its bucket alone, on full sets. What that star misses can only be
+count as one from the start. Then each member is compared with one document
+of its bucket alone, the hub, on full sets. What that star misses can only be
 a link between two members that it left in different components: those are
 looked for next, and most are ruled out by the triangle inequality, which
 Jaccard distances obey.
@@ -98,10 +98,8 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
 
 
-def compared(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs(a, b)`` with the sizes of their sets' intersection and union."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(full_sets(docs.join(ends, "id", "left_semi"), size).dropDuplicates(["id"]), "shingle-sets")
     found = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -127,14 +125,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = written(signatures(docs, shingle_words), "signatures")
     classes = rows.filter("n_shingles > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("node"))
-    members = rows.join(classes, (rows["id"] == classes["node"]) & (rows["digest"] == classes["digest"]), "left_semi")
-    buckets = written(members.dropDuplicates(["id", "digest"]).select("id", "n_shingles", F.explode("buckets").alias("bucket")), "buckets")
-    hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    stars = buckets.join(hubs, "bucket").select("bucket", "id", "n_shingles", "hub")
-    spokes = stars.filter("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    spokes = written(compared(spokes, docs, shingle_words), "spokes")
+    members = rows.join(classes, (rows["id"] == classes["node"]) & (rows["digest"] == classes["digest"]), "left_semi").dropDuplicates(["id", "digest"])
+    stars = written(_stars(members), "stars")
+    sets = written(full_sets(docs.join(stars.select("id").distinct(), "id", "left_semi"), shingle_words).dropDuplicates(["id"]), "shingle-sets")
+    sizes_fit = F.least("n_shingles", "hub_shingles") >= (similarity - 1e-9) * F.greatest("n_shingles", "hub_shingles")
+    spokes = stars.filter("id != hub").filter(sizes_fit).select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    spokes = written(compared(spokes, sets), "spokes")
     links = spokes.filter(alike(similarity)).select("a", "b")
-    links = links.unionByName(_missed(stars, spokes, links, docs, shingle_words, similarity))
+    links = links.unionByName(_missed(stars, spokes, links, sets, similarity))
     twins = rows.filter("n_shingles > 0").join(classes, "digest").filter("id > node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     components = connected_components(links.unionByName(twins))
     found = rows.join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -142,21 +140,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 
 
-def _missed(stars: DataFrame, spokes: DataFrame, links: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member of a bucket of two or more, with the bucket's hub: the
+    member that shares most buckets with others. In a family of copies that is
+    the text they all come from, so one star usually reaches them all."""
+    buckets = members.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = written(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket"), "shared-buckets")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    first = F.min(F.struct((-F.col("company")).alias("order"), F.col("id").alias("hub"), F.col("n_shingles").alias("hub_shingles")))
+    hubs = shared.join(company, "id").groupBy("bucket").agg(first.alias("first")).select("bucket", "first.hub", "first.hub_shingles")
+    return shared.drop("n").join(hubs, "bucket")
+
+
+def _missed(stars: DataFrame, spokes: DataFrame, links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between members of a bucket that are in different components
-    when only links to the bucket's smallest document count."""
-    far = 1 - similarity
+    when only links to hubs count."""
     distance = (1 - F.col("common") / F.col("union")).alias("distance")
     components = connected_components(links)
-    placed = stars.filter("id > hub").join(spokes.select(F.col("a").alias("id"), F.col("b").alias("hub"), distance), ["id", "hub"])
-    placed = placed.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = stars.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-    placed = written(placed.join(mixed, "bucket", "left_semi"), "mixed-buckets")
+    placed = placed.filter("id != hub").join(mixed, "bucket", "left_semi").join(
+        spokes.select(F.col("a").alias("id"), F.col("b").alias("hub"), distance), ["id", "hub"], "left")
+    placed = written(placed, "mixed-buckets")
     one, two = placed.alias("one"), placed.alias("two")
     near = (
         (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") > F.col("two.id")) & (F.col("one.component") != F.col("two.component"))
-        & (F.abs(F.col("one.distance") - F.col("two.distance")) <= far + 1e-9)
+        & F.coalesce(F.abs(F.col("one.distance") - F.col("two.distance")) <= 1 - similarity + 1e-9, F.lit(True))
         & (F.least("one.n_shingles", "two.n_shingles") >= (similarity - 1e-9) * F.greatest("one.n_shingles", "two.n_shingles"))
     )
-    pairs = written(one.join(two, near).select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct(), "missed")
-    return compared(pairs, docs, size).filter(alike(similarity)).select("a", "b")
+    pairs = one.join(two, near).select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
+    return compared(pairs, sets).filter(alike(similarity)).select("a", "b")

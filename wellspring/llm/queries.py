@@ -15,7 +15,10 @@ from wellspring.llm.decontaminate import benchmark_overlap
 from wellspring.llm.language import fit_language_model, identify_language
 from wellspring.llm.licenses import PHRASE_SCORE, license_scan
 from wellspring.llm.near_duplicates import near_duplicates
+from wellspring.llm.neighbours import nearest
+from wellspring.llm.quality import fit_quality, quality
 from wellspring.llm.repeated_passages import remove_repeated_passages
+from wellspring.llm.toxicity import fit_severity, toxicity
 from wellspring.sources.tables import read_table
 
 
@@ -83,3 +86,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) + span_length("removed")).alias("n_bytes"), span_length("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"), "removed", "text",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document."""
+    docs = read_table(spark, folder, "documents")
+    return quality(docs, fit_quality(docs, read_table(spark, folder, "labels")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected toxicity grade of each document."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity(docs, fit_severity(docs, read_table(spark, folder, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 20 = 0"), neighbours=20)
