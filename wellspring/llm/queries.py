@@ -17,6 +17,7 @@ from wellspring.llm.licenses import PHRASE_SCORE, license_scan
 from wellspring.llm.near_duplicates import near_duplicates
 from wellspring.llm.neighbours import nearest
 from wellspring.llm.quality import fit_quality, quality
+from wellspring.llm.repeated_bytes import remove_repeated_bytes
 from wellspring.llm.repeated_passages import remove_repeated_passages
 from wellspring.llm.toxicity import fit_severity, toxicity
 from wellspring.sources.tables import read_table
@@ -78,14 +79,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
 
 
+def _cut_report(docs: DataFrame) -> DataFrame:
+    """What documents lost, and a digest of what is left."""
+    left, removed = F.coalesce("text", F.lit("").cast(docs.schema["text"].dataType)), span_length("removed")
+    return docs.select(
+        "doc_id", (F.octet_length(left) + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2(left, 256).alias("kept_sha256"), "removed", "text",
+    )
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without passages that stand in an earlier one, with the
     byte ranges that went."""
-    docs = remove_repeated_passages(read_table(spark, folder, "documents"))
-    return docs.select(
-        "doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) + span_length("removed")).alias("n_bytes"), span_length("removed").alias("n_removed"),
-        F.size("removed").cast("bigint").alias("n_spans"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"), "removed", "text",
-    )
+    return _cut_report(remove_repeated_passages(read_table(spark, folder, "documents")))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without strings of 50 bytes that an earlier one holds."""
+    return _cut_report(remove_repeated_bytes(read_table(spark, folder, "documents"))).drop("removed", "text")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

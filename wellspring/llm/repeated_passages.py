@@ -56,7 +56,8 @@ def _units(min_words: int):
 def _cut_out(text_col: str):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, text_col):
-            out, spans = batch.column(text_col).to_pylist(), []
+            kind, out, spans = batch.column(text_col).type, batch.column(text_col).to_pylist(), []
+            binary = pa.types.is_binary(kind)
             for i, found in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 merged: list[list[int]] = []
                 for start, stop in sorted({(s["start"], s["stop"]) for s in found or ()}):
@@ -67,16 +68,25 @@ def _cut_out(text_col: str):
                 if merged:
                     text = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes()
                     edges = [0, *(x for span in merged for x in span), len(text)]
-                    out[i] = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "replace")
+                    left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    out[i] = left if binary else left.decode("utf-8", "replace")
                 spans.append(merged)
             flat = [span for one in spans for span in one]
             removed = pa.StructArray.from_arrays([pa.array([s[k] for s in flat], pa.int32()) for k in (0, 1)], ["start", "stop"])
-            columns = dict(zip(batch.schema.names, batch.columns)) | {text_col: pa.array(out, pa.string())}
+            columns = dict(zip(batch.schema.names, batch.columns)) | {text_col: pa.array(out, kind)}
             yield pa.RecordBatch.from_arrays([*list(columns.values())[:-1], lists(removed, [len(s) for s in spans])], batch.schema.names)
 
     return cut
 
 
+def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Cut byte ranges out of texts. ``spans`` has one row for each text that
+    loses any: ``id``, ``text_key`` (the text's 64-bit hash) and ``removed``."""
+    same = docs[id_col].eqNullSafe(spans["id"]) & (F.xxhash64(docs[text_col]) == spans["text_key"])
+    found = docs.join(spans, same, "left").select(*(docs[c] for c in docs.columns), spans["removed"])
+    return found.mapInArrow(_cut_out(text_col), found.schema)
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text without the units that stand in an earlier place.
 
@@ -95,6 +105,4 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col
     first = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").drop("last")
     repeats = units.join(first, ["high", "low"]).filter(place > F.col("first"))
     spans = repeats.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
-    same = docs[id_col].eqNullSafe(spans["id"]) & (F.xxhash64(docs[text_col]) == spans["text_key"])
-    found = docs.join(spans, same, "left").select(*(docs[c] for c in docs.columns), spans["removed"])
-    return found.mapInArrow(_cut_out(text_col), found.schema)
+    return cut_spans(docs, spans, id_col, text_col)

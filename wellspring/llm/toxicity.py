@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from wellspring.llm.words import ALPHANUMERIC, Lookup, Texts, blocks, lists
 
 SAMPLE = 10_000
-#: A word counts if so many sampled documents hold it, and so many words do at most.
-LEAST_DOCUMENTS, VOCABULARY = 5, 100_000
+#: A word counts if so many sampled documents hold it, and if its share of
+#: toxic ones lies so many standard deviations from that of all documents.
+LEAST_DOCUMENTS, LEAST_DEVIATION = 5, 4
 TELLING = np.log(8.0)
 
 
@@ -62,11 +63,13 @@ def grades(toxic: np.ndarray, row: np.ndarray, word: np.ndarray, size: int) -> n
     return np.where(toxic, 1 + (telling > np.median(telling[toxic])), 0)
 
 
-def fit_ordinal(row: np.ndarray, word: np.ndarray, grade: np.ndarray, size: int, steps: int = 200, decay: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(row: np.ndarray, word: np.ndarray, grade: np.ndarray, size: int, steps: int = 300, decay: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds of the cumulative-link model, by
-    gradient steps scaled to each weight (Adam)."""
+    gradient steps scaled to each weight (Adam). Toxic and harmless documents
+    weigh the same, however rare one kind is."""
     top = int(grade.max())
-    share = np.array([max(0.5, (grade > k).sum()) / (len(grade) + 1) for k in range(top)])
+    weight = np.where(grade > 0, 0.5 / (grade > 0).sum(), 0.5 / (grade == 0).sum())
+    share = np.array([weight[grade > k].sum() for k in range(top)])
     first = np.log((1 - share) / share)
     values = np.concatenate([np.zeros(size), first[:1], np.log(np.maximum(np.diff(first), 0.1))])
     mean, spread = np.zeros_like(values), np.zeros_like(values)
@@ -80,9 +83,9 @@ def fit_ordinal(row: np.ndarray, word: np.ndarray, grade: np.ndarray, size: int,
         by_threshold = np.zeros((len(grade), top + 2))
         by_threshold[rows, grade + 1] -= high * (1 - high) / chance
         by_threshold[rows, grade] += low * (1 - low) / chance
-        by_threshold = by_threshold[:, 1:-1].mean(axis=0)
+        by_threshold = weight @ by_threshold[:, 1:-1]
         slope = np.concatenate([
-            np.bincount(word, (1 - low - high)[row], size) / len(grade) + decay * values[:size],
+            np.bincount(word, (weight * (1 - low - high))[row], size) + decay * values[:size],
             [by_threshold.sum()], by_threshold[::-1].cumsum()[::-1][1:] * np.exp(values[size + 1:]),
         ])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
@@ -108,9 +111,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
         return None
     words = table["words"].combine_chunks()
     row, hashes = np.repeat(np.arange(len(toxic)), words.value_lengths().to_numpy()), words.flatten().to_numpy().view(np.uint64)
-    distinct, often = np.unique(hashes, return_counts=True)
-    common = distinct[np.argsort(-often, kind="stable")[:min(VOCABULARY, (often >= min(LEAST_DOCUMENTS, len(toxic) // 4)).sum())]]
-    known = Lookup(common)
+    distinct, word, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    expected, spread = often * toxic.mean(), np.sqrt(often * toxic.mean() * (1 - toxic.mean()))
+    strong = np.abs(np.bincount(word, toxic[row], len(distinct)) - expected) >= LEAST_DEVIATION * spread
+    known = Lookup(distinct[strong & (often >= LEAST_DOCUMENTS)])
     at, word = known.find(hashes)
     weights, thresholds = fit_ordinal(row[at], word, grades(toxic, row[at], word, len(known.values)), len(known.values))
     return SeverityModel(known, weights, thresholds)
