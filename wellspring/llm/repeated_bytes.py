@@ -89,26 +89,36 @@ def sort_shard(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def merge_transforms(shards: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the transforms of some shards.
 
-    A shard's transform has, for each suffix in order, the symbol before it: a
-    byte plus one, or 0 at a string's start. Returns the shard of each merged
-    suffix and its block: suffixes share a block if their first ``rounds``
-    bytes are equal. The suffixes themselves are never compared.
+    A shard's transform has, for each suffix in order, the symbol before it, or
+    0 at a string's start. Returns the merged order, as places in the shards'
+    transforms put end to end, and each suffix's block: suffixes share a block
+    if their first ``rounds`` symbols are equal. The suffixes themselves are
+    never compared. Rounds are taken two at a time, on pairs of symbols.
     """
-    source = np.repeat(np.arange(len(shards), dtype=np.int16), [len(s) for s in shards])
-    block = np.zeros(len(source), np.int32)
-    blocks_before = 0
-    for _ in range(rounds):
-        symbols = np.empty(len(source), np.int16)
-        by_shard = np.argsort(source, kind="stable")
-        symbols[by_shard] = np.concatenate(shards)
-        order = np.argsort(symbols, kind="stable")
-        ordered, before = symbols[order], block[order]
-        border = np.append(True, (ordered[1:] != ordered[:-1]) | (before[1:] != before[:-1]) | (ordered[1:] == 0))
-        source, block = source[order], np.cumsum(border, dtype=np.int32)
+    symbols, earlier, base = np.concatenate(shards).astype(np.int64), [], 0
+    for shard in shards:
+        # The suffix that is one symbol longer stands where sorting by symbol puts it.
+        longer = np.empty(len(shard), np.int32)
+        longer[np.argsort(shard, kind="stable")] = np.arange(base, base + len(shard))
+        earlier.append(longer)
+        base += len(shard)
+    one, radix = np.concatenate(earlier), int(symbols.max()) + 1
+    small = np.uint16 if radix <= 256 else np.int64
+    pair, two = (symbols[one] * radix + symbols).astype(small), one[one]
+    ends = (symbols[one] == 0) | (symbols == 0)
+    merged, block, blocks_before = np.arange(base, dtype=np.int32), np.zeros(base, np.int32), 0
+    steps = [(pair, two, ends)] * (rounds // 2) + [(symbols.astype(np.uint16), one, symbols == 0)] * (rounds % 2)
+    for symbol, longer, end in steps:
+        key = symbol[merged]
+        order = np.argsort(key, kind="stable")
+        merged, key, before = merged[order], key[order], block[order]
+        border = np.ones(base, bool)
+        border[1:] = (key[1:] != key[:-1]) | (before[1:] != before[:-1]) | end[merged[1:]]
+        merged, block = longer[merged], np.cumsum(border, dtype=np.int32)
         if block[-1] == blocks_before:
             break
         blocks_before = block[-1]
-    return source, block
+    return merged, block
 
 
 def earliest_holders(texts: Texts, holders: np.ndarray, length: int) -> np.ndarray:
@@ -120,6 +130,7 @@ def earliest_holders(texts: Texts, holders: np.ndarray, length: int) -> np.ndarr
     data[place] = texts.data
     ends = texts.offsets[1:] + np.arange(len(texts))
     cuts = np.unique(np.searchsorted(ends, np.arange(0, len(data), SHARD_BYTES)))
+    codes = np.cumsum(np.bincount(texts.data, minlength=256) > 0).astype(np.int16)  # bytes that occur, from 1
     transforms, suffixes = [], []
     for low, high in zip(cuts, [*cuts[1:], len(ends)]):
         if low == high:
@@ -127,13 +138,12 @@ def earliest_holders(texts: Texts, holders: np.ndarray, length: int) -> np.ndarr
         begin = ends[low - 1] + 1 if low else 0
         part, own = data[begin:ends[high - 1] + 1], ends[low:high] - begin
         order = sort_shard(part, own)
-        before = part[order - 1].astype(np.int16) + 1
+        before = codes[part[order - 1]]
         before[np.isin(order, np.append(0, own[:-1] + 1))] = 0
         transforms.append(before)
         suffixes.append(order + begin)
-    source, block = merge_transforms(transforms, length)
-    suffix = np.empty(len(source), np.int64)
-    suffix[np.argsort(source, kind="stable")] = np.concatenate(suffixes)
+    merged, block = merge_transforms(transforms, length)
+    suffix = np.concatenate(suffixes)[merged]
     owner = np.searchsorted(ends, suffix)
     holder = np.where(suffix + length <= ends[owner], holders[owner], NO_DOCUMENT)
     first = np.minimum.reduceat(holder, np.flatnonzero(np.append(True, block[1:] != block[:-1])))
