@@ -44,7 +44,7 @@ def expected(texts, size=50):
 
 
 def test_matches_table_of_strings(spark, monkeypatch):
-    monkeypatch.setattr(repeated_bytes, "GROUPED_BYTES", 1 << 14)
+    monkeypatch.setattr(repeated_bytes, "LEAST_GROUPS", 3)
     rng = random.Random(9)
     pool, texts = [prose(rng, 60) for _ in range(12)], []
     for _ in range(150):

@@ -37,8 +37,9 @@ from wellspring.llm.scratch import written
 from wellspring.llm.words import Texts, blocks, lists, mix, run_hashes, texts_of
 
 LENGTH, ANCHOR = 50, 20
-#: Bytes of text whose anchors are grouped in one task.
-GROUPED_BYTES = 1 << 25
+#: Bytes of text whose anchors are grouped in one task, and the fewest groups,
+#: so that small inputs also keep a cluster busy.
+GROUPED_BYTES, LEAST_GROUPS = 1 << 25, 64
 #: Bytes of segments merged at a time, and the bytes of each shard.
 MERGED_BYTES, SHARD_BYTES = 1 << 21, 1 << 18
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -257,7 +258,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
     docs = docs.drop("removed").withColumn(text_col, F.col(text_col).cast("binary"))
     keys = docs.select(F.coalesce(F.col(id_col).cast("bigint"), last).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     size = keys.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-size // GROUPED_BYTES))
+    buckets = max(LEAST_GROUPS, -(-size // GROUPED_BYTES))
     requests = keys.select("id", "text").mapInArrow(_request(buckets, length), "bucket bigint, anchors array<bigint>, digests array<bigint>, ids array<bigint>")
     told = requests.groupBy("bucket").applyInArrow(_decide, "id bigint, gone array<bigint>, mixed array<bigint>")
     told = told.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("gone", "mixed")))
