@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.repeated_passages import cut_spans
 from wellspring.llm.scratch import written
-from wellspring.llm.words import Texts, blocks, lists, mix, run_hashes, texts_of
+from wellspring.llm.words import Texts, blocks, lists, mix, ranges, run_hashes, texts_of
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text whose anchors are grouped in one task, and the fewest groups,
@@ -230,15 +230,17 @@ def _merge(length: int):
             np.minimum.at(holders, code, own)
             texts = texts_of(distinct.dictionary)
             earliest = earliest_holders(texts, holders, length)
-            for i, (c, doc) in enumerate(zip(code.tolist(), own.tolist())):
-                held = np.flatnonzero(earliest[texts.offsets[c]:texts.offsets[c + 1]] < doc)
-                if len(held):
-                    breaks = np.flatnonzero(np.diff(held) > 1)
-                    row += [begin + i] * (len(breaks) + 1)
-                    low += held[np.append(0, breaks + 1)].tolist()
-                    high += (held[np.append(breaks, len(held) - 1)] + length).tolist()
-        row = np.array(row, np.int64)
-        return pa.table({"id": ids[row], "text_key": table["text_key"].to_numpy()[row], "start": starts[row] + np.array(low, np.int64), "stop": starts[row] + np.array(high, np.int64)})
+            size_of = np.diff(texts.offsets)[code]
+            place = ranges(np.zeros(len(code), np.int64), size_of)
+            held = earliest[ranges(texts.offsets[code], size_of)] < np.repeat(own, size_of)
+            opens, closes = held & (place == 0), held.copy()
+            opens[1:] |= held[1:] & ~held[:-1]
+            closes[:-1] &= ~held[1:] | (place[1:] == 0)
+            row.append(begin + np.repeat(np.arange(len(code)), size_of)[opens])
+            low.append(place[opens])
+            high.append(place[closes] + length)
+        row, low, high = map(np.concatenate, (row, low, high))
+        return pa.table({"id": ids[row], "text_key": table["text_key"].to_numpy()[row], "start": starts[row] + low, "stop": starts[row] + high})
 
     return merge
 
