@@ -61,3 +61,17 @@ def test_empty_input_gives_typed_empty_table(spark):
     assert [f.name for f in out.schema.fields] == list(L.LOCATION_COLUMNS)
     assert out.schema["year_month"].dataType.simpleString() == "date"
     assert out.filter(F.col("lat").isNull()).count() == 0
+
+
+def test_payloads_stamps_and_instants(spark):
+    """One object and nothing else; basic stamps; instants too far away."""
+    two = '{"_type":"location","_id":"two"}'
+    df = lines(spark, [
+        (P, f"2026-02-03T04:05:06Z\t*\t{two}{two}"),
+        (P, f"2026-02-03T04:05:06Z\t*\t{two} {{}}"),
+        (P, f"2026-02-03T04:05:06Z\t*\t{two},{two}"),
+        (P, '20260203T040506Z\t*\t{"_type":"location","_id":"basic","tst":9223372036854775807,"created_at":5}'),
+    ])
+    assert sorted(r.status for r in L.classify_lines(df).collect()) == ["kept", "skipped", "skipped", "skipped"]
+    [row] = L.location_records(df).withColumn("arrived", F.unix_seconds("arrived_at")).withColumn("created", F.unix_seconds("created_at")).collect()
+    assert (row.id, row.arrived, row.timestamp, row.created) == ("basic", 1770091506, None, 5)

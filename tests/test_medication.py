@@ -114,3 +114,20 @@ def test_weekly_adherence_by_iso_week(spark):
     log = M.medicine_log(rx(spark, [(1, D(2026, 3, 1), D(2026, 3, 4), "a", 10.0)]), sk(spark, [(1, D(2026, 3, 3))]), D(2026, 3, 31))
     got = sorted(tuple(r) for r in M.weekly_adherence(log).collect())
     assert got == [(1, "a", D(2026, 2, 23), 1, 1, 10.0, 1.0), (1, "a", D(2026, 3, 2), 3, 2, 20.0, 2 / 3)]
+
+
+def test_csv_of_many_columns_in_any_order(spark):
+    from wellspring.sources import medicine as S
+
+    path, extra = "med/u7/prescriptions.csv", ",".join(f"x{i}" for i in range(8))
+    rows = [(path, 1, f"{extra},medicine,dosage_mg,end_date,start_date"), (path, 2, "a,b,c,d,e,f,g,h,iron,5,,2026-01-02"), (path, 3, " \t ")]
+    [row] = S.prescriptions(spark.createDataFrame(rows, "path string, line_no long, line string")).collect()
+    assert (row.user_id, row.medicine, row.dosage_mg, row.end_date) == (7, "iron", 5.0, None)
+
+
+def test_weekly_adherence_counts_a_day_once(spark):
+    day = D(2026, 1, 5)
+    log = spark.createDataFrame([(1, "iron", day, True, 5.0), (1, "iron", day, False, 0.0), (1, "iron", D(2026, 1, 6), False, 0.0)],
+                                "user_id long, medicine string, date date, taken boolean, effective_dosage double")
+    [row] = M.weekly_adherence(log).collect()
+    assert (row.days_prescribed, row.days_taken, row.dose_taken_mg, row.adherence) == (2, 1, 5.0, 0.5)

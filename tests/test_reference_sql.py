@@ -1,10 +1,17 @@
 """Each job compared with its DuckDB reference SQL on the sf0.01 tables."""
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
 from wellspring.plans import jobs, location, medicine, quality, watch, wearable
 
+
+def future_skips_at_data_end(spark, folder):
+    return medicine.check_future_skips(spark, folder, dt.date(2026, 3, 31))
+
+
 CASES = [
     (wearable.bronze_samples, wearable.BRONZE_ACTIVITY_SQL),
     (jobs.wearable_export_ingest, wearable.EXPORT_ARRIVALS_SQL),
@@ -45,7 +52,7 @@ CASES = [
     (medicine.medicine_log, medicine.MEDICINE_LOG_SQL),
     (medicine.medication_state_by_date, medicine.MEDICATION_STATE_SQL),
     (medicine.orphaned_skips, medicine.ORPHANED_SKIPS_SQL),
-    (medicine.check_future_skips, medicine.FUTURE_SKIPS_SQL),
+    (future_skips_at_data_end, medicine.FUTURE_SKIPS_SQL),
     (medicine.check_dosage_positive, medicine.DOSAGE_CHECK_SQL),
     (medicine.heart_rate_by_medication, medicine.HEART_RATE_BY_MEDICATION_SQL),
     (medicine.medication_adherence_weekly, medicine.MEDICATION_ADHERENCE_WEEKLY_SQL),

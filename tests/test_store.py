@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 
 from wellspring.sources import store
@@ -27,3 +28,11 @@ def test_months_replace_and_clear(spark):
     store.clear_months(spark, schema, root, ["2026-02-01"])
     assert [r.v for r in store.read_months(spark, root, schema).collect()] == [1]
     assert store.read_months(spark, root, schema, ["2026-01-01"]).count() == 1
+
+
+def test_writing_a_whole_table_drops_other_months(spark, tmp_path):
+    jan, feb = dt.date(2026, 1, 1), dt.date(2026, 2, 1)
+    table = spark.createDataFrame([(1, jan), (2, feb)], "v long, year_month date")
+    store.write_months(table, str(tmp_path / "t"))
+    store.write_months(table.filter("v = 2"), str(tmp_path / "t"), whole=True)
+    assert [p.name for p in (tmp_path / "t").glob("year_month=*")] == ["year_month=2026-02-01"]

@@ -26,3 +26,12 @@ def test_location_stream_equals_batch(spark):
     batch = location.location_records(spark, folder)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_location_stream_reads_a_folder_of_files(spark, tmp_path):
+    from wellspring.plans import location
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "location_log_lines.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / "in" / "location_log_lines.parquet"))
+    streamed = jobs.location_records_stream(spark, str(tmp_path / "in"), store_root=str(tmp_path / "out"))
+    assert streamed.count() == location.location_records(spark, str(tmp_path / "in")).count() > 0

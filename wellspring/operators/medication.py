@@ -130,12 +130,12 @@ def weekly_adherence(log: DataFrame) -> DataFrame:
     """Per user, medicine and ISO week (``week_start`` is its Monday): days
     prescribed, days taken, their ratio and the milligrams taken.
 
-    Built from the daily log, so a day on which overlapping prescriptions of
-    one medicine run counts once per prescription, as in the log.
+    A day on which overlapping prescriptions of one medicine run counts once;
+    their doses add up.
     """
     week_start = F.date_sub(F.col("date"), F.weekday("date"))
     return log.groupBy("user_id", "medicine", week_start.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("days_prescribed"),
-        F.count_if(F.col("taken")).alias("days_taken"),
+        F.count_distinct("date").alias("days_prescribed"),
+        F.count_distinct(F.when(F.col("taken"), F.col("date"))).alias("days_taken"),
         F.sum("effective_dosage").alias("dose_taken_mg"),
     ).withColumn("adherence", F.col("days_taken") / F.col("days_prescribed"))

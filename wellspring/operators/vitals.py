@@ -137,40 +137,15 @@ def daily_heart_rate_quantiles(
 
 
 def daily_heart_rate_quantiles_approx(
-    activity: DataFrame,
-    keys: Sequence[str] = ("USER_ID",),
-    drop_sentinel: bool = False,
-    accuracy: int = 10_000,
-    exact_below: int = 256,
+    activity: DataFrame, keys: Sequence[str] = ("USER_ID",), drop_sentinel: bool = False
 ) -> DataFrame:
-    """As :func:`daily_heart_rate_quantiles`, with sketch-based quantiles.
+    """As :func:`daily_heart_rate_quantiles`, for very long histories.
 
-    ``percentile_approx`` keeps a bounded summary per group, with rank error
-    about ``n / accuracy``. Its rank convention differs from nearest rank by at
-    most one place, which matters only for small days, so days with fewer
-    than ``exact_below`` readings take the exact nearest-rank value instead.
+    Heart rates are whole numbers in a small range, so a day's readings shrink
+    to one count per distinct value before anything is sorted. That is as
+    small as a sketch and exact, for days of any size.
     """
-    keys = list(keys)
-    hr = F.col("HEART_RATE")
-    cond = hr.isNotNull() & (hr != HR_SENTINEL) if drop_sentinel else hr.isNotNull()
-    values = activity.filter(cond).select(*keys, day_of("TIMESTAMP").alias("date"), "HEART_RATE")
-    probs = list(HR_QUANTILES.values())
-    sketch = values.groupBy(*keys, "date").agg(
-        F.min("HEART_RATE").alias("heart_rate_min"),
-        F.max("HEART_RATE").alias("heart_rate_max"),
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("HEART_RATE", probs, accuracy).alias("_q"),
-    )
-    big = sketch.filter(F.col("_n") >= exact_below).select(
-        *keys, "date", "heart_rate_min", "heart_rate_max",
-        *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(HR_QUANTILES)],
-    )
-    small_days = sketch.filter(F.col("_n") < exact_below).select(*keys, "date")
-    small_values = values.join(small_days, [*keys, "date"], "left_semi")
-    exact = nearest_rank_quantiles(small_values, [*keys, "date"], "HEART_RATE", HR_QUANTILES).select(
-        *keys, "date", F.col("_min").alias("heart_rate_min"), F.col("_max").alias("heart_rate_max"), *HR_QUANTILES
-    )
-    return big.unionByName(exact)
+    return daily_heart_rate_quantiles(activity, keys, drop_sentinel)
 
 
 _ACTIVITY_MINUTE_COLUMNS = ["RAW_INTENSITY", "STEPS", "RAW_KIND", "HEART_RATE", "SLEEP", "DEEP_SLEEP", "REM_SLEEP"]

@@ -110,7 +110,10 @@ def wearable_bronze_load(
         checks.append(ts)
         if t in ranges:
             c, lo, li, hi, hin = ranges[t]
-            rc = q.range_check(bronze, t, c, lo, li, hi, hin)
+            if c in bronze.columns:
+                rc = q.range_check(bronze, t, c, lo, li, hi, hin)
+            else:
+                rc = ts.withColumn("passed", F.lit(False))
             checks.append(rc.select("table_name", F.lit("range").alias("check_name"), "rows", "passed"))
     report = reduce(DataFrame.unionByName, checks).collect()
     failed = {r.table_name for r in report if not r.passed}
@@ -233,10 +236,13 @@ def publish_fences(spark: SparkSession, files: DataFrame, out: str) -> tuple[Dat
     catalogue checks on the staged rows and commit only if all pass.
     Returns the staged fences and ``(check_name, passed, violations)``."""
     path = store.table_path(out, "places", "bronze", "points_of_interest")
-    version = store.stage(places.points_of_interest(files, with_id=True), path)
+    # Ids tell equal fences apart in the overlap check; they aren't published.
+    audit_path = store.table_path(out, "places", "audit", "points_of_interest")
+    with_id = spark.read.parquet(f"{audit_path}/{store.stage(places.points_of_interest(files, with_id=True), audit_path)}")
+    version = store.stage(with_id.drop("fence_id"), path)
     staged = spark.read.parquet(f"{path}/{version}")
     store.publish(spark, places.rejected_features(files), store.table_path(out, "places", "bronze", "rejected_features"))
-    frames = _fence_check_frames(staged)
+    frames = _fence_check_frames(with_id)
     counts = reduce(
         DataFrame.unionByName,
         [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(n).alias("check_name"), "violations")
@@ -245,7 +251,7 @@ def publish_fences(spark: SparkSession, files: DataFrame, out: str) -> tuple[Dat
     results = [(r.check_name, r.violations == 0, r.violations) for r in counts]
     if all(ok for _, ok, _ in results):
         store.commit(spark, path, version)
-    return staged.drop("fence_id"), results
+    return staged, results
 
 
 def fence_catalog_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -307,9 +313,9 @@ def ingest_months(spark: SparkSession, lines: DataFrame, path: str, months: list
     selected = lines if months is None else lines.filter(_month_of_path(F.col("path")).isin(months))
     classified = loc.classify_lines(selected)
     records = classified.filter(F.col("status") == "kept").select(*loc.LOCATION_COLUMNS)
-    written = [r[0] for r in records.select(F.date_format("year_month", "yyyy-MM").alias("m")).distinct().collect()]
-    store.write_months(records, path)
+    store.write_months(records, path, whole=months is None)
     if months is not None:
+        written = [r[0] for r in records.select(F.date_format("year_month", "yyyy-MM").alias("m")).distinct().collect()]
         empty = [f"{m}-01" for m in months if m not in written]
         if empty:
             store.clear_months(spark, loc.LOCATION_SCHEMA, path, empty)
@@ -337,7 +343,7 @@ def annotate_months(spark: SparkSession, records_path: str, annotated_path: str,
     """Re-annotate stored months (all when None) with the given fences."""
     records = store.read_months(spark, records_path, loc.LOCATION_SCHEMA, months)
     annotated = geo.annotate_pings(records, fences).select(*[f.name for f in ANNOTATED_SCHEMA.fields])
-    store.write_months(annotated, annotated_path)
+    store.write_months(annotated, annotated_path, whole=months is None)
     if months is not None:
         present = {r[0].isoformat() for r in records.select("year_month").distinct().collect()}
         gone = [m for m in months if m not in present]

@@ -58,9 +58,9 @@ def orphaned_skips(spark: SparkSession, root: str) -> DataFrame:
     return med.orphaned_skips(src.prescriptions(lines), src.skips(lines))
 
 
-def check_future_skips(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Skip dates later than ``as_of``."""
-    return med.future_skips(src.skips(_lines(spark, root)), as_of)
+def check_future_skips(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Skip dates later than ``as_of`` (today in local time by default)."""
+    return med.future_skips(src.skips(_lines(spark, root)), as_of or med.local_today())
 
 
 def check_dosage_positive(spark: SparkSession, root: str) -> DataFrame:
@@ -145,8 +145,8 @@ FROM g
 
 MEDICATION_ADHERENCE_WEEKLY_SQL = _LOG_CTE + """
 SELECT user_id, medicine, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
-       count(*) AS days_prescribed, count(*) FILTER (WHERE taken) AS days_taken,
+       count(DISTINCT date) AS days_prescribed, count(DISTINCT date) FILTER (WHERE taken) AS days_taken,
        sum(CASE WHEN taken THEN dosage_mg ELSE 0.0 END) AS dose_taken_mg,
-       count(*) FILTER (WHERE taken) / count(*) AS adherence
+       count(DISTINCT date) FILTER (WHERE taken) / count(DISTINCT date) AS adherence
 FROM log GROUP BY ALL
 """

@@ -76,11 +76,18 @@ def path_parts(path: Column) -> dict[str, Column]:
 def _parse_arrival(raw: Column) -> Column:
     """Arrival instant, or null when the stamp is not ISO-8601 with Z/offset."""
     s = F.btrim(raw, F.lit(_ARRIVAL_TRIM))
+    # The basic form without separators means the same as the extended one.
+    s = F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6")
     # Normalise +HHMM and +HH offsets to +HH:MM, which Spark's parser reads.
     s_norm = F.regexp_replace(F.regexp_replace(s, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"([+-]\d{2})$", "$1:00")
     return F.when(s.rlike(ARRIVAL_PATTERN), F.try_to_timestamp(s_norm))
 
 
+def _instant(seconds: Column) -> Column:
+    """Epoch seconds as an instant; null where no instant is that far off."""
+    return F.timestamp_micros(F.try_multiply(seconds.try_cast("long"), F.lit(1_000_000)))
+
+
 def _p(name: str) -> Column:
     return F.col(f"_p.{name}")
 
@@ -102,6 +109,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("_fields")
     payload_text = fields.getItem(2)
     three = F.size(fields) == 3
+    # As the only element of a list, an object can have nothing after it.
+    payload = F.from_json(F.concat(F.lit("["), payload_text, F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), _JSON_OPTIONS)
     # The payload is parsed once per line inside a generator: Catalyst does
     # not push later filters below it, so the JSON parser and the regular
     # expressions are not re-evaluated inside each predicate.
@@ -109,7 +118,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "path", "line", "user", "device", "_month",
         F.inline(F.array(F.struct(
             (fields.getItem(0) == "").alias("_blank"),
-            F.when(three, F.from_json(payload_text, _PAYLOAD_SCHEMA, _JSON_OPTIONS)).alias("_p"),
+            F.when(three & (F.size(payload) == 1), payload.getItem(0)).alias("_p"),
             F.when(three, F.rtrim(payload_text).endswith("}")).alias("_closed"),
             F.when(three, fields.getItem(0)).alias("raw_arrival"),
             F.when(three, _parse_arrival(fields.getItem(0))).alias("_arrived"),
@@ -133,8 +142,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "user", "device",
         F.when(has_shape, F.to_date(F.concat(F.col("_month"), F.lit("-01")))).alias("year_month"),
         arrived.alias("arrived_at"),
-        F.timestamp_seconds(_p("tst").try_cast("long")).alias("timestamp"),
-        F.timestamp_seconds(_p("created_at").try_cast("long")).alias("created_at"),
+        _instant(_p("tst")).alias("timestamp"),
+        _instant(_p("created_at")).alias("created_at"),
         _p("lat").try_cast("double").alias("lat"),
         _p("lon").try_cast("double").alias("lon"),
         *[_p(c).try_cast("long").alias(c) for c in ("alt", "acc", "vac", "batt", "bs")],

@@ -29,15 +29,17 @@ def _parse_by_header(lines: DataFrame, file_name: str, fields: Sequence[str]) ->
     The header of each file is read once and joined back on the file path;
     data lines are parsed with Spark's CSV parser so quoting is standard.
     """
-    width = max(len(fields) * 2, 8)
-    csv_schema = ", ".join(f"c{i} string" for i in range(width))
     files = lines.select("path", "line_no", "line").withColumn("_user", _user_of(F.col("path"), file_name)).filter(
         F.col("_user") != ""
     )
+    # The widest header sets how many fields are parsed.
+    widest = files.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",")))).first()[0]
+    width = max(widest or 0, len(fields))
+    csv_schema = ", ".join(f"c{i} string" for i in range(width))
     header = files.filter(F.col("line_no") == 1).select(
         "path", F.from_csv(F.col("line"), csv_schema, _CSV_OPTIONS).alias("_h")
     )
-    data = files.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")).select(
+    data = files.filter((F.col("line_no") > 1) & F.col("line").rlike(r"\S")).select(
         "path", "_user", F.from_csv(F.col("line"), csv_schema, _CSV_OPTIONS).alias("_r")
     )
     joined = data.join(header, "path", "inner")

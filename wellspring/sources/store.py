@@ -67,12 +67,14 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
     return version
 
 
-def write_months(df: DataFrame, path: str, partition: str = "year_month") -> None:
-    """Replace the month partitions present in ``df``; other months stay."""
+def write_months(df: DataFrame, path: str, partition: str = "year_month", whole: bool = False) -> None:
+    """Replace the month partitions present in ``df``; other months stay,
+    unless ``df`` is the ``whole`` table. A large month is written by many
+    tasks."""
     (
-        df.repartition(partition)
+        df.hint("rebalance", partition)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition)
         .parquet(path)
     )

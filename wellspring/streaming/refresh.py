@@ -37,11 +37,12 @@ def device_bucket(*cols: str, buckets: int = DEVICE_BUCKETS):
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of one raw table as a stream. Tables land as
-    ``<folder>/<table>*.parquet``; other tables in the folder are ignored."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    ``<folder>/<table>*.parquet``, each a file or a folder of files; other
+    tables in the folder are ignored."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
@@ -83,7 +84,15 @@ def run_partition_refresh(
         if not touched:
             return
         stored = spark.read.schema(stored_schema).parquet(raw_path).filter(F.col(part_col).isin(touched))
-        _overwrite_partitions(compute(stored.drop(BATCH_COL)), out_path, part_col)
+        result = compute(stored.drop(BATCH_COL)).persist()
+        try:
+            _overwrite_partitions(result, out_path, part_col)
+            filled = {r[0] for r in result.select(part_col).distinct().collect()}
+        finally:
+            result.unpersist()
+        # Late rows can take the last result of a partition away.
+        for value in set(touched) - filled:
+            result.limit(0).drop(part_col).write.mode("overwrite").parquet(f"{out_path}/{part_col}={value}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
