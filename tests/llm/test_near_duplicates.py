@@ -55,6 +55,21 @@ def test_matches_all_pairs(spark):
         assert all(got[i]["kept"] == (want[i] == i) for i in got)
 
 
+def test_links_between_far_copies_of_one_text(spark):
+    """Copies that are too far from the common text still link to each other:
+    some lack the same words, some share words of their own."""
+    rng = random.Random(5)
+    base, texts = prose(rng, 80).split(), []
+    for _ in range(120):
+        words = list(base)
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(words)) // 8 * 8
+            words[at:at + 1] = rng.choice([[], ["red"], ["blue"]])
+        texts.append(" ".join(words))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), 2).collect()}
+    assert [got[i] for i in range(len(texts))] == groups(texts, 2)
+
+
 def test_odd_tables(spark):
     docs = odd_rows(spark)
     got = near_duplicates(docs)

@@ -11,8 +11,8 @@ Buckets never turn into all pairs of their members. Documents with equal sets
 count as one from the start. Then each member is compared with one document
 of its bucket alone, the hub, on full sets. What that star misses can only be
 a link between two members that it left in different components: those are
-looked for next, and most are ruled out by the triangle inequality, which
-Jaccard distances obey.
+looked for next, among members that share enough of the hub or a shingle that
+the hub lacks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.graph import connected_components
@@ -128,8 +128,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     members = rows.join(classes, (rows["id"] == classes["node"]) & (rows["digest"] == classes["digest"]), "left_semi").dropDuplicates(["id", "digest"])
     stars = written(_stars(members), "stars")
     sets = written(full_sets(docs.join(stars.select("id").distinct(), "id", "left_semi"), shingle_words).dropDuplicates(["id"]), "shingle-sets")
-    sizes_fit = F.least("n_shingles", "hub_shingles") >= (similarity - 1e-9) * F.greatest("n_shingles", "hub_shingles")
-    spokes = stars.filter("id != hub").filter(sizes_fit).select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    spokes = stars.filter("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     spokes = written(compared(spokes, sets), "spokes")
     links = spokes.filter(alike(similarity)).select("a", "b")
     links = links.unionByName(_missed(stars, spokes, links, sets, similarity))
@@ -147,26 +146,45 @@ def _stars(members: DataFrame) -> DataFrame:
     buckets = members.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = written(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket"), "shared-buckets")
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    first = F.min(F.struct((-F.col("company")).alias("order"), F.col("id").alias("hub"), F.col("n_shingles").alias("hub_shingles")))
-    hubs = shared.join(company, "id").groupBy("bucket").agg(first.alias("first")).select("bucket", "first.hub", "first.hub_shingles")
+    first = F.min(F.struct((-F.col("company")).alias("order"), F.col("id").alias("hub")))
+    hubs = shared.join(company, "id").groupBy("bucket").agg(first.alias("first")).select("bucket", "first.hub")
     return shared.drop("n").join(hubs, "bucket")
 
 
 def _missed(stars: DataFrame, spokes: DataFrame, links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between members of a bucket that are in different components
-    when only links to hubs count."""
-    distance = (1 - F.col("common") / F.col("union")).alias("distance")
+    when only links to hubs count.
+
+    What two members share is at most the smaller of their shares of the hub,
+    plus the shingles that both have and the hub lacks. So either their shares
+    of the hub suffice, or they meet in such a shingle.
+    """
     components = connected_components(links)
     placed = stars.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-    placed = placed.filter("id != hub").join(mixed, "bucket", "left_semi").join(
-        spokes.select(F.col("a").alias("id"), F.col("b").alias("hub"), distance), ["id", "hub"], "left")
-    placed = written(placed, "mixed-buckets")
-    one, two = placed.alias("one"), placed.alias("two")
-    near = (
-        (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") > F.col("two.id")) & (F.col("one.component") != F.col("two.component"))
-        & F.coalesce(F.abs(F.col("one.distance") - F.col("two.distance")) <= 1 - similarity + 1e-9, F.lit(True))
-        & (F.least("one.n_shingles", "two.n_shingles") >= (similarity - 1e-9) * F.greatest("one.n_shingles", "two.n_shingles"))
+    shares = spokes.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common")
+    placed = written(placed.join(mixed, "bucket", "left_semi").join(shares, ["id", "hub"]), "mixed-buckets")
+    needed = (similarity / (1 + similarity) - 1e-9) * (F.col("one.n_shingles") + F.col("two.n_shingles"))
+    apart = (
+        (F.col("one.id") > F.col("two.id")) & (F.col("one.component") != F.col("two.component"))
+        & (F.least("one.n_shingles", "two.n_shingles") >= needed)
     )
-    pairs = one.join(two, near).select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
+    pair = [F.col("one.id").alias("a"), F.col("two.id").alias("b")]
+    by_hub = placed.alias("one").join(placed.alias("two"), (F.col("one.bucket") == F.col("two.bucket")) & apart & (F.least("one.common", "two.common") >= needed)).select(pair)
+    own = _beyond_hub(placed.select("id", "hub", "n_shingles", "common", "component").distinct(), sets, similarity)
+    by_shingle = own.alias("one").join(own.alias("two"), (F.col("one.hub") == F.col("two.hub")) & (F.col("one.shingle") == F.col("two.shingle")) & apart).select(pair)
+    pairs = by_hub.unionByName(by_shingle).distinct()
     return compared(pairs, sets).filter(alike(similarity)).select("a", "b")
+
+
+def _beyond_hub(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Shingles of members that their hub lacks, the rarest first, as many as
+    it takes: a member needs ``similarity`` of its set in common with another,
+    so if the hub gives less, the last few of the rest can't be all they share."""
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("of_hub"))
+    own = members.join(sets, "id").join(hubs, "hub").withColumn("own", F.array_except("shingles", "of_hub")).drop("shingles", "of_hub")
+    spare = F.greatest(F.lit(1), F.ceil((similarity - 1e-9) * F.col("n_shingles") - F.col("common")))
+    own = written(own.withColumn("enough", F.size("own") - spare + 1).filter("enough > 0").withColumn("shingle", F.explode("own")).drop("own"), "beyond-hubs")
+    known = own.groupBy("hub", "shingle").agg(F.count("*").alias("known"))
+    rarest = Window.partitionBy("id", "hub").orderBy("known", "shingle")
+    return own.join(known, ["hub", "shingle"]).withColumn("place", F.row_number().over(rarest)).filter("place <= enough and known > 1")
