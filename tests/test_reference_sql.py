@@ -13,7 +13,7 @@ def future_skips_at_data_end(spark, folder):
 
 
 CASES = [
-    (wearable.bronze_samples, wearable.BRONZE_ACTIVITY_SQL),
+    (jobs.bronze_samples, wearable.BRONZE_ACTIVITY_SQL),
     (jobs.wearable_export_ingest, wearable.EXPORT_ARRIVALS_SQL),
     (wearable.steps_per_day, wearable.STEPS_PER_DAY_SQL),
     (wearable.daily_heart_rate_distribution, wearable.HEART_RATE_DISTRIBUTION_SQL),
@@ -31,7 +31,7 @@ CASES = [
     (wearable.sleep_consistency, wearable.SLEEP_CONSISTENCY_SQL),
     (wearable.sleep_session_stage_report, wearable.SLEEP_SESSION_STAGE_REPORT_SQL),
     (watch.changed_sources, watch.CHANGED_SOURCES_SQL),
-    (watch.source_change_watch, watch.SOURCE_CHANGE_WATCH_SQL),
+    (jobs.source_change_watch, watch.SOURCE_CHANGE_WATCH_SQL),
     (jobs.location_full_backfill, location.POI_VISIT_SPANS_SQL),
     (jobs.incremental_location_refresh, location.POI_VISIT_SPANS_SQL),
     (jobs.location_annotation_refresh, location.LOCATION_RECORDS_WITH_POI_SQL),
@@ -63,7 +63,7 @@ CASES = [
     (wearable.nightly_resting_heart_rate, wearable.NIGHTLY_RESTING_HEART_RATE_SQL),
     (quality.check_timestamps, quality.CHECK_TIMESTAMPS_SQL),
     (location.location_records, location.LOCATION_RECORDS_SQL),
-    (location.location_ingest_audit, location.LOCATION_INGEST_AUDIT_SQL),
+    (jobs.location_ingest_audit, location.LOCATION_INGEST_AUDIT_SQL),
     (location.location_gap_report, location.LOCATION_GAP_REPORT_SQL),
     (watch.changed_partitions, watch.CHANGED_PARTITIONS_SQL),
     (location.fences, location.POINTS_OF_INTEREST_SQL),

@@ -25,6 +25,7 @@ from wellspring.operators import vitals as vital_ops
 from wellspring.operators.changes import LOCATION_MONTH, changed_partitions
 from wellspring.plans import medicine as medicine_sql
 from wellspring.plans import quality as quality_sql
+from wellspring.plans import watch
 from wellspring.plans import wearable as wearable_sql
 from wellspring.plans.medicine import DEFAULT_AS_OF
 from wellspring.plans.watch import CURRENT_LISTING, PREVIOUS_LISTING
@@ -67,6 +68,15 @@ def table_snapshot_write(spark: SparkSession, root: str, store_root: str | None
     return store.read(spark, path)
 
 
+def bronze_samples(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish the bronze form of all sample tables at
+    ``<store>/wearable/bronze/<table>``; returns the activity samples."""
+    out = _root(spark, store_root, "bronze-samples")
+    for t in SAMPLE_TABLES:
+        store.publish(spark, bronze_table(read_table(spark, root, t), t), store.table_path(out, "wearable", "bronze", t))
+    return store.read(spark, store.table_path(out, "wearable", "bronze", "activity_samples"))
+
+
 def wearable_export_ingest(
     spark: SparkSession, root: str, store_root: str | None = None, exports: str | None = None
 ) -> DataFrame:
@@ -214,6 +224,25 @@ def wearable_gold_refresh(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+# ---------------------------------------------------------------- bucket listings
+
+
+def source_change_watch(
+    spark: SparkSession, root: str, previous: int = PREVIOUS_LISTING, current: int = CURRENT_LISTING, store_root: str | None = None
+) -> DataFrame:
+    """Publish one run request per file set that changed since the last
+    listing looked at, and only then move the stored cursor to ``current``, so
+    a run that fails is repeated. Without a cursor the comparison starts at
+    ``previous``."""
+    out = _root(spark, store_root, "watch")
+    requests, cursor = (store.table_path(out, "listings", "watch", name) for name in ("run_requests", "cursor"))
+    if store.current_version(spark, cursor):
+        previous = store.read(spark, cursor).first().listing_no
+    store.publish(spark, watch.source_change_watch(spark, root, previous, current), requests)
+    store.publish(spark, spark.createDataFrame([(current,)], "listing_no bigint"), cursor)
+    return store.read(spark, requests)
+
+
 # ---------------------------------------------------------------- geofences
 
 FENCE_CHECKS = ("check_fence_names", "check_fence_kinds", "check_circle_radius", "check_rectangle_bounds",
@@ -233,8 +262,9 @@ def _fence_check_frames(fences_with_id: DataFrame) -> dict[str, DataFrame]:
 
 def publish_fences(spark: SparkSession, files: DataFrame, out: str) -> tuple[DataFrame, list[tuple]]:
     """Stage the fence catalogue and its rejected features, run the five
-    catalogue checks on the staged rows and commit only if all pass.
-    Returns the staged fences and ``(check_name, passed, violations)``."""
+    catalogue checks on the staged rows and commit only if all pass and every
+    file could be read; the paths of unreadable ones are published as a table.
+    Returns the staged fences and ``(check_name, passed, violations, published)``."""
     path = store.table_path(out, "places", "bronze", "points_of_interest")
     # Ids tell equal fences apart in the overlap check; they aren't published.
     audit_path = store.table_path(out, "places", "audit", "points_of_interest")
@@ -242,16 +272,18 @@ def publish_fences(spark: SparkSession, files: DataFrame, out: str) -> tuple[Dat
     version = store.stage(with_id.drop("fence_id"), path)
     staged = spark.read.parquet(f"{path}/{version}")
     store.publish(spark, places.rejected_features(files), store.table_path(out, "places", "bronze", "rejected_features"))
+    unreadable_path = store.table_path(out, "places", "bronze", "unreadable_files")
+    store.publish(spark, places.unreadable_files(files), unreadable_path)
     frames = _fence_check_frames(with_id)
     counts = reduce(
         DataFrame.unionByName,
         [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(n).alias("check_name"), "violations")
          for n, df in frames.items()],
     ).collect()
-    results = [(r.check_name, r.violations == 0, r.violations) for r in counts]
-    if all(ok for _, ok, _ in results):
+    passed = all(r.violations == 0 for r in counts) and store.read(spark, unreadable_path).isEmpty()
+    if passed:
         store.commit(spark, path, version)
-    return staged, results
+    return staged, [(r.check_name, r.violations == 0, r.violations, passed) for r in counts]
 
 
 def fence_catalog_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -263,9 +295,7 @@ def fence_catalog_load(spark: SparkSession, root: str, store_root: str | None =
 def validated_publish(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The catalogue's check report and whether it was published."""
     _, results = publish_fences(spark, read_table(spark, root, "place_files"), _root(spark, store_root, "fences"))
-    published = all(ok for _, ok, _ in results)
-    rows = [(n, ok, v, published) for n, ok, v in results]
-    return spark.createDataFrame(rows, "check_name string, passed boolean, violations bigint, published boolean")
+    return spark.createDataFrame(results, "check_name string, passed boolean, violations bigint, published boolean")
 
 
 # ---------------------------------------------------------------- medicine
@@ -322,6 +352,20 @@ def ingest_months(spark: SparkSession, lines: DataFrame, path: str, months: list
     return loc.ingest_audit(classified)
 
 
+def location_ingest_audit(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Lines, kept lines and dropped lines per log file, plus a total row. The
+    raw arrival stamps of the dropped lines are published beside the audit, at
+    ``<store>/location/audit/dropped_arrivals``."""
+    out = _root(spark, store_root, "location-audit")
+    path, lines_path = (store.table_path(out, "location", "audit", name) for name in ("files", "lines"))
+    classified = loc.classify_lines(spread_if_coarse(read_table(spark, root, "location_log_lines")))
+    version = store.stage(classified.select("path", "user", "device", "status", F.when(F.col("status") == "dropped", F.col("raw_arrival")).alias("raw_arrival")), lines_path)
+    lines = spark.read.parquet(f"{lines_path}/{version}")
+    store.publish(spark, loc.dropped_arrivals(lines), store.table_path(out, "location", "audit", "dropped_arrivals"))
+    store.publish(spark, loc.ingest_audit(lines), path)
+    return store.read(spark, path)
+
+
 def location_month_ingest(spark: SparkSession, root: str, month: str = "2026-02", store_root: str | None = None) -> DataFrame:
     """Parse one file month of every user and device into its partition."""
     out = _root(spark, store_root, "location")

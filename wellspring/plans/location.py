@@ -31,11 +31,6 @@ def location_records(spark: SparkSession, root: str) -> DataFrame:
     return loc.location_records(_lines(spark, root))
 
 
-def location_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Lines, kept lines and dropped lines per log file, plus a total row."""
-    return loc.ingest_audit(loc.classify_lines(_lines(spark, root)))
-
-
 def geofence_circle_join(spark: SparkSession, root: str) -> DataFrame:
     """Every ping paired with each circular geofence containing it."""
     return geo.fence_pairs(location_records(spark, root), fences(spark, root), "circle")

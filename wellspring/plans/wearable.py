@@ -21,11 +21,6 @@ def bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     return bronze_table(read_table(spark, root, table), table)
 
 
-def bronze_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze activity samples (the other seven tables convert the same way)."""
-    return bronze(spark, root, "activity_samples")
-
-
 def wearable_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed per table and device, with their raw time range."""
     frames = [arrival_report(read_table(spark, root, t), t) for t in SAMPLE_TABLES]

@@ -109,6 +109,11 @@ def points_of_interest(files: DataFrame, with_id: bool = False) -> DataFrame:
     return accepted.select(*FENCE_COLUMNS)
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Paths of files that are no JSON object with a list of features."""
+    return files.filter(F.from_json("content", _FEATURES_SCHEMA).getField("features").isNull()).select("path")
+
+
 def rejected_features(files: DataFrame) -> DataFrame:
     """Rejected features by name (``<unnamed>`` without one), per file."""
     rej = parse_features(files).filter(~F.col("accepted"))
