@@ -238,7 +238,7 @@ def rectangle_overlaps(fences: DataFrame, id_col: str | None = None) -> DataFram
     """Unordered pairs of same-kind rectangles whose interiors overlap.
 
     Each rectangle is registered on its own grid level and on every coarser
-    level. A pair is examined where the coarser of the two is native, and
+    level that some rectangle is native to. A pair is examined where the coarser of the two is native, and
     kept only in the cell holding the lower-left corner of the intersection,
     so it is reported once without comparing every rectangle with every
     other. Two null kinds count as equal. ``id_col`` names a column that
@@ -257,7 +257,9 @@ def rectangle_overlaps(fences: DataFrame, id_col: str | None = None) -> DataFram
          F.xxhash64("name", "kind", "lon_min", "lon_max", "lat_min", "lat_max").cast("string")).alias("_h"),
     )
     lv = F.col("level")
-    cells = ided.select("*", F.explode(F.sequence(F.lit(0), F.col("own"))).alias("level")).select(
+    # At most MAX_LEVEL + 1 rows, so safe to broadcast.
+    native = F.broadcast(ided.select(F.col("own").alias("level")).distinct())
+    cells = ided.select("*", F.explode(F.sequence(F.lit(0), F.col("own"))).alias("level")).join(native, "level", "left_semi").select(
         "*",
         F.explode(F.array_distinct(F.flatten(F.transform(
             F.sequence(_lon_cell_raw(F.col("lon_min"), lv), _lon_cell_raw(F.col("lon_max"), lv)),
