@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +48,9 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version, or None for a table never published."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{path}/{COMMITS}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.agg(F.max("version")).first()
     return row[0] if row else None
