@@ -34,14 +34,14 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.repeated_passages import cut_spans
 from wellspring.llm.scratch import written
-from wellspring.llm.words import Texts, blocks, lists, mix, ranges, run_hashes, texts_of
+from wellspring.llm.words import Texts, blocks, lists, mix, ranges, run_hashes, texts_of, window_hashes
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text whose anchors are grouped in one task, and the fewest groups,
 #: so that small inputs also keep a cluster busy.
 GROUPED_BYTES, LEAST_GROUPS = 1 << 25, 64
 #: Bytes of segments merged at a time, and the bytes of each shard.
-MERGED_BYTES, SHARD_BYTES = 1 << 21, 1 << 18
+MERGED_BYTES, SHARD_BYTES = 1 << 19, 1 << 16
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -52,8 +52,7 @@ def segments(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     data, span = texts.data, length - ANCHOR + 1
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 4
-    at = np.arange(len(data) - ANCHOR + 1)
-    least = run_hashes(data, at, at + ANCHOR)
+    least = window_hashes(data, ANCHOR)
     hashes, reach = least, 1
     while reach < span:
         step = min(reach, span - reach)
@@ -69,22 +68,28 @@ def segments(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def sort_shard(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The suffixes of a shard's strings in order, by doubling. A string's end
-    comes before every byte, and earlier strings' ends before later ones'."""
-    n = len(data)
-    rank = data.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    last = np.repeat(ends, np.diff(ends, prepend=-1))
-    step = 1
+    """The suffixes of a shard's strings in order. A string's end comes before
+    every byte, and earlier strings' ends before later ones'. The first symbols
+    are sorted as one number, then each pass doubles how many count."""
+    n, codes = len(data), np.cumsum(np.bincount(data, minlength=256) > 0)
+    symbols, bits = codes[data], int(codes[-1]).bit_length()
+    symbols[ends] = 0
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)  # symbols before the end
+    key, step = symbols, 1
+    while 2 * step * bits < 63:
+        after = np.zeros(n, np.int64)
+        after[:-step] = key[step:]
+        key, step = key << (step * bits) | np.where(left >= step, after, 0), 2 * step
     while True:
-        after = np.minimum(np.arange(n) + step, last)
-        key = rank * (n + 256 + len(ends)) + np.where(np.arange(n) + step <= last, rank[after] + 1, 0)
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
+        ranked = key[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(0, key[order][1:] != key[order][:-1]))
-        if rank[order[-1]] == n - 1:
-            return order
-        step *= 2
+        rank[order] = np.cumsum(np.append(1, ranked[1:] != ranked[:-1]))
+        if step > left.max():
+            return np.argsort(rank, kind="stable")
+        after = np.zeros(n, np.int64)
+        after[:-step] = rank[step:]
+        key, step = rank * (n + 1) + np.where(left >= step, after, 0), 2 * step
 
 
 def merge_transforms(shards: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +99,8 @@ def merge_transforms(shards: list[np.ndarray], rounds: int) -> tuple[np.ndarray,
     0 at a string's start. Returns the merged order, as places in the shards'
     transforms put end to end, and each suffix's block: suffixes share a block
     if their first ``rounds`` symbols are equal. The suffixes themselves are
-    never compared. Rounds are taken two at a time, on pairs of symbols.
+    never compared. Rounds are taken several at a time, on runs of symbols:
+    as many as 16 bits can number the runs that occur.
     """
     symbols, earlier, base = np.concatenate(shards).astype(np.int64), [], 0
     for shard in shards:
@@ -104,21 +110,24 @@ def merge_transforms(shards: list[np.ndarray], rounds: int) -> tuple[np.ndarray,
         earlier.append(longer)
         base += len(shard)
     one, radix = np.concatenate(earlier), int(symbols.max()) + 1
-    small = np.uint16 if radix <= 256 else np.int64
-    pair, two = (symbols[one] * radix + symbols).astype(small), one[one]
-    ends = (symbols[one] == 0) | (symbols == 0)
-    merged, block, blocks_before = np.arange(base, dtype=np.int32), np.zeros(base, np.int32), 0
-    steps = [(pair, two, ends)] * (rounds // 2) + [(symbols.astype(np.uint16), one, symbols == 0)] * (rounds % 2)
-    for symbol, longer, end in steps:
-        key = symbol[merged]
+    steps = [(symbols.astype(np.uint16), one, np.arange(radix) == 0)]
+    while len(steps) < rounds and len(steps[-1][2]) * radix <= 2 * base:
+        code, longer, is_end = steps[-1]
+        run = code[one].astype(np.int64) * radix + symbols
+        occurs = np.bincount(run, minlength=len(is_end) * radix) > 0
+        if np.count_nonzero(occurs) > 1 << 16:
+            break
+        runs = np.flatnonzero(occurs)
+        steps.append(((np.cumsum(occurs) - 1)[run].astype(np.uint16), longer[one], is_end[runs // radix] | (runs % radix == 0)))
+    merged, block = np.arange(base, dtype=np.int32), np.zeros(base, np.int32)
+    rest = rounds % len(steps)
+    for code, longer, is_end in [steps[-1]] * (rounds // len(steps)) + steps[rest - 1:rest]:
+        key = code[merged]
         order = np.argsort(key, kind="stable")
         merged, key, before = merged[order], key[order], block[order]
         border = np.ones(base, bool)
-        border[1:] = (key[1:] != key[:-1]) | (before[1:] != before[:-1]) | end[merged[1:]]
+        border[1:] = (key[1:] != key[:-1]) | (before[1:] != before[:-1]) | is_end[key[1:]]
         merged, block = longer[merged], np.cumsum(border, dtype=np.int32)
-        if block[-1] == blocks_before:
-            break
-        blocks_before = block[-1]
     return merged, block
 
 

@@ -67,12 +67,24 @@ _LETTERS = {seed: mix(np.arange(256, dtype=np.uint64) + np.uint64(1000 * (seed +
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each run ``values[start:end]``, equal for equal runs
     wherever they stand. ``values`` are bytes or 64-bit hashes."""
+    total, down = _running_total(values, seed)
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """The hash of every run of ``width`` values, equal to that of
+    ``run_hashes``."""
+    total, down = _running_total(values, seed)
+    return mix((total[width:] - total[:-width]) * down[:-width] + np.uint64(width))
+
+
+def _running_total(values: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     if values.dtype == np.uint8:
         values = _LETTERS[seed][values]
     up, down = _POWERS[seed].upto(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return total, down
 
 
 @dataclass
