@@ -9,7 +9,7 @@ import pytest
 from tests.llm.made_up import assert_keeps_rows, documents, odd_rows, prose
 from wellspring.llm import repeated_bytes
 from wellspring.llm.repeated_bytes import NO_DOCUMENT, earliest_holders, remove_repeated_bytes
-from wellspring.llm.words import texts_of
+from wellspring.llm.words import run_hashes, texts_of, window_hashes
 
 
 @pytest.mark.parametrize("shard", [7, 60, 1 << 18])
@@ -27,6 +27,25 @@ def test_merged_transforms_find_earliest_holders(monkeypatch, shard):
         assert earliest_holders(texts_of(pa.array(texts)), np.array(holders), size).tolist() == want
 
 
+def test_merged_transforms_take_any_byte_and_long_runs(monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 2000)
+    rng = random.Random(4)
+    pool = [rng.randbytes(300), bytes(range(256)), b"\0" * 300, b"ab" * 150]
+    texts = [b"".join(source[(low := rng.randrange(200)):low + rng.choice([49, 50, 90])] for source in rng.sample(pool, 2)) for _ in range(80)]
+    first = {}
+    for holder, text in enumerate(texts):
+        for i in range(len(text) - 49):
+            first.setdefault(text[i:i + 50], holder)
+    want = [first[t[i:i + 50]] if i + 50 <= len(t) else NO_DOCUMENT for t in texts for i in range(len(t))]
+    assert earliest_holders(texts_of(pa.array(texts)), np.arange(len(texts)), 50).tolist() == want
+
+
+def test_window_hashes_equal_run_hashes():
+    data = np.frombuffer(random.Random(1).randbytes(500), np.uint8)
+    starts = np.arange(len(data) - 19)
+    assert (window_hashes(data, 20) == run_hashes(data, starts, starts + 20)).all()
+
+
 def expected(texts, size=50):
     """The kept bytes of each text, from the first document of every string."""
     raw, first = [(t or "").encode() for t in texts], {}
