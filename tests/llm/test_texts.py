@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
+
 from tests.llm.made_up import assert_keeps_rows, documents, odd_rows, prose
 from wellspring.llm.language import fit_language_model, identify_language
 from wellspring.llm.licenses import PHRASES, license_scan, rules, signatures
-from wellspring.llm.repeated_passages import remove_repeated_passages
+from wellspring.llm.repeated_passages import least_runs, remove_repeated_passages
 
 
 def test_phrases_match_plain_search(spark):
@@ -84,3 +86,32 @@ def test_repeated_passages_keep_the_first(spark):
     docs = odd_rows(spark)
     assert_keeps_rows(remove_repeated_passages(docs), docs)
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    # Lists, addresses and sentences, made up for the test.
+    menu = "Soup\nGreen salad\n\nFish pie\nPlum cake\nTea\n"
+    mixed = "Oh.\nThe ferry leaves the old harbour at nine.\nBe early.\n"
+    chinese = "今天天气很好，我们一起去公园散步。谢谢。晚上大家在河边的小店里吃饭。"
+    thai = "วันนี้อากาศดีมาก เราไปเดินเล่นที่สวนสาธารณะ "
+    passages = [menu, mixed, chinese, thai]
+    texts = [f"Alpha\n{p}Omega\n" for p in passages] + [f"Beta\n{p}Gamma\n" for p in passages]
+    texts += ["Delta\nTea\nEpsilon", "Zeta\n谢谢。Eta", "la la\n" * 3, "la la\n" * 3 + "Theta"]
+    got = [r["text"] for r in remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got[:4] == texts[:4]
+    assert got[4:8] == ["Beta\nGamma\n"] * 4
+    assert got[8:11] == texts[8:11]
+    assert got[11] == "Theta"
+
+
+def test_least_runs_cover_every_longer_run():
+    rng = np.random.default_rng(2)
+    for _ in range(50):
+        sizes, text = rng.integers(1, 7, 30), np.sort(rng.integers(0, 3, 30))
+        first, last = least_runs(sizes, text, 9)
+        assert all(sizes[a:b + 1].sum() >= 9 and text[a] == text[b] for a, b in zip(first, last))
+        for a in range(30):
+            for b in range(a, 30):
+                if text[a] == text[b] and sizes[a:b + 1].sum() >= 9:
+                    inner = [range(f, l + 1) for f, l in zip(first, last) if a <= f and l <= b]
+                    assert set().union(*inner) == set(range(a, b + 1))
