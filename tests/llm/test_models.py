@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import assert_keeps_rows, documents, odd_rows, prose
-from wellspring.llm.neighbours import nearest
+from wellspring.llm.neighbours import nearest, shard_of
 from wellspring.llm.quality import fit_quality, quality
 from wellspring.llm.toxicity import fit_severity, toxicity
 
@@ -82,3 +83,11 @@ def test_neighbours_against_all_pairs(spark):
     assert found / (20 * len(got)) > 0.95
     assert nearest(table.limit(0), table).count() == 0
     assert nearest(table.filter("vec_id < 5"), table.filter("vec_id = 0")).count() == 4
+
+
+def test_shards_are_even(spark):
+    draws = spark.range(64_000).select(F.xxhash64("id").alias("draw")).cache()
+    for shards in (2, 64, 128):
+        sizes = [r["count"] for r in draws.groupBy(shard_of("draw", shards).alias("shard")).count().collect()]
+        assert len(sizes) == shards and max(sizes) < 1.3 * 64_000 / shards
+    draws.unpersist()

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.scratch import written
@@ -120,6 +120,12 @@ def usable(vector: str) -> str:
     return f"{vector} is not null and forall({vector}, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists({vector}, x -> x != 0)"
 
 
+def shard_of(draw: str, shards: int) -> Column:
+    """An even deal of 64-bit draws. They are hashed again, since the order of
+    draws decides the layers inside a shard."""
+    return F.pmod(F.xxhash64(draw), F.lit(shards)).cast("int")
+
+
 def _build_shard(table: pa.Table) -> pa.Table:
     """One row with the shard's graph. Equal vectors are one node."""
     dims = len(table["vector"][0])
@@ -194,7 +200,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, width:
     copy = F.row_number().over(Window.partitionBy("draw", "vector").orderBy("vec_id"))
     rows = written(rows.withColumn("copy", copy).filter(F.col("copy") <= neighbours + 1).drop("copy"), "vectors")
     shards = max(1, -(-rows.count() // shard_rows))
-    graphs = rows.withColumn("shard", F.pmod(F.col("draw") / 7, F.lit(shards)).cast("int")).withColumn("dims", F.size("vector"))
+    graphs = rows.withColumn("shard", shard_of("draw", shards)).withColumn("dims", F.size("vector"))
     schema = "dims int, vectors binary, ids binary, first binary, layers array<binary>"
     graphs = written(graphs.repartition(shards, "shard", "dims").groupBy("shard", "dims").applyInArrow(_build_shard, schema), "graphs")
     found = None
