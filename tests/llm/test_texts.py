@@ -32,6 +32,42 @@ def test_signatures_by_priority():
     assert len(rules()[0]) > 200
 
 
+def sample(rng, parsed):
+    """A text that a parsed regular expression matches, by random choices."""
+    out = ""
+    for op, value in parsed:
+        match str(op):
+            case "LITERAL":
+                out += chr(value)
+            case "ANY":
+                out += "x"
+            case "IN":
+                kind, char = rng.choice(value)
+                out += chr(char) if str(kind) == "LITERAL" else " "
+            case "BRANCH":
+                out += sample(rng, rng.choice(value[1]))
+            case "SUBPATTERN":
+                out += sample(rng, value[-1])
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                out += "".join(sample(rng, value[2]) for _ in range(rng.randint(value[0], min(value[1], value[0] + 1))))
+    return out
+
+
+def test_every_match_holds_the_keywords_of_its_rule():
+    rng = random.Random(6)
+    for rule in rules()[0]:
+        matches = [sample(rng, re._parser.parse(rule.pattern.pattern)) for _ in range(60)]
+        matches = [text for text in matches if rule.pattern.search(text)]
+        assert len(matches) > 10, rule
+        for text in matches:
+            assert all(any(key in text for key in keys) for keys in rule.keywords), (rule, text)
+    for text, label in {
+        "gnu free documentation license, version 1.3 license": "gfdl-1.3", "spdx-license-identifier: cpl-1.0": "cpl-1.0", "spdx-license-identifier: busl-1.1": "business-1.1",
+        "under the expat license": "mit", "may not be reproduced without prior written permission": "proprietary", "licensed by the mit license": "mit",
+    }.items():
+        assert label in [x[0] for x in signatures(text)], text
+
+
 def test_scan_of_odd_tables(spark):
     docs = odd_rows(spark)
     got = license_scan(docs)

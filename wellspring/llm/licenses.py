@@ -3,7 +3,7 @@
 Two things are found. Phrases are exact: the places where a licence's name
 stands as consecutive words. Signatures are regular expressions in order of
 priority, from machine-readable tags down to mere mentions of a name. A
-signature runs only on texts that hold its keyword, and a match inside the
+signature runs only on texts that hold its keywords, and a match inside the
 span of one of higher priority is dropped.
 """
 
@@ -28,58 +28,59 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 V = r"(?:,? (?:version|v\.?|ver\.) ?| ?v?)"
 LATER = r"(?:\+| or (?:any )?later| or \(at your option\) any later version)?"
-#: Licences: label, keyword in lower case, tag in machine-readable notices, name in prose.
+#: Licences: label, keywords in lower case, tag in machine-readable notices, name
+#: in prose. Every tag and name holds one of the keywords.
 LICENSES = [
-    ("mit", "mit", r"mit(?:-0)?", r"(?:mit|expat)(?:/x11)?"),
+    ("mit", "mit|expat", r"mit(?:-0)?", r"(?:mit|expat)(?:/x11)?"),
     ("x11", "x11", r"x11", r"x11"),
     ("isc", "isc", r"isc", r"isc"),
     ("apache-2.0", "apache", r"apache-2\.0", rf"apache(?: software)?(?: licen[cs]e)?{V}2(?:\.0)?"),
     ("apache-1.1", "apache", r"apache-1\.1", rf"apache(?: software)?(?: licen[cs]e)?{V}1\.1"),
     ("apache-1.0", "apache", r"apache-1\.0", rf"apache(?: software)?(?: licen[cs]e)?{V}1\.0"),
-    ("gpl-3.0", "g", rf"gpl-3\.0{LATER}(?:-only|-or-later)?", rf"(?:gnu )?(?:general public licen[cs]e|gpl){V}3(?:\.0)?{LATER}"),
-    ("gpl-2.0", "g", rf"gpl-2\.0{LATER}(?:-only|-or-later)?", rf"(?:gnu )?(?:general public licen[cs]e|gpl){V}2(?:\.0)?{LATER}"),
-    ("gpl-1.0", "g", rf"gpl-1\.0{LATER}(?:-only|-or-later)?", rf"(?:gnu )?(?:general public licen[cs]e|gpl){V}1(?:\.0)?{LATER}"),
-    ("lgpl-3.0", "l", r"lgpl-3\.0(?:-only|-or-later)?", rf"(?:gnu )?(?:lesser general public licen[cs]e|lgpl){V}3(?:\.0)?{LATER}"),
-    ("lgpl-2.1", "l", r"lgpl-2\.1(?:-only|-or-later)?", rf"(?:gnu )?(?:lesser general public licen[cs]e|lgpl){V}2\.1{LATER}"),
-    ("lgpl-2.0", "l", r"lgpl-2\.0(?:-only|-or-later)?", rf"(?:gnu )?(?:library general public licen[cs]e|lgpl){V}2(?:\.0)?{LATER}"),
-    ("agpl-3.0", "a", r"agpl-3\.0(?:-only|-or-later)?", rf"(?:gnu )?(?:affero general public licen[cs]e|agpl){V}3(?:\.0)?{LATER}"),
-    ("gfdl-1.3", "gfdl", r"gfdl-1\.3(?:-only|-or-later)?", rf"(?:gnu )?(?:free documentation licen[cs]e|gfdl){V}1\.3{LATER}"),
-    ("gfdl-1.2", "gfdl", r"gfdl-1\.2(?:-only|-or-later)?", rf"(?:gnu )?(?:free documentation licen[cs]e|gfdl){V}1\.2{LATER}"),
+    ("gpl-3.0", "gpl|general", rf"gpl-3\.0{LATER}(?:-only|-or-later)?", rf"(?:gnu )?(?:general public licen[cs]e|gpl){V}3(?:\.0)?{LATER}"),
+    ("gpl-2.0", "gpl|general", rf"gpl-2\.0{LATER}(?:-only|-or-later)?", rf"(?:gnu )?(?:general public licen[cs]e|gpl){V}2(?:\.0)?{LATER}"),
+    ("gpl-1.0", "gpl|general", rf"gpl-1\.0{LATER}(?:-only|-or-later)?", rf"(?:gnu )?(?:general public licen[cs]e|gpl){V}1(?:\.0)?{LATER}"),
+    ("lgpl-3.0", "lgpl|lesser", r"lgpl-3\.0(?:-only|-or-later)?", rf"(?:gnu )?(?:lesser general public licen[cs]e|lgpl){V}3(?:\.0)?{LATER}"),
+    ("lgpl-2.1", "lgpl|lesser", r"lgpl-2\.1(?:-only|-or-later)?", rf"(?:gnu )?(?:lesser general public licen[cs]e|lgpl){V}2\.1{LATER}"),
+    ("lgpl-2.0", "lgpl|library", r"lgpl-2\.0(?:-only|-or-later)?", rf"(?:gnu )?(?:library general public licen[cs]e|lgpl){V}2(?:\.0)?{LATER}"),
+    ("agpl-3.0", "agpl|affero", r"agpl-3\.0(?:-only|-or-later)?", rf"(?:gnu )?(?:affero general public licen[cs]e|agpl){V}3(?:\.0)?{LATER}"),
+    ("gfdl-1.3", "gfdl|documentation", r"gfdl-1\.3(?:-only|-or-later)?", rf"(?:gnu )?(?:free documentation licen[cs]e|gfdl){V}1\.3{LATER}"),
+    ("gfdl-1.2", "gfdl|documentation", r"gfdl-1\.2(?:-only|-or-later)?", rf"(?:gnu )?(?:free documentation licen[cs]e|gfdl){V}1\.2{LATER}"),
     ("bsd-2-clause", "bsd", r"bsd-2-clause", r"(?:simplified|freebsd|2[- ]clause|two[- ]clause) bsd|bsd[- ]2[- ]clause"),
     ("bsd-3-clause", "bsd", r"bsd-3-clause", r"(?:new|modified|revised|3[- ]clause|three[- ]clause) bsd|bsd[- ]3[- ]clause"),
     ("bsd-4-clause", "bsd", r"bsd-4-clause", r"(?:original|4[- ]clause|four[- ]clause) bsd|bsd[- ]4[- ]clause"),
     ("bsd-0-clause", "bsd", r"0bsd", r"(?:zero[- ]clause|0[- ]clause) bsd"),
-    ("mpl-2.0", "m", r"mpl-2\.0", rf"(?:mozilla public licen[cs]e|mpl){V}2(?:\.0)?"),
-    ("mpl-1.1", "m", r"mpl-1\.1", rf"(?:mozilla public licen[cs]e|mpl){V}1\.1"),
-    ("epl-2.0", "e", r"epl-2\.0", rf"(?:eclipse public licen[cs]e|epl){V}2(?:\.0)?"),
-    ("epl-1.0", "e", r"epl-1\.0", rf"(?:eclipse public licen[cs]e|epl){V}1(?:\.0)?"),
+    ("mpl-2.0", "mpl|mozilla", r"mpl-2\.0", rf"(?:mozilla public licen[cs]e|mpl){V}2(?:\.0)?"),
+    ("mpl-1.1", "mpl|mozilla", r"mpl-1\.1", rf"(?:mozilla public licen[cs]e|mpl){V}1\.1"),
+    ("epl-2.0", "epl|eclipse", r"epl-2\.0", rf"(?:eclipse public licen[cs]e|epl){V}2(?:\.0)?"),
+    ("epl-1.0", "epl|eclipse", r"epl-1\.0", rf"(?:eclipse public licen[cs]e|epl){V}1(?:\.0)?"),
     ("cddl-1.0", "cddl", r"cddl-1\.0", rf"cddl{V}1(?:\.0)?"),
     ("cddl-1.1", "cddl", r"cddl-1\.1", rf"cddl{V}1\.1"),
-    ("cpl-1.0", "common public", r"cpl-1\.0", rf"common public licen[cs]e{V}1(?:\.0)?"),
-    ("eupl-1.2", "e", r"eupl-1\.2", rf"(?:european union public licen[cs]e|eupl){V}1\.2"),
-    ("eupl-1.1", "e", r"eupl-1\.1", rf"(?:european union public licen[cs]e|eupl){V}1\.1"),
-    ("osl-3.0", "o", r"osl-3\.0", rf"(?:open software licen[cs]e|osl){V}3(?:\.0)?"),
-    ("afl-3.0", "a", r"afl-3\.0", rf"(?:academic free licen[cs]e|afl){V}3(?:\.0)?"),
+    ("cpl-1.0", "cpl|common", r"cpl-1\.0", rf"common public licen[cs]e{V}1(?:\.0)?"),
+    ("eupl-1.2", "eupl|european", r"eupl-1\.2", rf"(?:european union public licen[cs]e|eupl){V}1\.2"),
+    ("eupl-1.1", "eupl|european", r"eupl-1\.1", rf"(?:european union public licen[cs]e|eupl){V}1\.1"),
+    ("osl-3.0", "osl|open", r"osl-3\.0", rf"(?:open software licen[cs]e|osl){V}3(?:\.0)?"),
+    ("afl-3.0", "afl|academic", r"afl-3\.0", rf"(?:academic free licen[cs]e|afl){V}3(?:\.0)?"),
     ("artistic-2.0", "artistic", r"artistic-2\.0", rf"artistic licen[cs]e{V}2(?:\.0)?"),
     ("artistic-1.0", "artistic", r"artistic-1\.0", rf"artistic licen[cs]e{V}1(?:\.0)?"),
-    ("boost-1.0", "b", r"bsl-1\.0", rf"boost software licen[cs]e(?:{V}1(?:\.0)?)?"),
-    ("business-1.1", "business", r"busl-1\.1", rf"business source licen[cs]e(?:{V}1\.1)?"),
+    ("boost-1.0", "bsl|boost", r"bsl-1\.0", rf"boost software licen[cs]e(?:{V}1(?:\.0)?)?"),
+    ("business-1.1", "busl|business", r"busl-1\.1", rf"business source licen[cs]e(?:{V}1\.1)?"),
     ("zlib", "zlib", r"zlib", r"zlib(?:/libpng)?"),
     ("libpng", "libpng", r"libpng(?:-2\.0)?", r"libpng"),
     ("openssl", "openssl", r"openssl", r"openssl"),
-    ("python-2.0", "p", r"(?:python|psf)-2\.0", rf"(?:python software foundation|psf) licen[cs]e(?:{V}2(?:\.0)?)?"),
+    ("python-2.0", "python|psf", r"(?:python|psf)-2\.0", rf"(?:python software foundation|psf) licen[cs]e(?:{V}2(?:\.0)?)?"),
     ("postgresql", "postgresql", r"postgresql", r"postgresql"),
     ("php-3.01", "php", r"php-3\.01", rf"php licen[cs]e{V}3\.01"),
     ("ruby", "ruby", r"ruby", r"ruby"),
     ("unicode", "unicode", r"unicode-(?:dfs-2016|3\.0)", r"unicode(?:,? inc\.?)?"),
-    ("ncsa", "n", r"ncsa", r"(?:university of illinois/)?ncsa(?: open source)?"),
+    ("ncsa", "ncsa", r"ncsa", r"(?:university of illinois/)?ncsa(?: open source)?"),
     ("w3c", "w3c", r"w3c", r"w3c(?: software(?: notice and)?)?"),
     ("wtfpl", "wtfpl", r"wtfpl", r"wtfpl"),
     ("unlicense", "unlicense", r"unlicense", r"unlicense"),
-    ("ofl-1.1", "o", r"ofl-1\.1", rf"(?:sil )?(?:open font licen[cs]e|ofl){V}1\.1"),
-    ("odbl-1.0", "o", r"odbl-1\.0", rf"(?:open database licen[cs]e|odbl)(?:{V}1(?:\.0)?)?"),
-    ("ms-pl", "m", r"ms-pl", r"(?:microsoft public licen[cs]e|ms-pl)"),
-    ("cc0-1.0", "c", r"cc0-1\.0", rf"(?:creative commons zero|cc0)(?:{V}1(?:\.0)?)?"),
+    ("ofl-1.1", "ofl|font", r"ofl-1\.1", rf"(?:sil )?(?:open font licen[cs]e|ofl){V}1\.1"),
+    ("odbl-1.0", "odbl|database", r"odbl-1\.0", rf"(?:open database licen[cs]e|odbl)(?:{V}1(?:\.0)?)?"),
+    ("ms-pl", "ms-pl|microsoft", r"ms-pl", r"(?:microsoft public licen[cs]e|ms-pl)"),
+    ("cc0-1.0", "cc0|creative", r"cc0-1\.0", rf"(?:creative commons zero|cc0)(?:{V}1(?:\.0)?)?"),
 ]
 #: The Creative Commons family, one licence for each set of terms.
 CC_TERMS = {
@@ -91,45 +92,45 @@ CC_TERMS = {
     "by-nc-nd": r"attribution[- ]non[- ]?commercial[- ]no[- ]?deriv(?:ative)?s(?: works)?",
 }
 LICENSES += [
-    (f"cc-{terms}-{version}", "c", rf"cc-{terms}-{version}".replace(".", r"\."), rf"(?:creative commons {words}|cc[- ]{terms})(?: (?:international|unported))?{V}{version}".replace("4.0", r"4(?:\.0)?").replace("3.0", r"3(?:\.0)?"))
+    (f"cc-{terms}-{version}", "cc|creative", rf"cc-{terms}-{version}".replace(".", r"\."), rf"(?:creative commons {words}|cc[- ]{terms})(?: (?:international|unported))?{V}{version}".replace("4.0", r"4(?:\.0)?").replace("3.0", r"3(?:\.0)?"))
     for terms, words in CC_TERMS.items() for version in ("3.0", "4.0")
 ]
 #: Sentences and addresses that belong to one licence: label, keyword, pattern.
 SENTENCES = [
-    ("mit", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("mit", "hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mit", "opensource.org", r"opensource\.org/licenses/mit\b"),
-    ("isc", "permission to use", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee"),
+    ("isc", "permission", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee"),
     ("apache-2.0", "apache.org", r"apache\.org/licenses/license-2\.0"),
-    ("apache-2.0", "compliance with the license", r"you may not use this (?:file|work) except in compliance with the license"),
-    ("gpl", "free software foundation", r"redistribute it and/or modify it under the terms of the gnu general public license"),
+    ("apache-2.0", "compliance", r"you may not use this (?:file|work) except in compliance with the license"),
+    ("gpl", "redistribute", r"redistribute it and/or modify it under the terms of the gnu general public license"),
     ("gpl-3.0", "gnu.org", r"gnu\.org/licenses/gpl-3\.0"),
     ("gpl-2.0", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
     ("lgpl-2.1", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
     ("agpl-3.0", "gnu.org", r"gnu\.org/licenses/agpl-3\.0"),
-    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("bsd-3-clause", "endorse or promote", r"neither the name of .{1,200}? nor the names of its contributors may be used to endorse or promote"),
-    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd-3-clause", "endorse", r"neither the name of .{1,200}? nor the names of its contributors may be used to endorse or promote"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display"),
     ("mpl-2.0", "mozilla.org", r"mozilla\.org/mpl/2\.0"),
-    ("mpl-2.0", "mozilla public", r"subject to the terms of the mozilla public license"),
+    ("mpl-2.0", "mozilla", r"subject to the terms of the mozilla public license"),
     ("epl-2.0", "eclipse.org", r"eclipse\.org/legal/epl-(?:2\.0|v20)"),
     ("boost-1.0", "boost.org", r"boost\.org/license_1_0"),
-    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such"),
-    ("unlicense", "public domain", r"free and unencumbered software released into the public domain"),
-    ("public-domain", "public domain", r"(?:is|are|placed|released|dedicated)(?: in| into| to)? the public domain"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("public-domain", "domain", r"(?:is|are|placed|released|dedicated)(?: in| into| to)? the public domain"),
     ("cc0-1.0", "creativecommons.org", r"creativecommons\.org/publicdomain/zero/1\.0"),
     ("cc-by-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by/4\.0"),
     ("cc-by-sa-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/4\.0"),
     ("cc-by-sa-3.0", "creativecommons.org", r"creativecommons\.org/licenses/by-sa/3\.0"),
     ("cc-by-nc-4.0", "creativecommons.org", r"creativecommons\.org/licenses/by-nc/4\.0"),
-    ("all-rights-reserved", "all rights reserved", r"\ball rights reserved\b"),
+    ("all-rights-reserved", "reserved", r"\ball rights reserved\b"),
     ("proprietary", "confidential", r"\b(?:proprietary and confidential|confidential and proprietary)\b"),
-    ("proprietary", "without permission", r"\b(?:may not be|do not) (?:copied|copy|reproduced?|distributed?) without (?:prior |written |express )*permission\b"),
+    ("proprietary", "permission", r"\b(?:may not be|do not) (?:copied|copy|reproduced?|distributed?) without (?:prior |written |express )*permission\b"),
 ]
-#: How a licence is named, in order of priority: a gate that must also be in
-#: the text, the pattern around the tag or name, and how sure a match is.
+#: How a licence is named, in order of priority: keywords of which one must also
+#: be in the text, the pattern around the tag or name, and how sure a match is.
 FORMS = [
     ("spdx", r"spdx-license-identifier:\s*{tag}(?![\w.-])", 1.0),
-    ("under", r"\b(?:licen[cs]ed|released|distributed|available|provided|published|covered) (?:to you )?(?:by|under) (?:the )?(?:terms of (?:the )?)?(?:{name})(?: (?:public )?licen[cs]e)?\b", 0.9),
+    ("licen|released|distributed|available|provided|published|covered", r"\b(?:licen[cs]ed|released|distributed|available|provided|published|covered) (?:to you )?(?:by|under) (?:the )?(?:terms of (?:the )?)?(?:{name})(?: (?:public )?licen[cs]e)?\b", 0.9),
     ("licen", r"\b(?:{name})(?: software)? licen[cs]e\b", 0.7),
     ("licen", r"\blicen[cs]e[:\s]\s*(?:{name})\b", 0.6),
 ]
@@ -138,44 +139,52 @@ SENTENCE_SCORE, PHRASE_SCORE = 0.95, 0.5
 
 @dataclass(frozen=True)
 class Rule:
+    """A signature; every match holds at least one keyword of each set."""
+
     label: str
-    keywords: frozenset[str]
+    keywords: tuple[frozenset[str], ...]
     pattern: re.Pattern
     score: float
 
 
+def _rule(label: str, keywords: list[str], pattern: str, score: float) -> Rule:
+    return Rule(label, tuple(frozenset(keys.split("|")) for keys in keywords), re.compile(pattern), score)
+
+
 @lru_cache(maxsize=1)
 def rules() -> tuple[list[Rule], ahocorasick.Automaton]:
     """All signatures by priority, and the automaton that finds their keywords."""
-    found = [Rule(label, frozenset([key]), re.compile(pattern), SENTENCE_SCORE) for label, key, pattern in SENTENCES]
+    found = [_rule(label, [keys], pattern, SENTENCE_SCORE) for label, keys, pattern in SENTENCES]
     for gate, form, score in FORMS:
-        found += [Rule(label, frozenset([gate, key]), re.compile(form.format(tag=tag, name=name)), score) for label, key, tag, name in LICENSES]
+        found += [_rule(label, [gate, keys], form.format(tag=tag, name=name), score) for label, keys, tag, name in LICENSES]
     found.sort(key=lambda rule: -rule.score)
     keywords = ahocorasick.Automaton()
-    for key in sorted({key for rule in found for key in rule.keywords if len(key) > 1}):
+    for key in sorted({key for rule in found for keys in rule.keywords for key in keys}):
         keywords.add_word(key, key)
     keywords.make_automaton()
     return found, keywords
 
 
+@lru_cache(maxsize=4096)
+def rules_for(present: frozenset[str]) -> list[Rule]:
+    """The signatures that can match a text with these keywords, by priority."""
+    return [rule for rule in rules()[0] if all(keys & present for keys in rule.keywords)]
+
+
 def signatures(text: str) -> list[tuple[str, int, int, float]]:
     """Label, start, stop and score of the signatures in a lower-case text,
     without those inside the span of one of higher priority."""
-    ordered, keywords = rules()
-    present = {key for _, key in keywords.iter(text)}
-    if not present:
-        return []
+    possible = rules_for(frozenset(key for _, key in rules()[1].iter(text)))
     kept: list[tuple[str, int, int, float]] = []
-    for rule in ordered:
-        if all(key in present or len(key) == 1 for key in rule.keywords):
-            spans = [m.span() for m in rule.pattern.finditer(text)]
-            if spans and kept:
-                starts = np.array([k[1] for k in kept])
-                order = np.argsort(starts)
-                starts, reach = starts[order], np.maximum.accumulate(np.array([k[2] for k in kept])[order])
-                at = np.searchsorted(starts, [s for s, _ in spans], "right") - 1
-                spans = [(s, e) for (s, e), i in zip(spans, at) if i < 0 or reach[i] < e]
-            kept += [(rule.label, s, e, rule.score) for s, e in spans]
+    for rule in possible:
+        spans = [m.span() for m in rule.pattern.finditer(text)]
+        if spans and kept:
+            starts = np.array([k[1] for k in kept])
+            order = np.argsort(starts)
+            starts, reach = starts[order], np.maximum.accumulate(np.array([k[2] for k in kept])[order])
+            at = np.searchsorted(starts, [s for s, _ in spans], "right") - 1
+            spans = [(s, e) for (s, e), i in zip(spans, at) if i < 0 or reach[i] < e]
+        kept += [(rule.label, s, e, rule.score) for s, e in spans]
     return kept
 
 
