@@ -68,6 +68,24 @@ def test_every_match_holds_the_keywords_of_its_rule():
         assert label in [x[0] for x in signatures(text)], text
 
 
+def test_signatures_in_wrapped_notices():
+    notices = {
+        "redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "redistribute it and/or modify\nit under the terms of the gnu general public license": "gpl",
+        "licensed under the gnu general public\nlicense, version 2": "gpl-2.0",
+        "neither the name of the owner nor the\nnames of its contributors may be used to endorse or promote": "bsd-3-clause",
+    }
+    for notice, label in notices.items():
+        words = notice.split()
+        for gap in (" ", "\n", "  ", "\t", "\r\n", "\n * ", "\n# ", "\n   // ", " */\n/* ", "\n;; ", "\n-- ", "\ndnl ", "\n\n"):
+            text = f"x\n\n  y {gap.join(words)}{gap}z"
+            at = text.index(words[0])
+            found = {x[0]: text[x[1]:x[2]] for x in signatures(text)}
+            assert label in found, (text, found)
+            assert found[label] in text[at:] and found[label].split()[-1] == words[-1]
+    assert [x[0] for x in signatures("written in ruby\n\n## license\n\nmit")] == ["mit"]
+
+
 def test_scan_of_odd_tables(spark):
     docs = odd_rows(spark)
     got = license_scan(docs)

@@ -4,7 +4,9 @@ Two things are found. Phrases are exact: the places where a licence's name
 stands as consecutive words. Signatures are regular expressions in order of
 priority, from machine-readable tags down to mere mentions of a name. A
 signature runs only on texts that hold its keywords, and a match inside the
-span of one of higher priority is dropped.
+span of one of higher priority is dropped. Notices are often wrapped and stand
+in comments, so a blank in a signature matches any white space, with the
+comment marks around a line end.
 """
 
 from __future__ import annotations
@@ -128,13 +130,18 @@ SENTENCES = [
 ]
 #: How a licence is named, in order of priority: keywords of which one must also
 #: be in the text, the pattern around the tag or name, and how sure a match is.
+#: ``\x20`` is a gap without an empty line: a heading "License" has no part in the
+#: name that ends the paragraph before it.
 FORMS = [
     ("spdx", r"spdx-license-identifier:\s*{tag}(?![\w.-])", 1.0),
     ("licen|released|distributed|available|provided|published|covered", r"\b(?:licen[cs]ed|released|distributed|available|provided|published|covered) (?:to you )?(?:by|under) (?:the )?(?:terms of (?:the )?)?(?:{name})(?: (?:public )?licen[cs]e)?\b", 0.9),
-    ("licen", r"\b(?:{name})(?: software)? licen[cs]e\b", 0.7),
+    ("licen", r"\b(?:{name})(?:\x20software)?\x20licen[cs]e\b", 0.7),
     ("licen", r"\blicen[cs]e[:\s]\s*(?:{name})\b", 0.6),
 ]
 SENTENCE_SCORE, PHRASE_SCORE = 0.95, 0.5
+#: White space longer than one blank, with comment marks before and after line ends.
+_MARK = r"(?:[*#/;%>|!]+|--+|<!--|-->|\.\\\"|[\"'](?=\s)|::|(?:dnl|@?rem)(?=\s))"
+GAP = re.compile(rf"(?:\s+{_MARK})?\s*\n(?:\s|{_MARK})*|\s{{2,}}|[^\S ]")
 
 
 @dataclass(frozen=True)
@@ -148,7 +155,7 @@ class Rule:
 
 
 def _rule(label: str, keywords: list[str], pattern: str, score: float) -> Rule:
-    return Rule(label, tuple(frozenset(keys.split("|")) for keys in keywords), re.compile(pattern), score)
+    return Rule(label, tuple(frozenset(keys.split("|")) for keys in keywords), re.compile(pattern.replace(" ", r"\s"), re.DOTALL), score)
 
 
 @lru_cache(maxsize=1)
@@ -171,11 +178,30 @@ def rules_for(present: frozenset[str]) -> list[Rule]:
     return [rule for rule in rules()[0] if all(keys & present for keys in rule.keywords)]
 
 
+def unwrap(text: str) -> tuple[str, np.ndarray, np.ndarray]:
+    """The text with one blank for each gap, or a line end if the gap holds an
+    empty line; the positions after these, and how many characters are missing
+    before the first and after each."""
+    gaps = [m.span() for m in GAP.finditer(text)]
+    if not gaps:
+        return text, np.zeros(0, int), np.zeros(1, int)
+    starts, stops = np.array(gaps).T
+    missing = np.concatenate([[0], np.cumsum(stops - starts - 1)])
+    parts, at = [], 0
+    for start, stop in gaps:
+        parts += [text[at:start], "\n" if text.count("\n", start, stop) > 1 else " "]
+        at = stop
+    return "".join(parts) + text[at:], stops - missing[1:], missing
+
+
 def signatures(text: str) -> list[tuple[str, int, int, float]]:
     """Label, start, stop and score of the signatures in a lower-case text,
     without those inside the span of one of higher priority."""
     possible = rules_for(frozenset(key for _, key in rules()[1].iter(text)))
     kept: list[tuple[str, int, int, float]] = []
+    if not possible:
+        return kept
+    text, after, missing = unwrap(text)
     for rule in possible:
         spans = [m.span() for m in rule.pattern.finditer(text)]
         if spans and kept:
@@ -185,7 +211,10 @@ def signatures(text: str) -> list[tuple[str, int, int, float]]:
             at = np.searchsorted(starts, [s for s, _ in spans], "right") - 1
             spans = [(s, e) for (s, e), i in zip(spans, at) if i < 0 or reach[i] < e]
         kept += [(rule.label, s, e, rule.score) for s, e in spans]
-    return kept
+    starts, lasts = np.array([k[1] for k in kept], int), np.array([k[2] - 1 for k in kept], int)
+    starts += missing[np.searchsorted(after, starts, "right")]
+    lasts += missing[np.searchsorted(after, lasts, "right")]
+    return [(label, s, e + 1, score) for (label, _, _, score), s, e in zip(kept, starts.tolist(), lasts.tolist())]
 
 
 def phrase_places(hashes: np.ndarray, bounds: np.ndarray, phrase: np.ndarray) -> np.ndarray:
