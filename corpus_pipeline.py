@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.bpe import tokenize
 from wellspring.llm.decontaminate import benchmark_overlap
-from wellspring.llm.language import fit_language_model, in_known_language
+from wellspring.llm.language import fit_language_model, in_known_language, least_clean_score
 from wellspring.llm.near_duplicates import near_duplicates
+from wellspring.llm.queries import held_out
 from wellspring.llm.repeated_passages import remove_repeated_passages
 from wellspring.llm.scratch import written
 from wellspring.sources.tables import read_table
@@ -22,8 +23,9 @@ from wellspring.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the model recognises; those without any
-    letter go."""
-    return in_known_language(docs, fit_language_model(docs))
+    letter go. How sure it must be comes from documents held out of a first model."""
+    least = least_clean_score(docs.filter(held_out()), fit_language_model(docs.filter(~held_out())))
+    return in_known_language(docs, fit_language_model(docs), least_score=least)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

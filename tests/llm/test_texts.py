@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.made_up import assert_keeps_rows, documents, odd_rows, prose
 from wellspring.llm.language import fit_language_model, identify_language
 from wellspring.llm.licenses import PHRASES, license_scan, rules, signatures
@@ -124,6 +125,20 @@ def test_language_of_held_out_texts(spark):
     assert fit_language_model(empty) is None and identify_language(docs, None).filter("lang_pred = 'und'").count() == docs.count()
 
 
+def test_unknown_languages_and_gibberish_go(spark):
+    rng = random.Random(8)
+    lang = [rng.choice(list(SPEECH)) for _ in range(300)]
+    texts = [" ".join(speech(rng, code) for _ in range(5)) for code in lang]
+    # Random letters and a language without labels, made up for the test.
+    texts += ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz   ") for _ in range(400)) for _ in range(10)]
+    texts += ["hän meni kauppaan ostamaan maitoa ja leipää koska lapset olivat nälkäisiä " * 4, "ok", "123"]
+    docs = documents(spark, texts, lang=lang + [None] * 13)
+    kept = {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(300), 311}
+    kept = {r["doc_id"] for r in keep_known_languages(spark, documents(spark, texts), "").collect()}
+    assert kept == set(range(312))
+
+
 def test_repeated_passages_keep_the_first(spark):
     rng = random.Random(4)
     passage = ". ".join(prose(rng, 12) for _ in range(5)) + "."

@@ -34,6 +34,8 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNKNOWN = "und"
 FEATURES, ORDERS = 1 << 12, (1, 2, 3)
 PER_LANGUAGE = 400
+#: Texts of fewer bytes are too short to tell an unknown language from a known one.
+SHORT_TEXT = 200
 _ASCII_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 #: Lower-case letters and non-ASCII bytes stand for themselves, all else for a blank.
 _NORMAL = np.where(_ASCII_LETTER | byte_class((0x80, 0xFF)), LOWER, 0x20).astype(np.uint32)
@@ -181,17 +183,32 @@ def identify_language(docs: DataFrame, model: Model | None, id_col: str = "doc_i
     return rows.mapInArrow(predict, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
+def least_clean_score(held_out: DataFrame, model: Model | None, text_col: str = "text", lang_col: str = "lang", lost: float = 0.001, slack: float = 0.75) -> float:
+    """A score that clean texts reach, from labelled documents that the model
+    hasn't seen: ``slack`` times the score that all but a share ``lost`` of
+    those recognised have. It is 0 if there are none."""
+    long = held_out.filter((F.octet_length(text_col) >= SHORT_TEXT) & F.col(lang_col).isNotNull())
+    scores = identify_language(long, model, lang_col, text_col).filter(F.col("lang_pred") == F.col(lang_col))
+    return slack * (scores.agg(F.percentile_approx("score", lost)).first()[0] or 0.0)
+
+
 def in_known_language(docs: DataFrame, model: Model | None, text_col: str = "text", least_score: float = 0.0) -> DataFrame:
     """The documents in a recognised language, with all their columns.
 
     Rows whose text has no letter go, null texts included, and those whose
-    language is less sure than ``least_score``.
+    language is less sure than ``least_score``, unless they are too short to
+    tell. Without a model, all texts with a letter stay. A model of a single
+    language is always sure.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, text_col):
-            language, score = _predicted(shared.value, texts)
-            yield batch.filter(pa.array((language != UNKNOWN) & (score >= least_score)))
+            if shared.value is None:
+                keep = has_letter(texts)
+            else:
+                language, score = _predicted(shared.value, texts)
+                keep = (language != UNKNOWN) & ((score >= least_score) | (np.diff(texts.offsets) < SHORT_TEXT))
+            yield batch.filter(pa.array(keep))
 
     return docs.mapInArrow(select, docs.schema)
