@@ -19,6 +19,7 @@ from wellspring.llm.neighbours import nearest
 from wellspring.llm.quality import fit_quality, quality
 from wellspring.llm.repeated_bytes import remove_repeated_bytes
 from wellspring.llm.repeated_passages import remove_repeated_passages
+from wellspring.llm.shards import assign_shards, row_bytes
 from wellspring.llm.toxicity import fit_severity, toxicity
 from wellspring.sources.tables import read_table
 
@@ -115,3 +116,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest(vectors, vectors.filter("vec_id % 20 = 0"), neighbours=20)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document goes when the corpus is dealt out to 40 shards of
+    nearly equal size."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", row_bytes().alias("size"))
+    return assign_shards(docs.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
