@@ -15,7 +15,6 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -30,8 +29,9 @@ from wellspring.llm.words import lists
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same split for texts in ASCII alone, for Python's faster matcher.
 ASCII_PIECES = r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
-#: Pieces remembered by a worker, and the longest that is worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 48
+#: Pieces that a task remembers before it sets them aside, as many pairs of
+#: tokens, and the longest piece that is worth it: some 100 MB in all.
+REMEMBERED, REMEMBERED_CHARS = 1 << 18, 48
 NEVER = 1 << 60
 
 
@@ -80,6 +80,7 @@ class Encoder:
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.aside: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one edge of ``token`` while it was merged
@@ -142,10 +143,11 @@ class Encoder:
             for i, ids in enumerate(found):
                 if ids is None:
                     piece = pieces[i]
-                    found[i] = ids = known.get(piece) or self.piece(piece)
+                    found[i] = ids = known.get(piece) or self.aside.get(piece) or self.piece(piece)
                     if len(piece) <= REMEMBERED_CHARS:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
+                        if len(known) >= REMEMBERED:  # pieces in use come back from aside, others go
+                            self.aside, self.known = known, {}
+                            known = self.known
                         known[piece] = ids
         return b"".join(found)
 
@@ -161,12 +163,6 @@ class Encoder:
         return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """One encoder for each worker process and tokenizer."""
-    return Encoder(definition)
-
-
 def tokenize(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again from the ids.
 
@@ -182,7 +178,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(definition.value)
+        model = Encoder(definition.value)  # one for each task: an idle worker keeps none of it
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)

@@ -3,7 +3,8 @@
 Arrow hands a task the texts of a batch as one run of bytes with offsets.
 The helpers here find and hash the words of such a run with whole-array
 operations, so no Python code runs per word. Texts are taken in blocks of
-about a megabyte: a long text makes its own block bigger, never shorter.
+about 256 KB, which bounds a worker's memory: a long text makes its own block
+bigger, never shorter.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -45,19 +46,22 @@ LOWER[0x41:0x5B] += 0x20
 
 
 class Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of an odd base and of its inverse modulo 2**64. Those for blocks
+    of the usual size are kept; a longer text gets its own."""
 
     def __init__(self, base: int):
-        self.base, self.up, self.down = base, np.ones(1, np.uint64), np.ones(1, np.uint64)
+        self.factors, self.kept = (base, pow(base, -1, 1 << 64)), None
+
+    def _powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        steps = np.repeat(np.array(self.factors, np.uint64)[:, None], n, axis=1)
+        steps[:, 0] = 1
+        return tuple(np.multiply.accumulate(steps, axis=1))
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 2 * len(self.up), 1 << 16)
-            for name, factor in (("up", self.base), ("down", pow(self.base, -1, 1 << 64))):
-                steps = np.full(size, factor, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
-        return self.up[:n], self.down[:n]
+        if n > 2 * BLOCK_BYTES:
+            return self._powers(n)
+        self.kept = self.kept or self._powers(2 * BLOCK_BYTES)
+        return self.kept[0][:n], self.kept[1][:n]
 
 
 _POWERS = {seed: Powers(_BASE + 2 * seed) for seed in range(4)}
