@@ -25,8 +25,9 @@ def test_months_replace_and_clear(spark):
     store.write_months(spark.createDataFrame([(1, jan), (2, feb)], schema), root)
     store.write_months(spark.createDataFrame([(3, feb)], schema), root)
     assert sorted((r.v, r.year_month) for r in store.read_months(spark, root, schema).collect()) == [(1, jan), (3, feb)]
-    store.clear_months(spark, schema, root, ["2026-02-01"])
+    store.write_months(spark.createDataFrame([], schema), root, ["2026-02-01"])
     assert [r.v for r in store.read_months(spark, root, schema).collect()] == [1]
+    assert set(store._parts(spark, root)) == {"2026-01-01"}
     assert store.read_months(spark, root, schema, ["2026-01-01"]).count() == 1
 
 
@@ -35,4 +36,6 @@ def test_writing_a_whole_table_drops_other_months(spark, tmp_path):
     table = spark.createDataFrame([(1, jan), (2, feb)], "v long, year_month date")
     store.write_months(table, str(tmp_path / "t"))
     store.write_months(table.filter("v = 2"), str(tmp_path / "t"), whole=True)
-    assert [p.name for p in (tmp_path / "t").glob("year_month=*")] == ["year_month=2026-02-01"]
+    assert set(store._parts(spark, str(tmp_path / "t"))) == {"2026-02-01"}
+    store.write_months(table.limit(0), str(tmp_path / "t"), whole=True)
+    assert store.read_months(spark, str(tmp_path / "t"), table.schema).count() == 0

@@ -338,17 +338,12 @@ def _month_of_path(path_col):
 
 def ingest_months(spark: SparkSession, lines: DataFrame, path: str, months: list[str] | None) -> DataFrame:
     """Parse the lines of the given file months (all when None) and replace
-    exactly those month partitions; months left without rows are cleared.
+    exactly those month partitions; a month left without rows has none.
     Returns the per-file audit."""
     selected = lines if months is None else lines.filter(_month_of_path(F.col("path")).isin(months))
     classified = loc.classify_lines(selected)
     records = classified.filter(F.col("status") == "kept").select(*loc.LOCATION_COLUMNS)
-    store.write_months(records, path, whole=months is None)
-    if months is not None:
-        written = [r[0] for r in records.select(F.date_format("year_month", "yyyy-MM").alias("m")).distinct().collect()]
-        empty = [f"{m}-01" for m in months if m not in written]
-        if empty:
-            store.clear_months(spark, loc.LOCATION_SCHEMA, path, empty)
+    store.write_months(records, path, [f"{m}-01" for m in months or ()], whole=months is None)
     return loc.ingest_audit(classified)
 
 
@@ -387,12 +382,7 @@ def annotate_months(spark: SparkSession, records_path: str, annotated_path: str,
     """Re-annotate stored months (all when None) with the given fences."""
     records = store.read_months(spark, records_path, loc.LOCATION_SCHEMA, months)
     annotated = geo.annotate_pings(records, fences).select(*[f.name for f in ANNOTATED_SCHEMA.fields])
-    store.write_months(annotated, annotated_path, whole=months is None)
-    if months is not None:
-        present = {r[0].isoformat() for r in records.select("year_month").distinct().collect()}
-        gone = [m for m in months if m not in present]
-        if gone:
-            store.clear_months(spark, ANNOTATED_SCHEMA, annotated_path, gone)
+    store.write_months(annotated, annotated_path, months or (), whole=months is None)
 
 
 def rebuild_visits(spark: SparkSession, annotated_path: str, visits_path: str) -> DataFrame:
@@ -443,7 +433,7 @@ def incremental_location_refresh(
     store_root: str | None = None,
 ) -> DataFrame:
     """Re-ingest and re-annotate only the months whose files changed between
-    two listings, clear vanished months, rebuild all visits, and save the
+    two listings, drop vanished months, rebuild all visits, and save the
     current manifest last so a stopped run redoes the same months.
 
     Without ``store_root`` the store is first built in full from the same
@@ -461,15 +451,10 @@ def incremental_location_refresh(
     cur = listings.filter(F.col("listing_no") == current).select("key", "etag")
     months = [r.partition[:7] for r in changed_partitions(prev, cur).select("partition").collect()]
     if months:
-        with_files = {
-            r[0] for r in cur.select(F.regexp_extract("key", LOCATION_MONTH, 1).alias("m")).distinct().collect()
-        }
-        live = [m for m in months if m in with_files]
-        vanished = [f"{m}-01" for m in months if m not in with_files]
-        if live:
-            ingest_months(spark, lines, records_path, live)
-        if vanished:
-            store.clear_months(spark, loc.LOCATION_SCHEMA, records_path, vanished)
+        # Lines of files that are gone may still be in the table; their months vanish.
+        live = cur.select(F.regexp_extract("key", LOCATION_MONTH, 1).alias("month")).filter("month != ''").distinct()
+        current_lines = lines.join(F.broadcast(live), _month_of_path(F.col("path")) == F.col("month"), "left_semi")
+        ingest_months(spark, current_lines, records_path, months)
         annotate_months(spark, records_path, annotated_path, fences, [f"{m}-01" for m in months])
     visits = rebuild_visits(spark, annotated_path, visits_path)
     manifest = file_manifest(listings, current, "loc/", ".rec")
@@ -480,7 +465,7 @@ def incremental_location_refresh(
 def replace_month(spark: SparkSession, month_lines: DataFrame, path: str, month: str) -> DataFrame:
     """Rebuild one file month of the stored location table from the given
     lines, leave every other month as stored, and read the whole store back.
-    A month left without kept lines is cleared."""
+    A month left without kept lines has no partition."""
     ingest_months(spark, month_lines, path, [month])
     return store.read_months(spark, path, loc.LOCATION_SCHEMA)
 

@@ -7,15 +7,17 @@ never see a half-written or unaudited table, and a version that fails its
 checks is simply never committed. Earlier versions stay on storage as
 history.
 
-Month-partitioned tables (the location tables) use Spark's partitioned
-Parquet layout with dynamic partition overwrite, so replacing one month
-rewrites only that month's folder.
+Partitioned tables (location tables by month, the health snapshot by bucket of
+users) are replaced in part: each write adds a folder with the new parts, and a
+commit lists the folder of every part that the table now has. A part that lost
+all rows is simply left out.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+PARTS = "_parts"
+_PARTS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("version", "part", "folder")])
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.StringType()), T.StructField("committed_at", T.LongType())])
 
 
@@ -70,33 +74,49 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
     return version
 
 
-def write_months(df: DataFrame, path: str, partition: str = "year_month", whole: bool = False) -> None:
-    """Replace the month partitions present in ``df``; other months stay,
-    unless ``df`` is the ``whole`` table. A large month is written by many
-    tasks."""
-    (
-        df.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-def clear_months(spark: SparkSession, schema: T.StructType, path: str, months: list[str],
-                 partition: str = "year_month") -> None:
-    """Leave the given month partitions without rows (a month whose files
-    all vanished, or that has no kept line any more)."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != partition])
-    empty = spark.createDataFrame([], data_schema)
-    for month in months:
-        empty.write.mode("overwrite").parquet(f"{path}/{partition}={month}")
-
-
-def read_months(spark: SparkSession, path: str, schema: T.StructType, months: list[str] | None = None) -> DataFrame:
-    """A month-partitioned table, whole or limited to some months (the
-    filter prunes partitions, so other months are not read)."""
-    df = spark.read.schema(schema).parquet(path)
-    if months is not None:
-        df = df.filter(F.col("year_month").isin([F.lit(m).cast("date") for m in months]))
-    return df.select(*[f.name for f in schema.fields])
+def _parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each part in the newest commit of a partitioned table."""
+    try:
+        log = spark.read.schema(_PARTS_SCHEMA).parquet(f"{path}/{PARTS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    newest = log.agg(F.max("version").alias("version"))
+    return {r.part: r.folder for r in log.join(F.broadcast(newest), "version").collect() if r.part is not None}
+
+
+def write_parts(df: DataFrame, path: str, partition: str, replaced: Iterable[str] = (), whole: bool = False) -> None:
+    """Replace the parts present in ``df``, a part being the rows with one value
+    of ``partition``. Parts in ``replaced`` that have no row any more leave the
+    table, and so do all others if ``df`` is the ``whole`` table.
+
+    The rows go to a new folder, then one commit lists the folder of every part
+    of the table. Nothing is deleted, and readers see all of a write or nothing.
+    A large part is written by many tasks.
+    """
+    spark, version = df.sparkSession, f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.withColumn("part", F.col(partition).cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(f"{path}/{version}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{version}")
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    written = {name.removeprefix("part="): f"{version}/{name}" for name in names if name.startswith("part=")}
+    kept = {} if whole else {part: at for part, at in _parts(spark, path).items() if part not in set(replaced)}
+    rows = [(version, part, at) for part, at in (kept | written).items()] or [(version, None, None)]
+    spark.createDataFrame(rows, _PARTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/{PARTS}")
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
+    """A partitioned table, whole or some parts of it; no other folder is read."""
+    found = _parts(spark, path)
+    folders = [f"{path}/{found[part]}" for part in (found if parts is None else parts) if part in found]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_months(df: DataFrame, path: str, months: Iterable[str] = (), whole: bool = False) -> None:
+    """Replace months (``yyyy-MM-01``) of a table with a ``year_month``."""
+    write_parts(df, path, "year_month", months, whole)
+
+
+def read_months(spark: SparkSession, path: str, schema: T.StructType, months: Iterable[str] | None = None) -> DataFrame:
+    """A table kept by month, whole or limited to some months."""
+    return read_parts(spark, path, schema, months)
