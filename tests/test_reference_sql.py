@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from wellspring.plans import jobs, location, medicine, quality, watch, wearable
+from wellspring.plans import jobs, location, medicine, people, quality, watch, wearable
 
 
 def future_skips_at_data_end(spark, folder):
@@ -78,7 +78,11 @@ CASES = [
     (quality.check_circle_radius, quality.CHECK_CIRCLE_RADIUS_SQL),
     (quality.check_rectangle_bounds, quality.CHECK_RECTANGLE_BOUNDS_SQL),
     (quality.geofence_overlaps, quality.GEOFENCE_OVERLAPS_SQL),
-    (jobs.validated_publish, quality.VALIDATED_PUBLISH_SQL),
+    (people.vitals_by_place, people.VITALS_BY_PLACE_SQL),
+    (people.place_to_place_trips, people.PLACE_TO_PLACE_TRIPS_SQL),
+    (people.personal_baseline_alerts, people.PERSONAL_BASELINE_ALERTS_SQL),
+    (people.medication_effect, people.MEDICATION_EFFECT_SQL),
+    (people.daily_life_record, people.DAILY_LIFE_RECORD_SQL),
 ]
 
 # Jobs that read only the small geofence files, compared at the largest scale too.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.time import day_of, whole_minutes_between
-from wellspring.operators.series import day_bucket, with_neighbours
+from wellspring.operators.series import day_bucket, with_neighbours, with_running_max_before
 
 # Longest gap, in minutes, between two inside pings of one visit.
 GAP_MINUTES = 30
@@ -139,3 +141,71 @@ def daily_place_time(
         F.count(F.lit(1)).alias("visits"),
         F.sum(F.floor(inside_us / F.lit(1_000_000))).cast("long").alias("seconds_inside"),
     )
+
+
+def covered_stretches(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The disjoint stretches of time that the visits of the same ``keys``
+    cover together, ``start`` and ``end`` included.
+
+    A stretch begins where a visit starts after every earlier one has ended,
+    and ends at the latest end before the next stretch. The running maximum is
+    taken per day and carried over, so a long history is not sorted in one task.
+    """
+    keys = list(keys)
+    once = visits.groupBy(*keys, "start").agg(F.max("end").alias("end"))
+    reached = with_running_max_before(once, keys, ["start"], day_bucket("start"), "end", "_reached")
+    begins = reached.where(F.col("_reached").isNull() | (F.col("start") > F.col("_reached"))).select(*keys, "start", "_reached")
+    linked = with_neighbours(begins, keys, ["start"], day_bucket("start"), next=["_reached"])
+    latest = once.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.max("end").alias("_latest"))
+    same = reduce(and_, (linked[k].eqNullSafe(latest[f"_{k}"]) for k in keys))
+    return linked.join(latest, same).select(*keys, "start", F.coalesce("next__reached", "_latest").alias("end"))
+
+
+def place_to_place_trips(
+    visits: DataFrame, device: Sequence[str] = ("user", "device"), owner: str = "user", places: str = "point_of_interest"
+) -> DataFrame:
+    """How often, and for how long, each user travels from one place to another.
+
+    A trip joins the visits that end at the last instant before a time without
+    any visit of the device with those that start at the first instant after
+    it, unless both are to the same place. Trips of all devices of a user count
+    together. Returns ``owner``, ``from_place``, ``to_place``, ``trips`` and
+    ``median_minutes``.
+    """
+    device = list(device)
+    stretches = covered_stretches(visits, device)
+    gaps = with_neighbours(stretches, device, ["start"], day_bucket("start"), next=["start"]).where(F.col("next_start").isNotNull())
+    gaps = gaps.select(*device, F.col("end").alias("left"), F.col("next_start").alias("arrived"))
+    leaving = visits.select(*device, F.col("end").alias("left"), F.col(places).alias("from_place"))
+    arriving = visits.select(*device, F.col("start").alias("arrived"), F.col(places).alias("to_place"))
+    trips = gaps.join(leaving, [*device, "left"]).join(arriving, [*device, "arrived"]).where("from_place != to_place")
+    minutes = (F.unix_micros("arrived") - F.unix_micros("left")) / F.lit(60_000_000)
+    return trips.groupBy(owner, "from_place", "to_place").agg(F.count(F.lit(1)).alias("trips"), F.median(minutes).alias("median_minutes"))
+
+
+def vitals_by_place(visits: DataFrame, activity: DataFrame, stress: DataFrame, places: str = "point_of_interest") -> DataFrame:
+    """Heart rate, steps and stress of each user at each place visited.
+
+    ``visits`` has ``USER_ID``, the place, ``start`` and ``end``. A sample is at
+    a place if its instant lies in a visit of its user to it, ends included, and
+    counts once there, however many devices report the visit. Heart rates of
+    255 are no readings.
+
+    Samples are added up per user and instant. Visits to a place are merged into
+    stretches and cut by hour, so samples meet them on user and hour alone, a
+    key that adaptive execution can split.
+    """
+    heart = F.when(F.col("HEART_RATE") != 255, F.col("HEART_RATE"))
+    none = F.lit(None).cast("bigint")
+    samples = activity.select("USER_ID", "TIMESTAMP", heart.alias("heart"), F.col("STEPS").alias("steps"), none.alias("stress")).unionByName(
+        stress.select("USER_ID", "TIMESTAMP", none.alias("heart"), none.alias("steps"), F.col("STRESS").alias("stress")))
+    sums = {"steps": F.sum("steps")} | {f"{name}_{kind}": total(name) for name in ("heart", "stress") for kind, total in (("n", F.count), ("sum", F.sum))}
+    hour = lambda at: F.floor(F.unix_micros(at) / F.lit(3_600_000_000))
+    instants = samples.groupBy("USER_ID", "TIMESTAMP").agg(*(total.alias(name) for name, total in sums.items())).withColumn("_hour", hour("TIMESTAMP"))
+    stretches = covered_stretches(visits, ["USER_ID", places]).withColumn("_hour", F.explode(F.sequence(hour("start"), hour("end"))))
+    there = stretches.join(instants, ["USER_ID", "_hour"]).where(F.col("TIMESTAMP").between(F.col("start"), F.col("end")))
+    added = there.groupBy("USER_ID", places).agg(*(F.sum(name).alias(name) for name in sums))
+    return visits.groupBy("USER_ID", places).agg(F.count(F.lit(1)).alias("visits")).join(added, ["USER_ID", places], "left").select(
+        "USER_ID", places, "visits", F.coalesce("heart_n", F.lit(0)).cast("bigint").alias("heart_rate_samples"),
+        F.try_divide("heart_sum", "heart_n").alias("avg_heart_rate"), F.coalesce("steps", F.lit(0)).cast("bigint").alias("steps"),
+        F.try_divide("stress_sum", "stress_n").alias("avg_stress"))

@@ -451,7 +451,7 @@ def incremental_location_refresh(
     cur = listings.filter(F.col("listing_no") == current).select("key", "etag")
     months = [r.partition[:7] for r in changed_partitions(prev, cur).select("partition").collect()]
     if months:
-        # Lines of files that are gone may still be in the table; their months vanish.
+        # A month without a current file vanishes, even if its lines are still there.
         live = cur.select(F.regexp_extract("key", LOCATION_MONTH, 1).alias("month")).filter("month != ''").distinct()
         current_lines = lines.join(F.broadcast(live), _month_of_path(F.col("path")) == F.col("month"), "left_semi")
         ingest_months(spark, current_lines, records_path, months)
