@@ -82,7 +82,7 @@ CASES = [
     (people.place_to_place_trips, people.PLACE_TO_PLACE_TRIPS_SQL),
     (people.personal_baseline_alerts, people.PERSONAL_BASELINE_ALERTS_SQL),
     (people.medication_effect, people.MEDICATION_EFFECT_SQL),
-    (people.daily_life_record, people.DAILY_LIFE_RECORD_SQL),
+    (jobs.daily_life_record, people.DAILY_LIFE_RECORD_SQL),
 ]
 
 # Jobs that read only the small geofence files, compared at the largest scale too.

@@ -22,8 +22,9 @@ from wellspring.operators import quality as q
 from wellspring.operators import sleep as sleep_ops
 from wellspring.operators import visits as visit_ops
 from wellspring.operators import vitals as vital_ops
-from wellspring.operators.changes import LOCATION_MONTH, changed_partitions
+from wellspring.operators.changes import LOCATION_MONTH, changed_partitions, diff_manifests
 from wellspring.plans import medicine as medicine_sql
+from wellspring.plans import people
 from wellspring.plans import quality as quality_sql
 from wellspring.plans import watch
 from wellspring.plans import wearable as wearable_sql
@@ -34,9 +35,11 @@ from wellspring.session import run_dir
 from wellspring.sources import location as loc
 from wellspring.sources import medicine as med_src
 from wellspring.sources import places
+from wellspring.sources import request_log
 from wellspring.sources import store
 from wellspring.sources.exports import read_export_table
 from wellspring.sources.listings import file_manifest
+from wellspring.sources.scratch import written
 from wellspring.sources.tables import read_table, spread_if_coarse
 from wellspring.sources.wearable import arrival_report, bronze_table
 
@@ -224,23 +227,122 @@ def wearable_gold_refresh(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+SNAPSHOT_TABLES = ("activity_samples", "hrv_samples", "spo2_samples", "stress_samples", "temperature_samples")
+#: Users are stored in so many parts; only those of changed users are rewritten.
+USER_PARTS = 256
+
+
+def store_snapshot(snapshot: DataFrame, path: str, replaced: list[str] = (), whole: bool = False) -> None:
+    """Store daily health snapshots in parts by user."""
+    part = F.pmod(F.xxhash64("USER_ID"), F.lit(USER_PARTS)).cast("int")
+    store.write_parts(snapshot.withColumn("user_part", part), path, "user_part", replaced, whole)
+
+
+def incremental_wearable_refresh(
+    spark: SparkSession, root: str, previous: int = PREVIOUS_LISTING, current: int = CURRENT_LISTING, store_root: str | None = None
+) -> DataFrame:
+    """Bring the stored daily health snapshot up to date for the users whose
+    phone export is new or changed between two listings.
+
+    Their days are computed again from all their samples; other users' stored
+    rows stay as they are. The list of exports is saved last, so a run that stops
+    redoes the same users. Without a stored snapshot, one of all users is built.
+    Returns the whole stored table.
+    """
+    out = _root(spark, store_root, "snapshot")
+    path = store.table_path(out, "wearable", "gold", "daily_health_snapshot_by_user")
+    samples = {t: bronze_table(read_table(spark, root, t), t) for t in SNAPSHOT_TABLES}
+    schema = vital_ops.daily_health_snapshot(*samples.values()).schema
+    if not store.has_parts(spark, path):
+        store_snapshot(vital_ops.daily_health_snapshot(*samples.values()), path, whole=True)
+    else:
+        prev, cur = (read_table(spark, root, "object_listings").filter(F.col("listing_no") == n).select("key", "etag") for n in (previous, current))
+        number = F.regexp_extract("key", r"^exports/u(\d+)/", 1).try_cast("bigint")
+        users = written(diff_manifests(prev, cur).filter("changed and etag is not null").select(number.alias("USER_ID")).dropna().distinct(), "changed-users")
+        parts = [str(r[0]) for r in users.select(F.pmod(F.xxhash64("USER_ID"), F.lit(USER_PARTS))).distinct().collect()]
+        if parts:
+            mine = [df.join(users, "USER_ID", "left_semi") for df in samples.values()]
+            kept = store.read_parts(spark, path, schema, parts).join(users, "USER_ID", "left_anti")
+            store_snapshot(kept.unionByName(vital_ops.daily_health_snapshot(*mine)), path, parts)
+    store.publish(spark, file_manifest(read_table(spark, root, "object_listings"), current, "exports/", ""), store.table_path(out, "wearable", "raw", "manifest"))
+    return store.read_parts(spark, path, schema)
+
+
+def user_data_erasure(spark: SparkSession, root: str, user: int = 900000000001, store_root: str | None = None) -> DataFrame:
+    """Write every source table without one person's rows and report what went.
+
+    Battery rows carry no user: they go if their device appears in the other
+    sample tables with this user and no other, which is decided before anything
+    is removed. Files belong to the user whose folder they are in. The written
+    tables are read again, and a row that should have gone is an error. Returns
+    ``table_name``, ``removed`` and ``kept``; the tables are at
+    ``<store>/erased/source/<table>``.
+    """
+    out = _root(spark, store_root, "erasure")
+    with_user = [t for t in SAMPLE_TABLES if t != "battery_samples"]
+    owners = reduce(DataFrame.unionByName, [
+        read_table(spark, root, t).groupBy("DEVICE_ID").agg(F.min("USER_ID").alias("least"), F.max("USER_ID").alias("most")) for t in with_user])
+    own = written(owners.groupBy("DEVICE_ID").agg(F.min("least").alias("least"), F.max("most").alias("most")).filter(
+        (F.col("least") == user) & (F.col("most") == user)).select("DEVICE_ID", F.lit(True).alias("_mine")), "own-devices")
+    folder = lambda column: F.get(F.split(column, "/"), F.lit(1)) == f"u{user}"
+    rules = {t: F.col("USER_ID") == user for t in with_user} | {
+        "battery_samples": F.col("_mine"), "location_log_lines": folder("path"), "medicine_files": folder("path"), "object_listings": folder("key")}
+
+    def marked(df: DataFrame, table: str) -> DataFrame:
+        if table == "battery_samples":
+            df = df.join(own, "DEVICE_ID", "left").select(*df.columns, "_mine")
+        return df.withColumn("_gone", F.coalesce(rules[table], F.lit(False))).drop("_mine")
+
+    report = []
+    for table in rules:
+        source, path = read_table(spark, root, table), store.table_path(out, "erased", "source", table)
+        store.publish(spark, marked(source, table).filter("not _gone").select(source.columns), path)
+        left = marked(store.read(spark, path), table).agg(F.count(F.lit(1)), F.count_if("_gone")).first()
+        if left[1]:
+            raise RuntimeError(f"{left[1]} rows of user {user} are still in {table}")
+        report.append((table, source.count() - left[0], left[0]))
+    return spark.createDataFrame(report, "table_name string, removed bigint, kept bigint")
+
+
+def daily_life_record(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
+    """Publish one row for each user and day with all that is known about it,
+    in place of the previous version, and read it back."""
+    path = store.table_path(_root(spark, store_root, "people"), "people", "gold", "daily_life_record")
+    store.publish(spark, people.daily_life_record(spark, root, as_of), path)
+    return store.read(spark, path)
+
+
 # ---------------------------------------------------------------- bucket listings
 
 
 def source_change_watch(
     spark: SparkSession, root: str, previous: int = PREVIOUS_LISTING, current: int = CURRENT_LISTING, store_root: str | None = None
 ) -> DataFrame:
-    """Publish one run request per file set that changed since the last
-    listing looked at, and only then move the stored cursor to ``current``, so
-    a run that fails is repeated. Without a cursor the comparison starts at
-    ``previous``."""
-    out = _root(spark, store_root, "watch")
-    requests, cursor = (store.table_path(out, "listings", "watch", name) for name in ("run_requests", "cursor"))
-    if store.current_version(spark, cursor):
-        previous = store.read(spark, cursor).first().listing_no
-    store.publish(spark, watch.source_change_watch(spark, root, previous, current), requests)
-    store.publish(spark, spark.createDataFrame([(current,)], "listing_no bigint"), cursor)
-    return store.read(spark, requests)
+    """Store one run request per file set that changed since the last listing
+    looked at, and only then move the cursor to ``current``, so a run that fails
+    is repeated. Without a cursor the comparison starts at ``previous``. Returns
+    the new requests; earlier ones stay in the log."""
+    log = store.table_path(_root(spark, store_root, "watch"), "listings", "watch", "run_requests")
+    seen = request_log.last_listing(spark, log)
+    if seen != current:
+        request_log.store_requests(spark, watch.source_change_watch(spark, root, seen or previous, current), log, current)
+    return request_log.read_requests(spark, log).filter(F.col("listing_no") > (seen or previous)).drop("listing_no")
+
+
+def source_watch_catch_up(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Work through every listing after the cursor, in order, each compared with
+    the one before it and the first with an empty one. A listing's requests are
+    stored before the cursor moves to it, so a run may stop anywhere and go on
+    later without losing or repeating any. Returns the whole log."""
+    log = store.table_path(_root(spark, store_root, "watch"), "listings", "watch", "run_requests")
+    seen = request_log.last_listing(spark, log)
+    numbers = read_table(spark, root, "object_listings").select("listing_no").distinct()
+    if seen is not None:
+        numbers = numbers.filter(F.col("listing_no") > seen)
+    for (number,) in numbers.orderBy("listing_no").collect():
+        request_log.store_requests(spark, watch.source_change_watch(spark, root, seen, number), log, number)
+        seen = number
+    return request_log.read_requests(spark, log).select("listing_no", "set_kind", "owner", "partition", "run_key")
 
 
 # ---------------------------------------------------------------- geofences

@@ -86,6 +86,11 @@ def _parts(spark: SparkSession, path: str) -> dict[str, str]:
     return {r.part: r.folder for r in log.join(F.broadcast(newest), "version").collect() if r.part is not None}
 
 
+def has_parts(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table has any part."""
+    return bool(_parts(spark, path))
+
+
 def write_parts(df: DataFrame, path: str, partition: str, replaced: Iterable[str] = (), whole: bool = False) -> None:
     """Replace the parts present in ``df``, a part being the rows with one value
     of ``partition``. Parts in ``replaced`` that have no row any more leave the
