@@ -128,3 +128,23 @@ def test_feature_rules(spark):
     assert (accepted["c"].lat, accepted["c"].lon, accepted["c"].radius_m) == (13.7, 100.5, None)
     rejected = sorted(r.name for r in places.rejected_features(files).collect())
     assert rejected == ["<unnamed>", "holed", "line", "open", "repeated", "trapezoid"]
+
+
+def test_crowded_cells_join_fences_as_rows(spark):
+    """Ten thousand made-up fences around one spot, and a rectangle around the world."""
+    none = (None, None, None, None)
+    rows = [(f"c{i}", "area", "circle", 10.0, 20.0, float(i % 100), *none) for i in range(10_000)]
+    rows.append(("world", "region", "rectangle", None, None, None, -180.0, 180.0, -90.0, 90.0))
+    schema = "name string, kind string, geometry_type string, lat double, lon double, radius_m double, lon_min double, lon_max double, lat_min double, lat_max double"
+    fences = spark.createDataFrame(rows, schema)
+    pings = spark.createDataFrame([(1, 10.0, 20.0), (2, 10.0, 20.0004), (3, -50.0, 0.0), (4, None, 0.0)], "id int, lat double, lon double")
+    found = {r.id: len(r.f) for r in G.with_matching_fences(pings, fences, "f").collect()}
+    near = sum(1 for i in range(10_000) if i % 100 >= 43.8)  # 0.0004 degrees are 43.8 m there
+    assert found == {1: 10_001, 2: near + 1, 3: 1, 4: 0}
+
+
+def test_a_rectangle_around_all_others_meets_each_once(spark):
+    rows = [(f"r{i}", "area", "rectangle", i * 0.01, i * 0.01 + 0.005, 1.0, 1.005) for i in range(500)] + [("all", "area", "rectangle", -179.0, 179.0, -89.0, 89.0)]
+    fences = spark.createDataFrame(rows, "name string, kind string, geometry_type string, lon_min double, lon_max double, lat_min double, lat_max double")
+    found = [tuple(r) for r in G.rectangle_overlaps(fences).collect()]
+    assert sorted(found) == sorted(("area", "all", f"r{i}") for i in range(500))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.geo import EARTH_RADIUS_M, haversine_m
-from wellspring.session import shared_dir
+from wellspring.sources.scratch import written
 
 MAX_LEVEL = 20
 
@@ -31,10 +31,16 @@ MAX_LEVEL = 20
 # ping, at the price of somewhat coarser cells (more candidates per cell).
 LEVEL_STEP = 2
 
+# Levels so coarse that their cells are split, and into how many parts.
+COARSE_LEVELS, COARSE_PARTS = 6, 32
+
 # Estimated size in bytes up to which the fence cell table is broadcast to
 # every task; larger catalogues are joined with shuffles.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Fences in one cell up to which they are tested as a list.
+CELL_MAX_FENCES = 1000
+
 # Estimated bytes of one fence entry besides its name and kind text: seven
 # doubles, the geometry type and row overhead.
 _FENCE_FIXED_BYTES = 7 * 8 + 16 + 32
@@ -120,28 +126,21 @@ def with_matching_fences(
     """``pings`` with an array column ``out`` of the fences containing each
     ping (empty without coordinates). Every ping row is kept as it is.
 
-    The fence cells are grouped into one array per cell, so each ping joins at
-    most one row per grid level and no row identifier is needed to regroup.
+    In a small catalogue without crowded cells the fences of a cell make one
+    array, so each ping joins at most one row per grid level. Otherwise fences
+    are joined as rows.
     """
-    shared_dir(pings.sparkSession)
-    cells = fence_cells(fences)
-    # The cell table feeds one join per level: cut its lineage once (to the
-    # session's checkpoint folder) so the fences are parsed a single time.
-    per_cell = cells.groupBy("level", "cx", "cy").agg(F.collect_list("fence").alias("_cands")).checkpoint()
-    # One small job gives the levels in use and an estimate of the cell
-    # table's size in bytes (cell keys, fence text and fixed-width fields);
-    # it is broadcast only within the bound, otherwise the joins shuffle.
-    entry_bytes = F.aggregate(
-        "_cands", F.lit(0).cast("long"),
-        lambda acc, f: acc + F.coalesce(F.length(f["name"]), F.lit(0)) + F.coalesce(F.length(f["kind"]), F.lit(0))
-        + F.lit(_FENCE_FIXED_BYTES),
-    )
-    stats = per_cell.groupBy("level").agg(F.sum(entry_bytes + F.lit(32)).alias("bytes")).collect()
+    # The cells feed several joins: they are stored once, so the fences are
+    # parsed a single time.
+    cells = written(fence_cells(fences), "fence-cells")
+    text = F.coalesce(F.octet_length("fence.name"), F.lit(0)) + F.coalesce(F.octet_length("fence.kind"), F.lit(0))
+    per_level = cells.groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("fences"), F.sum(text + F.lit(_FENCE_FIXED_BYTES)).alias("bytes"))
+    stats = per_level.groupBy("level").agg(F.max("fences").alias("fences"), F.sum("bytes").alias("bytes")).collect()
     levels = [r["level"] for r in stats]
-    size = sum(r["bytes"] for r in stats)
     bound = BROADCAST_MAX_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
-    if levels and size > bound:
-        return _matches_by_shuffle(pings, per_cell, sorted(levels), out)
+    if levels and (sum(r["bytes"] for r in stats) > bound or max(r["fences"] for r in stats) > CELL_MAX_FENCES):
+        return _matches_by_shuffle(pings, cells, sorted(levels), out)
+    per_cell = written(cells.groupBy("level", "cx", "cy").agg(F.collect_list("fence").alias("_cands")), "fence-lists")
     per_cell = F.broadcast(per_cell)
     lat, lon = F.col("lat"), F.col("lon")
     out_df = pings
@@ -170,8 +169,8 @@ def with_matching_fences(
     return out_df
 
 
-def _matches_by_shuffle(pings: DataFrame, per_cell: DataFrame, levels: Sequence[int], out: str) -> DataFrame:
-    """The match array for a fence catalogue too large to broadcast.
+def _matches_by_shuffle(pings: DataFrame, fence_rows: DataFrame, levels: Sequence[int], out: str) -> DataFrame:
+    """The match array for a fence catalogue that is large or has crowded cells.
 
     Matches depend only on a ping's coordinates, so the distinct coordinates
     (narrow rows, combined map-side) probe every level in use through one
@@ -191,11 +190,11 @@ def _matches_by_shuffle(pings: DataFrame, per_cell: DataFrame, levels: Sequence[
     cells = points.select("lat", "lon", F.explode(probes).alias("_p")).select(
         "lat", "lon", F.col("_p.level").alias("level"), F.col("_p.cx").alias("cx"), F.col("_p.cy").alias("cy")
     )
-    candidates = cells.join(per_cell, ["level", "cx", "cy"]).select("lat", "lon", F.explode("_cands").alias("_f"))
+    candidates = cells.join(fence_rows, ["level", "cx", "cy"]).select("lat", "lon", F.col("fence").alias("_f"))
     found = candidates.where(_contains(F.col("_f"), lat, lon)).groupBy("lat", "lon").agg(
         F.collect_list("_f").alias(out)
     )
-    fence_type = per_cell.schema["_cands"].dataType
+    fence_type = found.schema[out].dataType
     return pings.join(found, ["lat", "lon"], "left").select(
         *pings.columns, F.coalesce(F.col(out), F.array().cast(fence_type)).alias(out)
     )
@@ -269,12 +268,16 @@ def rectangle_overlaps(fences: DataFrame, id_col: str | None = None) -> DataFram
             ),
         )))).alias("cell"),
     )
-    a = cells.filter(F.col("own") == F.col("level")).alias("a")
-    b = cells.alias("b")
+    # A cell of a coarse level may hold most rectangles: they are dealt over
+    # several joins, and the few that are native to the level go to each.
+    coarse, parts = F.col("level") < COARSE_LEVELS, F.lit(COARSE_PARTS)
+    a = cells.filter(F.col("own") == F.col("level")).withColumn("part", F.explode(F.sequence(F.lit(0), F.when(coarse, parts - 1).otherwise(0)))).alias("a")
+    b = cells.withColumn("part", F.when(coarse, F.pmod(F.xxhash64("_h"), parts).cast("int")).otherwise(0)).alias("b")
     cond = [
         F.col("a.kind").eqNullSafe(F.col("b.kind")),
         F.col("a.level") == F.col("b.level"),
         F.col("a.cell") == F.col("b.cell"),
+        F.col("a.part") == F.col("b.part"),
     ]
     pairs = a.join(b, cond, "inner").filter(
         (F.col("b.own") > F.col("a.own"))
