@@ -2,10 +2,10 @@
 
 One classifier sees what a text looks like, the other only what is known
 about the page: its source, language and length. Both start from the labelled
-documents. In each round, either one labels the unlabelled documents that it
-is surest of, and the other learns from them. At the end each is calibrated
-on labelled documents that neither has learnt from, and their evidence is
-added up.
+documents. In each round, both rate every unlabelled document, and each teaches
+the other those that it is surest of, from every source and language. At the
+end each is calibrated on labelled documents that neither has learnt from, and
+their evidence is added up.
 """
 
 from __future__ import annotations
@@ -16,13 +16,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspring.llm.scratch import written
 from wellspring.llm.toxicity import sigmoid
 from wellspring.llm.words import NOT_BLANK, Texts, blocks, byte_class, lists
 
-SAMPLE, ROUNDS, TAKEN = 10_000, 5, 0.05
+#: Labelled documents to learn from at most.
+SAMPLE = 10_000
+ROUNDS = 2
+#: The surest documents of each source, language and class that one view teaches
+#: the other in the first round; each round adds as many.
+TAUGHT = 100
+#: A margin from which a view is sure.
+SURE = 3.0
 PAGE_FEATURES = 64
 _CLASSES = np.array([
     byte_class((0x41, 0x5A)), byte_class((0x61, 0x7A), (0x80, 0xFF)), byte_class((0x30, 0x39)), byte_class((0x0A, 0x0A)),
@@ -99,56 +107,93 @@ class QualityModel:
         return sigmoid(sum(evidence) + self.prior)
 
 
-def co_train(views: list[np.ndarray], good: np.ndarray, labelled: np.ndarray, rounds: int = ROUNDS, taken: float = TAKEN) -> QualityModel:
-    """Fit both views. ``good`` counts where ``labelled`` is true; every third
-    labelled row is kept for calibration."""
-    known = np.flatnonzero(labelled)
-    check, learn = known[::3], np.setdiff1d(known, known[::3])
-    given = [{int(i): bool(good[i]) for i in learn} for _ in views]
-    for turn in range(rounds + 1):
-        fitted = [Logistic.fit(x[list(rows)], np.array(list(rows.values()))) for x, rows in zip(views, given)]
-        if turn == rounds:
-            break
-        for k, (model, x) in enumerate(zip(fitted, views)):
-            other = given[1 - k]
-            free = np.array([i for i in np.flatnonzero(~labelled) if int(i) not in other], int)
-            if len(free):
-                margin = model.margin(x[free])
-                sure = np.argsort(-np.abs(margin), kind="stable")[:max(1, int(taken * len(free)))]
-                other.update({int(free[i]): bool(margin[i] > 0) for i in sure if abs(margin[i]) > 2})
-    lines = [Logistic.fit(model.margin(x[check])[:, None], good[check], decay=1e-2) for model, x in zip(fitted, views)]
-    share = np.clip(good[known].mean(), 0.01, 0.99)
-    return QualityModel(fitted, lines, float(np.log(share / (1 - share))))
-
-
 def _described(docs: DataFrame, *more: str) -> DataFrame:
     keys = [F.pmod(F.xxhash64(F.lit(name), F.col(name)), F.lit(PAGE_FEATURES)).cast("int").alias(f"{name}_key") for name in ("source", "lang")]
     return docs.select("doc_id", "text", F.col("n_chars").cast("bigint").alias("n_chars"), *keys, *more)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
-    """Co-train on at most ``sample`` labelled and as many unlabelled
-    documents, picked by a hash of their id. Without a good and a bad document
-    among the labelled ones there is no model."""
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    marked = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
-    some = marked.orderBy(*order).limit(sample)
-    others = docs.select("doc_id").join(marked.select("doc_id"), "doc_id", "left_anti").orderBy(*order).limit(sample)
-    drawn = some.unionByName(others.withColumn("quality", F.lit(None).cast(some.schema["quality"].dataType)))
-    rows = _described(docs.join(F.broadcast(drawn), "doc_id"), "quality")
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measured(docs: DataFrame) -> DataFrame:
+    """What both views know of each document, without its text."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
-            features = [content_features(texts), page_features(batch)]
+            x = content_features(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("quality").cast(pa.int32()), *(lists(x.ravel(), np.full(len(x), x.shape[1])) for x in features)], ["quality", "content", "page"])
+                [*(batch.column(name) for name in ("doc_id", "n_chars", "source_key", "lang_key")), lists(x.ravel(), np.full(len(x), x.shape[1]))],
+                ["doc_id", "n_chars", "source_key", "lang_key", "content"])
+
+    rows = _described(docs)
+    return rows.mapInArrow(measure, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_chars bigint, source_key int, lang_key int, content array<float>")
+
+
+def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The features of both views, content first."""
+    return [batch.column("content").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1), page_features(batch)]
+
 
-    table = rows.mapInArrow(describe, "quality int, content array<float>, page array<float>").toArrow().combine_chunks()
-    labelled = ~np.asarray(table["quality"].is_null())
-    good = pc.fill_null(table["quality"], 0).to_numpy() > 0
-    if not good[labelled].any() or good[labelled].all() or len(good) < 6:
+def _collected(rows: DataFrame) -> pa.RecordBatch | None:
+    """A bounded table on the driver, in an order that partitioning can't change."""
+    table = rows.toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names if name != "content"]).combine_chunks()
+    return table.to_batches()[0] if len(table) else None
+
+
+def _lessons(documents: DataFrame, models: list[Logistic], taught: int) -> DataFrame:
+    """The documents that each view is surest of, ``taught`` for each source,
+    language and class. Tasks choose among their own first, so few rows move."""
+    shared = documents.sparkSession.sparkContext.broadcast(models)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch.column("source_key").to_numpy().astype(np.int64) * PAGE_FEATURES + batch.column("lang_key").to_numpy()
+            for view, (model, x) in enumerate(zip(shared.value, _views(batch))):
+                margin = model.margin(x).round(6)
+                key = 2 * group + (margin > 0)
+                order = np.lexsort((-np.abs(margin), key))
+                first = np.searchsorted(key[order], key[order])
+                order = order[(np.arange(len(order)) - first < taught) & (np.abs(margin[order]) > SURE)]
+                some = batch.take(pa.array(order))
+                yield pa.RecordBatch.from_arrays(
+                    [*some.columns, pa.array(np.full(len(order), view, np.int32)), pa.array(margin[order])], [*some.schema.names, "view", "margin"])
+
+    fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in documents.schema)
+    surest = Window.partitionBy("view", "source_key", "lang_key", F.col("margin") > 0).orderBy(F.desc(F.abs("margin")), "doc_id")
+    return documents.mapInArrow(choose, f"{fields}, view int, margin double").withColumn("place", F.row_number().over(surest)).filter(F.col("place") <= taught)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
+    """Co-train both views on at most ``sample`` labelled documents, picked by a
+    hash of their id, and on what they teach each other about all unlabelled
+    ones. Every third labelled document is kept for calibration. Without a good
+    and a bad document to learn from and to check with there is no model."""
+    marked = labels.filter("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    measured = written(_measured(docs), "measured")
+    known = _collected(measured.join(F.broadcast(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)), "doc_id"))
+    if known is None:
         return None
-    return co_train([table[name].combine_chunks().flatten().to_numpy().reshape(len(good), -1) for name in ("content", "page")], good, labelled)
+    views, good = _views(known), known.column("quality").to_numpy() > 0
+    check = np.arange(len(good)) % 3 == 0
+    if any(part.all() or not part.any() for part in (good[check], good[~check])):
+        return None
+    unlabelled = written(measured.join(marked, "doc_id", "left_anti"), "unlabelled")
+    learnt = [(x[~check], good[~check]) for x in views]
+    models, seen = [Logistic.fit(*rows) for rows in learnt], set()
+    for turn in range(ROUNDS):
+        lessons = _collected(_lessons(unlabelled, models, TAUGHT * (turn + 1)))
+        if lessons is None:
+            break
+        # What was taught once stays as it was taught.
+        named = list(zip(lessons.column("view").to_pylist(), lessons.column("doc_id").to_pylist()))
+        lessons = lessons.filter(pa.array([name not in seen for name in named]))
+        seen.update(named)
+        teacher, taught = lessons.column("view").to_numpy(), lessons.column("margin").to_numpy() > 0
+        learnt = [
+            (np.concatenate([x, new[teacher != view]]), np.concatenate([known_good, taught[teacher != view]]))
+            for view, ((x, known_good), new) in enumerate(zip(learnt, _views(lessons)))]
+        models = [Logistic.fit(*rows) for rows in learnt]
+    lines = [Logistic.fit(model.margin(x[check])[:, None], good[check], decay=1e-2) for model, x in zip(models, views)]
+    share = np.clip(good.mean(), 0.01, 0.99)
+    return QualityModel(models, lines, float(np.log(share / (1 - share))))
 
 
 def quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
