@@ -104,5 +104,5 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("shard", "_part").count().select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(id_col, "_text"))
-    return rows.withColumn("_place", place).join(F.broadcast(offsets), ["shard", "_part"]).select(
+    return rows.withColumn("_place", place).join(offsets, ["shard", "_part"]).select(
         *docs.columns, "shard", (F.col("_before") + F.col("_place") - 1).alias("slot"))
