@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from wellspring.plans import jobs, location, medicine, people, quality, watch, wearable
+from wellspring.plans import history, jobs, location, medicine, people, quality, watch, wearable
 
 
 def future_skips_at_data_end(spark, folder):
@@ -83,10 +83,18 @@ CASES = [
     (people.personal_baseline_alerts, people.PERSONAL_BASELINE_ALERTS_SQL),
     (people.medication_effect, people.MEDICATION_EFFECT_SQL),
     (jobs.daily_life_record, people.DAILY_LIFE_RECORD_SQL),
+    (people.metric_correlations, people.METRIC_CORRELATIONS_SQL),
+    (wearable.weekday_sleep_pattern, wearable.WEEKDAY_SLEEP_PATTERN_SQL),
+    (wearable.daily_wear_coverage, wearable.DAILY_WEAR_COVERAGE_SQL),
+    (location.rejected_fences, location.REJECTED_FENCES_SQL),
+    (location.location_dropped_arrivals, location.LOCATION_DROPPED_ARRIVALS_SQL),
+    (history.sample_timeline, history.SAMPLE_TIMELINE_SQL),
+    (history.wearable_quarantine_load, history.WEARABLE_QUARANTINE_SQL),
 ]
 
 # Jobs that read only the small geofence files, compared at the largest scale too.
 FENCE_CASES = [
+    (location.rejected_fences, location.REJECTED_FENCES_SQL),
     (location.fences, location.POINTS_OF_INTEREST_SQL),
     (quality.check_fence_names, quality.CHECK_FENCE_NAMES_SQL),
     (quality.check_fence_kinds, quality.CHECK_FENCE_KINDS_SQL),

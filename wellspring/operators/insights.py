@@ -110,3 +110,31 @@ def daily_life_record(
     columns = ["STEPS", *vitals, "total_sleep_minutes", "sleep_7d_ma", "mean_score", "medication_state", "places"]
     found = stacked.groupBy("USER_ID", "date").agg(*(F.max(c).alias(c) for c in columns))
     return found.withColumns({"medication_state": F.coalesce("medication_state", F.lit("sober")), "places": F.coalesce("places", F.array().cast("array<string>"))})
+
+
+def metric_correlations(days: DataFrame, least_days: int = 3) -> DataFrame:
+    """How strongly each user's daily metrics move together.
+
+    ``days`` has one row for each ``USER_ID`` and ``date``; all other columns
+    are metrics. With ``lag_days`` 0 both values are of one date, with 1 the
+    second is of the day after. Absent and non-finite values don't count. A pair
+    of metrics with fewer than ``least_days`` days, or of which one never
+    changes, has no row.
+    """
+    names = sorted(c for c in days.columns if c not in ("USER_ID", "date"))
+    finite = lambda c: F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double"))
+    values = F.struct(*(finite(c).alias(c) for c in names))
+    none = F.lit(None)
+    # Each day stands once as itself and once as the day after the one before.
+    sides = F.array(
+        F.struct(F.col("date").alias("date"), values.alias("a"), none.alias("b")),
+        F.struct(F.date_sub("date", 1).alias("date"), none.alias("a"), values.alias("b")))
+    linked = days.select("USER_ID", F.inline(sides)).groupBy("USER_ID", "date").agg(F.first("a", True).alias("a"), F.first("b", True).alias("b"))
+    pair = lambda p, q, lag: F.struct(
+        F.lit(p).alias("metric_a"), F.lit(q).alias("metric_b"), F.lit(lag).alias("lag_days"), F.col(f"a.{p}").alias("x"), F.col(f"{'b' if lag else 'a'}.{q}").alias("y"))
+    pairs = [pair(p, q, lag) for lag in (0, 1) for p in names for q in names if lag or p < q]
+    seen = linked.select("USER_ID", F.inline(F.array(*pairs))).where("x IS NOT NULL AND y IS NOT NULL")
+    changes = lambda c: (F.min(c) < F.max(c)).alias(f"{c}_changes")
+    return seen.groupBy("USER_ID", "metric_a", "metric_b", "lag_days").agg(
+        F.count(F.lit(1)).alias("days"), F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("correlation"), changes("x"), changes("y"),
+    ).where((F.col("days") >= least_days) & F.col("x_changes") & F.col("y_changes")).drop("x_changes", "y_changes")

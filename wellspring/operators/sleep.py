@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from wellspring.functions.binary import uint_le, uint_le_at
 from wellspring.functions.time import (
     LOCAL_TZ,
+    MICROS_PER_MINUTE,
     day_of,
     fold_clock_micros,
     folded_clock,
     is_weekend,
+    iso_weekday,
     time_of_day_micros,
     whole_minutes_between,
 )
@@ -86,6 +88,25 @@ def daily_sleep_duration(periods: DataFrame, keys: Sequence[str] = ("USER_ID",))
     )
 
 
+def weekday_sleep_pattern(nights: DataFrame, weeks: int | None = None, tz: str = LOCAL_TZ) -> DataFrame:
+    """Mean bedtime, wake time and minutes asleep per user and ISO weekday.
+
+    ``nights`` is the output of :func:`daily_sleep_duration`. Clock times are
+    local minutes after midnight, negative for the evening before. With
+    ``weeks``, only the last so many weeks before each user's latest night count.
+    """
+    if weeks is not None:
+        latest = F.max("reporting_date").over(Window.partitionBy("USER_ID"))
+        nights = nights.withColumn("_latest", latest).where(F.date_diff("_latest", "reporting_date") < 7 * weeks)
+    clock = lambda c: F.avg(fold_clock_micros(c, tz) / MICROS_PER_MINUTE)
+    return nights.groupBy("USER_ID", iso_weekday("reporting_date").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("nights"),
+        clock("sleep_start").alias("mean_bedtime_minutes"),
+        clock("wake_time").alias("mean_wake_minutes"),
+        F.avg("total_sleep_minutes").alias("mean_sleep_minutes"),
+    )
+
+
 def daily_sleep_schedule(
     periods: DataFrame, keys: Sequence[str] = ("USER_ID", "DEVICE_ID"), tz: str = LOCAL_TZ
 ) -> DataFrame:

@@ -363,7 +363,7 @@ def _fence_check_frames(fences_with_id: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_fences(spark: SparkSession, files: DataFrame, out: str) -> tuple[DataFrame, list[tuple]]:
-    """Stage the fence catalogue and its rejected features, run the five
+    """Stage the fence catalogue, publish what was rejected and why, run the five
     catalogue checks on the staged rows and commit only if all pass and every
     file could be read; the paths of unreadable ones are published as a table.
     Returns the staged fences and ``(check_name, passed, violations, published)``."""
@@ -373,7 +373,7 @@ def publish_fences(spark: SparkSession, files: DataFrame, out: str) -> tuple[Dat
     with_id = spark.read.parquet(f"{audit_path}/{store.stage(places.points_of_interest(files, with_id=True), audit_path)}")
     version = store.stage(with_id.drop("fence_id"), path)
     staged = spark.read.parquet(f"{path}/{version}")
-    store.publish(spark, places.rejected_features(files), store.table_path(out, "places", "bronze", "rejected_features"))
+    store.publish(spark, places.rejected_fences(files), store.table_path(out, "places", "bronze", "rejected_fences"))
     unreadable_path = store.table_path(out, "places", "bronze", "unreadable_files")
     store.publish(spark, places.unreadable_files(files), unreadable_path)
     frames = _fence_check_frames(with_id)

@@ -26,6 +26,16 @@ def fences_with_id(spark: SparkSession, root: str) -> DataFrame:
     return places.points_of_interest(read_table(spark, root, "place_files"), with_id=True)
 
 
+def rejected_fences(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable geofence files and rejected features, with the reason."""
+    return places.rejected_fences(read_table(spark, root, "place_files"))
+
+
+def location_dropped_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrival stamps, as written, of log lines dropped because of them."""
+    return loc.dropped_arrivals(loc.classify_lines(_lines(spark, root))).withColumnRenamed("raw_arrival", "arrived_at_raw")
+
+
 def location_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed pings, one per kept log line."""
     return loc.location_records(_lines(spark, root))
@@ -130,6 +140,8 @@ SELECT path, count(*) AS lines, count(*) FILTER (WHERE status = 'kept') AS kept,
 FROM classified GROUP BY GROUPING SETS ((path), ())
 """
 
+LOCATION_DROPPED_ARRIVALS_SQL = _CLASSIFIED_LINES_CTE + " SELECT path, raw_arrival AS arrived_at_raw FROM classified WHERE status = 'dropped'"
+
 LOCATION_GAP_REPORT_SQL = "WITH recs AS (" + LOCATION_RECORDS_SQL + r"""),
 times AS (
   SELECT "user", device, "timestamp", count(*) AS n FROM recs WHERE "timestamp" IS NOT NULL GROUP BY ALL),
@@ -201,6 +213,15 @@ POINTS_OF_INTEREST_SQL = "WITH " + FENCES_CTE + """
 SELECT name, kind, geometry_type, lat, lon, radius_m, lon_min, lon_max, lat_min, lat_max FROM fences
 """
 
+REJECTED_FENCES_SQL = "WITH " + FENCES_CTE + """,
+objects AS (SELECT path, content, CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END AS is_object FROM place_files)
+SELECT path, NULL AS feature_no, NULL AS name, 'file' AS reason FROM objects
+WHERE CASE WHEN is_object THEN coalesce(json_type(content, '$.features') <> 'ARRAY', false) ELSE true END
+UNION ALL
+SELECT path, feature_no, CASE WHEN coalesce(name, '') = '' THEN '<unnamed>' ELSE name END, CASE WHEN coalesce(name, '') = '' THEN 'name' ELSE 'geometry' END
+FROM fence_judged WHERE coalesce(name, '') = '' OR NOT (is_circle OR is_rect)
+"""
+
 # Great-circle distance in metres from ping p to circle centre f.
 _HAVERSINE = """2 * 6371000.0 * asin(sqrt(pow(sin(radians(f.lat - p.lat) / 2), 2)
     + cos(radians(p.lat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - p.lon) / 2), 2)))"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,19 @@ def sleep_score_drivers(spark: SparkSession, root: str) -> DataFrame:
     return insights.sleep_score_drivers(sessions, wearable.steps_vs_stress(spark, root))
 
 
+def metric_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each pair of a user's daily metrics moves together, on one
+    day and from one day to the next."""
+    scores = wearable.sleep_sessions(spark, root).groupBy("USER_ID", day_of("rec").alias("date")).agg(F.avg("score").alias("sleep_score"))
+    parts = [
+        wearable.steps_per_day(spark, root).select("USER_ID", "date", "STEPS"), scores,
+        wearable.daily_health_snapshot(spark, root).select("USER_ID", "date", "avg_hrv", "avg_spo2", "avg_stress", "avg_temperature_c", "heart_rate_median"),
+        wearable.daily_sleep_duration(spark, root).select("USER_ID", F.col("reporting_date").alias("date"), "total_sleep_minutes")]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    metrics = [c for c in stacked.columns if c not in ("USER_ID", "date")]
+    return insights.metric_correlations(stacked.groupBy("USER_ID", "date").agg(*(F.max(c).alias(c) for c in metrics)))
+
+
 def daily_life_record(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Everything known about a user's day in one row."""
     return insights.daily_life_record(
@@ -146,3 +160,18 @@ o AS (SELECT y, total_steps / 1000 AS a, avg_stress AS b
       JOIN days ON days.USER_ID = s.USER_ID AND days.date + 1 = s.date WHERE avg_stress IS NOT NULL)"""
 #: The observations behind ``sleep_score_drivers``, for any other solver.
 SLEEP_SCORE_OBSERVATIONS_SQL = _DRIVERS_CTE + " SELECT y, a, b FROM o"
+
+METRIC_CORRELATIONS_SQL = (
+    "WITH s AS (" + wearable.DAILY_HEALTH_SNAPSHOT_SQL + "), p AS (" + wearable.STEPS_PER_DAY_SQL + "), n AS (" + wearable.DAILY_SLEEP_DURATION_SQL
+    + "), sessions AS (" + wearable.SLEEP_SESSIONS_SQL + """),
+m AS (
+  SELECT USER_ID, date, 'STEPS' AS metric, CAST(STEPS AS DOUBLE) AS value FROM p
+  UNION ALL SELECT USER_ID, date, unnest(['avg_hrv', 'avg_spo2', 'avg_stress', 'avg_temperature_c', 'heart_rate_median']),
+                   unnest([avg_hrv, avg_spo2, avg_stress, avg_temperature_c, heart_rate_median]) FROM s
+  UNION ALL SELECT USER_ID, reporting_date, 'total_sleep_minutes', total_sleep_minutes FROM n
+  UNION ALL SELECT USER_ID, CAST(rec AS DATE), 'sleep_score', avg(score) FROM sessions GROUP BY ALL),
+v AS (SELECT * FROM m WHERE isfinite(value))
+SELECT a.USER_ID, a.metric AS metric_a, b.metric AS metric_b, CAST(b.date - a.date AS INTEGER) AS lag_days, count(*) AS days, corr(a.value, b.value) AS correlation
+FROM v a JOIN v b ON a.USER_ID = b.USER_ID AND (a.date = b.date AND a.metric < b.metric OR b.date = a.date + 1)
+GROUP BY ALL HAVING count(*) >= 3 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+""")

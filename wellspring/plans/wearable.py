@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.operators import coverage
 from wellspring.operators import sleep as sleep_ops
 from wellspring.operators import vitals as vital_ops
 from wellspring.schemas import SAMPLE_TABLES
@@ -100,6 +101,18 @@ def daily_sleep_schedule(spark: SparkSession, root: str) -> DataFrame:
     return sleep_ops.daily_sleep_schedule(sleep_periods(spark, root))
 
 
+def weekday_sleep_pattern(spark: SparkSession, root: str, weeks: int | None = None) -> DataFrame:
+    """Mean bedtime, wake time and minutes asleep per user and weekday."""
+    return sleep_ops.weekday_sleep_pattern(daily_sleep_duration(spark, root), weeks)
+
+
+def daily_wear_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and day: minutes worn and measured, the longest gap and missing days."""
+    tables = {"hrv": "hrv", "stress": "stress", "spo2": "spo2", "temperature": "temperature", "respiration": "respiratory_rate"}
+    metrics = {name: (bronze(spark, root, vital_ops.METRICS[m][0]), vital_ops.METRICS[m][1]) for name, m in tables.items()}
+    return coverage.daily_wear_coverage(bronze(spark, root, "activity_samples"), metrics)
+
+
 def sleep_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Decoded session headers, garbage dropped, numbered per device."""
     return sleep_ops.sleep_sessions(read_table(spark, root, "sleep_session_blobs"))
@@ -486,3 +499,41 @@ rolled AS (
 SELECT USER_ID, night, count(*) AS minutes_with_heart_rate, min(mean_hr) AS resting_heart_rate
 FROM rolled GROUP BY USER_ID, night
 """
+
+WEEKDAY_SLEEP_PATTERN_SQL = "WITH nights AS (" + DAILY_SLEEP_DURATION_SQL + """),
+clock AS (
+  SELECT USER_ID, CAST(isodow(reporting_date) AS INTEGER) AS weekday, total_sleep_minutes,
+         epoch_us(sleep_start + INTERVAL 7 HOUR) % 86400000000 / 60000000 AS bed, epoch_us(wake_time + INTERVAL 7 HOUR) % 86400000000 / 60000000 AS wake
+  FROM nights)
+SELECT USER_ID, weekday, count(*) AS nights, avg(CASE WHEN bed > 900 THEN bed - 1440 ELSE bed END) AS mean_bedtime_minutes,
+       avg(CASE WHEN wake > 900 THEN wake - 1440 ELSE wake END) AS mean_wake_minutes, avg(total_sleep_minutes) AS mean_sleep_minutes
+FROM clock GROUP BY USER_ID, weekday
+"""
+
+DAILY_WEAR_COVERAGE_SQL = """
+WITH samples AS (
+  SELECT USER_ID, make_timestamp(TIMESTAMP * 1000000) AS instant, 'worn' AS kind FROM activity_samples
+  UNION ALL SELECT USER_ID, make_timestamp(TIMESTAMP * 1000000), 'heart_rate' FROM activity_samples WHERE HEART_RATE <> 255
+  UNION ALL SELECT USER_ID, make_timestamp(TIMESTAMP * 1000), CASE WHEN VALUE IS NOT NULL THEN 'hrv' END FROM hrv_samples
+  UNION ALL SELECT USER_ID, make_timestamp(TIMESTAMP * 1000), CASE WHEN STRESS IS NOT NULL THEN 'stress' END FROM stress_samples
+  UNION ALL SELECT USER_ID, make_timestamp(TIMESTAMP * 1000), CASE WHEN SPO2 IS NOT NULL THEN 'spo2' END FROM spo2_samples
+  UNION ALL SELECT USER_ID, make_timestamp(TIMESTAMP * 1000), CASE WHEN TEMPERATURE IS NOT NULL THEN 'temperature' END FROM temperature_samples
+  UNION ALL SELECT USER_ID, make_timestamp(TIMESTAMP * 1000), CASE WHEN RATE IS NOT NULL THEN 'respiration' END FROM respiration_samples),
+minutes AS (
+  SELECT DISTINCT USER_ID, CAST(instant AS DATE) AS date, kind, date_diff('minute', date_trunc('day', instant), date_trunc('minute', instant)) AS minute
+  FROM samples WHERE instant >= TIMESTAMP '2026-01-01'),
+edges AS (
+  SELECT USER_ID, date, minute FROM minutes WHERE kind = 'worn'
+  UNION ALL SELECT DISTINCT USER_ID, date, unnest([-1, 1440]) FROM minutes),
+gaps AS (
+  SELECT USER_ID, date, max(gap) AS longest_gap_minutes
+  FROM (SELECT USER_ID, date, minute - lag(minute) OVER (PARTITION BY USER_ID, date ORDER BY minute) - 1 AS gap FROM edges) GROUP BY ALL),
+days AS (
+  SELECT USER_ID, date, count(*) FILTER (WHERE kind = 'worn') AS worn_minutes, count(*) FILTER (WHERE kind = 'heart_rate') AS heart_rate_minutes,
+         count(*) FILTER (WHERE kind = 'hrv') AS hrv_minutes, count(*) FILTER (WHERE kind = 'stress') AS stress_minutes,
+         count(*) FILTER (WHERE kind = 'spo2') AS spo2_minutes, count(*) FILTER (WHERE kind = 'temperature') AS temperature_minutes,
+         count(*) FILTER (WHERE kind = 'respiration') AS respiration_minutes
+  FROM minutes GROUP BY ALL)
+SELECT days.*, longest_gap_minutes, coalesce(date - lag(date) OVER (PARTITION BY USER_ID ORDER BY date) - 1, 0) AS missing_days
+FROM days JOIN gaps USING (USER_ID, date)
+"""

@@ -24,18 +24,16 @@ FENCE_KINDS = ("point-of-interest", "area", "region", "territory")
 # Name reported for a rejected feature without one.
 UNNAMED = "<unnamed>"
 
-_FEATURES_SCHEMA = T.StructType([
-    T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("properties", T.StructType([
-            T.StructField("name", T.StringType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("radius_m", T.StringType()),
-        ])),
-        T.StructField("geometry", T.StructType([
-            T.StructField("type", T.StringType()),
-            T.StructField("coordinates", T.StringType()),
-        ])),
-    ]))),
+_FEATURE_SCHEMA = T.StructType([
+    T.StructField("properties", T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("radius_m", T.StringType()),
+    ])),
+    T.StructField("geometry", T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("coordinates", T.StringType()),
+    ])),
 ])
 
 _POINT = T.ArrayType(T.DoubleType())
@@ -65,12 +63,26 @@ def _rectangle(rings: Column) -> dict[str, Column]:
     }
 
 
+def _features() -> Column:
+    """The features of a file as JSON texts; null if it has no list of them."""
+    return F.from_json("content", "features array<string>", {"allowSingleQuotes": "false"}).getField("features")
+
+
+def _readable() -> Column:
+    """Whether a file is one JSON object whose features, if any, are a list."""
+    # Inside a list and inside an object, nothing can follow the object unseen.
+    alone = (F.json_array_length(F.concat(F.lit("["), "content", F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"file":'), "content", F.lit("}"))).isNotNull()
+    keys = F.json_object_keys("content")
+    return F.coalesce(alone & keys.isNotNull() & (~F.array_contains(keys, "features") | _features().isNotNull()), F.lit(False))
+
+
 def parse_features(files: DataFrame) -> DataFrame:
-    """All features of all files with their parsed shape and an ``accepted``
-    flag; ``feature_no`` is the position in the file's features array."""
-    features = files.select(
-        "path", F.posexplode(F.from_json("content", _FEATURES_SCHEMA).getField("features")).alias("feature_no", "f")
-    )
+    """All features of all readable files with their parsed shape and an
+    ``accepted`` flag; ``feature_no`` is the position in the file's features
+    array."""
+    features = files.where(_readable()).select("path", F.posexplode(_features()).alias("feature_no", "text")).select(
+        "path", "feature_no", F.from_json("text", _FEATURE_SCHEMA).alias("f"))
     name = F.col("f.properties.name")
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
@@ -110,14 +122,25 @@ def points_of_interest(files: DataFrame, with_id: bool = False) -> DataFrame:
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """Paths of files that are no JSON object with a list of features."""
-    return files.filter(F.from_json("content", _FEATURES_SCHEMA).getField("features").isNull()).select("path")
+    """Paths of files that are not one JSON object, or whose features are no
+    list. A file without features is readable and empty."""
+    return files.where(~_readable()).select("path")
 
 
 def rejected_features(files: DataFrame) -> DataFrame:
-    """Rejected features by name (``<unnamed>`` without one), per file."""
-    rej = parse_features(files).filter(~F.col("accepted"))
-    return rej.select(
+    """Rejected features with the reason: no ``name`` (reported as
+    ``<unnamed>``), or else a ``geometry`` that is neither circle nor rectangle."""
+    nameless = F.col("name").isNull() | (F.col("name") == "")
+    return parse_features(files).where(~F.col("accepted")).select(
         "path", "feature_no",
-        F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit(UNNAMED)).otherwise(F.col("name")).alias("name"),
+        F.when(nameless, F.lit(UNNAMED)).otherwise(F.col("name")).alias("name"),
+        F.when(nameless, F.lit("name")).otherwise(F.lit("geometry")).alias("reason"),
     )
+
+
+def rejected_fences(files: DataFrame) -> DataFrame:
+    """Everything that is missing from the catalogue: one row for each
+    unreadable file, with the reason ``file``, and for each rejected feature."""
+    whole = unreadable_files(files).select(
+        "path", F.lit(None).cast("int").alias("feature_no"), F.lit(None).cast("string").alias("name"), F.lit("file").alias("reason"))
+    return whole.unionByName(rejected_features(files))
