@@ -87,6 +87,26 @@ def test_signatures_in_wrapped_notices():
     assert [x[0] for x in signatures("written in ruby\n\n## license\n\nmit")] == ["mit"]
 
 
+def test_signatures_of_headings_and_expressions():
+    labels = lambda text: sorted({x[0] for x in signatures(text.lower())})
+    for text, found in {
+        "                                 Apache License\n                           Version 2.0, January 2004\n": ["apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["gpl-3.0"],
+        "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n": ["lgpl-2.1"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n\nVersion 3, 19 November 2007": ["agpl-3.0"],
+        "Mozilla Public License Version 2.0\n==================================": ["mpl-2.0"],
+        "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "This text is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by-4.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause": ["bsd-3-clause", "gpl-2.0"],
+        "SPDX-License-Identifier: (ISC)": ["isc"],
+        "We moved from Apache 2.0.52 to Apache 2.4 and kept our fishing license.": [],
+        "Ruby has a driving license, version 2 of her life began.": [],
+    }.items():
+        assert labels(text) == found, (text, labels(text))
+
+
 def test_scan_of_odd_tables(spark):
     docs = odd_rows(spark)
     got = license_scan(docs)

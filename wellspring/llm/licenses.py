@@ -94,7 +94,7 @@ CC_TERMS = {
     "by-nc-nd": r"attribution[- ]non[- ]?commercial[- ]no[- ]?deriv(?:ative)?s(?: works)?",
 }
 LICENSES += [
-    (f"cc-{terms}-{version}", "cc|creative", rf"cc-{terms}-{version}".replace(".", r"\."), rf"(?:creative commons {words}|cc[- ]{terms})(?: (?:international|unported))?{V}{version}".replace("4.0", r"4(?:\.0)?").replace("3.0", r"3(?:\.0)?"))
+    (f"cc-{terms}-{version}", "cc|creative", rf"cc-{terms}-{version}".replace(".", r"\."), rf"(?:creative commons {words}|cc[- ]{terms})(?: (?:international|unported))?{V}{version}(?: (?:international|unported))?".replace("4.0", r"4(?:\.0)?").replace("3.0", r"3(?:\.0)?"))
     for terms, words in CC_TERMS.items() for version in ("3.0", "4.0")
 ]
 #: Sentences and addresses that belong to one licence: label, keyword, pattern.
@@ -131,13 +131,17 @@ SENTENCES = [
 #: How a licence is named, in order of priority: keywords of which one must also
 #: be in the text, the pattern around the tag or name, and how sure a match is.
 #: ``\x20`` is a gap without an empty line: a heading "License" has no part in the
-#: name that ends the paragraph before it.
+#: name that ends the paragraph before it. A machine-readable tag may hold an
+#: expression of several licences; the group is then the span of a later one.
 FORMS = [
-    ("spdx", r"spdx-license-identifier:\s*{tag}(?![\w.-])", 1.0),
-    ("licen|released|distributed|available|provided|published|covered", r"\b(?:licen[cs]ed|released|distributed|available|provided|published|covered) (?:to you )?(?:by|under) (?:the )?(?:terms of (?:the )?)?(?:{name})(?: (?:public )?licen[cs]e)?\b", 0.9),
+    ("spdx", r"spdx-license-identifier:[\s(]*(?:{tag}|(?:[\w.+-]+[\s)]+(?:or|and|with)[\s(]+)+({tag}))(?![\w.-])", 1.0),
+    ("licen|released|distributed|available|provided|published|covered", r"\b(?:licen[cs]ed|released|distributed|available|provided|published|covered) (?:to you )?(?:by|under) (?:the |an? )?(?:terms of (?:the |an? )?)?(?:{name})(?: (?:public )?licen[cs]e)?\b", 0.9),
     ("licen", r"\b(?:{name})(?:\x20software)?\x20licen[cs]e\b", 0.7),
     ("licen", r"\blicen[cs]e[:\s]\s*(?:{name})\b", 0.6),
 ]
+#: A licence's own heading: its full name, with the version if it has several. The
+#: word "license" comes before any digit, so that "apache 2.0" alone is software.
+HEADING = ("licen|creative", r"\b(?<!lesser )(?<!library )(?<!affero )(?=[a-z\s]*licen[cs]e|creative commons)(?:{name})(?!\.?\w)", 0.8)
 SENTENCE_SCORE, PHRASE_SCORE = 0.95, 0.5
 #: White space longer than one blank, with comment marks before and after line ends.
 _MARK = r"(?:[*#/;%>|!]+|--+|<!--|-->|\.\\\"|[\"'](?=\s)|::|(?:dnl|@?rem)(?=\s))"
@@ -164,6 +168,8 @@ def rules() -> tuple[list[Rule], ahocorasick.Automaton]:
     found = [_rule(label, [keys], pattern, SENTENCE_SCORE) for label, keys, pattern in SENTENCES]
     for gate, form, score in FORMS:
         found += [_rule(label, [gate, keys], form.format(tag=tag, name=name), score) for label, keys, tag, name in LICENSES]
+    gate, form, score = HEADING
+    found += [_rule(label, [gate, keys], form.format(name=name), score) for label, keys, _, name in LICENSES if "licen" in name or "creative commons" in name]
     found.sort(key=lambda rule: -rule.score)
     keywords = ahocorasick.Automaton()
     for key in sorted({key for rule in found for keys in rule.keywords for key in keys}):
@@ -203,7 +209,7 @@ def signatures(text: str) -> list[tuple[str, int, int, float]]:
         return kept
     text, after, missing = unwrap(text)
     for rule in possible:
-        spans = [m.span() for m in rule.pattern.finditer(text)]
+        spans = [m.span(m.lastindex or 0) for m in rule.pattern.finditer(text)]
         if spans and kept:
             starts = np.array([k[1] for k in kept])
             order = np.argsort(starts)
