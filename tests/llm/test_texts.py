@@ -145,6 +145,16 @@ def test_language_of_held_out_texts(spark):
     assert fit_language_model(empty) is None and identify_language(docs, None).filter("lang_pred = 'und'").count() == docs.count()
 
 
+def test_language_model_does_not_depend_on_partitions(spark):
+    rng = random.Random(3)
+    lang = [rng.choice(list(SPEECH)) for _ in range(300)]
+    docs = documents(spark, [speech(rng, code) for code in lang], lang=lang)
+    first, *others = (fit_language_model(docs.repartition(n), per_language=20) for n in (1, 7, 40))
+    for model in others:
+        assert (model.family.machines == first.family.machines).all()
+        assert all((model.languages[name].machines == first.languages[name].machines).all() for name in first.languages)
+
+
 def test_unknown_languages_and_gibberish_go(spark):
     rng = random.Random(8)
     lang = [rng.choice(list(SPEECH)) for _ in range(300)]

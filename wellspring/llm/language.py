@@ -34,6 +34,8 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNKNOWN = "und"
 FEATURES, ORDERS = 1 << 12, (1, 2, 3)
 PER_LANGUAGE = 400
+#: The sample of a language is first picked within so many shares of it.
+SHARES = 64
 #: Texts of fewer bytes are too short to tell an unknown language from a known one.
 SHORT_TEXT = 200
 _ASCII_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
@@ -132,10 +134,12 @@ class Model:
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> Model | None:
     """Fit the machines on at most ``per_language`` documents of each language,
     picked by a hash of their id. Rows without text or language don't count;
-    without any row there is no model."""
+    without any row there is no model. The order of rows makes no difference."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw")).filter("lang is not null")
-    order = Window.partitionBy("lang").orderBy("draw")
-    drawn = rows.select("lang", "draw").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    drawn = rows.select("lang", "draw")
+    # The first of each share hold the first of all, so no task sees a whole language.
+    for group in (["lang", F.pmod("draw", F.lit(SHARES))], ["lang"]):
+        drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("draw"))).filter(F.col("place") <= per_language)
     sample = rows.join(F.broadcast(drawn.select("lang", "draw").distinct()), ["lang", "draw"], "left_semi")
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +147,13 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
             keep = has_letter(texts)
             rows = profiles(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").filter(pa.array(keep)), lists(rows[keep].ravel(), np.full(keep.sum(), FEATURES))], ["lang", "profile"]
+                [*(batch.column(c).filter(pa.array(keep)) for c in ("lang", "draw", "text_hash")), lists(rows[keep].ravel(), np.full(keep.sum(), FEATURES))],
+                ["lang", "draw", "text_hash", "profile"],
             )
 
-    table = sample.mapInArrow(describe, "lang string, profile array<float>").toArrow()
+    sample = sample.withColumn("text_hash", F.xxhash64("text"))
+    table = sample.mapInArrow(describe, "lang string, draw bigint, text_hash bigint, profile array<float>").toArrow()
+    table = table.sort_by([(c, "ascending") for c in ("draw", "text_hash", "lang")])
     if not len(table):
         return None
     languages = np.array(table["lang"].to_pylist(), object)
@@ -160,7 +167,7 @@ def _predicted(model: Model | None, texts: Texts) -> tuple[np.ndarray, np.ndarra
     if model:
         known = has_letter(texts)
         found, sure = model.predict(profiles(texts))
-        language[known], score[known] = found[known], sure[known]
+        language[known], score[known] = found[known], np.round(sure[known], 6)
     return language, score
 
 
