@@ -141,9 +141,8 @@ def prove(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
     ``siblings``: for each level, from the leaf to the root, the other child
     (null where a node went up alone) and whether that is the left one."""
     leaves = manifest.leaves if requests is None else requests
-    start = manifest.leaves.sparkSession.range(1).select(
-        F.lit("").alias("tree"), F.lit(0).cast("bigint").alias("place"), F.unhex(F.lit(manifest.root)).alias("digest"),
-        F.array().cast("array<struct<left: boolean, node: binary>>").alias("path"))
+    # The root's record is the only one of its table.
+    start = manifest.top[0].select("tree", "place", "digest", F.array().cast("array<struct<left: boolean, node: binary>>").alias("path"))
     wanted = leaves.select(F.col("tree").alias("name")).distinct().join(manifest.trees, "name")
     roots = _descended(start, wanted.select(F.lit("").alias("tree"), "place"), manifest.top)
     roots = roots.join(manifest.trees, "place").select(F.col("name").alias("tree"), F.lit(0).cast("bigint").alias("place"), "digest", "path")
