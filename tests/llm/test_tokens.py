@@ -40,3 +40,11 @@ def test_tables_round_trip(spark, library):
         assert row["decoded"] == texts[row["doc_id"]]
         assert row["token_ids"] == library.encode(texts[row["doc_id"]], add_special_tokens=False).ids
     assert tokenize(documents(spark, []), FILE).count() == 0
+
+
+def test_texts_decoded_together_equal_those_decoded_alone():
+    own, rng = Encoder(open(FILE, encoding="utf-8").read()), random.Random(3)
+    whole = [own.encode(text) for text in ("", "two words", "漢字 <|endoftext|>", "")]
+    cut = [np.array([rng.randrange(len(own.text_of)) for _ in range(n)], np.int32) for n in (0, 1, 40)]
+    for rows in (whole, cut, whole + cut):
+        assert own.decode_all(rows).to_pylist() == [own.decode(ids) for ids in rows]

@@ -1,12 +1,12 @@
 """Exact byte-pair encoding and decoding of whole texts.
 
 A tokenizer file names the merges. For each distinct piece of text that the
-split pattern cuts out, the encoder fills in, prefix by prefix, the one token
-that can stand last: an automaton over the vocabulary lists every token that
-ends there, and a token fits if the last token of the prefix before it may
-stand beside it. Two tokens may stand side by side exactly when no merge
-across their boundary would have come first. Following the last tokens
-backwards gives the ids, in time proportional to the piece's length.
+split pattern cuts out, the encoder takes the longest token that may stand
+beside the one before, and goes back to a shorter one where nothing fits. Two
+tokens may stand side by side exactly when no merge across their boundary would
+have come first. Only one row of tokens of a text fits throughout, so a place
+that led nowhere is never tried again, and the time is proportional to the
+piece's length.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -68,12 +68,21 @@ class Encoder:
             pair, whole = (vocab[left], vocab[right]), vocab[left + right]
             self.rank[pair] = rank
             self.parts.setdefault(whole, (rank, *pair))
-        self.tokens = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        tokens = {}
         for token, i in vocab.items():
             text = self.text_of[i]
             if token not in self.special and (len(text) == 1 or i in self.parts and self._arises(i)):
-                self.tokens.add_word(text.decode("latin-1"), i)
-        self.tokens.make_automaton()
+                tokens[text.decode("latin-1")] = i
+        #: For every beginning of a token, the longest token that it begins with,
+        #: and for every token, the next shorter one that it begins with.
+        self.longest: dict[str, int] = {}
+        self.shorter = [-1] * len(self.text_of)
+        for text in sorted(tokens):  # a beginning comes before what it begins
+            found = -1
+            for end in range(1, len(text)):
+                found = self.longest.setdefault(text[:end], found)
+            self.longest[text], self.shorter[tokens[text]] = tokens[text], found
+        self.table = pa.array(self.text_of, pa.binary())
         self.length = [len(t) for t in self.text_of]
         self.split = regex.compile(PIECES).findall
         self.split_ascii = re.compile(ASCII_PIECES, re.ASCII).findall
@@ -117,23 +126,29 @@ class Encoder:
         return fit
 
     def piece(self, piece: str) -> bytes:
-        """The packed ids of one piece: the last token of every prefix, then back."""
-        text, length, fits = piece.encode().decode("latin-1"), self.length, self.fits
-        last = [-1] * len(text)
-        for end, token in self.tokens.iter(text):
-            if last[end] < 0:
-                start = end - length[token]
-                if start < 0:
-                    last[end] = token
-                elif (before := last[start]) >= 0:
-                    fit = fits.get((before, token))
-                    if self._fit(before, token) if fit is None else fit:
-                        last[end] = token
-        ids, end = [], len(text) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= length[last[end]]
-        return np.array(ids[::-1], np.int32).tobytes()
+        """The packed ids of one piece."""
+        text, length, fits, longest, shorter = piece.encode().decode("latin-1"), self.length, self.fits, self.longest, self.shorter
+        ids, start, before, token, dead = [], 0, -1, -1, set()
+        while start < len(text):
+            if token < 0:
+                end = start + 1
+                while (longer := longest.get(text[start:end])) is not None:
+                    token, end = longer, end + 1
+                    if end > len(text):
+                        break
+            fit = start + length[token] not in dead
+            if fit and before >= 0:
+                fit = fits.get((before, token))
+                if fit is None:
+                    fit = self._fit(before, token)
+            if fit:
+                ids.append(token)
+                start, before, token = start + length[token], token, -1
+            elif (token := shorter[token]) < 0:
+                dead.add(start)
+                token = ids.pop()
+                start, before = start - length[token], ids[-1] if ids else -1
+        return array("i", ids).tobytes()
 
     def _pieces(self, text: str) -> bytes:
         """The packed ids of a text without special tokens."""
@@ -162,6 +177,15 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
+    def decode_all(self, ids: list[np.ndarray]) -> pa.Array:
+        """The text of each row of ids, as ``decode`` gives it."""
+        _, offsets, data = self.table.take(pa.array(np.concatenate(ids))).buffers()
+        ends = np.frombuffer(offsets, np.int32)[np.cumsum([0, *map(len, ids)])]
+        try:
+            return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), data]).cast(pa.string())
+        except pa.ArrowInvalid:  # not all of it is UTF-8
+            return pa.array(map(self.decode, ids), pa.string())
+
 
 def tokenize(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again from the ids.
@@ -183,8 +207,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 ids = [model.encode(text or "") for text in part.column("text").to_pylist()]
-                decoded = pa.array([model.decode(x) for x in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column("id"), lists(np.concatenate(ids), [len(x) for x in ids]), decoded], ["id", "token_ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), lists(np.concatenate(ids), [len(x) for x in ids]), model.decode_all(ids)], ["id", "token_ids", "decoded"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {kind}, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)
