@@ -75,3 +75,9 @@ def test_payloads_stamps_and_instants(spark):
     assert sorted(r.status for r in L.classify_lines(df).collect()) == ["kept", "skipped", "skipped", "skipped"]
     [row] = L.location_records(df).withColumn("arrived", F.unix_seconds("arrived_at")).withColumn("created", F.unix_seconds("created_at")).collect()
     assert (row.id, row.arrived, row.timestamp, row.created) == ("basic", 1770091506, None, 5)
+
+
+def test_each_line_is_parsed_once(spark):
+    plan = L.location_records(lines(spark, [(P, GOOD)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert plan.count("from_json(") + plan.count("jsontostructs(") == 1

@@ -73,11 +73,14 @@ def path_parts(path: Column) -> dict[str, Column]:
     }
 
 
-def _parse_arrival(raw: Column) -> Column:
-    """Arrival instant, or null when the stamp is not ISO-8601 with Z/offset."""
+def _arrival_stamp(raw: Column) -> Column:
+    """The bare arrival stamp, in the extended form with separators."""
     s = F.btrim(raw, F.lit(_ARRIVAL_TRIM))
-    # The basic form without separators means the same as the extended one.
-    s = F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6")
+    return F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6")
+
+
+def _parse_arrival(s: Column) -> Column:
+    """Arrival instant, or null when the stamp is not ISO-8601 with Z/offset."""
     # Normalise +HHMM and +HH offsets to +HH:MM, which Spark's parser reads.
     s_norm = F.regexp_replace(F.regexp_replace(s, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"([+-]\d{2})$", "$1:00")
     return F.when(s.rlike(ARRIVAL_PATTERN), F.try_to_timestamp(s_norm))
@@ -101,29 +104,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     parts = path_parts(F.col("path"))
     stripped = F.btrim(F.col("line"), F.lit(_SPACE_CHARS))
-    with_fields = lines.select(
-        "path", "line",
+    # Each step stands in a generator: Catalyst neither merges a later step
+    # into it nor pushes filters below it, so every line is split, its payload
+    # parsed and each regular expression applied a single time.
+    split = lines.select("path", "line", F.inline(F.array(F.struct(
         parts["user"].alias("user"), parts["device"].alias("device"), parts["month"].alias("_month"),
         F.split(stripped, "\t", 3).alias("_fields"),
-    )
+    ))))
     fields = F.col("_fields")
-    payload_text = fields.getItem(2)
     three = F.size(fields) == 3
+    payload_text = F.when(three, fields.getItem(2))
     # As the only element of a list, an object can have nothing after it.
     payload = F.from_json(F.concat(F.lit("["), payload_text, F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), _JSON_OPTIONS)
-    # The payload is parsed once per line inside a generator: Catalyst does
-    # not push later filters below it, so the JSON parser and the regular
-    # expressions are not re-evaluated inside each predicate.
-    parsed = with_fields.select(
-        "path", "line", "user", "device", "_month",
-        F.inline(F.array(F.struct(
-            (fields.getItem(0) == "").alias("_blank"),
-            F.when(three & (F.size(payload) == 1), payload.getItem(0)).alias("_p"),
-            F.when(three, F.rtrim(payload_text).endswith("}")).alias("_closed"),
-            F.when(three, fields.getItem(0)).alias("raw_arrival"),
-            F.when(three, _parse_arrival(fields.getItem(0))).alias("_arrived"),
-        ))),
-    )
+    read = split.select("path", "line", "user", "device", "_month", F.inline(F.array(F.struct(
+        (fields.getItem(0) == "").alias("_blank"),
+        payload.alias("_payload"),
+        F.rtrim(payload_text).endswith("}").alias("_closed"),
+        F.when(three, fields.getItem(0)).alias("raw_arrival"),
+        F.when(three, _arrival_stamp(fields.getItem(0))).alias("_stamp"),
+    ))))
+    parsed = read.select("path", "line", "user", "device", "_month", "_blank", "_closed", "raw_arrival", F.inline(F.array(F.struct(
+        F.when(F.size("_payload") == 1, F.col("_payload").getItem(0)).alias("_p"),
+        _parse_arrival(F.col("_stamp")).alias("_arrived"),
+    ))))
     is_object = F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & F.coalesce(F.col("_closed"), F.lit(False))
     is_location = F.coalesce(is_object & (F.col("_p._type") == "location"), F.lit(False))
     arrived = F.col("_arrived")
