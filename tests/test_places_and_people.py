@@ -44,6 +44,18 @@ def test_trips_have_no_visit_between(spark):
     assert place_to_place_trips(spark.createDataFrame([], VISITS)).count() == 0
 
 
+def test_trips_compute_the_visits_once(spark):
+    rows, seen = some_visits(random.Random(5), 20), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert place_to_place_trips(spark.createDataFrame(rows, VISITS).mapInArrow(count, VISITS)).count() > 0
+    assert seen.value == len(rows)
+
+
 def test_stretches_cover_the_same_minutes(spark):
     rows = some_visits(random.Random(3), 50)
     got = sorted(tuple(r) for r in covered_stretches(spark.createDataFrame(rows, VISITS), ["user"]).collect())

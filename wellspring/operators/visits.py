@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions.time import day_of, whole_minutes_between
 from wellspring.operators.series import day_bucket, with_neighbours, with_running_max_before
+from wellspring.sources.scratch import written
 
 # Longest gap, in minutes, between two inside pings of one visit.
 GAP_MINUTES = 30
@@ -171,8 +172,11 @@ def place_to_place_trips(
     it, unless both are to the same place. Trips of all devices of a user count
     together. Returns ``owner``, ``from_place``, ``to_place``, ``trips`` and
     ``median_minutes``.
+
+    The visits are read several times, so they are stored first.
     """
     device = list(device)
+    visits = written(visits.select(*dict.fromkeys([*device, owner, places, "start", "end"])), "visits")
     stretches = covered_stretches(visits, device)
     gaps = with_neighbours(stretches, device, ["start"], day_bucket("start"), next=["start"]).where(F.col("next_start").isNotNull())
     gaps = gaps.select(*device, F.col("end").alias("left"), F.col("next_start").alias("arrived"))
