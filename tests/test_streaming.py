@@ -35,3 +35,31 @@ def test_location_stream_reads_a_folder_of_files(spark, tmp_path):
     spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / "in" / "location_log_lines.parquet"))
     streamed = jobs.location_records_stream(spark, str(tmp_path / "in"), store_root=str(tmp_path / "out"))
     assert streamed.count() == location.location_records(spark, str(tmp_path / "in")).count() > 0
+
+
+def test_late_pings_revise_visits_and_each_bucket_keeps_one_file(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from wellspring.plans import location
+    from wellspring.streaming.refresh import DEVICE_BUCKETS
+
+    # Fence and pings are made up for this test: 200 devices, each at home at
+    # minutes 0 and 40; the ping of minute 20 arrives later and joins the two visits.
+    root, out = str(tmp_path / "in"), tmp_path / "out"
+    home = ('{"type": "FeatureCollection", "features": [{"type": "Feature", "properties": {"name": "home", "kind": '
+            '"point-of-interest", "radius_m": 100}, "geometry": {"type": "Point", "coordinates": [10.0, 50.0]}}]}')
+    spark.createDataFrame([("places/a.geojson", home)], "path string, content string").write.parquet(f"{root}/place_files.parquet")
+
+    def land(*minutes):
+        ping = F.format_string('2026-01-05T00:00:00Z\t*\t{"_type":"location","tst":%d,"lat":50.0,"lon":10.0}', F.col("minute") * 60 + 1767571200)
+        pings = spark.range(200).withColumn("minute", F.explode(F.array(*map(F.lit, minutes))))
+        lines = pings.select(F.format_string("loc/u%d/d1/2026-01.rec", "id").alias("path"), ping.alias("line"))
+        lines.write.mode("append").parquet(f"{root}/location_log_lines.parquet")
+        return jobs.poi_visit_spans_stream(spark, root, store_root=str(out))
+
+    assert land(0, 40).count() == 400
+    revised = land(20)
+    assert {(r.duration_minutes, r.point_of_interest) for r in revised.collect()} == {(40, "home")}
+    assert revised.count() == 200
+    assert revised.exceptAll(location.poi_visit_spans(spark, root)).count() == 0
+    assert len(list(out.glob("poi_visit_spans/bucket=*/*.parquet"))) <= DEVICE_BUCKETS

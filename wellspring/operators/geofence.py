@@ -1,8 +1,9 @@
 """Matching pings to geofences without a cross join.
 
 Fences are registered in a multi-level grid: level ``k`` has square cells of
-``360 / 2**k`` degrees, and each fence uses the finest level whose cell is at
-least as wide as the fence's bounding box, so it covers at most a few cells.
+``360 / 2**k`` degrees, and each fence uses a level whose cell is at least a
+quarter as wide as the fence's bounding box, so it covers at most 25 cells and
+few other fences share them.
 A ping computes its cell on every level in use and joins the fence cells of
 that level on the cell key; the exact predicate (great-circle distance for
 circles, inclusive bounds for rectangles) is then applied to the few
@@ -92,7 +93,8 @@ def fence_cells(fences: DataFrame) -> DataFrame:
     boxed = _bbox(fences)
     extent = F.greatest(F.col("_lon_hi") - F.col("_lon_lo"), F.col("_lat_hi") - F.col("_lat_lo"))
     finest = F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.floor(F.log2(F.lit(360.0) / extent))))
-    level = F.when(extent <= 0, F.lit(MAX_LEVEL)).otherwise(finest - F.pmod(finest, F.lit(LEVEL_STEP))).cast("int")
+    finer = F.least(F.lit(MAX_LEVEL), finest - F.pmod(finest, F.lit(LEVEL_STEP)) + F.lit(LEVEL_STEP))
+    level = F.when(extent <= 0, F.lit(MAX_LEVEL)).otherwise(finer).cast("int")
     with_level = boxed.withColumn("level", level)
     lv = F.col("level")
     xs = F.sequence(

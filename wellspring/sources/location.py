@@ -13,25 +13,28 @@ the line as dropped. Only that last failure counts as dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Payload fields read from each JSON line, as raw JSON text.
-PAYLOAD_FIELDS = (
-    "_type", "_id", "tst", "created_at", "lat", "lon", "alt", "acc", "vac", "batt", "bs",
-    "conn", "SSID", "BSSID", "tid", "source", "m",
-)
+# Payload fields by the column made of them, read from each JSON line as raw JSON text.
+PAYLOAD_FIELDS = {
+    "id": "_id", "timestamp": "tst", "created_at": "created_at", "lat": "lat", "lon": "lon", "alt": "alt", "acc": "acc",
+    "vac": "vac", "batt": "batt", "bs": "bs", "conn": "conn", "ssid": "SSID", "bssid": "BSSID", "tid": "tid",
+    "source": "source", "m": "m",
+}
 
 _CORRUPT = "_corrupt_payload"
-_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 # Path shape: anything/<user>/<device>/<yyyy-MM>.rec
 PATH_PATTERN = r"^.+/([^/]+)/([^/]+)/(\d{4}-(0[1-9]|1[0-2]))\.rec$"
 
+# The same shape with its three parts in one group.
+_PATH_TAIL = r"^.+/([^/]+/[^/]+/\d{4}-(?:0[1-9]|1[0-2]))\.rec$"
+
 # White space removed around a line: the characters Python's str.strip removes.
 _SPACE_CHARS = (
     " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -63,14 +66,10 @@ LOCATION_SCHEMA = T.StructType([
 ])
 
 
-def path_parts(path: Column) -> dict[str, Column]:
-    """User, device and file month (``yyyy-MM``) of a log path; empty strings
-    when the path does not have that shape."""
-    return {
-        "user": F.regexp_extract(path, PATH_PATTERN, 1),
-        "device": F.regexp_extract(path, PATH_PATTERN, 2),
-        "month": F.regexp_extract(path, PATH_PATTERN, 3),
-    }
+def path_parts(tail: Column) -> dict[str, Column]:
+    """User, device and file month (``yyyy-MM``) of the tail of a log path;
+    empty strings when the path does not have that shape."""
+    return {name: F.split_part(tail, F.lit("/"), F.lit(n)) for n, name in enumerate(("user", "device", "month"), 1)}
 
 
 def _arrival_stamp(raw: Column) -> Column:
@@ -83,7 +82,7 @@ def _parse_arrival(s: Column) -> Column:
     """Arrival instant, or null when the stamp is not ISO-8601 with Z/offset."""
     # Normalise +HHMM and +HH offsets to +HH:MM, which Spark's parser reads.
     s_norm = F.regexp_replace(F.regexp_replace(s, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"([+-]\d{2})$", "$1:00")
-    return F.when(s.rlike(ARRIVAL_PATTERN), F.try_to_timestamp(s_norm))
+    return F.when(s.rlike(ARRIVAL_PATTERN), F.try_to_timestamp(F.when(s.endswith("Z"), s).otherwise(s_norm)))
 
 
 def _instant(seconds: Column) -> Column:
@@ -95,28 +94,31 @@ def _p(name: str) -> Column:
     return F.col(f"_p.{name}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
     """Every input line with its parse outcome.
 
     Adds ``status`` (``kept``, ``dropped`` or ``skipped``), the raw arrival
-    field and the typed location columns. Lines of files whose path lacks a
-    user or device are marked ``skipped``.
+    field and the typed location ``columns``. Lines of files whose path lacks a
+    user or device are marked ``skipped``. The whole payload is checked, but
+    only the values that ``columns`` need are taken from it.
     """
-    parts = path_parts(F.col("path"))
+    wanted = ["_type", *(PAYLOAD_FIELDS[c] for c in columns if c in PAYLOAD_FIELDS), _CORRUPT]
+    payload_type = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in wanted]))
     stripped = F.btrim(F.col("line"), F.lit(_SPACE_CHARS))
     # Each step stands in a generator: Catalyst neither merges a later step
     # into it nor pushes filters below it, so every line is split, its payload
     # parsed and each regular expression applied a single time.
     split = lines.select("path", "line", F.inline(F.array(F.struct(
-        parts["user"].alias("user"), parts["device"].alias("device"), parts["month"].alias("_month"),
-        F.split(stripped, "\t", 3).alias("_fields"),
+        F.regexp_extract("path", _PATH_TAIL, 1).alias("_tail"), F.split(stripped, "\t", 3).alias("_fields"),
     ))))
+    parts = path_parts(F.col("_tail"))
     fields = F.col("_fields")
     three = F.size(fields) == 3
     payload_text = F.when(three, fields.getItem(2))
     # As the only element of a list, an object can have nothing after it.
-    payload = F.from_json(F.concat(F.lit("["), payload_text, F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), _JSON_OPTIONS)
-    read = split.select("path", "line", "user", "device", "_month", F.inline(F.array(F.struct(
+    payload = F.from_json(F.concat(F.lit("["), payload_text, F.lit("]")), payload_type, _JSON_OPTIONS)
+    read = split.select("path", "line", F.inline(F.array(F.struct(
+        parts["user"].alias("user"), parts["device"].alias("device"), parts["month"].alias("_month"),
         (fields.getItem(0) == "").alias("_blank"),
         payload.alias("_payload"),
         F.rtrim(payload_text).endswith("}").alias("_closed"),
@@ -138,24 +140,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(arrived.isNull(), F.lit("dropped"))
         .otherwise(F.lit("kept"))
     )
+    typed = {
+        "user": F.col("user"),
+        "device": F.col("device"),
+        "year_month": F.when(has_shape, F.to_date(F.concat(F.col("_month"), F.lit("-01")))),
+        "arrived_at": arrived,
+    }
+    for name in set(columns) & set(PAYLOAD_FIELDS):
+        value = _p(PAYLOAD_FIELDS[name])
+        kind = LOCATION_SCHEMA[name].dataType
+        typed[name] = _instant(value) if kind == T.TimestampType() else value.try_cast(kind)
     return parsed.select(
-        "path", "line", "raw_arrival",
-        F.coalesce(status, F.lit("skipped")).alias("status"),
-        _p("_id").alias("id"),
-        "user", "device",
-        F.when(has_shape, F.to_date(F.concat(F.col("_month"), F.lit("-01")))).alias("year_month"),
-        arrived.alias("arrived_at"),
-        _instant(_p("tst")).alias("timestamp"),
-        _instant(_p("created_at")).alias("created_at"),
-        _p("lat").try_cast("double").alias("lat"),
-        _p("lon").try_cast("double").alias("lon"),
-        *[_p(c).try_cast("long").alias(c) for c in ("alt", "acc", "vac", "batt", "bs")],
-        _p("conn").alias("conn"),
-        _p("SSID").alias("ssid"),
-        _p("BSSID").alias("bssid"),
-        _p("tid").alias("tid"),
-        _p("source").alias("source"),
-        _p("m").try_cast("long").alias("m"),
+        "path", "line", "raw_arrival", F.coalesce(status, F.lit("skipped")).alias("status"),
+        *[typed[name].alias(name) for name in columns],
     )
 
 

@@ -96,7 +96,8 @@ def poi_visit_spans_stream(spark: SparkSession, root: str, store_root: str | Non
     so late pings split, join or extend earlier visits."""
     out = store_root or run_dir(spark, "visit-stream")
     fences = places.points_of_interest(read_table(spark, root, "place_files"))
-    pings = loc.classify_lines(_lines_stream(spark, root)).filter(F.col("status") == "kept").select(*loc.LOCATION_COLUMNS)
+    columns = ["user", "device", "timestamp", "lat", "lon"]
+    pings = loc.classify_lines(_lines_stream(spark, root), columns).filter(F.col("status") == "kept").select(*columns)
     annotated = geo.annotate_pings(pings, fences).select(
         "user", "device", "timestamp", "point_of_interest", device_bucket("user", "device").alias("bucket")
     )

@@ -86,7 +86,9 @@ def run_partition_refresh(
         stored = spark.read.schema(stored_schema).parquet(raw_path).filter(F.col(part_col).isin(touched))
         result = compute(stored.drop(BATCH_COL)).persist()
         try:
-            _overwrite_partitions(result, out_path, part_col)
+            # Brought together by partition: otherwise every task would write
+            # a small file to each of them.
+            _overwrite_partitions(result.hint("rebalance", part_col), out_path, part_col)
             filled = {r[0] for r in result.select(part_col).distinct().collect()}
         finally:
             result.unpersist()
