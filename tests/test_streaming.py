@@ -63,3 +63,42 @@ def test_late_pings_revise_visits_and_each_bucket_keeps_one_file(spark, tmp_path
     assert revised.count() == 200
     assert revised.exceptAll(location.poi_visit_spans(spark, root)).count() == 0
     assert len(list(out.glob("poi_visit_spans/bucket=*/*.parquet"))) <= DEVICE_BUCKETS
+
+
+def test_late_readings_revise_minutes_and_each_day_is_stored_in_one_file(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from wellspring.plans import wearable
+    from wellspring.schemas import SAMPLE_TABLES, sample_schema
+
+    # Samples are made up for this test: eight exports, each with ten days of
+    # five devices; some values are null and some rows come twice.
+    root, out = str(tmp_path / "in"), tmp_path / "out"
+    minutes = spark.range(0, 10 * 1440, 97).select((F.col("id") * 60 + 1767571200).alias("at"))
+    samples = minutes.crossJoin(spark.range(5).withColumnRenamed("id", "who"))
+    known = {"DEVICE_ID": F.col("who"), "USER_ID": F.col("who") % 2, "HEART_RATE": F.when(F.col("who") != 3, F.lit(255) - F.col("who"))}
+
+    def land(table, rows, unit=1000, files=1):
+        schema = sample_schema(table)
+        value = {"TIMESTAMP": F.col("at") * unit} | known
+        columns = [value.get(c.name, F.col("who") + 1).cast(c.dataType).alias(c.name) for c in schema]
+        rows.select(*columns).repartition(files).write.mode("append").parquet(f"{root}/{table}.parquet")
+
+    def minute_rows():
+        streamed = jobs.per_minute_health_metrics_stream(spark, root, store_root=str(out))
+        batch = wearable.per_minute_health_metrics(spark, root)
+        assert streamed.count() == batch.count() > 0
+        assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+        return streamed
+
+    for table in SAMPLE_TABLES:
+        if table not in ("activity_samples", "sleep_session_blobs"):
+            land(table, samples.limit(0))
+    land("activity_samples", samples.union(samples.limit(20)), unit=1, files=8)
+    assert minute_rows().where("HRV IS NOT NULL").count() == 0
+    assert len(list(out.glob("minute_rows/day=*/batch_id=*/*.parquet"))) == 10
+
+    land("hrv_samples", samples.where("at < 1767571200 + 86400"))
+    assert minute_rows().where("HRV IS NOT NULL").select(F.to_date("MINUTE")).distinct().count() == 1
+    land("hrv_samples", samples.limit(0))
+    minute_rows()

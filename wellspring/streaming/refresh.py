per_minute_health_metrics_stream: deal out landed samples by day before storing them

Symptom: storing newly landed samples spilled to disk: 81 MB over 50 MB of samples with a 1.5 GB heap and six tasks at once.
Evidence: each task sorted everything it had read by day, as wide rows (up to 168 MB in one task), and wrote one small file for each day, 764 in all, which two later scans opened again.
Fix: rows are shuffled by day in partitions of bounded size before the write, as results already were, and the batch is no longer cached to learn which days it touched; the visits and sleep streams share this code.
Effect: at 1 GB of input CPU 1882 -> 1150 s, shuffle 3.86 -> 5.34 GB, spill 1.14 -> 0.00 GB, read 10.11 -> 6.05 GB, longest task 51 -> 27 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 8120 -> 6003 s, shuffle 23.30 -> 32.27 GB, spill 6.84 -> 2.73 GB, read 57.97 -> 34.50 GB, longest task 45 -> 55 s, peak JVM execution memory of a task 1141 -> 973 MB; with hot keys, at 1 GB of input CPU 1541 -> 1158 s, shuffle 3.86 -> 5.34 GB, spill 1.14 -> 0.00 GB, read 10.11 -> 6.04 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -54,6 +54,13 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
+def _together(df: DataFrame, part_col: str) -> DataFrame:
+    """``df`` dealt out by partition, in tasks of bounded size. Otherwise each
+    task sorts all it has read by partition, which spills when its input is
+    large, and writes a small file to every partition."""
+    return df.hint("rebalance", part_col)
+
+
 def run_partition_refresh(
     stream: DataFrame,
     part_col: str,
@@ -75,20 +82,16 @@ def run_partition_refresh(
     stored_schema = T.StructType(raw_schema.fields + [T.StructField(BATCH_COL, T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _overwrite_partitions(batch.withColumn(BATCH_COL, F.lit(batch_id)), raw_path, part_col, BATCH_COL)
-            touched = [r[0] for r in batch.select(part_col).distinct().collect()]
-        finally:
-            batch.unpersist()
+        rows = _together(batch, part_col).withColumn(BATCH_COL, F.lit(batch_id))
+        _overwrite_partitions(rows, raw_path, part_col, BATCH_COL)
+        stored = spark.read.schema(stored_schema).parquet(raw_path)
+        # Read from the names of the folders just written, so the batch is neither computed again nor cached.
+        touched = [r[0] for r in stored.where(F.col(BATCH_COL) == batch_id).select(part_col).distinct().collect()]
         if not touched:
             return
-        stored = spark.read.schema(stored_schema).parquet(raw_path).filter(F.col(part_col).isin(touched))
-        result = compute(stored.drop(BATCH_COL)).persist()
+        result = compute(stored.where(F.col(part_col).isin(touched)).drop(BATCH_COL)).persist()
         try:
-            # Brought together by partition: otherwise every task would write
-            # a small file to each of them.
-            _overwrite_partitions(result.hint("rebalance", part_col), out_path, part_col)
+            _overwrite_partitions(_together(result, part_col), out_path, part_col)
             filled = {r[0] for r in result.select(part_col).distinct().collect()}
         finally:
             result.unpersist()
