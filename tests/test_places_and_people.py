@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 import statistics
 from itertools import product
 
@@ -89,6 +90,18 @@ def test_vitals_count_once_for_each_place(spark):
         assert all(a == b or math.isclose(a, b) for a, b in zip(found[key], row)), key
 
 
+def test_vitals_read_the_visits_once_and_move_each_sample_once(spark, tmp_path):
+    rows = [(1, "A", at(0), at(9)), (1, "A", at(5), at(70)), (None, "A", at(0), at(9)), (2, None, at(0), at(9))]
+    spark.createDataFrame(rows, "USER_ID bigint, point_of_interest string, start timestamp, end timestamp").write.parquet(f"{tmp_path}/visits")
+    activity = [(user, at(n), 60 + n, 1) for user in (1, 2, None) for n in (6, 6, 61, 71)]
+    got = vitals_by_place(
+        spark.read.parquet(f"{tmp_path}/visits"), spark.createDataFrame(activity, "USER_ID bigint, TIMESTAMP timestamp, HEART_RATE bigint, STEPS bigint"),
+        spark.createDataFrame([(1, at(7), 40)], "USER_ID bigint, TIMESTAMP timestamp, STRESS bigint"))
+    assert {tuple(r) for r in got.collect()} == {(1, "A", 2, 3, (66 + 66 + 121) / 3, 3, 40.0), (None, "A", 1, 0, None, 0, None), (2, None, 1, 0, None, 0, None)}
+    assert not any(f"{tmp_path}/visits" in path for path in got.inputFiles())
+    assert not re.search(r"hashpartitioning\(USER_ID#\d+L?, TIMESTAMP#", got._jdf.queryExecution().executedPlan().toString())
+
+
 def test_candidates_join_touching_cells(spark):
     day = lambda n: T0 + dt.timedelta(days=n)
     inside = lambda y, x, **more: {"user": "u", "lat": (y + 0.5) / 1000, "lon": (x + 0.5) / 1000, "point_of_interest": [], **more}

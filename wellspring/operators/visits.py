vitals_by_place: store the visits once and move each sample once

Symptom: over 1.09 million log lines and 5.9 million samples the query wrote 460 MB of shuffle and read 619 MB.
Evidence: Spark's event log shows the steps that build visits run again for each use of them, and all samples shuffled twice, to add them up by instant (78 MB, with 4 % fewer rows after it) and then to join them by hour (90 MB).
Fix: visits are stored once in the shared folder, as for trips between places, and samples go straight to the join by hour, with the visits on the side that a task holds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2230 -> 1349 s, shuffle 5.41 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.13 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 503 -> 453 MB; at 6 GB of input CPU 10096 -> 5517 s, shuffle 33.40 -> 20.68 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 6.77 GB, longest task 83 -> 80 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1896 -> 1156 s, shuffle 5.41 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.13 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 503 -> 453 MB.

@@ -195,20 +195,22 @@ def vitals_by_place(visits: DataFrame, activity: DataFrame, stress: DataFrame, p
     counts once there, however many devices report the visit. Heart rates of
     255 are no readings.
 
-    Samples are added up per user and instant. Visits to a place are merged into
-    stretches and cut by hour, so samples meet them on user and hour alone, a
-    key that adaptive execution can split.
+    Visits to a place are merged into stretches and cut by hour, so samples meet
+    them on user and hour alone, a key that adaptive execution can split. Samples
+    are moved once, for that join. The visits are read several times, so they are
+    stored first.
     """
+    visits = written(visits.select("USER_ID", places, "start", "end"), "visits")
     heart = F.when(F.col("HEART_RATE") != 255, F.col("HEART_RATE"))
     none = F.lit(None).cast("bigint")
     samples = activity.select("USER_ID", "TIMESTAMP", heart.alias("heart"), F.col("STEPS").alias("steps"), none.alias("stress")).unionByName(
         stress.select("USER_ID", "TIMESTAMP", none.alias("heart"), none.alias("steps"), F.col("STRESS").alias("stress")))
     sums = {"steps": F.sum("steps")} | {f"{name}_{kind}": total(name) for name in ("heart", "stress") for kind, total in (("n", F.count), ("sum", F.sum))}
     hour = lambda at: F.floor(F.unix_micros(at) / F.lit(3_600_000_000))
-    instants = samples.groupBy("USER_ID", "TIMESTAMP").agg(*(total.alias(name) for name, total in sums.items())).withColumn("_hour", hour("TIMESTAMP"))
     stretches = covered_stretches(visits, ["USER_ID", places]).withColumn("_hour", F.explode(F.sequence(hour("start"), hour("end"))))
-    there = stretches.join(instants, ["USER_ID", "_hour"]).where(F.col("TIMESTAMP").between(F.col("start"), F.col("end")))
-    added = there.groupBy("USER_ID", places).agg(*(F.sum(name).alias(name) for name in sums))
+    # Stretches stand on the right, the side whose rows of one hour a task holds.
+    there = samples.withColumn("_hour", hour("TIMESTAMP")).join(stretches, ["USER_ID", "_hour"]).where(F.col("TIMESTAMP").between(F.col("start"), F.col("end")))
+    added = there.groupBy("USER_ID", places).agg(*(total.alias(name) for name, total in sums.items()))
     return visits.groupBy("USER_ID", places).agg(F.count(F.lit(1)).alias("visits")).join(added, ["USER_ID", places], "left").select(
         "USER_ID", places, "visits", F.coalesce("heart_n", F.lit(0)).cast("bigint").alias("heart_rate_samples"),
         F.try_divide("heart_sum", "heart_n").alias("avg_heart_rate"), F.coalesce("steps", F.lit(0)).cast("bigint").alias("steps"),
