@@ -77,3 +77,11 @@ def test_operators_on_empty_input(spark):
     assert S.sleep_sessions(blobs).count() == 0 and S.sleep_session_rejects(blobs).count() == 0
     sessions = spark.createDataFrame([], "USER_ID long, DEVICE_ID long, sstart timestamp, send timestamp")
     assert S.sleep_session_overlaps(sessions).count() == 0
+
+
+def test_inner_and_edge_rows_share_one_shuffle(spark):
+    df = spark.range(500).select(F.col("id").alias("id"), F.timestamp_seconds(F.col("id") * 7000).alias("ts")).distinct()
+    linked = with_neighbours(df.withColumn("k", F.col("id") % 3), ["k"], ["ts", "id"], day_bucket("ts"), prev=["id"])
+    assert {r.id - r.prev_id for r in linked.where("prev_id IS NOT NULL").collect()} == {3}
+    linked.collect()
+    assert "ReusedExchange" in linked._jdf.queryExecution().executedPlan().toString()

vitals_by_place: let both parts of a neighbour lookup share one shuffle

Symptom: the log lines were still parsed and matched with fences twice to build the visits once.
Evidence: the two branches of the union in with_neighbours differed only in a redundant alias that Spark keeps in the first part of a union, so it did not reuse their shuffle.
Fix: the first part names its columns anew, which lets Spark drop that alias and reuse the shuffle; every query that builds visits uses this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2230 -> 1349 s, shuffle 5.41 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.13 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 503 -> 453 MB; at 6 GB of input CPU 10096 -> 5517 s, shuffle 33.40 -> 20.68 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 6.77 GB, longest task 83 -> 80 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1896 -> 1156 s, shuffle 5.41 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.13 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 503 -> 453 MB.

@@ -68,7 +68,9 @@ def with_neighbours(
         F.lead(F.lit(True)).over(within).isNull().alias("_last"),
     )
     out_cols = [*cols, *[f"prev_{c}" for c in prev], *[f"next_{c}" for c in next]]
-    inner = local.where(~first & ~last).select(*out_cols)
+    # New names for the same columns: a union keeps those of its first part down
+    # to where they arise, and the two parts would no longer share their shuffle.
+    inner = local.where(~first & ~last).select(*[F.col(c).alias(c) for c in out_cols])
     across = Window.partitionBy(*keys).orderBy(BUCKET, *order)
     edges = local.where(first | last).select(
         *cols,
